@@ -48,6 +48,10 @@ class Store:
         """A store that starts with this one's rows, uncopied, and keeps its writes to itself."""
         return Store(self.spark, scratch_path(self.spark, "store"), parent=self)
 
+    def tables(self) -> list[Table]:
+        """All tables, written or not."""
+        return [member for member in vars(self).values() if isinstance(member, Table)]
+
     def read_all(self) -> dict[str, DataFrame]:
         """The four main tables by name."""
         return {name: getattr(self, name).read() for name in schemas.STORE_TABLES}

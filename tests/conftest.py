@@ -3,6 +3,8 @@ import os
 import pytest
 
 from reviewtide.session import build_session
+from tests.awkward_tables import write_awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +30,18 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")

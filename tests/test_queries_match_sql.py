@@ -2,6 +2,7 @@
 
 import pytest
 
+from reviewtide.plans.ingest import NothingPulledError
 from reviewtide.queries import (
     dashboard,
     dashboard_sql,
@@ -86,7 +87,13 @@ STATEMENTS = {
     streams.stream_helpful_reviews: streams_sql.HELPFUL_POOLS,
 }
 
+REFUSE_AN_EMPTY_PULL = {ingest.ingest_reviews, upkeep.refresh_tables}
+
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir)
+def test_query_matches_its_statement(spark, data_dir, empty_dir, query):
+    if data_dir == empty_dir and query in REFUSE_AN_EMPTY_PULL:
+        with pytest.raises(NothingPulledError):
+            query(spark, data_dir)
+    else:
+        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
