@@ -149,7 +149,10 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 COMMANDS: dict[str, tuple[Command, str]] = {
-    "refresh": (_refresh, "store landing --weights --network --skip-training --boosted --warehouse"),
+    "refresh": (
+        _refresh,
+        "store landing --weights --network --skip-training --boosted --warehouse",
+    ),
     "ingest": (_ingest, "store landing"),
     "score": (_score, "store --weights --network --all"),
     "features": (_features, "store output"),

@@ -11,11 +11,12 @@ SECONDS_PER_DAY = 86_400
 # Epoch seconds beyond this do not fit an instant of 64-bit microseconds.
 MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
-# A date and a time of day (group 1), then optionally Z or an offset: sign, hours, minutes.
+# A date, a time of day, and optionally Z or an offset from UTC.
 INSTANT_PATTERN = (
-    r"\A *((?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)"
-    r"(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))? *\z"
+    r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
+OFFSET_LENGTH = len("+00:00")
 
 
 def utc_day(instant: Column | str) -> Column:
@@ -47,13 +48,19 @@ def from_epoch_seconds(seconds: Column) -> Column:
 
 def parse_instant(text: Column | str) -> Column:
     """ISO text as an instant, UTC unless it has an offset; null if it is no possible time."""
-    clock, sign, hours, minutes = (
-        F.regexp_extract(text, INSTANT_PATTERN, group) for group in (1, 2, 3, 4)
+    text = F.trim(text)
+    sign = F.substring(text, -OFFSET_LENGTH, 1)
+    minutes = F.substring(text, -5, 2).cast("long") * 60 + F.substring(text, -2, 2).cast("long")
+    offset_micros = F.when(sign == "-", -60_000_000).otherwise(60_000_000) * minutes
+
+    def utc_micros(clock: Column) -> Column:
+        return F.unix_micros(F.concat(clock, F.lit("Z")).try_cast("timestamp_ltz"))
+
+    local_micros = utc_micros(F.left(text, F.length(text) - OFFSET_LENGTH))
+    micros = F.when(sign.isin("+", "-"), local_micros - offset_micros).otherwise(
+        utc_micros(F.rtrim(text, F.lit("Z")))
     )
-    offset_minutes = F.coalesce(hours.try_cast("long") * 60 + minutes.try_cast("long"), F.lit(0))
-    offset_micros = F.when(sign == "-", -60_000_000).otherwise(60_000_000) * offset_minutes
-    as_if_utc = F.concat(clock, F.lit("Z")).try_cast("timestamp_ltz")
-    return F.timestamp_micros(F.unix_micros(as_if_utc) - offset_micros)
+    return F.when(text.rlike(INSTANT_PATTERN), F.timestamp_micros(micros))
 
 
 def as_date(value: date | str) -> date:

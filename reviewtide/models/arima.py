@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reviewtide.cluster import spread
+from reviewtide.functions.numbers import TRUSTED_DIGITS
 from reviewtide.models.arma_kernel import (
     Batch,
     filtered,
@@ -25,7 +26,7 @@ HORIZON = 7
 # The half-width of a 95% interval, in standard deviations.
 Z_95 = 1.959964
 # Values this close are equal but for the noise of averaging.
-CONSTANT_RANGE = 1e-14
+CONSTANT_RANGE = 2 * 10.0**-TRUSTED_DIGITS
 SERIES_PER_TASK = 5_000
 # Enough series to amortize an array operation, and few enough to stay in the processor's cache.
 SERIES_PER_BATCH = 256
@@ -71,7 +72,8 @@ def fit_arima(histories: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 
 def _fit_batch(levels: pd.Series, horizon: int) -> pd.DataFrame:
-    batch = Batch.of(list(levels))
+    # Along a flat ridge of the likelihood, even summation noise could steer the search elsewhere.
+    batch = Batch.of([series.round(TRUSTED_DIGITS) for series in levels])
     coefficients = maximize(batch)
     errors, variances, states = filtered(batch, coefficients[:, None])
     shocks = (errors / np.sqrt(variances))[:, 0]
@@ -96,7 +98,7 @@ def _fitted(fits: DataFrame) -> DataFrame:
 
 
 def fit_summaries(fits: DataFrame) -> DataFrame:
-    """Each series' parameters, likelihood beside that of a random walk, and information criteria."""
+    """Each series' parameters, likelihood beside a random walk's, and information criteria."""
     deviance = -2 * F.col("log_likelihood")
     log_days = F.log(F.col("day_count") - 1)
     return fits.select(

@@ -10,10 +10,10 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-MAX_ITERATIONS = 80
+MAX_ITERATIONS = 50
 # A Newton step that gains less log-likelihood than this ends the search.
-MIN_GAIN = 1e-5
-DIFFERENCE_STEP = 1e-4
+MIN_GAIN = 1e-4
+DIFFERENCE_STEP = 2e-5
 DAMPINGS = np.array([1e-6, 1e-3, 1e-2, 1e-1, 1.0, 1e1, 1e2, 1e3, 1e5])
 # Bounds that keep the autoregressive and moving-average roots just off the unit circle.
 MAX_SEARCH_AR, MAX_MA_ROOT = 5.0, 1 - 1e-6
@@ -129,14 +129,17 @@ def _newton_steps(batch: Batch, points: np.ndarray) -> np.ndarray:
     """One uphill step of at most unit length per damping, from numerical derivatives."""
     axes = np.eye(4)
     rows, columns = np.array(list(combinations(range(4), 2))).T
-    stencil = np.vstack([np.zeros(4), axes, -axes, axes[rows] + axes[columns]])
+    offsets = np.vstack([axes, axes[rows] + axes[columns]])
+    stencil = np.vstack([np.zeros(4), offsets, -offsets])
     values = log_likelihood(batch, _parameters_at(points[:, None] + DIFFERENCE_STEP * stencil))
     values[~np.isfinite(values).all(axis=1)] = 0
-    above, below, diagonal = np.split(values[:, 1:] - values[:, :1], [4, 8], axis=1)
-    curvature = (above + below)[:, :, None] * axes
-    curvature[:, columns, rows] = diagonal - above[:, rows] - above[:, columns]
-    bends, directions = np.linalg.eigh(curvature / DIFFERENCE_STEP**2)
-    slopes = np.einsum("sij,si->sj", directions, (above - below) / (2 * DIFFERENCE_STEP))
+    above, below = np.split(values[:, 1:] - values[:, :1], 2, axis=1)
+    gradient = (above - below)[:, :4] / (2 * DIFFERENCE_STEP)
+    straight, diagonal = np.split((above + below) / DIFFERENCE_STEP**2, [4], axis=1)
+    hessian = straight[:, :, None] * axes
+    hessian[:, columns, rows] = (diagonal - straight[:, rows] - straight[:, columns]) / 2
+    bends, directions = np.linalg.eigh(hessian, UPLO="L")
+    slopes = np.einsum("sij,si->sj", directions, gradient)
     strides = slopes[:, None] / (np.abs(bends)[:, None] + DAMPINGS[:, None])
     steps = np.einsum("sij,sdj->sdi", directions, strides)
     return steps / np.maximum(1, np.linalg.norm(steps, axis=-1, keepdims=True))

@@ -63,7 +63,8 @@ def evaluation_document(
         "feature_importances": list((importances or {}).items()),
         "roc_areas": [(*key, value) for key, value in (areas or {}).items()],
     }
-    return small_frame(cases.sparkSession, [[document[name] for name in EVALUATION.names]], EVALUATION)
+    row = tuple(document[name] for name in EVALUATION.names)
+    return small_frame(cases.sparkSession, [row], EVALUATION)
 
 
 def export_evaluation(document: DataFrame, path: str) -> None:

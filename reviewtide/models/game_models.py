@@ -6,19 +6,22 @@ iterations, in which tasks sum the loss and its derivatives over whichever rows
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from reviewtide.cluster import broadcast_if_small, materialize
-from reviewtide.operators.features import MODEL_INPUTS, input_value, scaling_statistics
+from reviewtide.operators.features import MODEL_INPUTS, input_vector, scaling_statistics
 from reviewtide.operators.metrics import roc_auc
-from reviewtide.operators.ordering import number_within
+from reviewtide.operators.ordering import number_within, settled
 from reviewtide.operators.splits import TEST_SHARE, balanced_weight
 from reviewtide.schemas import DOUBLE, FLAG, LONG, record
 
@@ -26,7 +29,7 @@ from reviewtide.schemas import DOUBLE, FLAG, LONG, record
 ROWS_PER_TASK = 100_000
 MAX_ITERATIONS = 1_000
 # The search ends when a full step promises less than this share of the objective.
-TOLERANCE = 1e-13
+TOLERANCE = 1e-12
 
 # The best coefficients so far with their objective, and the coefficients to try next.
 SEARCH = record(
@@ -43,33 +46,14 @@ def logistic_by_game(
     among those gets no objective and no ROC area.
     """
     order = ["timestamp_created", "recommendation_id"]
-    in_order = number_within(rows.select("appid", "voted_up", *order, *inputs), ["appid"], order)
+    vectors = rows.select("appid", "voted_up", *order, input_vector(inputs).alias("values"))
+    in_order = number_within(settled(vectors), ["appid"], order)
     trains = F.col("position") <= F.col("group_size") * float(1 - TEST_SHARE)
-    train, test = in_order.where(trains), in_order.where(~trains)
-
-    profiles = train.groupBy("appid").agg(
-        F.count("*").alias("train_rows"),
-        F.count_if("voted_up").alias("positives"),
-        *scaling_statistics(inputs),
-    )
-    learnable = materialize(profiles.where(F.col("positives").between(1, F.col("train_rows") - 1)))
-    examples = train.join(broadcast_if_small(learnable), "appid").select(
-        "appid",
-        "train_rows",
-        F.col("voted_up").cast("double").alias("label"),
-        balanced_weight(F.col("positives"), F.col("train_rows")).alias("weight"),
-        F.array(*_terms(inputs)).alias("terms"),
-    )
-    is_large = F.col("train_rows") > rows_per_task
-    fits = examples.where(~is_large).groupBy("appid").applyInPandas(_fit_small_game, SEARCH)
-    large_games = learnable.where(is_large)
-    if not large_games.isEmpty():
-        fits = fits.union(_fit_large_games(large_games, examples.where(is_large), len(inputs) + 1))
-    fits = materialize(fits.select("appid", "best", "objective").join(learnable, "appid"))
-
-    log_odds = sum(term * F.col("best")[index] for index, term in enumerate(_terms(inputs)))
-    cases = test.join(broadcast_if_small(fits), "appid").select(
-        "appid", F.col("voted_up").alias("label"), log_odds.alias("score")
+    fits = materialize(_fit_games(in_order.where(trains), rows_per_task))
+    cases = (
+        in_order.where(~trains)
+        .join(broadcast_if_small(fits), "appid")
+        .select("appid", F.col("voted_up").alias("label"), _dot(_terms(), "best").alias("score"))
     )
     sizes = in_order.groupBy("appid").agg(
         F.count_if(trains).alias("train_rows"),
@@ -83,73 +67,102 @@ def logistic_by_game(
     )
 
 
-def _terms(inputs: Sequence[str]) -> list[Column]:
+def _fit_games(train: DataFrame, rows_per_task: int) -> DataFrame:
+    """The scaling, ``best`` coefficients and objective of each game that has both verdicts."""
+    profiles = train.groupBy("appid").agg(
+        F.count("*").alias("train_rows"),
+        F.count_if("voted_up").alias("positives"),
+        *scaling_statistics(F.col("values")),
+    )
+    games = materialize(profiles.where(F.col("positives").between(1, F.col("train_rows") - 1)))
+    examples = train.join(broadcast_if_small(games), "appid").select(
+        "appid",
+        "train_rows",
+        F.col("voted_up").cast("double").alias("label"),
+        balanced_weight(F.col("positives"), F.col("train_rows")).alias("weight"),
+        _terms().alias("terms"),
+    )
+    is_large = F.col("train_rows") > rows_per_task
+    fits = examples.where(~is_large).groupBy("appid").applyInArrow(_fit_small_game, SEARCH)
+    if not games.where(is_large).isEmpty():
+        fits = fits.unionByName(_fit_large_games(games.where(is_large), examples.where(is_large)))
+    return games.join(fits, "appid").select("appid", "center", "scale", "best", "objective")
+
+
+def _terms() -> Column:
     """The inputs' z-scores within their game, followed by the intercept's 1."""
-    scores = [
-        (input_value(name) - F.col("center")[index]) / F.col("scale")[index]
-        for index, name in enumerate(inputs)
-    ]
-    return [*scores, F.lit(1.0)]
-
-
-def _fit_small_game(examples: pd.DataFrame) -> pd.DataFrame:
-    terms = np.stack(examples["terms"])
-    labels, weights = examples["label"].to_numpy(), examples["weight"].to_numpy()
-    best = trial = np.zeros(terms.shape[1])
-    objective = np.inf
+    centered = F.zip_with("values", "center", lambda value, center: value - center)
+    return F.array_append(F.zip_with(centered, "scale", lambda value, scale: value / scale), 1.0)
+
+
+def _dot(left: Column | str, right: Column | str) -> Column:
+    products = F.zip_with(left, right, lambda x, y: x * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _fit_small_game(examples: pa.Table) -> pa.Table:
+    terms, labels, weights = (_array(examples, name) for name in ("terms", "label", "weight"))
+    origin = np.zeros(terms.shape[1])
+    search = {"appid": examples["appid"][0], "best": origin, "objective": np.inf, "trial": origin}
     for _ in range(MAX_ITERATIONS):
-        sums = _loss_sums(terms, labels, weights, terms @ trial)
-        best, objective, trial, done = _advance(best, objective, trial, sums)
-        if done:
+        search = _advance(search, _loss_sums(terms, labels, weights, search["trial"]))
+        if search["done"]:
             break
-    fit = (examples["appid"].iloc[0], best, objective, trial, done)
-    return pd.DataFrame([fit], columns=SEARCH.names)
+    return pa.Table.from_pylist([search], to_arrow_schema(SEARCH))
 
 
-def _fit_large_games(games: DataFrame, examples: DataFrame, width: int) -> DataFrame:
+def _fit_large_games(games: DataFrame, examples: DataFrame) -> DataFrame:
     """Each pass reads the examples in place and shuffles one row of sums per game and task."""
     examples = materialize(examples)
-    origin = F.array_repeat(F.lit(0.0), width)
-    searching = games.select("appid", origin, F.lit(np.inf), origin, F.lit(False)).toDF(*SEARCH.names)
+    origin = F.array_repeat(F.lit(0.0), F.array_size("center") + 1)
+    start = {"best": origin, "objective": F.lit(np.inf), "trial": origin, "done": F.lit(False)}
+    searching = games.withColumns(start).select(*SEARCH.names)
     finished = searching.where("done")
-    log_odds = sum(F.col("terms")[index] * F.col("trial")[index] for index in range(width))
-    total = vector_to_array(Summarizer.sum(array_to_vector("sums")))
     for _ in range(MAX_ITERATIONS):
         sums = (
             examples.join(broadcast_if_small(searching.select("appid", "trial")), "appid")
-            .select("appid", "label", "weight", "terms", log_odds.alias("log_odds"))
-            .mapInPandas(_partial_sums, record(appid=LONG, sums=ArrayType(DOUBLE)))
+            .mapInArrow(_partial_sums, record(appid=LONG, sums=ArrayType(DOUBLE)))
             .groupBy("appid")
-            .agg(total.alias("sums"))
+            .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
         )
-        advanced = materialize(searching.join(sums, "appid").mapInPandas(_advance_games, SEARCH))
+        advanced = materialize(searching.join(sums, "appid").mapInArrow(_advance_games, SEARCH))
         finished, searching = finished.union(advanced.where("done")), advanced.where("NOT done")
         if searching.isEmpty():
             break
     return finished.union(searching)
 
 
-def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of each stretch of one game's rows; they lie together, having been sorted."""
     for batch in batches:
-        for appid, rows in batch.groupby("appid"):
-            columns = (rows[name].to_numpy() for name in ("label", "weight", "log_odds"))
-            sums = _loss_sums(np.stack(rows["terms"]), *columns)
-            yield pd.DataFrame({"appid": [appid], "sums": [sums]})
+        names = ("appid", "terms", "label", "weight", "trial")
+        appids, terms, labels, weights, trials = (_array(batch, name) for name in names)
+        starts = np.flatnonzero(np.append(True, appids[1:] != appids[:-1]))
+        sums = [
+            _loss_sums(terms[start:end], labels[start:end], weights[start:end], trials[start])
+            for start, end in pairwise([*starts, len(appids)])
+        ]
+        yield pa.record_batch({"appid": appids[starts], "sums": sums})
 
 
-def _advance_games(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _advance_games(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for games in batches:
-        advanced = (
-            (game.appid, *_advance(game.best, game.objective, game.trial, game.sums))
-            for game in games.itertuples()
-        )
-        yield pd.DataFrame(advanced, columns=SEARCH.names)
+        advanced = [_advance(game, np.array(game["sums"])) for game in games.to_pylist()]
+        yield pa.RecordBatch.from_pylist(advanced, to_arrow_schema(SEARCH))
+
+
+def _array(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    """A column of numbers as a vector, or a column of arrays as a matrix."""
+    if pa.types.is_list(rows[name].type):
+        return pc.list_flatten(rows[name]).to_numpy().reshape(len(rows), -1)
+    return rows[name].to_numpy()
 
 
 def _loss_sums(
-    terms: np.ndarray, labels: np.ndarray, weights: np.ndarray, log_odds: np.ndarray
+    terms: np.ndarray, labels: np.ndarray, weights: np.ndarray, coefficients: np.ndarray
 ) -> np.ndarray:
     """The weighted log loss, its gradient and its Hessian, as one vector that adds up over rows."""
+    log_odds = terms @ coefficients
     softplus = np.logaddexp(0, log_odds)
     chance = np.exp(log_odds - softplus)
     loss = weights @ (softplus - labels * log_odds)
@@ -158,15 +171,15 @@ def _loss_sums(
     return np.concatenate([[loss], gradient, hessian.ravel()])
 
 
-def _advance(
-    best: np.ndarray, objective: float, trial: np.ndarray, sums: np.ndarray
-) -> tuple[np.ndarray, float, np.ndarray, bool]:
+def _advance(search: dict, sums: np.ndarray) -> dict:
     """Take a Newton step from a trial that improved, or retreat halfway from one that did not."""
+    trial = np.array(search["trial"])
     width = len(trial)
     penalty = np.append(np.ones(width - 1), 0)
     reached = sums[0] + penalty @ trial**2 / 2
-    if reached > objective * (1 + TOLERANCE):
-        return best, objective, (best + trial) / 2, False
+    if reached > search["objective"] * (1 + TOLERANCE):
+        return search | {"trial": (trial + search["best"]) / 2, "done": False}
     gradient = sums[1 : width + 1] + penalty * trial
     step = np.linalg.solve(sums[width + 1 :].reshape(width, width) + np.diag(penalty), gradient)
-    return trial, reached, trial - step, bool(gradient @ step <= TOLERANCE * reached)
+    done = bool(gradient @ step <= TOLERANCE * reached)
+    return search | {"best": trial, "objective": reached, "trial": trial - step, "done": done}

@@ -7,18 +7,22 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from pathlib import Path, PurePosixPath
 
 import numpy as np
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewtide.cluster import materialize, spread
 from reviewtide.models.sentiment import MAX_CHARACTERS, MAX_TOKENS
 from reviewtide.schemas import DOUBLE, TEXT, record
 
+FILES = ("model.onnx", "tokenizer.json", "config.json")
+MAX_MODEL_BYTES = 1_000_000_000
 BATCH_SIZE = 32
+# Some minutes of work for a transformer on one core.
+TEXTS_PER_TASK = 20_000
 RESULT = record(sentiment_label=TEXT, sentiment_score=DOUBLE)
 
 
@@ -37,33 +41,40 @@ class NetworkModel:
 
     def score(self, texts: DataFrame) -> DataFrame:
         """Give each text the network's top label, in lower case, and that label's probability."""
-        texts.sparkSession.sparkContext.addFile(self.folder, recursive=True)
-        load = partial(_load_classifier, PurePosixPath(self.folder).name, self.max_tokens)
+        load = partial(_load_classifier, self._broadcast(texts.sparkSession), self.max_tokens)
         classify = predict_batch_udf(load, return_type=RESULT, batch_size=self.batch_size)
         window = F.substring("review_text", 1, self.max_characters)
         # Texts of similar length share a batch, so little of the network's work goes to padding.
         return (
-            texts.sortWithinPartitions(F.length(window))
+            spread(materialize(texts), TEXTS_PER_TASK)
+            .sortWithinPartitions(F.length(window))
             .select("recommendation_id", classify(window).alias("result"))
             .select("recommendation_id", "result.*")
         )
 
+    def _broadcast(self, spark: SparkSession) -> Broadcast:
+        """The contents of the model's files by name."""
+        stored = spark.read.load([f"{self.folder}/{name}" for name in FILES], "binaryFile")
+        if stored.agg(F.sum("length")).first()[0] > MAX_MODEL_BYTES:
+            raise ValueError(f"the model in {self.folder} is too large to load once per core")
+        named = stored.select(F.substring_index("path", "/", -1), "content").collect()
+        return spark.sparkContext.broadcast({name: bytes(content) for name, content in named})
 
-def _load_classifier(name: str, max_tokens: int) -> Callable[[np.ndarray], dict[str, np.ndarray]]:
+
+def _load_classifier(files: Broadcast, max_tokens: int) -> Callable[[np.ndarray], dict]:
     import onnxruntime
     from tokenizers import Tokenizer
 
-    folder = Path(SparkFiles.get(name))
-    config = json.loads((folder / "config.json").read_text(encoding="utf-8"))
+    config = json.loads(files.value["config.json"])
     names = config["id2label"]
     labels = np.array([names[str(index)].lower() for index in range(len(names))])
-    tokenizer = Tokenizer.from_file(str(folder / "tokenizer.json"))
+    tokenizer = Tokenizer.from_str(files.value["tokenizer.json"].decode())
     tokenizer.enable_truncation(max_tokens)
     tokenizer.enable_padding(pad_id=config.get("pad_token_id", 0))
     options = onnxruntime.SessionOptions()
     # Spark already runs one worker per core.
     options.intra_op_num_threads = 1
-    network = onnxruntime.InferenceSession(folder / "model.onnx", options)
+    network = onnxruntime.InferenceSession(files.value["model.onnx"], options)
     wanted = [argument.name for argument in network.get_inputs()]
 
     def classify(texts: np.ndarray) -> dict[str, np.ndarray]:

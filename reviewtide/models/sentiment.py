@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.cluster import broadcast_if_small
+from reviewtide.cluster import broadcast_if_small, materialize
 from reviewtide.functions.numbers import or_zero
 from reviewtide.functions.text import is_scorable
 
@@ -38,8 +38,13 @@ def scorable_texts(reviews: DataFrame) -> DataFrame:
 
 
 def unscored_reviews(reviews: DataFrame, scores: DataFrame) -> DataFrame:
-    """Id and text of the scorable reviews that have no score row, not even one of nulls."""
-    return scorable_texts(reviews).join(scores, "recommendation_id", "left_anti")
+    """Id and text of the scorable reviews that have no score row, not even one of nulls.
+
+    The backlog is found on ids alone. As long as it is small, no text is shuffled at all.
+    """
+    texts = scorable_texts(reviews)
+    backlog = texts.select("recommendation_id").join(scores, "recommendation_id", "left_anti")
+    return texts.join(broadcast_if_small(materialize(backlog)), "recommendation_id", "left_semi")
 
 
 @dataclass(frozen=True)

@@ -15,14 +15,11 @@ HEADER_URL_TEMPLATE = "https://cdn.example/apps/%d/header.jpg"
 
 
 def _game_data(games: DataFrame, details: DataFrame, preference: Column) -> DataFrame:
-    """Each game with the ``data`` of its preferred response, null if that one has none."""
+    """Each game with the ``data`` of its preferred response, which is the only one parsed."""
+    preferred = first_per_key(details, ["appid"], [preference])
     answers = parse_whole_object("body", MapType(TEXT, TEXT))
-    answer = F.try_element_at(answers, F.col("appid").cast("string"))
-    parsed = details.select(
-        "appid", "fetch_id", F.from_json(answer, GAME_ANSWER)["data"].alias("data")
-    )
-    preferred = first_per_key(parsed, ["appid"], [preference])
-    return games.select("appid").join(preferred, "appid", "left")
+    answer = F.from_json(F.try_element_at(answers, F.col("appid").cast("string")), GAME_ANSWER)
+    return games.join(preferred, "appid", "left").select("appid", answer["data"].alias("data"))
 
 
 def game_names(games: DataFrame, details: DataFrame) -> DataFrame:

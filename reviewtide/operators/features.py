@@ -2,6 +2,8 @@
 
 from collections.abc import Collection, Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from reviewtide.functions.numbers import or_zero
 from reviewtide.functions.playtime import log_playtime
 from reviewtide.functions.sentiment import sentiment_one_hot, signed_sentiment
 from reviewtide.functions.times import utc_day, utc_hour
+from reviewtide.operators.skew import hot_keys, salted_join
 from reviewtide.schemas import FEATURES
 
 # The inputs of the verdict models, in the order that they take them.
@@ -47,10 +50,7 @@ def with_verdict(rows: DataFrame) -> DataFrame:
 
 
 def feature_matrix(reviews: DataFrame, reviewers: DataFrame, scores: DataFrame) -> DataFrame:
-    """One row of features per labelled review, and its ``appid``. Unknown authors count as 0.
-
-    Authors are joined last, so that adaptive execution is free to split a hot author's rows.
-    """
+    """One row of features per labelled review, and its ``appid``. Unknown authors count as 0."""
     engagement = ("votes_up", "votes_funny", "weighted_vote_score", "comment_count")
     derived = {
         **{name: or_zero(name) for name in engagement},
@@ -61,7 +61,9 @@ def feature_matrix(reviews: DataFrame, reviewers: DataFrame, scores: DataFrame)
         "hour_of_day": utc_hour("timestamp_created"),
         "log_playtime_at_review": log_playtime(F.col("playtime_at_review")),
     }
-    joined = labelled_reviews(reviews, scores).join(reviewers, "reviewer_id", "left")
+    prolific = hot_keys(reviews, "reviewer_id")
+    labelled = labelled_reviews(reviews, scores)
+    joined = salted_join(labelled, reviewers, "reviewer_id", "left", prolific)
     return joined.withColumns(derived).select(*FEATURES.names, "appid")
 
 
@@ -97,30 +99,47 @@ def input_value(name: str) -> Column:
     return or_zero(F.col(name).cast("double"))
 
 
+def select_features(features: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
+    """Each review's id and verdict with the unscaled inputs of a model that lacks ``exclude``."""
+    inputs = (input_value(name).alias(name) for name in choose_inputs(features, exclude))
+    return features.select("recommendation_id", "voted_up", *inputs)
+
+
 def input_vector(inputs: Sequence[str]) -> Column:
     """The inputs' values as one array."""
     return F.array(*map(input_value, inputs))
 
 
-def scaling_statistics(inputs: Sequence[str]) -> list[Column]:
-    """Aggregates to the arrays ``center`` (means) and ``scale`` (population deviations).
+def scaling_statistics(values: Column) -> list[Column]:
+    """Aggregates input arrays to ``center`` (means) and ``scale`` (population deviations).
 
     A constant input is told by its range, since summation noise can give it a tiny deviation; it
     is centred on its value and divided by 1.
     """
-    centers, scales = [], []
-    for value in map(input_value, inputs):
-        varies = F.min(value) < F.max(value)
-        centers.append(F.when(varies, F.avg(value)).otherwise(F.min(value)))
-        scales.append(F.when(varies, F.stddev_pop(value)).otherwise(1.0))
-    return [F.array(*centers).alias("center"), F.array(*scales).alias("scale")]
+    measures = ("min", "max", "mean", "variance")
+    summary = Summarizer.metrics(*measures).summary(array_to_vector(values))
+    each_input = F.arrays_zip(*(vector_to_array(summary[name]).alias(name) for name in measures))
+    to_population = 1 - 1 / F.count("*")
+
+    def center(of: Column) -> Column:
+        return F.when(of["min"] < of["max"], of["mean"]).otherwise(of["min"])
+
+    def scale(of: Column) -> Column:
+        return F.when(of["min"] < of["max"], F.sqrt(of["variance"] * to_population)).otherwise(1.0)
+
+    return [
+        F.transform(each_input, center).alias("center"),
+        F.transform(each_input, scale).alias("scale"),
+    ]
 
 
 def z_scores(train: DataFrame, inputs: Sequence[str]) -> dict[str, Column]:
-    """Each input's z-score by the statistics of ``train``; null if there are no such rows."""
-    centers, scales = train.agg(*scaling_statistics(inputs)).first()
+    """Each input's z-score by the statistics of materialized training rows; null without any."""
+    if train.isEmpty():
+        return dict.fromkeys(inputs, F.lit(None).cast("double"))
+    centers, scales = train.agg(*scaling_statistics(input_vector(inputs))).first()
     return {
-        name: (input_value(name) - F.lit(center).cast("double")) / scale
+        name: (input_value(name) - center) * (1 / scale)
         for name, center, scale in zip(inputs, centers, scales, strict=True)
     }
 

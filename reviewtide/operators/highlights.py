@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewtide.cluster import broadcast_if_small, materialize
 from reviewtide.functions.playtime import hours
 from reviewtide.functions.text import excerpt, verdict_label
-from reviewtide.operators.ordering import first_per_key, first_rows, top_per_group
+from reviewtide.operators.ordering import first_rows, top_per_group
 
 FEED_SIZE = 2_000
 # The time that orders each feed.
@@ -95,32 +95,14 @@ def review_records(reviews: DataFrame, scores: DataFrame) -> DataFrame:
     The most conflicted one is the most upvoted that sounds negative yet recommends the game.
     Winners are found on ids and numbers; only their texts are fetched afterwards.
     """
-
-    def entered_for(**measures: str) -> Column:
-        entries = (
-            F.struct(F.lit(record).alias("record"), F.col(measure).alias("record_value"))
-            for record, measure in measures.items()
-        )
-        return F.inline(F.array(*entries))
-
-    with_text = reviews.where(F.col("review_text").isNotNull()).select(
-        "appid",
-        "recommendation_id",
-        entered_for(
-            longest="review_length", funniest="votes_funny", most_dedicated="playtime_at_review"
-        ),
-    )
     negative = scores.where(F.col("sentiment_label") == "negative")
-    conflicted = (
-        reviews.where("voted_up")
-        .join(negative, "recommendation_id", "left_semi")
-        .select("appid", "recommendation_id", entered_for(most_conflicted="votes_up"))
-    )
-    winners = first_per_key(
-        with_text.unionByName(conflicted),
-        ["appid", "record"],
-        [F.desc("record_value"), "recommendation_id"],
-    )
+    conflicted = reviews.where("voted_up").join(negative, "recommendation_id", "left_semi")
+    winners = _record_holders(
+        reviews.where(F.col("review_text").isNotNull()),
+        longest="review_length",
+        funniest="votes_funny",
+        most_dedicated="playtime_at_review",
+    ).unionByName(_record_holders(conflicted, most_conflicted="votes_up"))
     return (
         reviews.drop("appid")
         .join(broadcast_if_small(materialize(winners)), "recommendation_id")
@@ -134,3 +116,20 @@ def review_records(reviews: DataFrame, scores: DataFrame) -> DataFrame:
             excerpt(F.col("review_text"), RECORD_EXCERPT_LENGTH).alias("excerpt"),
         )
     )
+
+
+def _record_holders(reviews: DataFrame, **measures: str) -> DataFrame:
+    """Per game and record, the review with the greatest measure: null last, then the lowest id."""
+
+    def holder(record: str, measure: str) -> Column:
+        standing = F.struct(
+            F.isnull(measure).alias("unknown"),
+            F.bitwise_not(measure).alias("descending"),
+            "recommendation_id",
+            F.col(measure).alias("record_value"),
+        )
+        return F.min(standing).withField("record", F.lit(record))
+
+    holders = F.array(*(holder(*measured) for measured in measures.items()))
+    games = reviews.groupBy("appid").agg(holders.alias("holders"))
+    return games.select("appid", F.inline("holders")).drop("unknown", "descending")

@@ -5,14 +5,15 @@ Cases with a null in those columns are left out. ``by`` names columns to measure
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewtide.cluster import materialize
+from reviewtide.cluster import materialize, small_frame
 from reviewtide.functions.numbers import or_zero, ratio_or_zero
-from reviewtide.operators.ordering import LANES, SLICE, number_rows, sliced, total_before
+from reviewtide.operators.ordering import LANES, ROW, SLICE, number_slices, sliced, total_before
 
 CURVE_POINTS = 200
 # An estimated area is off by at most 1 / SKETCH_POINTS + 2 / SKETCH_ACCURACY, which is 0.0007.
@@ -96,19 +97,9 @@ def roc_curve(cases: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
     Thinning may lose the end point, so the area must not be computed from this curve.
     """
     counts = materialize(sliced(_class_counts_by_score(cases, []), [F.desc("score")]))
+    borders, all_true, all_false = _slice_borders(counts)
     step = F.struct(POSITIVES, NEGATIVES)
-    slices = counts.groupBy(SLICE).agg(
-        F.sum(POSITIVES).alias("tp"), F.sum(NEGATIVES).alias("fp"), F.max_by(step, "score").alias("first")
-    )
-    # One row per partition, so it is safe to window and to broadcast.
-    borders = slices.select(
-        SLICE,
-        total_before("tp", [], [SLICE]).alias("tp"),
-        total_before("fp", [], [SLICE]).alias("fp"),
-        F.lead("first").over(Window.orderBy(SLICE)).alias("beyond"),
-    )
     descending = Window.partitionBy(SLICE).orderBy(F.desc("score"))
-    next_step = F.coalesce(F.lead(step).over(descending), "beyond")
     is_first = F.col("tp") + F.col("fp") == F.col(POSITIVES) + F.col(NEGATIVES)
     corners = (
         counts.join(F.broadcast(borders), SLICE)
@@ -116,21 +107,37 @@ def roc_curve(cases: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
             {
                 "tp": F.col("tp") + F.sum(POSITIVES).over(descending),
                 "fp": F.col("fp") + F.sum(NEGATIVES).over(descending),
-                "turns": ~step.eqNullSafe(next_step),
+                "next_step": F.coalesce(F.lead(step).over(descending), "next_step"),
             }
         )
-        .where(F.col("turns") | is_first)
-        .select(F.col("score").cast("double").alias("threshold"), "fp", "tp")
+        .where(is_first | ~step.eqNullSafe(F.col("next_step")))
+        .select(SLICE, F.row_number().over(descending).alias(ROW), "score", "fp", "tp")
+    )
+    numbered, last = number_slices(materialize(corners))
+    origin = small_frame(cases.sparkSession, [(0, 0, 0)], "position LONG, fp LONG, tp LONG")
+    return (
+        numbered.where(F.col("position") % max(1, (last + 1) // points) == 0)
+        .unionByName(origin, allowMissingColumns=True)
+        .select(
+            F.col("position").alias("point_no"),
+            F.col("score").cast("double").alias("threshold"),
+            F.try_divide("fp", F.lit(all_false)).alias("fpr"),
+            F.try_divide("tp", F.lit(all_true)).alias("tpr"),
+        )
     )
-    origin = cases.sparkSession.range(1, numPartitions=1).select(F.lit(None), "id", "id")
-    numbered, length = number_rows(corners.union(origin), ["fp", "tp"])
-    all_true, all_false = counts.agg(or_zero(F.sum(POSITIVES)), or_zero(F.sum(NEGATIVES))).first()
-    return numbered.select(
-        (F.col("position") - 1).alias("point_no"),
-        "threshold",
-        F.try_divide("fp", F.lit(all_false)).alias("fpr"),
-        F.try_divide("tp", F.lit(all_true)).alias("tpr"),
-    ).where(F.col("point_no") % max(1, length // points) == 0)
+
+
+def _slice_borders(counts: DataFrame) -> tuple[DataFrame, int, int]:
+    """Per slice, the cases above it and the first step below it; and the total of each class."""
+    first_step = F.max_by(F.struct(POSITIVES, NEGATIVES), "score").alias("first_step")
+    # One row per partition, however many cases there are.
+    slices = counts.groupBy(SLICE).agg(F.sum(POSITIVES), F.sum(NEGATIVES), first_step).collect()
+    borders, tp, fp = [], 0, 0
+    for (number, positives, negatives, _), below in pairwise([*sorted(slices), None]):
+        borders.append((number, tp, fp, below and below.first_step.asDict()))
+        tp, fp = tp + positives, fp + negatives
+    schema = f"{SLICE} INT, tp LONG, fp LONG, next_step STRUCT<positives LONG, negatives LONG>"
+    return small_frame(counts.sparkSession, borders, schema), tp, fp
 
 
 def confusion_counts(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -194,7 +201,7 @@ def classification_report(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 
 def evaluation_by_game(cases: DataFrame) -> DataFrame:
-    """Each game's accuracy, minority F1 and ROC area, beside always guessing its commoner verdict."""
+    """Each game's accuracy, minority F1 and ROC area, beside guessing its commoner verdict."""
     cases = materialize(cases.select("appid", "label", "score", "prediction").dropna())
     total = F.col(POSITIVES) + F.col(NEGATIVES)
     return (

@@ -29,29 +29,43 @@ def sliced(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Materialized rows with ``SLICE`` and with ``ROW``, which rises by one along each slice."""
+    """Materialized rows with ``SLICE`` and with ``ROW``, which rises by one along each slice.
+
+    Spark reads the rows once to choose the cuts and once to move them. Rows that come straight
+    from a join should therefore be :func:`settled` first.
+    """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return materialize(
         ordered.withColumns({SLICE: F.spark_partition_id(), ROW: F.monotonically_increasing_id()})
     )
 
 
+def settled(reviews: DataFrame) -> DataFrame:
+    """Reviews behind an even shuffle, which a query can read twice without computing it twice."""
+    return reviews.hint("rebalance", "recommendation_id")
+
+
 def spans(slices: DataFrame, by: Sequence[str]) -> DataFrame:
     """The size and first ``ROW`` of each group's part of each sorted slice."""
     return slices.groupBy(*by, SLICE).agg(F.count("*").alias("_size"), F.min(ROW).alias("_first"))
 
 
-def number_rows(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
-    """Add ``position``, 1 to n over all rows; also return n."""
-    slices = sorted_slices(rows, order)
+def number_slices(slices: DataFrame) -> tuple[DataFrame, int]:
+    """Turn ``SLICE`` and ``ROW`` into ``position``, 1 to n over all rows; also return n."""
     shifts, total = [], 0
     # One row per partition is collected and broadcast, however many rows there are.
     for slice_no, size, first in sorted(spans(slices, []).collect()):
         shifts.append((slice_no, total + 1 - first))
         total += size
-    shift = small_frame(rows.sparkSession, shifts, f"{SLICE} INT, _shift BIGINT")
-    numbered = slices.join(F.broadcast(shift), SLICE)
-    return numbered.select(*rows.columns, (F.col(ROW) + F.col("_shift")).alias("position")), total
+    shift = small_frame(slices.sparkSession, shifts, f"{SLICE} INT, _shift BIGINT")
+    position = F.col(ROW) + F.col("_shift")
+    numbered = slices.join(F.broadcast(shift), SLICE).withColumn("position", position)
+    return numbered.drop(SLICE, ROW, "_shift"), total
+
+
+def number_rows(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """Add ``position``, 1 to n over all rows; also return n."""
+    return number_slices(sorted_slices(rows, order))
 
 
 def number_within(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:

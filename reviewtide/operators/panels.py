@@ -13,6 +13,7 @@ from reviewtide.functions.text import name_or_placeholder
 from reviewtide.functions.times import pivot_period, utc_day
 from reviewtide.operators.ordering import number_rows
 from reviewtide.operators.reports import rolling_mean, verdict_pct
+from reviewtide.operators.skew import hot_keys, salted_join
 from reviewtide.operators.tallies import (
     for_games,
     mean_sentiment,
@@ -40,6 +41,16 @@ def enriched_reviews(reviews: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def scored_reviews(reviews: DataFrame, scores: DataFrame) -> DataFrame:
+    """The reviews that have a score row, with that row."""
+    return reviews.join(scores, "recommendation_id")
+
+
+def reviews_with_reviewers(reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """The reviews whose author is stored, with the author's profile."""
+    return salted_join(reviews, reviewers, "reviewer_id", "inner", hot_keys(reviews, "reviewer_id"))
+
+
 def review_counts(tallies: DataFrame) -> DataFrame:
     """How many reviews each reviewed game has."""
     return tallies.groupBy("appid").agg(review_count().alias("review_count"))

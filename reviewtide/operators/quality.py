@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from reviewtide.functions.times import parse_instant
+from reviewtide.operators.skew import hot_keys, salted_join
 from reviewtide.schemas import FLAG, INSTANT, TEXT
 
 
@@ -31,11 +32,15 @@ def store_integrity(
     games: DataFrame, reviewers: DataFrame, reviews: DataFrame, review_scores: DataFrame
 ) -> DataFrame:
     """Rows that point at nothing, games without reviews, and lengths that belie their text."""
-    signed = reviews.where(F.col("reviewer_id").isNotNull())
+
+    def orphans(dimension: DataFrame, key: str) -> DataFrame:
+        keyed = reviews.where(F.col(key).isNotNull())
+        return salted_join(keyed, dimension, key, "left_anti", hot_keys(keyed, key))
+
     reviewed_games = reviews.select("appid").distinct()
     faulty_reviews = {
-        "review_without_game": reviews.join(games, "appid", "left_anti"),
-        "review_without_reviewer": signed.join(reviewers, "reviewer_id", "left_anti"),
+        "review_without_game": orphans(games, "appid"),
+        "review_without_reviewer": orphans(reviewers, "reviewer_id"),
         "score_without_review": review_scores.join(reviews, "recommendation_id", "left_anti"),
         "wrong_length": reviews.where(F.length("review_text") != F.col("review_length")),
     }

@@ -132,13 +132,16 @@ def seasonal_decomposition(series: DataFrame) -> DataFrame:
     same_weekday = Window.partitionBy("appid", "metric", F.weekday("day"))
     trend = F.when(F.count("*").over(around) == WEEK, F.avg("observed").over(around))
     detrended = F.col("observed") - F.col("trend")
-    mean_effect = F.sum(F.col("effect") / F.col("weeks")).over(whole) / WEEK
+    weekday = {
+        "effect": F.avg(detrended).over(same_weekday),
+        "weeks": F.count("*").over(same_weekday),
+    }
+    # Dividing by the weeks makes each weekday count once, however often it occurs.
+    seasonal = F.col("effect") - F.sum(F.col("effect") / F.col("weeks")).over(whole) / WEEK
     return (
         series.withColumns({"trend": trend, "day_count": F.count("*").over(whole)})
         .where(F.col("day_count") >= 2 * WEEK)
-        .withColumns(
-            {"effect": F.avg(detrended).over(same_weekday), "weeks": F.count("*").over(same_weekday)}
-        )
-        .withColumn("seasonal", F.col("effect") - mean_effect)
-        .select(*series.columns, "trend", "seasonal", (detrended - F.col("seasonal")).alias("residual"))
+        .withColumns(weekday)
+        .select(*series.columns, "trend", seasonal.alias("seasonal"))
+        .withColumn("residual", detrended - F.col("seasonal"))
     )

@@ -34,7 +34,7 @@ def standard_reports(
     Prolific reviewers are always counted over all games.
     """
     pivot = None if pivot_date is None else as_date(pivot_date)
-    everything = store.reviews.read()
+    everything, reviewers = store.reviews.read(), store.reviewers.read()
     reviews = for_games(everything, appids)
     build_once = cache(lambda: materialize(roll_up(tally(reviews, store.review_scores.read()))))
     building = Lock()
@@ -49,7 +49,7 @@ def standard_reports(
         "helpfulness_rank": lambda: reports.helpfulness_rank(reviews),
         "day_over_day": lambda: reports.day_over_day(tally(reviews)),
         "playtime_recommend": lambda: reports.playtime_recommend(reviews),
-        "prolific_reviewers": lambda: reports.prolific_reviewers(everything, store.reviewers.read()),
+        "prolific_reviewers": lambda: reports.prolific_reviewers(everything, reviewers),
         "sentiment_vs_verdict": lambda: reports.sentiment_vs_verdict(with_scores()),
         "weekly_trend": lambda: reports.weekly_trend(with_scores()),
     }

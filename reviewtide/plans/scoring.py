@@ -35,8 +35,12 @@ def score_new_reviews(
     backlog = unscored_reviews(store.reviews.read(), store.review_scores.read())
     folder = scratch_path(spark, "backlog")
     backlog.write.option("maxRecordsPerFile", reviews_per_file).parquet(folder)
-    saved = sorted(spark.read.schema(backlog.schema).parquet(folder).inputFiles())
-    instalments = list(batched(saved, FILES_PER_CORE * spark.sparkContext.defaultParallelism))
+    saved = spark.read.schema(backlog.schema).parquet(folder)
+    if saved.isEmpty():
+        log.info("nothing is left to score")
+        return
+    cores = spark.sparkContext.defaultParallelism
+    instalments = list(batched(sorted(saved.inputFiles()), FILES_PER_CORE * cores))
     for number, instalment in enumerate(instalments, start=1):
         texts = spark.read.schema(backlog.schema).parquet(*instalment)
         store.review_scores.append(stamped_scores(texts, model, now))

@@ -79,7 +79,6 @@ class Experiment:
     ) -> dict[tuple[str, str], float | None]:
         """Fit all models on all splits, save the results and return the ROC area of each."""
         inputs = choose_inputs(self.features, exclude)
-        path = model_path(output, exclude)
         trials = [(model, split) for model in models for split in self.hold_outs]
         outcomes = run_together(partial(self._trial, models, *trial, inputs) for trial in trials)
         cases = reduce(DataFrame.unionByName, (cases for _, cases in outcomes))
@@ -88,12 +87,13 @@ class Experiment:
         for row in metrics.roc_auc(cases, ["model", "split"]).collect():
             areas[row.model, row.split] = row.roc_auc
             log.info("%s on the %s split: ROC area %s", row.model, row.split, row.roc_auc)
-        publish(metrics.classification_report(cases, ["model", "split"]), f"{path}_report")
+        report = metrics.classification_report(cases, ["model", "split"])
+        publish(report, report_path(output, exclude))
 
         forest, forest_cases = outcomes[trials.index((FOREST, "random"))]
         importances = None
         if forest:
-            classifiers.save_forest(self.features.sparkSession, forest, path)
+            classifiers.save_forest(cases.sparkSession, forest, model_path(output, exclude))
             importances = classifiers.ranked_importances(forest)
         export_evaluation(
             evaluation_document(FOREST, forest_cases, self.base_rate, exclude, importances, areas),
@@ -127,6 +127,11 @@ def evaluation_path(output: str, exclude: Collection[str] = ()) -> str:
     return f"{model_path(output, exclude)}_eval"
 
 
+def report_path(output: str, exclude: Collection[str] = ()) -> str:
+    """Where precision, recall and F1 of all models that were trained beside it are kept."""
+    return f"{model_path(output, exclude)}_report"
+
+
 def train_models(
     features: DataFrame, output: str, exclude: Collection[str] = (), models: LineUp = ALL_MODELS
 ) -> DataFrame:

@@ -3,12 +3,11 @@
 import logging
 import time
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.cluster import small_frame
 from reviewtide.operators.quality import normalize_types
 from reviewtide.schemas import INSTANT, STORE_TABLES
 from reviewtide.sources import files
@@ -19,8 +18,6 @@ log = logging.getLogger(__name__)
 ATTEMPTS = 3
 RETRY_WAIT_SECONDS = 5.0
 
-LOAD_FIGURES = "rows_loaded BIGINT, null_times BIGINT, earliest_time TIMESTAMP, latest_time TIMESTAMP"
-
 
 def sync_tables(
     source: Mapping[str, DataFrame], warehouse: Store, retry_wait: float = RETRY_WAIT_SECONDS
@@ -30,22 +27,14 @@ def sync_tables(
     An empty source is skipped rather than allowed to wipe out its target.
     """
     files.make_folder(warehouse.spark, warehouse.root)
-    report = None
+    lines = []
     for load_order, (name, schema) in enumerate(STORE_TABLES.items(), start=1):
-        table = getattr(warehouse, name)
-        if source[name].isEmpty():
-            status, figures = "skipped", small_frame(table.spark, [(0, 0, None, None)], LOAD_FIGURES)
-        else:
-            _with_retries(partial(table.replace, normalize_types(source[name], schema)), retry_wait)
-            status, figures = "loaded", _load_figures(table.read())
-        line = figures.select(
-            F.lit(name).alias("table_name"),
-            F.lit(load_order).alias("load_order"),
-            F.lit(status).alias("status"),
-            "*",
-        )
-        report = line if report is None else report.unionByName(line)
-    return report
+        rows, table = normalize_types(source[name], schema), getattr(warehouse, name)
+        if not rows.isEmpty():
+            _with_retries(partial(table.replace, rows), retry_wait)
+            rows = table.read()
+        lines.append(_describe_load(name, load_order, rows))
+    return reduce(DataFrame.unionByName, lines)
 
 
 def _with_retries(write: Callable[[], None], wait: float) -> None:
@@ -58,11 +47,14 @@ def _with_retries(write: Callable[[], None], wait: float) -> None:
     return write()
 
 
-def _load_figures(rows: DataFrame) -> DataFrame:
+def _describe_load(name: str, load_order: int, rows: DataFrame) -> DataFrame:
     instants = [field.name for field in rows.schema if field.dataType == INSTANT]
     return rows.agg(
+        F.lit(name).alias("table_name"),
+        F.lit(load_order).alias("load_order"),
+        F.when(F.count("*") > 0, "loaded").otherwise("skipped").alias("status"),
         F.count("*").alias("rows_loaded"),
-        sum(F.count_if(F.isnull(name)) for name in instants).alias("null_times"),
+        sum(F.count_if(F.isnull(column)) for column in instants).alias("null_times"),
         F.array_min(F.array(*map(F.min, instants))).alias("earliest_time"),
         F.array_max(F.array(*map(F.max, instants))).alias("latest_time"),
     )

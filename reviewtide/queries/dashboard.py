@@ -8,6 +8,7 @@ from reviewtide.cluster import scratch_path
 from reviewtide.operators import details, highlights, panels
 from reviewtide.plans.dashboard import publish_dashboard
 from reviewtide.queries.inputs import PIVOT_DATE, scored_tallies, tables, tallies
+from reviewtide.schemas import REVIEW_SCORES, REVIEWERS
 from reviewtide.sources.landing import read_game_details
 from reviewtide.sources.store import Store
 
@@ -27,6 +28,18 @@ def enriched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.enriched_reviews(*tables(spark, data_dir, "reviews", "review_scores"))
 
 
+def scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored review's text and verdict beside its score, for checking a model by eye."""
+    scored = panels.scored_reviews(*tables(spark, data_dir, "reviews", "review_scores"))
+    return scored.select(*REVIEW_SCORES.names, "appid", "voted_up", "review_text")
+
+
+def reviews_with_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's verdict and votes beside its author's profile, for exploring audiences."""
+    signed = panels.reviews_with_reviewers(*tables(spark, data_dir, "reviews", "reviewers"))
+    return signed.select("recommendation_id", "appid", "voted_up", "votes_up", *REVIEWERS.names)
+
+
 def game_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's headline figures."""
     return panels.game_overview(scored_tallies(spark, data_dir))

@@ -1,7 +1,7 @@
 """The dashboard's data in DuckDB SQL."""
 
 from reviewtide.queries.ingest_sql import GAME_DATA
-from reviewtide.queries.inputs_sql import ENRICHED, PERIOD, REVIEWS, mean, recommend_pct
+from reviewtide.queries.inputs_sql import ENRICHED, PERIOD, REVIEWS, mean, recommend_pct, utc
 from reviewtide.queries.reports_sql import PLAYTIME_BUCKETS
 
 
@@ -31,6 +31,16 @@ SELECT recommendation_id, appid, voted_up, votes_up, review_length, playtime_at_
 FROM {ENRICHED}
 """
 
+SCORED_REVIEWS = f"""
+SELECT scores.*, appid, voted_up, review_text
+FROM (SELECT {utc("scored_at")} FROM review_scores) scores JOIN reviews USING (recommendation_id)
+"""
+
+REVIEWS_WITH_REVIEWERS = f"""
+SELECT recommendation_id, appid, voted_up, votes_up, authors.*
+FROM reviews JOIN (SELECT {utc("first_seen_at")} FROM reviewers) authors USING (reviewer_id)
+"""
+
 GAME_OVERVIEW = f"""
 SELECT appid, count(*) AS review_count, avg(voted_up::INT) AS recommend_rate,
        avg(sentiment_signed) AS avg_sentiment,
@@ -49,7 +59,8 @@ WITH latest AS (
     FROM {GAME_DATA}
     ORDER BY appid, fetch_id DESC
 )
-SELECT appid, coalesce(json_type(data) = 'OBJECT' AND list_count(shots) = len(shots), false) AS found,
+SELECT appid,
+       coalesce(json_type(data) = 'OBJECT' AND list_count(shots) = len(shots), false) AS found,
        coalesce(
            CASE WHEN found THEN nullif(data ->> 'header_image', '') END,
            'https://cdn.example/apps/' || appid || '/header.jpg'

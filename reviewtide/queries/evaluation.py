@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtide.cluster import materialize, scratch_path, small_frame
+from reviewtide.cluster import scratch_path, small_frame
 from reviewtide.functions.numbers import or_zero
 from reviewtide.functions.sentiment import signed_sentiment
 from reviewtide.models import evaluation
@@ -83,7 +83,8 @@ def export_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = side(split, "test").select(*_tone_as_predictor(or_zero("sentiment_signed")))
     base_rate = split.agg(F.avg(F.col("voted_up").cast("int"))).first()[0]
     path = scratch_path(spark, "evaluation")
-    evaluation.export_evaluation(evaluation.evaluation_document("sentiment", cases, base_rate), path)
+    document = evaluation.evaluation_document("sentiment", cases, base_rate)
+    evaluation.export_evaluation(document, path)
     return evaluation.read_evaluation(spark, path).select(
         "model", "n_test", "base_rate", "confusion_matrix.*", "accuracy", "roc_auc"
     )

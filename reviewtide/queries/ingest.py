@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewtide.cluster import materialize
-from reviewtide.operators import details, entries, paging
+from reviewtide.operators import details, entries, merging, paging
 from reviewtide.plans import ingest
 from reviewtide.queries.inputs import NOW, sandbox
 from reviewtide.sources import landing
@@ -31,6 +31,11 @@ def flatten_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.flatten_reviews(_pulled_entries(spark, data_dir))
 
 
+def extract_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pulled author's latest profile counters, and the first and last run that saw them."""
+    return merging.latest_counters(flatten_reviews(spark, data_dir))
+
+
 def rejected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the pulled entries that lack a required field, and list them."""
     store = sandbox(spark, data_dir)

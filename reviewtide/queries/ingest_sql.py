@@ -2,14 +2,14 @@
 
 from reviewtide.queries.inputs_sql import REVIEWS, STAMP, utc
 
-WHOLE_OBJECT = "CASE WHEN json_valid(body) THEN CASE json_type(body) WHEN 'OBJECT' THEN body END END"
+_OBJECT = "CASE WHEN json_valid(body) THEN CASE json_type(body) WHEN 'OBJECT' THEN body END END"
 
 _PAGES = f"""(
     SELECT *, doc IS NOT NULL AS readable, (doc ->> 'success')::INT AS success,
            doc ->> 'cursor' AS next_cursor,
            coalesce(json_extract(doc, '$.reviews[*]'), []) AS entries
     FROM (
-        SELECT run_id, page_no, appid, max_reviews, request_cursor, {WHOLE_OBJECT} AS doc,
+        SELECT run_id, page_no, appid, max_reviews, request_cursor, {_OBJECT} AS doc,
                count(*) AS deliveries
         FROM review_pages
         GROUP BY ALL
@@ -108,7 +108,7 @@ GROUP BY run_id, appid
 """
 
 GAME_DATA = f"""(
-    SELECT appid, fetch_id, json_extract({WHOLE_OBJECT}, '$."' || appid || '".data') AS data
+    SELECT appid, fetch_id, json_extract({_OBJECT}, '$."' || appid || '".data') AS data
     FROM game_details
 )"""
 

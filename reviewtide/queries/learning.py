@@ -34,6 +34,11 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_summary(inputs.labelled(spark, data_dir))
 
 
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled review's 17 inputs exactly as the tree models see them."""
+    return features.select_features(inputs.features(spark, data_dir))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random quarter of the labelled reviews held out, with the verdicts in proportion."""
     return splits.stratified_split(_model_rows(spark, data_dir, "voted_up"))

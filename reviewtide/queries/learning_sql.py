@@ -31,6 +31,12 @@ FROM features
 GROUP BY sentiment_label
 """
 
+RAW_INPUTS = f"""
+SELECT recommendation_id, voted_up,
+       {", ".join(f"coalesce({name}::DOUBLE, 0) AS {name}" for name in MODEL_INPUTS)}
+FROM ({FEATURE_MATRIX})
+"""
+
 SPLIT_FEATURES = f"""(
     SELECT *, row_number() OVER (ORDER BY timestamp_created, recommendation_id) AS position,
            if(position <= 3 * count(*) OVER () // 4, 'train', 'test') AS split

@@ -24,6 +24,11 @@ def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_series(scored_tallies(spark, data_dir))
 
 
+def model_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two series of each game that models are fitted to, one row per metric and day."""
+    return series.model_series(daily_series(spark, data_dir))
+
+
 def spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's five busiest days, to be checked against patches and news."""
     return series.spike_days(series.daily_counts(tallies(spark, data_dir)))
@@ -36,7 +41,7 @@ def spike_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series as trend, weekday pattern and remainder."""
-    return series.seasonal_decomposition(series.model_series(daily_series(spark, data_dir)))
+    return series.seasonal_decomposition(model_series(spark, data_dir))
 
 
 def stationarity(spark: SparkSession, data_dir: str) -> DataFrame:

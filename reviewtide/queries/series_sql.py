@@ -38,11 +38,14 @@ FROM (SELECT *, day < spike_day AS pre FROM {ENRICHED} JOIN spikes USING (appid)
 GROUP BY appid, spike_day, spike_count
 """
 
+MODEL_SERIES = f"""
+WITH daily AS ({DAILY_SERIES})
+SELECT appid, 'volume' AS metric, day, volume AS observed FROM daily
+UNION ALL SELECT appid, 'sentiment', day, sentiment FROM daily
+"""
+
 SEASONAL_DECOMPOSITION = f"""
-WITH daily AS ({DAILY_SERIES}), series AS (
-    SELECT appid, 'volume' AS metric, day, volume AS observed FROM daily
-    UNION ALL SELECT appid, 'sentiment', day, sentiment FROM daily
-), trends AS (
+WITH series AS ({MODEL_SERIES}), trends AS (
     SELECT *, dayofweek(day) AS phase,
            CASE count(*) OVER around WHEN 7 THEN avg(observed) OVER around END AS trend
     FROM series

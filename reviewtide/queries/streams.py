@@ -1,5 +1,6 @@
 """The streaming jobs, backfilled from stored tables. Each job is restarted for every wave."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from reviewtide.sources.store import Store
 from reviewtide.streaming import pages as page_jobs
 from reviewtide.streaming import reviews as review_jobs
 from reviewtide.streaming.backfill import ascending, land_in_waves, scattered
+from reviewtide.streaming.inbox import Inbox
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -35,7 +37,7 @@ def stream_reviewer_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.reviewer_counters.read()
 
 
-def _review_waves(store: Store, *columns: str):
+def _review_waves(store: Store, *columns: str) -> Iterator[Inbox]:
     rows = store.reviews.read().select("recommendation_id", *columns)
     return land_in_waves(rows, scattered("recommendation_id"))
 

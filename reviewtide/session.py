@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One game or author can hold much of a table: always split such join partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins by hash instead of by sorting wherever every partition of one side is measured small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Lets map tasks drop rows that cannot reach a top list as long as a review feed.
     "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
     # Unlike the default encoding, this one has statistics that time filters can skip files by.

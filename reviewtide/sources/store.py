@@ -1,4 +1,4 @@
-"""The store: games, reviewers, reviews and their scores, and the tables that jobs keep beside them."""
+"""The store: games, reviewers, reviews and scores, and the tables that jobs keep beside them."""
 
 from typing import Self
 

@@ -13,6 +13,9 @@ from reviewtide.operators.ordering import first_per_key
 from reviewtide.sources import files
 from reviewtide.sources.versions import Kind, Versions
 
+# Every read merges the upserts since the last compaction, so only this many may pile up.
+MAX_PENDING_UPSERTS = 24
+
 
 @dataclass(frozen=True)
 class Table:
@@ -67,6 +70,8 @@ class Table:
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace whole rows by key, writing only them. Without rows, nothing is written."""
         self._write_if_any("upsert", rows)
+        if sum(kind == "upsert" for kind, _ in self.versions.current()) > MAX_PENDING_UPSERTS:
+            self.compact()
 
     def compact(self) -> None:
         """Fold all writes into one, so that reads list few folders and merge nothing."""

@@ -63,7 +63,8 @@ class Versions:
         """Replaced and abandoned folders, which a retention policy may remove."""
         in_use = [version.folder for version in self.current()]
         folders = [f"{self.path}/{name.string}" for name in self._names()]
-        return [folder for folder in folders if in_use and folder < in_use[-1] and folder not in in_use]
+        newest = max(in_use, default="")
+        return [folder for folder in folders if folder < newest and folder not in in_use]
 
     def _names(self) -> list[re.Match]:
         matches = map(FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path))

@@ -33,7 +33,7 @@ def land_in_waves(rows: DataFrame, wave: Column) -> Iterator[Inbox]:
     inbox = Inbox(spark, f"{root}/inbox", f"{root}/checkpoint", bytes_per_batch=None)
     rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{root}/waiting")
     files.make_folder(spark, inbox.folder)
-    waiting = [name for name in files.names_in(spark, f"{root}/waiting") if name.startswith("wave=")]
-    for number in sorted(int(name.removeprefix("wave=")) for name in waiting):
+    names = files.names_in(spark, f"{root}/waiting")
+    for number in sorted(int(name.removeprefix("wave=")) for name in names if "wave=" in name):
         files.move(spark, f"{root}/waiting/wave={number}", f"{inbox.folder}/{number}")
         yield inbox

@@ -31,7 +31,7 @@ class Inbox:
     def drain(
         self, stream: DataFrame, store_batch: Callable[[DataFrame], None], mode: str = "append"
     ) -> None:
-        """Pass every batch of ``stream`` to ``store_batch`` until nothing that has landed is left."""
+        """Pass every batch of ``stream`` to ``store_batch`` until all landed files are done."""
         query = (
             stream.writeStream.foreachBatch(lambda batch, _: store_batch(batch))
             .outputMode(mode)

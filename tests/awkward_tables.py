@@ -26,10 +26,12 @@ TEXTS = [
     "é" * 1500,
     "long " * 500,
 ]
-LABELS = ["positive", "negative", "neutral"] * 5 + [None, "", " Positive ", 'a,"b"\r\nc\\', "😀", "￮"]
+LABELS = ["positive", "negative", "neutral"] * 5
+LABELS += [None, "", " Positive ", 'a,"b"\r\nc\\', "😀", "￮"]
 CONFIDENCES = [None, 0.0, 0.5, 0.5, 0.5625, 0.75, 0.8, 0.801, 0.8125, 1.0]
 COUNTS = [None, 0, 0, 0, 0, 1, 2, 3, -1, 4_294_967_295]
 MINUTES = [None, -1, 0, 1, 599, 600, 601, 3_000, 3_001, 11_999, 12_000, 12_001]
+VOTE_SCORES = [None, 0, 0.25, "0.5", "1e-3", "", "n/a", "NaN", "1f", "1e999"]
 FLAGS = [None, False, True, True, True]
 NAMES = [None, "", "Zab", "Zab", " zab", "App 3", "😀", "￮", "50%d"]
 TIME_TEXTS = [
@@ -147,7 +149,8 @@ def _review(draw, number):
         "timestamp_updated": created + timedelta(hours=draw.randrange(-2, 3)),
         **{name: draw.choice(COUNTS) for name in ("votes_up", "votes_funny", "comment_count")},
         **{name: draw.choice(MINUTES) for name in ("playtime_forever", "playtime_at_review")},
-        **{name: draw.choice(FLAGS) for name in ("voted_up", "store_purchase", "received_for_free")},
+        "voted_up": draw.choice(FLAGS),
+        **{name: draw.choice(FLAGS) for name in ("store_purchase", "received_for_free")},
         "written_during_early_access": False,
     }
 
@@ -187,7 +190,7 @@ def _entry(draw):
         language="english",
         voted_up=draw.choice(FLAGS),
         votes_up=draw.choice(COUNTS),
-        weighted_vote_score=draw.choice([None, 0, 0.25, "0.5", "1e-3", "", "n/a", "NaN", "1f", "1e999"]),
+        weighted_vote_score=draw.choice(VOTE_SCORES),
         timestamp_created=draw.choice([0, -5, 1_700_000_000]),
         extra={"reviews": [1]},
     )

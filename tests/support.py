@@ -2,15 +2,19 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reviewtide import schemas
+from reviewtide.sources import files
 
 
 def at(text):
@@ -102,8 +106,29 @@ def values(rows, *columns):
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def pairwise_auc(labels, scores):
+    """The ROC area by its definition; None without both classes."""
+    labels, scores = np.asarray(labels, dtype=bool), np.asarray(scores, dtype=float)
+    outcomes = np.sign(np.subtract.outer(scores[labels], scores[~labels]))
+    return (outcomes.mean() + 1) / 2 if outcomes.size else None
+
+
+@contextmanager
+def failing_writes(table, times=1):
+    """Make the next writes of a table fail after their files are written, but before they count."""
+    touch, failures = files.touch, iter(range(times))
+
+    def touch_or_fail(spark, path):
+        if f"/{table}/" in path and next(failures, None) is not None:
+            raise OSError("the connection dropped")
+        touch(spark, path)
+
+    with mock.patch.object(files, "touch", touch_or_fail):
+        yield
+
+
 def files_under(folder):
-    return sorted(path for path in Path(folder).rglob("*"))
+    return sorted(Path(folder).rglob("*"))
 
 
 def run_sql(statement, data_dir):

@@ -37,6 +37,8 @@ STATEMENTS = {
     dashboard.game_catalog: dashboard_sql.GAME_CATALOG,
     dashboard.review_counts: dashboard_sql.REVIEW_COUNTS,
     dashboard.enriched_reviews: dashboard_sql.ENRICHED_REVIEWS,
+    dashboard.scored_reviews: dashboard_sql.SCORED_REVIEWS,
+    dashboard.reviews_with_reviewers: dashboard_sql.REVIEWS_WITH_REVIEWERS,
     dashboard.game_overview: dashboard_sql.GAME_OVERVIEW,
     dashboard.game_media: dashboard_sql.GAME_MEDIA,
     dashboard.compare_games: dashboard_sql.GAME_COMPARISON,
@@ -52,6 +54,7 @@ STATEMENTS = {
     ingest.read_review_pages: ingest_sql.PAGE_CONTENTS,
     ingest.accept_pages: ingest_sql.PAGE_LEDGER,
     ingest.flatten_reviews: ingest_sql.PULLED_REVIEWS,
+    ingest.extract_reviewers: ingest_sql.LATEST_COUNTERS,
     ingest.rejected_reviews: ingest_sql.REJECTED_ENTRIES,
     ingest.ingest_audit: ingest_sql.RUN_AUDIT,
     ingest.game_names: ingest_sql.GAME_NAMES,
@@ -66,6 +69,7 @@ STATEMENTS = {
     upkeep.sync_tables: upkeep_sql.WAREHOUSE_LOADS,
     upkeep.refresh_tables: upkeep_sql.TABLE_GROWTH,
     series.daily_series: series_sql.DAILY_SERIES,
+    series.model_series: series_sql.MODEL_SERIES,
     series.spike_days: series_sql.SPIKE_DAYS,
     series.spike_impact: series_sql.SPIKE_IMPACT,
     series.seasonal_decomposition: series_sql.SEASONAL_DECOMPOSITION,
@@ -77,6 +81,7 @@ STATEMENTS = {
     evaluation.export_evaluation: evaluation_sql.TONE_EVALUATION,
     learning.feature_matrix: learning_sql.FEATURE_MATRIX,
     learning.feature_summary: learning_sql.FEATURE_SUMMARY,
+    learning.select_features: learning_sql.RAW_INPUTS,
     learning.temporal_split: learning_sql.TEMPORAL_SPLIT,
     learning.standardize_features: learning_sql.STANDARDIZED_FEATURES,
     learning.class_weights: learning_sql.CLASS_WEIGHTS,

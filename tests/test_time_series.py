@@ -19,8 +19,8 @@ from tests.support import assert_matches_sql, review, run_sql, score, values, wr
 
 def observed_series(data_dir, metrics=("volume", "sentiment")):
     found = defaultdict(list)
-    statement = f"SELECT *, review_count AS raw_volume FROM ({series_sql.DAILY_SERIES}) ORDER BY day"
-    for row in run_sql(statement, data_dir).to_pylist():
+    statement = f"SELECT *, review_count AS raw_volume FROM ({series_sql.DAILY_SERIES})"
+    for row in run_sql(statement, data_dir).sort_by("day").to_pylist():
         for metric in metrics:
             found[row["appid"], metric].append(row[metric])
     return {key: np.array(levels, dtype=float) for key, levels in found.items()}
@@ -149,7 +149,7 @@ def test_fit_recovers_a_known_process_within_its_standard_errors(spark):
     noise = np.random.default_rng(1).normal(scale=2, size=3_000)
     differences = np.convolve(noise, [1, truth["ma1"], truth["ma2"]], "valid")
     for day in range(2, len(differences)):
-        differences[day] += truth["ar1"] * differences[day - 1] + truth["ar2"] * differences[day - 2]
+        differences[day] += differences[day - 2 : day] @ [truth["ar2"], truth["ar1"]]
     fits = arima.fit_arima(histories_of(spark, differences.cumsum()))
     estimates = {row.term: row for row in arima.parameter_estimates(fits).collect()}
     assert estimates.keys() == truth.keys()
@@ -159,6 +159,15 @@ def test_fit_recovers_a_known_process_within_its_standard_errors(spark):
     assert estimates["sigma2"].std_error == pytest.approx(4 * math.sqrt(2 / 3_000), rel=0.15)
 
 
+def test_a_fit_does_not_depend_on_the_series_beside_it(spark, sample_dir):
+    many = list(observed_series(sample_dir).values())
+    alone, among_others = (
+        values(arima.fit_arima(histories_of(spark, *batch)), "appid", *arima.COEFFICIENTS)
+        for batch in (many[:8], many * 3)
+    )
+    assert alone == among_others[:8]
+
+
 def test_short_flat_and_perfectly_regular_series_never_fail(spark):
     many = [range(20), [3] * 40, range(21), [0, 1] * 20, [0] * 30 + [1], [1] + [0] * 30, [5]]
     fits = arima.fit_arima(histories_of(spark, *many))
