@@ -146,11 +146,18 @@ def _newton_steps(batch: Batch, points: np.ndarray) -> np.ndarray:
 
 
 def _invertible(points: np.ndarray) -> np.ndarray:
-    """The points with their moving-average roots mirrored to the invertible side."""
-    ma1, ma2 = points[:, 2], points[:, 3]
-    roots = (np.array([[1], [-1]]) * np.sqrt(ma1**2 - 4 * ma2 + 0j) - ma1) / 2
-    roots /= np.maximum(1, np.abs(roots) / MAX_MA_ROOT) ** 2
-    return np.column_stack([points[:, :2], -roots.sum(axis=0).real, roots.prod(axis=0).real])
+    """The points with their moving-average roots mirrored to the invertible side.
+
+    Complex arrays are avoided: the last digit of their products depends on the array's length,
+    and with it a fit would depend on the other series in its batch.
+    """
+    middle = -points[:, 2] / 2
+    discriminant = middle**2 - points[:, 3]
+    real_parts = middle + np.array([[1], [-1]]) * np.sqrt(np.maximum(discriminant, 0))
+    squared_sizes = real_parts**2 + np.maximum(-discriminant, 0)
+    shrink = 1 / np.maximum(1, squared_sizes / MAX_MA_ROOT**2)
+    ma1, ma2 = -(real_parts * shrink).sum(axis=0), points[:, 3] * shrink.prod(axis=0)
+    return np.column_stack([points[:, :2], ma1, ma2])
 
 
 def has_converged(batch: Batch, parameters: np.ndarray) -> np.ndarray:
