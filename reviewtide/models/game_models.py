@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType
 from reviewtide.cluster import broadcast_if_small, materialize
 from reviewtide.operators.features import MODEL_INPUTS, input_vector, scaling_statistics
 from reviewtide.operators.metrics import roc_auc
-from reviewtide.operators.ordering import number_within, settled
+from reviewtide.operators.ordering import number_within
 from reviewtide.operators.splits import TEST_SHARE, balanced_weight
 from reviewtide.schemas import DOUBLE, FLAG, LONG, record
 
@@ -47,13 +47,16 @@ def logistic_by_game(
     """
     order = ["timestamp_created", "recommendation_id"]
     vectors = rows.select("appid", "voted_up", *order, input_vector(inputs).alias("values"))
-    in_order = number_within(settled(vectors), ["appid"], order)
+    in_order = number_within(vectors, ["appid"], order)
     trains = F.col("position") <= F.col("group_size") * float(1 - TEST_SHARE)
     fits = materialize(_fit_games(in_order.where(trains), rows_per_task))
+    # The log-odds but for a constant of the game, which cannot change the ranking within it.
+    products = F.zip_with("values", "slopes", lambda value, slope: value * slope)
+    score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
     cases = (
         in_order.where(~trains)
         .join(broadcast_if_small(fits), "appid")
-        .select("appid", F.col("voted_up").alias("label"), _dot(_terms(), "best").alias("score"))
+        .select("appid", F.col("voted_up").alias("label"), score.alias("score"))
     )
     sizes = in_order.groupBy("appid").agg(
         F.count_if(trains).alias("train_rows"),
@@ -68,7 +71,7 @@ def logistic_by_game(
 
 
 def _fit_games(train: DataFrame, rows_per_task: int) -> DataFrame:
-    """The scaling, ``best`` coefficients and objective of each game that has both verdicts."""
+    """The objective and the unscaled inputs' ``slopes`` of each game that has both verdicts."""
     profiles = train.groupBy("appid").agg(
         F.count("*").alias("train_rows"),
         F.count_if("voted_up").alias("positives"),
@@ -86,7 +89,8 @@ def _fit_games(train: DataFrame, rows_per_task: int) -> DataFrame:
     fits = examples.where(~is_large).groupBy("appid").applyInArrow(_fit_small_game, SEARCH)
     if not games.where(is_large).isEmpty():
         fits = fits.unionByName(_fit_large_games(games.where(is_large), examples.where(is_large)))
-    return games.join(fits, "appid").select("appid", "center", "scale", "best", "objective")
+    slopes = F.transform("scale", lambda scale, index: F.col("best")[index] / scale)
+    return games.join(fits, "appid").select("appid", "objective", slopes.alias("slopes"))
 
 
 def _terms() -> Column:
@@ -95,11 +99,6 @@ def _terms() -> Column:
     return F.array_append(F.zip_with(centered, "scale", lambda value, scale: value / scale), 1.0)
 
 
-def _dot(left: Column | str, right: Column | str) -> Column:
-    products = F.zip_with(left, right, lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
 def _fit_small_game(examples: pa.Table) -> pa.Table:
     terms, labels, weights = (_array(examples, name) for name in ("terms", "label", "weight"))
     origin = np.zeros(terms.shape[1])
