@@ -13,7 +13,7 @@ from reviewtide.models.sentiment import SentimentModel, TokenWeightModel
 from reviewtide.operators.quality import store_integrity
 from reviewtide.plans import dashboard, features, ingest, refresh, reports, scoring, training
 from reviewtide.plans.time_series import analyse_time_series
-from reviewtide.plans.warehouse import sync_tables
+from reviewtide.plans.warehouse import register_tables, sync_tables
 from reviewtide.session import build_session
 from reviewtide.sources import landing
 from reviewtide.sources.feature_file import read_features
@@ -40,6 +40,7 @@ ARGUMENTS = {
     "--boosted": {"action": "store_true", "help": "also train boosted trees, which is slow"},
     "--all": {"action": "store_true", "help": "replace existing scores too"},
     "--untyped": {"action": "store_true", "help": "read the untyped local_<table> data sets"},
+    "--namespace": {"help": "also publish the tables as views in this catalog namespace"},
     "--skip-training": {"action": "store_true", "help": "keep the saved models"},
     "--warehouse": {"metavar": "FOLDER", "help": "also replace the warehouse copy there"},
     "--weights": {"metavar": "FOLDER", "help": "holds sentiment_weights; default: the store"},
@@ -126,7 +127,11 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         source = landing.read_untyped_store(spark, options.store)
     else:
         source = Store.open(spark, options.store).read_all()
-    return sync_tables(source, Store(spark, options.target))
+    warehouse = Store(spark, options.target)
+    loads = sync_tables(source, warehouse)
+    if options.namespace:
+        register_tables(warehouse, options.namespace)
+    return loads
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -161,7 +166,7 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "time-series": (_time_series, "store output --games"),
     "reports": (_reports, "store output --games --pivot-date --only"),
     "dashboard": (_dashboard, "store landing output --pivot-date"),
-    "sync": (_sync, "store target --untyped"),
+    "sync": (_sync, "store target --untyped --namespace"),
     "check": (_check, "store"),
     "sql": (_sql, "store statement"),
     "compact": (_compact, "store"),

@@ -1,6 +1,7 @@
 """ARIMA(2,1,2) for every series: one distributed fit, and the tables that are read off it."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,8 @@ Z_95 = 1.959964
 # Values this close are equal but for the noise of averaging.
 CONSTANT_RANGE = 2 * 10.0**-TRUSTED_DIGITS
 SERIES_PER_TASK = 5_000
-# Enough series to amortize an array operation, and few enough to stay in the processor's cache.
-SERIES_PER_BATCH = 256
+# Series times days in one batch: enough to amortize array operations, and a bound on memory.
+VALUES_PER_BATCH = 100_000
 
 COEFFICIENTS = ("ar1", "ar2", "ma1", "ma2")
 PARAMETERS = (*COEFFICIENTS, "sigma2")
@@ -50,11 +51,7 @@ def fit_arima(histories: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
     @F.pandas_udf(FIT)
     def fit(values: pd.Series) -> pd.DataFrame:
-        longest_first = values.dropna().sort_values(key=lambda rows: rows.map(len), ascending=False)
-        fits = [
-            _fit_batch(longest_first.iloc[start : start + SERIES_PER_BATCH], horizon)
-            for start in range(0, len(longest_first), SERIES_PER_BATCH)
-        ]
+        fits = [_fit_batch(batch, horizon) for batch in _batches(values.dropna())]
         fitted = pd.concat(fits) if fits else pd.DataFrame(columns=FIT.names)
         return fitted.reindex(values.index).replace({np.nan: None})
 
@@ -71,6 +68,15 @@ def fit_arima(histories: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
 
 
+def _batches(many_levels: pd.Series) -> Iterator[pd.Series]:
+    """Batches of series of similar length, each longest first."""
+    waiting = many_levels.sort_values(key=lambda rows: rows.map(len), ascending=False)
+    while len(waiting):
+        size = max(1, VALUES_PER_BATCH // len(waiting.iloc[0]))
+        yield waiting.iloc[:size]
+        waiting = waiting.iloc[size:]
+
+
 def _fit_batch(levels: pd.Series, horizon: int) -> pd.DataFrame:
     # Along a flat ridge of the likelihood, even summation noise could steer the search elsewhere.
     batch = Batch.of([series.round(TRUSTED_DIGITS) for series in levels])

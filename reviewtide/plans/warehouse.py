@@ -37,6 +37,23 @@ def sync_tables(
     return reduce(DataFrame.unionByName, lines)
 
 
+def register_tables(warehouse: Store, namespace: str) -> None:
+    """Point views in a catalog namespace, created if absent, at the tables as last synced.
+
+    SQL tools then find the tables by name, and each view switches to a new load in one step.
+    """
+    spark = warehouse.spark
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)}")
+    for name in STORE_TABLES:
+        if folder := getattr(warehouse, name).versions.latest():
+            view = f"{_quoted(namespace)}.{name}"
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(folder)}")
+
+
+def _quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"
+
+
 def _with_retries(write: Callable[[], None], wait: float) -> None:
     for attempt in range(1, ATTEMPTS):
         try:

@@ -13,7 +13,7 @@ from reviewtide.plans.features import rebuild_features
 from reviewtide.plans.ingest import NothingPulledError, ingest_reviews
 from reviewtide.plans.refresh import refresh_tables
 from reviewtide.plans.reports import run_reports
-from reviewtide.plans.warehouse import sync_tables
+from reviewtide.plans.warehouse import register_tables, sync_tables
 from reviewtide.queries import dashboard_sql, reports_sql
 from reviewtide.queries.inputs import NOW, PIVOT_DATE, sentiment_model
 from reviewtide.sources.landing import read_untyped_store
@@ -210,6 +210,15 @@ def test_sync_replaces_tables_but_spares_the_target_of_an_empty_source(spark, st
     assert values(warehouse.reviews.read(), "recommendation_id") == ["old"]
 
 
+def test_catalog_views_follow_the_latest_sync(spark, store, tmp_path):
+    warehouse = Store(spark, str(tmp_path / "warehouse"))
+    for expected in (["old"], ["1", "old"]):
+        sync_tables(store.read_all(), warehouse)
+        register_tables(warehouse, "analytics")
+        assert values(spark.table("analytics.reviews"), "recommendation_id") == expected
+        store.reviews.upsert(frame(spark, [review(1)]))
+
+
 def test_sync_tries_a_write_three_times(spark, store, tmp_path):
     warehouse = Store(spark, str(tmp_path / "warehouse"))
     with failing_writes("reviewers", times=3), pytest.raises(OSError):
