@@ -40,7 +40,7 @@ SEARCH = record(
 def logistic_by_game(
     rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """Fit each game's earlier reviews and judge the model on its latest quarter.
+    """Fit each game's earlier reviews and test the model on its latest quarter.
 
     Scaling and class weights come from the game's own training rows. A game that lacks a verdict
     among those gets no objective and no ROC area.

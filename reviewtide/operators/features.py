@@ -45,7 +45,7 @@ def labelled_reviews(reviews: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def with_verdict(rows: DataFrame) -> DataFrame:
-    """The rows that a model can learn from or be judged on."""
+    """The rows that a model can learn from or be tested on."""
     return rows.where(F.col("voted_up").isNotNull())
 
 
@@ -74,6 +74,7 @@ def feature_summary(features: DataFrame) -> DataFrame:
         F.count_if("voted_up").alias("recommended"),
         F.count("voted_up").alias("verdicts"),
     )
+    # There is one row per label left, so a window over all of them is small.
     ranking = Window.orderBy(F.desc("label_count"), "sentiment_label")
     overall = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     base_rate = F.try_divide(F.sum("recommended").over(overall), F.sum("verdicts").over(overall))
@@ -125,7 +126,8 @@ def scaling_statistics(values: Column) -> list[Column]:
         return F.when(of["min"] < of["max"], of["mean"]).otherwise(of["min"])
 
     def scale(of: Column) -> Column:
-        return F.when(of["min"] < of["max"], F.sqrt(of["variance"] * to_population)).otherwise(1.0)
+        deviation = F.sqrt(of["variance"] * to_population)
+        return F.when((of["min"] < of["max"]) & (deviation > 0), deviation).otherwise(1.0)
 
     return [
         F.transform(each_input, center).alias("center"),

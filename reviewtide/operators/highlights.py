@@ -38,7 +38,7 @@ def select_feed(reviews: DataFrame, language: str = "english", size: int = FEED_
 
 
 def substantial(reviews: DataFrame) -> DataFrame:
-    """Reviews whose text is long enough to quote, judged by the text and not its stored length."""
+    """Reviews whose text is long enough to quote, whatever their stored length says."""
     return reviews.where(F.length("review_text") > SUBSTANTIAL_LENGTH)
 
 

@@ -15,6 +15,8 @@ from reviewtide.operators.ordering import ROW, SLICE, running_totals, sorted_sli
 from reviewtide.operators.tallies import mean_confidence, recommend_pct, review_count
 
 ROLLING_DAYS = 7
+# A mean of daily percentages that falls this short of a half still counts as that half.
+NEAR_HALF = 1e-9
 QUARTILES = 4
 HELPFULNESS_PERCENTILES = (25, 50, 75, 90, 99)
 # The inverse of the rank error that estimated percentiles may have.
@@ -56,7 +58,7 @@ def rolling_trend(tallies: DataFrame) -> DataFrame:
         "review_count",
         half_away(rolling_mean("review_count"), 1).alias("rolling_7d_avg_reviews"),
         half_away(F.col("pct"), 1).alias("recommend_pct"),
-        half_away(rolling_mean("pct"), 1).alias("rolling_7d_recommend_pct"),
+        half_away(rolling_mean("pct") + NEAR_HALF, 1).alias("rolling_7d_recommend_pct"),
     )
 
 

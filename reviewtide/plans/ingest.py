@@ -34,15 +34,18 @@ def ingest_reviews(store: Store, landing: str, now: datetime | None = None) -> D
     and the audit are stored even then.
     """
     pages = read_review_pages(store.spark, landing)
-    audit = load_pages(store, pages, read_game_details(store.spark, landing), as_moment(now))
+    details = read_game_details(store.spark, landing)
+    audit = load_runs(store, page_ledger(pages), pages, details, as_moment(now))
     if audit.where(F.col("pulled") > 0).isEmpty():
         raise NothingPulledError(f"no run in {landing} pulled a review")
     return audit
 
 
-def load_pages(store: Store, pages: DataFrame, details: DataFrame, now: datetime) -> DataFrame:
-    """Merge whole runs into the store. Their audit is written last, and returned."""
-    ledger = materialize(page_ledger(pages))
+def load_runs(
+    store: Store, ledger: DataFrame, pages: DataFrame, details: DataFrame, now: datetime
+) -> DataFrame:
+    """Merge the runs of a page ledger into the store. Their audit is written last, and returned."""
+    ledger = materialize(ledger)
     entries = materialize(pulled_entries(pages, ledger))
     pulled = flatten_reviews(entries)
     audit, *_ = run_together(

@@ -54,7 +54,7 @@ class HoldOut(NamedTuple):
 
 @dataclass(frozen=True)
 class Experiment:
-    """Features that are split once, so that every model is judged on the same rows."""
+    """Features that are split once, so that every model is tested on the same rows."""
 
     features: DataFrame
     hold_outs: Mapping[str, HoldOut]

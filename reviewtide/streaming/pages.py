@@ -10,7 +10,7 @@ from reviewtide.functions.times import as_moment
 from reviewtide.operators.entries import flatten_reviews, pulled_entries
 from reviewtide.operators.merging import PROFILE_COUNTERS, latest_counters
 from reviewtide.operators.paging import RUN, page_ledger
-from reviewtide.plans.ingest import load_pages
+from reviewtide.plans.ingest import load_runs
 from reviewtide.schemas import REVIEW_PAGES
 from reviewtide.sources.store import Store
 from reviewtide.streaming.inbox import Inbox
@@ -26,8 +26,8 @@ def stream_ingest(
     """
 
     def store_batch(pages: DataFrame) -> None:
-        unseen = pages.join(store.run_audit.read_for(pages), RUN, "left_anti")
-        load_pages(store, unseen, details, as_moment(now))
+        unseen = page_ledger(pages).join(store.run_audit.read(), RUN, "left_anti")
+        load_runs(store, unseen, pages, details, as_moment(now))
 
     inbox.drain(inbox.read(REVIEW_PAGES), store_batch)
 

@@ -55,8 +55,7 @@ def stream_helpful_reviews(inbox: Inbox, store: Store, size: int = POOL_SIZE) ->
         challengers = materialize(most_helpful(substantial(reviews).select(*member), size))
         pools = narrowed_to(table.read(), challengers, ["appid"])
         contenders = challengers.unionByName(pools).select(*member).distinct()
-        ranked = first_rows(contenders, ["appid"], helpfulness_order(), size)
-        table.upsert(ranked)
+        table.upsert(first_rows(contenders, ["appid"], helpfulness_order(), size))
 
     inbox.drain(inbox.read(REVIEWS), store_batch)
 

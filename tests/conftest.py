@@ -6,22 +6,25 @@ from reviewtide.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import write_tables
 
-SHORT_JOB_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in which tiny data still spans many partitions, and local time is far from UTC."""
+    """A session whose local time is far from UTC, which no result may depend on."""
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": SHORT_JOB_JVM_OPTIONS,
+            "spark.driver.extraJavaOptions": f"-Xms3g {JVM_OPTIONS}",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
+            "spark.buffer.pageSize": "1m",
+            "spark.broadcast.blockSize": "128k",
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
     )
@@ -30,6 +33,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keep tiny data spread over all shuffle partitions, as large data would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -45,6 +56,8 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+@pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request):
+    if request.param == "awkward":
+        request.getfixturevalue("many_partitions")
     return request.getfixturevalue(f"{request.param}_dir")

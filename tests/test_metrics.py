@@ -14,6 +14,8 @@ from reviewtide.queries import evaluation, reports
 from reviewtide.queries.inputs import tables
 from tests.support import pairwise_auc, values
 
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
 CASES = "label BOOLEAN, score DOUBLE, prediction BOOLEAN"
 SCORES = st.none() | st.sampled_from([0.0, -0.0, 1.0]) | st.floats(-1e9, 1e9)
 

@@ -9,6 +9,8 @@ from reviewtide.operators import ordering, reports
 from reviewtide.operators.skew import hot_keys, salted_join
 from tests.support import frame, review, values
 
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
 ORDER = ["value", "id"]
 
 

@@ -159,8 +159,8 @@ def test_a_forest_from_the_past_holds_its_own_on_later_reviews(spark, sample_dir
     later = inputs.labelled(spark, sample_dir).where(is_later)
     assert sorted(predicted.recommendation_id) == values(later, "recommendation_id")
     tone = with_verdict(later).select("voted_up", "sentiment_signed").fillna(0).toPandas()
-    baseline, judged = pairwise_auc(tone.voted_up, tone.sentiment_signed), predicted.dropna()
-    assert pairwise_auc(judged.voted_up, judged.probability) >= baseline - 0.02
+    baseline, known = pairwise_auc(tone.voted_up, tone.sentiment_signed), predicted.dropna()
+    assert pairwise_auc(known.voted_up, known.probability) >= baseline - 0.02
 
 
 def test_without_a_past_to_learn_from_nothing_is_predicted(spark, tmp_path):

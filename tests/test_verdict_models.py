@@ -144,11 +144,30 @@ def test_each_game_gets_the_model_of_its_own_rows(spark, data_dir, rows_per_task
         assert tuple(fitted[appid]) == pytest.approx(expected, abs=1e-8)
 
 
-@pytest.mark.parametrize(
-    ("query", "slack"), [(learning.train_forest, 0.02), (learning.train_boosted, 0.05)]
-)
-def test_tree_ensembles_hold_their_own_against_tone(spark, sample_dir, query, slack):
-    predicted = query(spark, sample_dir).toPandas()
+def test_a_deviation_too_small_to_represent_does_not_divide_by_zero(spark, tmp_path):
+    reviews = [review(n, voted_up=n > 0, weighted_vote_score=n * 1e-300) for n in range(4)]
+    data_dir = write_tables(tmp_path, reviews=reviews, review_scores=map(score, range(4)))
+    fitted = learning.train_logistic_by_game(spark, data_dir)
+    assert values(fitted, "objective") == pytest.approx([3 * math.log(2)])
+
+
+def test_the_forest_holds_its_own_against_tone(spark, sample_dir):
+    assert_rivals_tone(learning.train_forest(spark, sample_dir), sample_dir, slack=0.02)
+
+
+@pytest.mark.slow
+def test_all_boosted_trees_hold_their_own_against_tone(spark, sample_dir):
+    assert_rivals_tone(learning.train_boosted(spark, sample_dir), sample_dir, slack=0.05)
+
+
+def test_the_first_boosted_trees_hold_their_own_against_tone(features, sample_dir):
+    train, test = training.HoldOut.of(splits.temporal_split(features))
+    predictions = classifiers.fit_boosted(train, maxIter=10).predict(test)
+    assert_rivals_tone(predictions, sample_dir, slack=0.05)
+
+
+def assert_rivals_tone(predictions, sample_dir, slack):
+    predicted = predictions.toPandas()
     test = model_rows(sample_dir).query("split == 'test'")
     assert sorted(predicted.recommendation_id) == sorted(test.recommendation_id)
     assert predicted.probability.between(0, 1).all()
@@ -160,10 +179,10 @@ def test_tree_ensembles_hold_their_own_against_tone(spark, sample_dir, query, sl
 def test_saved_forest_predicts_every_labelled_review(spark, sample_dir):
     predicted = learning.predict_recommendations(spark, sample_dir).toPandas()
     assert len(predicted) == inputs.labelled(spark, sample_dir).count()
-    judged, rows = predicted.dropna(), model_rows(sample_dir)
-    assert len(judged) == len(rows) < len(predicted)
+    known, rows = predicted.dropna(), model_rows(sample_dir)
+    assert len(known) == len(rows) < len(predicted)
     baseline = pairwise_auc(rows.voted_up, rows.sentiment_signed)
-    assert pairwise_auc(judged.voted_up, judged.probability) >= baseline
+    assert pairwise_auc(known.voted_up, known.probability) >= baseline
 
 
 def test_importances_are_ranked_shares_and_a_constant_input_has_none(spark, awkward_dir):
