@@ -22,7 +22,7 @@ from reviewtide.sources.tables import publish
 
 SHOWN_ROWS = 50
 
-type Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 # Every argument of any command, with its argparse settings.
 ARGUMENTS = {

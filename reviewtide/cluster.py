@@ -2,12 +2,15 @@
 
 import atexit
 import math
+import posixpath
 import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -20,6 +23,8 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 32
 WORD_BYTES = 8
 
+T = TypeVar("T")
+
 _folder_lock = threading.Lock()
 
 
@@ -28,11 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            context.setCheckpointDir(configured or _single_machine_folder(context.master))
+        in_use = context.getCheckpointDir() or ""
+        if configured and posixpath.normpath(urlsplit(configured).path or "/") not in in_use:
+            context.setCheckpointDir(configured)
+        elif not in_use:
+            context.setCheckpointDir(_single_machine_folder(context.master))
         return context.getCheckpointDir()
 
 
@@ -99,7 +106,7 @@ def spread(rows: DataFrame, rows_per_task: int) -> DataFrame:
     return rows.repartition(max(cores, math.ceil(rows.count() / rows_per_task)))
 
 
-def run_together[T](actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run a handful of independent Spark actions at once; all have ended when this returns."""
     actions = list(actions)
     in_session = inheritable_thread_target(SparkSession.active())

@@ -91,6 +91,20 @@ def approx_roc_auc(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _merge_ranges(_with_tied_wins(counts), by, "score").select(*by, *exact_counts, _area())
 
 
+def split_comparison(areas: DataFrame) -> DataFrame:
+    """Put the ``roc_auc`` of the 'random' and the 'temporal' ``split`` side by side.
+
+    Rows that agree in all other columns are paired. A small ``gap`` means that a score ages well.
+    """
+    keys = [name for name in areas.columns if name not in ("split", "roc_auc")]
+    sides = (
+        F.max(F.when(F.col("split") == split, F.col("roc_auc"))).alias(f"{split}_auc")
+        for split in ("random", "temporal")
+    )
+    gap = F.col("random_auc") - F.col("temporal_auc")
+    return areas.groupBy(*keys).agg(*sides).withColumn("gap", gap)
+
+
 def roc_curve(cases: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
     """The ROC curve from (0, 0), without repeated steps, thinned to about ``points`` for plotting.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.cluster import broadcast_if_small, materialize, small_frame
 
-type Order = Sequence[Column | str]
+Order = Sequence[Column | str]
 
 SLICE = "_slice"
 ROW = "_row"

@@ -24,7 +24,7 @@ from reviewtide.sources.tables import publish
 
 log = logging.getLogger(__name__)
 
-type LineUp = Mapping[str, Callable[[TrainingSet, Sequence[str]], Classifier]]
+LineUp = Mapping[str, Callable[[TrainingSet, Sequence[str]], Classifier]]
 
 FOREST = "random_forest"
 CORE_MODELS = {"logistic_regression": classifiers.fit_logistic, FOREST: classifiers.fit_forest}
@@ -33,7 +33,7 @@ ALL_MODELS = {**CORE_MODELS, "boosted_trees": classifiers.fit_boosted}
 # Votes arrive after a review is written and may follow from its verdict.
 POSSIBLY_CIRCULAR = ("weighted_vote_score",)
 
-COMPARISON = "model STRING, n_test BIGINT, base_rate DOUBLE, random_auc DOUBLE, temporal_auc DOUBLE"
+AREAS = "model STRING, split STRING, roc_auc DOUBLE, n_test BIGINT, base_rate DOUBLE"
 ABLATION = (
     "model STRING, split STRING, excluded STRING, input_count INT, n_test BIGINT, "
     "full_auc DOUBLE, ablated_auc DOUBLE"
@@ -142,10 +142,8 @@ def train_models(
     """
     experiment = Experiment.on(features)
     areas = experiment.run(models, output, exclude)
-    shared = (experiment.n_test, experiment.base_rate)
-    rows = [(m, *shared, areas[m, "random"], areas.get((m, "temporal"))) for m in models]
-    gap = F.col("random_auc") - F.col("temporal_auc")
-    return small_frame(features.sparkSession, rows, COMPARISON).withColumn("gap", gap)
+    rows = [(*trial, areas[trial], experiment.n_test, experiment.base_rate) for trial in areas]
+    return metrics.split_comparison(small_frame(features.sparkSession, rows, AREAS))
 
 
 def run_ablation(

@@ -5,13 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtide.cluster import scratch_path, small_frame
+from reviewtide.cluster import materialize, scratch_path, small_frame
 from reviewtide.functions.numbers import or_zero
 from reviewtide.functions.sentiment import signed_sentiment
 from reviewtide.models import evaluation
 from reviewtide.operators import metrics
 from reviewtide.operators.features import with_verdict
-from reviewtide.operators.splits import side, temporal_split
+from reviewtide.operators.splits import side, stratified_split, temporal_split
 from reviewtide.queries.inputs import labelled, tables
 
 # The signals whose ranking of reviews is measured, and the columns that hold them.
@@ -30,15 +30,21 @@ def _tone_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(spark, data_dir).select("appid", *_tone_as_predictor(F.col("sentiment_signed")))
 
 
-def _area_of_each_scorer(
-    spark: SparkSession, data_dir: str, area: Callable[[DataFrame, Sequence[str]], DataFrame]
-) -> DataFrame:
+def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews, scores = tables(spark, data_dir, "reviews", "review_scores")
     signed = signed_sentiment(F.col("sentiment_label"), F.col("sentiment_score"))
+    return reviews.join(scores.withColumn("sentiment_signed", signed), "recommendation_id", "left")
+
+
+def _signal_cases(rows: DataFrame) -> DataFrame:
     signals = [F.col(column).cast("double").alias(name) for name, column in SCORERS.items()]
-    cases = reviews.join(
-        scores.withColumn("sentiment_signed", signed), "recommendation_id", "left"
-    ).unpivot(F.col("voted_up").alias("label"), signals, "scorer", "score")
+    return rows.unpivot(F.col("voted_up").alias("label"), signals, "scorer", "score")
+
+
+def _area_of_each_scorer(
+    spark: SparkSession, data_dir: str, area: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
+    cases = _signal_cases(_signals(spark, data_dir))
     scorers = small_frame(spark, [(name,) for name in SCORERS], "scorer STRING")
     areas = scorers.join(area(cases, ["scorer"]), "scorer", "left")
     return areas.fillna(0, [metrics.POSITIVES, metrics.NEGATIVES])
@@ -54,6 +60,18 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return _area_of_each_scorer(spark, data_dir, metrics.approx_roc_auc)
 
 
+def split_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three ROC areas on the models' two hold-outs: has a signal faded in recent reviews?"""
+    columns = ["recommendation_id", "timestamp_created", "voted_up", *SCORERS.values()]
+    rows = materialize(with_verdict(labelled(spark, data_dir)).select(*columns))
+    drawn, latest = (
+        _signal_cases(side(split(rows), "test")).withColumn("split", F.lit(name))
+        for name, split in {"random": stratified_split, "temporal": temporal_split}.items()
+    )
+    areas = metrics.roc_auc(drawn.unionByName(latest), ["scorer", "split"])
+    return metrics.split_comparison(areas.select("scorer", "split", "roc_auc"))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right and wrong guesses when a positive tone is taken for a recommendation."""
     return metrics.confusion_matrix(_tone_cases(spark, data_dir))

@@ -19,6 +19,12 @@ def unscored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.unscored_reviews(*tables(spark, data_dir, "reviews", "review_scores"))
 
 
+def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the current model makes of every text, to look at before any score is replaced."""
+    texts = sentiment.scorable_texts(*tables(spark, data_dir, "reviews"))
+    return sentiment_model(spark, data_dir).score(texts)
+
+
 def incremental_scoring(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The scores table once the backlog is scored. Existing scores are left alone."""
     store = sandbox(spark, data_dir)

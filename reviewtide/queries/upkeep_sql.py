@@ -34,6 +34,8 @@ SELECT recommendation_id,
 FROM evidence
 """
 
+MODEL_SCORES = f"SELECT * EXCLUDE (scored_at) FROM ({FRESH_SCORES})"
+
 BACKLOG_SCORES = f"SELECT * FROM ({FRESH_SCORES}) ANTI JOIN review_scores USING (recommendation_id)"
 
 COMPLETED_SCORES = f"SELECT * FROM {_STORED_SCORES} UNION ALL {BACKLOG_SCORES}"

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from reviewtide.sources import files
 
-type Kind = Literal["replace", "append", "upsert"]
+Kind = Literal["replace", "append", "upsert"]
 
 MARKER = "_COMMITTED"
 FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>replace|append|upsert)")

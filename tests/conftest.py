@@ -11,9 +11,9 @@ JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTrans
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose local time is far from UTC, which no result may depend on."""
+    """A session that retries a failed task once, and whose local time is far from UTC."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Xms3g {JVM_OPTIONS}",

@@ -62,6 +62,7 @@ STATEMENTS = {
     ingest.upsert_reviewers: ingest_sql.REVIEWERS_AFTER_LOAD,
     ingest.ingest_reviews: ingest_sql.REVIEWS_AFTER_LOAD,
     upkeep.unscored_reviews: upkeep_sql.UNSCORED_REVIEWS,
+    upkeep.score_sentiment: upkeep_sql.MODEL_SCORES,
     upkeep.incremental_scoring: upkeep_sql.COMPLETED_SCORES,
     upkeep.replace_scores: upkeep_sql.REPLACED_SCORES,
     upkeep.store_integrity: upkeep_sql.INTEGRITY_FINDINGS,

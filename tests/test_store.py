@@ -2,13 +2,16 @@
 
 import json
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reviewtide import cluster
 from reviewtide.cluster import small_frame
+from reviewtide.operators.ordering import number_rows
 from reviewtide.queries import ingest, reports
 from reviewtide.schemas import LONG, TEXT, record
 from reviewtide.sources import tables
@@ -75,6 +78,18 @@ def test_failed_and_unfinished_writes_are_invisible(table):
     assert contents(table) == [(1, "a"), (2, "b")]
 
 
+def test_tasks_that_die_halfway_lose_and_double_no_row(spark, table):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+
+    rows = spark.range(1_000, numPartitions=4).selectExpr("id AS key", "string(id) AS value")
+    table.replace(rows.mapInArrow(die_once, PAIRS))
+    numbered, _ = number_rows(table.read().mapInArrow(die_once, PAIRS), ["key"])
+    assert values(numbered, "key", "position") == [(key, key + 1) for key in range(1_000)]
+
+
 def test_no_rows_mean_no_write(table, tmp_path):
     table.append(pairs(table, {}))
     table.upsert(pairs(table, {}))
@@ -121,8 +136,15 @@ def test_broadcasts_are_decided_by_measured_bytes(table, monkeypatch):
     assert values(cluster.narrowed_to(stored, long, ["value"]), "key") == [1, 2]
 
 
+def test_the_configured_folder_wins_over_one_that_was_in_use():
+    context = mock.Mock(master="local", getCheckpointDir=lambda: "file:/scratch/1")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    cluster.shared_folder(session)
+    context.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=None)
+    context = mock.Mock(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         cluster.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -15,7 +15,7 @@ from reviewtide.models.game_models import logistic_by_game
 from reviewtide.operators import splits
 from reviewtide.operators.features import MODEL_INPUTS, choose_inputs, with_verdict
 from reviewtide.plans import training
-from reviewtide.queries import inputs, learning
+from reviewtide.queries import evaluation, inputs, learning
 from reviewtide.queries.learning_sql import SPLIT_FEATURES
 from reviewtide.sources.tables import read_published
 from tests.support import pairwise_auc, review, run_sql, score, values, write_tables
@@ -106,6 +106,20 @@ def test_a_quarter_is_held_out_with_any_remainder(spark, split, total, held_out)
     assert splits.side(split(rows), "test").count() == held_out
 
 
+def test_signals_are_compared_on_the_test_rows_of_both_splits(spark, data_dir):
+    labelled = inputs.labelled(spark, data_dir)
+    rows = labelled.select("recommendation_id", "voted_up", *evaluation.SCORERS.values()).toPandas()
+    compared = {row.scorer: row for row in evaluation.split_comparison(spark, data_dir).collect()}
+    assert len(compared) == (3 if len(rows) else 0)
+    hold_outs = {"random_auc": learning.stratified_split, "temporal_auc": learning.temporal_split}
+    for area, split in hold_outs.items():
+        test = values(splits.side(split(spark, data_dir), "test"), "recommendation_id")
+        for scorer, row in compared.items():
+            signal = evaluation.SCORERS[scorer]
+            cases = rows[rows.recommendation_id.isin(test)].dropna(subset=signal)
+            assert row[area] == pytest.approx(pairwise_auc(cases.voted_up, cases[signal]))
+
+
 def test_estimated_cut_is_near_three_quarters_and_keeps_an_instant_together(spark, data_dir):
     rows = learning.approx_temporal_split(spark, data_dir).toArrow().to_pandas()
     assert len(rows) == len(model_rows(data_dir))
@@ -212,18 +226,19 @@ def test_a_forest_is_the_same_after_reloading_and_after_reshuffling(spark, featu
 
 def test_comparison_saves_the_forest_its_evaluation_and_all_reports(spark, features, tmp_path):
     output = str(tmp_path)
-    compared = training.train_models(features, output, models=SMALL_MODELS).collect()
+    rows = training.train_models(features, output, models=SMALL_MODELS).collect()
+    compared = {row.model: row for row in rows}
     counts = splits.ClassCounts.of(features)
-    assert [row.model for row in compared] == list(SMALL_MODELS)
-    for row in compared:
+    assert sorted(row.model for row in rows) == sorted(SMALL_MODELS)
+    for row in rows:
         assert row.n_test == math.ceil(counts.total / 4)
         assert row.base_rate == counts.positives / counts.total
         assert min(row.random_auc, row.temporal_auc) > 0.7
         assert row.gap == row.random_auc - row.temporal_auc
 
     (document,) = read_evaluation(spark, training.evaluation_path(output)).collect()
-    assert document.roc_auc == pytest.approx(compared[1].random_auc)
-    assert sum(document.confusion_matrix) == document.n_test == compared[1].n_test
+    assert document.roc_auc == pytest.approx(compared["random_forest"].random_auc)
+    assert sum(document.confusion_matrix) == document.n_test == compared["random_forest"].n_test
     assert len(document.roc_areas) == 6 and len(document.classification_report) == 4
     assert document.roc_curve.tpr == sorted(document.roc_curve.tpr) != []
     forest = training.saved_forest(spark, training.model_path(output))
