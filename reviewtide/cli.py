@@ -19,6 +19,9 @@ from reviewtide.sources import landing
 from reviewtide.sources.feature_file import read_features
 from reviewtide.sources.store import Store
 from reviewtide.sources.tables import publish
+from reviewtide.streaming import pages as page_streams
+from reviewtide.streaming import reviews as review_streams
+from reviewtide.streaming.inbox import Inbox
 
 SHOWN_ROWS = 50
 
@@ -32,7 +35,10 @@ ARGUMENTS = {
     "features": {"help": "folder of an exported feature file"},
     "model": {"help": "folder of a saved forest"},
     "target": {"help": "folder of the warehouse"},
+    "inbox": {"help": "folder in which the stream's files land"},
+    "checkpoint": {"help": "folder in which this job remembers the files it has seen"},
     "statement": {"help": "Spark SQL over games, reviewers, reviews and review_scores"},
+    "--format": {"choices": landing.FORMATS, "default": "parquet", "help": "of the landed files"},
     "--games": {"type": int, "nargs": "+", "metavar": "APPID", "help": "default: all games"},
     "--pivot-date": {"type": date.fromisoformat, "help": "date to compare opinion around"},
     "--only": {"nargs": "+", "metavar": "REPORT", "help": "default: all reports"},
@@ -58,6 +64,11 @@ def _line_up(options: argparse.Namespace) -> training.LineUp:
     return training.ALL_MODELS if options.boosted else training.CORE_MODELS
 
 
+def _inbox_and_store(spark: SparkSession, options: argparse.Namespace) -> tuple[Inbox, Store]:
+    inbox = Inbox(spark, options.inbox, options.checkpoint, options.format)
+    return inbox, Store(spark, options.store)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Ingest, score, rebuild the features and retrain."""
     return refresh.refresh_tables(
@@ -153,6 +164,40 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
             print(folder)
 
 
+def _stream_ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the runs that have landed since the last start."""
+    details = landing.read_game_details(spark, options.landing)
+    page_streams.stream_ingest(*_inbox_and_store(spark, options), details)
+
+
+def _stream_counters(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Update the authors' counters from runs that land in any order."""
+    page_streams.stream_reviewer_counters(*_inbox_and_store(spark, options))
+
+
+def _stream_scores(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score newly arrived reviews."""
+    model = _sentiment_model(spark, options)
+    review_streams.stream_scoring(*_inbox_and_store(spark, options), model)
+
+
+def _stream_daily(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Update each game's daily figures with newly arrived reviews."""
+    review_streams.stream_daily_activity(*_inbox_and_store(spark, options))
+
+
+def _stream_helpful(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Update each game's pool of helpful reviews with newly arrived ones."""
+    review_streams.stream_helpful_reviews(*_inbox_and_store(spark, options))
+
+
+def _stream_predict(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Predict the verdict of newly arrived reviews with a saved forest."""
+    forest = training.saved_forest(spark, options.model)
+    review_streams.stream_predictions(*_inbox_and_store(spark, options), forest)
+
+
+# Every command with the arguments that it takes.
 COMMANDS: dict[str, tuple[Command, str]] = {
     "refresh": (
         _refresh,
@@ -170,6 +215,12 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "check": (_check, "store"),
     "sql": (_sql, "store statement"),
     "compact": (_compact, "store"),
+    "stream-ingest": (_stream_ingest, "store inbox checkpoint landing --format"),
+    "stream-counters": (_stream_counters, "store inbox checkpoint --format"),
+    "stream-scores": (_stream_scores, "store inbox checkpoint --format --weights --network"),
+    "stream-daily": (_stream_daily, "store inbox checkpoint --format"),
+    "stream-helpful": (_stream_helpful, "store inbox checkpoint --format"),
+    "stream-predict": (_stream_predict, "store inbox checkpoint model --format"),
 }
 
 

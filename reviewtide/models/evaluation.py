@@ -39,14 +39,13 @@ def evaluation_document(
 
     ``areas`` are the ROC areas of all models that were compared, by model and split.
     """
-    measures = (
-        metrics.confusion_counts,
-        metrics.roc_auc,
-        metrics.classification_report,
-        metrics.roc_curve,
-    )
-    (counts,), (area,), report, curve = run_together(
-        lambda measure=measure: measure(cases).collect() for measure in measures
+    counts, area, report, curve = run_together(
+        [
+            lambda: metrics.confusion_counts(cases).first(),
+            lambda: metrics.roc_auc(cases).first(),
+            lambda: metrics.classification_report(cases).collect(),
+            lambda: metrics.roc_curve(cases).collect(),
+        ]
     )
     curve.sort(key=lambda point: point.point_no)
     n_test = sum(counts)

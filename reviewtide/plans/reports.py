@@ -43,8 +43,11 @@ def standard_reports(
         with building:
             return build_once()
 
+    def around_pivot() -> DataFrame:
+        return reports.pivot_comparison(with_scores(), pivot)
+
     return {
-        "pivot_comparison": pivot and (lambda: reports.pivot_comparison(with_scores(), pivot)),
+        "pivot_comparison": around_pivot if pivot else None,
         "rolling_trend": lambda: reports.rolling_trend(tally(reviews)),
         "helpfulness_rank": lambda: reports.helpfulness_rank(reviews),
         "day_over_day": lambda: reports.day_over_day(tally(reviews)),

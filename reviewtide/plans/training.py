@@ -68,7 +68,11 @@ class Experiment:
         splits = {"random": stratified_split}
         if "timestamp_created" in rows.columns:
             splits["temporal"] = temporal_split
-        prepared = run_together(lambda s=split: HoldOut.of(s(rows)) for split in splits.values())
+
+        def hold_out(name: str) -> HoldOut:
+            return HoldOut.of(splits[name](rows))
+
+        prepared = run_together(partial(hold_out, name) for name in splits)
         hold_outs = dict(zip(splits, prepared, strict=True))
         counts = ClassCounts.of(rows)
         base_rate = counts.positives / counts.total if counts.total else None

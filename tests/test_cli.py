@@ -15,7 +15,9 @@ def test_every_command_runs(spark, tmp_path, capsys):
         review_pages=[page(1, 1, entries)],
         sentiment_weights=[weight("fun", positive=900), weight("dull", negative=900)],
     )
-    store, out = tmp_path / "store", tmp_path / "out"
+    spark.read.parquet(f"{landing}/review_pages.parquet").write.parquet(f"{tmp_path}/pages")
+    store, live, out = tmp_path / "store", tmp_path / "live", tmp_path / "out"
+    arrived = live / "reviews" / "00000001-append"
     lines = [
         f"ingest {store} {landing}",
         f"refresh {store} {landing} --weights {landing} --skip-training",
@@ -29,6 +31,12 @@ def test_every_command_runs(spark, tmp_path, capsys):
         f"sync {store} {out}/warehouse",
         f"check {store}",
         f"compact {store}",
+        f"stream-ingest {live} {tmp_path}/pages {out}/seen/1 {landing}",
+        f"stream-counters {live} {tmp_path}/pages {out}/seen/2",
+        f"stream-scores {live} {arrived} {out}/seen/3 --weights {landing}",
+        f"stream-daily {live} {arrived} {out}/seen/4",
+        f"stream-helpful {live} {arrived} {out}/seen/5",
+        f"stream-predict {live} {arrived} {out}/seen/6 {out}/models/forest_minus_votes_up",
     ]
     commands = [*map(str.split, lines), ["sql", str(store), "SELECT name FROM games"]]
     assert {command[0] for command in commands} == set(COMMANDS)
@@ -38,6 +46,9 @@ def test_every_command_runs(spark, tmp_path, capsys):
     predictions = read_published(spark, f"{out}/predictions")
     assert set(values(predictions, "voted_up", "prediction")) == {(False, False), (True, True)}
     assert Store(spark, f"{out}/warehouse").reviews.read().count() == 12
+    assert sorted(Store(spark, str(live)).predictions.read().collect()) == sorted(
+        predictions.collect()
+    )
     shown = capsys.readouterr().out
     assert "App 1" in shown and f"{store}/review_scores/00000001-append" in shown
 
