@@ -17,7 +17,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 32
@@ -62,6 +62,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: smaller, and readable column by column."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows`` (scalars, text and number arrays) are small enough to broadcast."""
     row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(ROW_OVERHEAD_BYTES))
@@ -69,7 +76,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, StringType | BinaryType):
         return WORD_BYTES + F.coalesce(F.octet_length(field.name), F.lit(0))
     if isinstance(field.dataType, ArrayType):
         return WORD_BYTES * (1 + F.coalesce(F.array_size(field.name), F.lit(0)))
@@ -96,6 +103,11 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
     return stored.join(F.broadcast(keys), list(key), "left_semi").select(*stored.columns)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, rows_per_task: int) -> DataFrame:
     """Deal rows that are small but costly to process over all cores, in tasks of bounded size.
 

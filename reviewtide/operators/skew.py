@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.cluster import small_frame
+from reviewtide.cluster import fits_broadcast, small_frame
 
 # Hot keys are spotted in this share of the rows. A miss costs time, never a row.
 PROBED_SHARE = 0.002
@@ -24,20 +24,35 @@ def hot_keys(rows: DataFrame, key: str, rows_per_part: int = ROWS_PER_PART) -> D
 
 
 def salted_join(
-    reviews: DataFrame, dimension: DataFrame, key: str, how: str, hot: DataFrame
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str,
+    hot: DataFrame,
+    row_id: str = "recommendation_id",
 ) -> DataFrame:
-    """An inner, left, semi or anti join that spreads each hot key's reviews over several tasks.
+    """An inner, left, semi or anti join that spreads each hot key's rows over tasks by ``row_id``.
 
-    The dimension's row of a hot key is repeated once per part. Reviews without a key match
+    The dimension's rows of a hot key are repeated once per part. Rows without a key match
     nothing, so they are always scattered.
     """
     parts = F.coalesce("_parts", F.lit(1))
-    own_part = F.pmod(
-        F.xxhash64("recommendation_id"), F.when(F.col(key).isNull(), MAX_PARTS).otherwise(parts)
-    )
+    own_part = F.pmod(F.xxhash64(row_id), F.when(F.col(key).isNull(), MAX_PARTS).otherwise(parts))
     every_part = F.explode(F.sequence(F.lit(0), parts - 1))
     left, right = (
-        rows.join(F.broadcast(hot), key, "left").select(*rows.columns, part.alias("_part"))
-        for rows, part in ((reviews, own_part), (dimension, every_part))
+        side.join(F.broadcast(hot), key, "left").select(*side.columns, part.alias("_part"))
+        for side, part in ((rows, own_part), (dimension, every_part))
     )
     return left.join(right, [key, "_part"], how).drop("_part")
+
+
+def look_up(
+    rows: DataFrame, dimension: DataFrame, key: str, row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Join on a key that may be hot: by broadcast if ``dimension`` measures small, else salted.
+
+    Measuring runs the plan, so pass a stored or materialized dimension.
+    """
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), key, how)
+    return salted_join(rows, dimension, key, how, hot_keys(rows, key), row_id)
