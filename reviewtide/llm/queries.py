@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtide.cluster import scratch_path
+from reviewtide.llm.decontamination import contamination
+from reviewtide.llm.licenses import scan_licenses
+from reviewtide.llm.near_duplicates import near_duplicate_groups
 from reviewtide.llm.packing import pack_documents
+from reviewtide.llm.quality import assess, learn_references
 from reviewtide.llm.sharding import write_shards
+from reviewtide.llm.site_templates import extract_main_text
 from reviewtide.llm.substrings import find_repeats
 from reviewtide.llm.token_counts import length_histogram, length_profile
 from reviewtide.llm.tokens import tokenizer_file
@@ -39,6 +44,33 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document reads like running text in one of the corpus's languages."""
+    docs = read_table(spark, data_dir, "documents")
+    return assess(docs, learn_references(docs))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a link is three quarters of five-word shingles in common."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a test item of the benchmark, and which one most clearly."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination(docs, benchmark)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without its site's template."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
     return find_repeats(read_table(spark, data_dir, "documents")).select(
@@ -57,18 +89,14 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs``, with their ids, in sequences of 2,048 tokens."""
-    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    """The pieces of ``docs`` in sequences of 2,048 tokens, with their ids and a checksum of them."""
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of it."""
-    return training_pieces(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-    )
+    """Where each piece of each document lies in the training sequences."""
+    return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")

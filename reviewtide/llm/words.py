@@ -18,9 +18,13 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word in turn, the same in every batch."""
+        """The hash of each word in turn."""
+        return self.vocabulary_hashes()[self.codes]
+
+    def vocabulary_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each distinct word, the same in every batch."""
         spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     def window_starts(self, width: int) -> np.ndarray:
         """The positions at which ``width`` words of one text begin."""
