@@ -1,5 +1,6 @@
 """The words of a batch of texts as arrays, and hashes of their n-grams."""
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -7,7 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from reviewtide.llm.arrays import mix, offsets_of, ranges
+from reviewtide.llm.arrays import binary_array, flat_bytes, mix, offsets_of, ranges
+
+# Turns ASCII capitals into small letters, and all other ASCII but letters and digits into spaces.
+_PLAIN_ASCII = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower())
 
 
 class Words(NamedTuple):
@@ -39,10 +43,14 @@ def split_words(texts: pa.Array) -> Words:
 
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters, marks and digits, in lower case."""
-    spelled = split_words(texts)
-    parts = _from_lists(
-        pc.split_pattern_regex(pc.utf8_lower(spelled.vocabulary), r"[^\pL\pM\pN]+")
-    )
+    data, offsets = flat_bytes(texts)
+    folded = np.frombuffer(data.tobytes().translate(_PLAIN_ASCII), np.uint8)
+    spelled = split_words(binary_array(folded, offsets).view(pa.string()))
+    # The pattern is slow, so it sees only the distinct words that still hold something else.
+    lowered = pc.utf8_lower(spelled.vocabulary)
+    mixed = pc.invert(pc.utf8_is_alnum(lowered))
+    spaced = pc.replace_substring_regex(lowered.filter(mixed), r"[^\pL\pM\pN]+", " ")
+    parts = split_words(pc.replace_with_mask(lowered, mixed, spaced))
     starts, ends = parts.offsets[spelled.codes], parts.offsets[spelled.codes + 1]
     codes = parts.codes[ranges(starts, ends)]
     return Words(parts.vocabulary, codes, offsets_of(ends - starts)[spelled.offsets])
