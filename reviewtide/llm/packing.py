@@ -2,23 +2,24 @@
 
 The rule is that of Csirik, Johnson, Kenyon, Orlin, Shor and Weber, "On the sum-of-squares algorithm
 for bin packing" (2006). It keeps a supply of open windows at all fill levels, so that a later
-document often completes one exactly. It is sequential, so the corpus is dealt by a hash into
-*lanes* of bounded size that are packed independently.
+document often completes one exactly. It is sequential, so each partition is packed where it is
+read, without a shuffle, in independent *lanes* of bounded size.
 """
 
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.llm.arrays import binary_array, offsets_of, owners, ranges, slices
-from reviewtide.llm.census import count_parts
 from reviewtide.llm.tokens import ID_BYTES, Encoder
 
 # Only the windows that are open when a lane ends are padded or cut, so longer lanes do better.
-LANE_BYTES = 16 * 1024 * 1024
+LANE_TOKENS = 4 * 1024 * 1024
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
@@ -64,7 +65,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 2048,
     slack: float = 0.03,
-    lane_bytes: int = LANE_BYTES,
+    lane_tokens: int = LANE_TOKENS,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``capacity`` ids.
 
@@ -74,47 +75,59 @@ def pack_documents(
     ends, the windows that are empty by more than the share ``slack`` are poured together, which
     cuts at most one more piece for each. With a ``slack`` of 1 they stay as they are.
 
-    Every row is packed, also a repeated one or one without an id. Other columns are ignored. The
-    result does not depend on partitioning; sequence ids are unique but not consecutive.
+    Every row is packed, also a repeated one or one without an id. Other columns are ignored. A
+    partition's rows take turns by their hash, so a task that is run again gives the same result.
+    Sequence ids are unique but not consecutive.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     encoder = Encoder(docs.sparkSession, tokenizer_path)
 
-    def pack(group: tuple, lane: pa.Table) -> pa.Table:
-        encoded = [encoder.encode(batch["text"]) for batch in slices(lane.to_batches())]
-        ids = np.concatenate([np.insert(part, edges[1:], end_id) for part, edges in encoded])
-        doc_tokens = np.concatenate([np.diff(edges) + 1 for _, edges in encoded])
-        rows, starts, lengths, slots = _arrange(doc_tokens, lane["turn"].to_numpy(), capacity, slack)
-        return pa.table(
-            {
-                "doc_id": lane["doc_id"].take(rows),
-                "start": starts,
-                "length": lengths,
-                "doc_tokens": doc_tokens[rows],
-                "sequence_id": group[0].as_py() << 32 | slots // capacity,
-                "offset": slots % capacity,
-                "ids": binary_array(ids.astype("<u4", copy=False), offsets_of(lengths)),
-            }
-        )
-
-    turn = F.xxhash64("doc_id", "text")
-    lane = F.pmod(turn, F.lit(count_parts(docs, lane_bytes)))
-    dealt = docs.select(F.col("doc_id").cast("long"), "text", turn.alias("turn"), lane.alias("lane"))
-    return dealt.groupBy("lane").applyInArrow(pack, PIECES)
-
-
-def _arrange(
-    doc_tokens: np.ndarray, turns: np.ndarray, capacity: int, slack: float
-) -> tuple[np.ndarray, ...]:
+    def lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        lane, filled = [], 0
+        for batch in slices(batches):
+            ids, edges = encoder.encode(batch["text"])
+            doc_ids = pa.concat_arrays([batch["doc_id"]])
+            lane.append((doc_ids, np.insert(ids, edges[1:], end_id), np.diff(edges) + 1))
+            filled += len(ids) + len(batch)
+            if filled >= lane_tokens:
+                yield lane
+                lane, filled = [], 0
+        if lane:
+            yield lane
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_sequence = TaskContext.get().partitionId() << 32
+        for lane in lanes(batches):
+            doc_ids, ids, doc_tokens = zip(*lane)
+            doc_tokens = np.concatenate(doc_tokens)
+            rows, starts, lengths, slots = _arrange(doc_tokens, capacity, slack)
+            yield pa.record_batch(
+                {
+                    "doc_id": pa.concat_arrays(doc_ids).take(rows),
+                    "start": starts,
+                    "length": lengths,
+                    "doc_tokens": doc_tokens[rows],
+                    "sequence_id": first_sequence + slots // capacity,
+                    "offset": slots % capacity,
+                    "ids": binary_array(np.concatenate(ids, dtype="<u4"), offsets_of(lengths)),
+                }
+            )
+            first_sequence += slots.max() // capacity + 1
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.sortWithinPartitions(F.xxhash64("doc_id", "text")).mapInArrow(pack, PIECES)
+
+
+def _arrange(doc_tokens: np.ndarray, capacity: int, slack: float) -> tuple[np.ndarray, ...]:
     """Each piece's document, start, length and slot in the lane's windows laid end to end."""
     n_pieces = -(-doc_tokens // capacity)
     rows = owners(offsets_of(n_pieces))
     starts = ranges(np.zeros_like(n_pieces), n_pieces) * capacity
     lengths = np.minimum(doc_tokens[rows] - starts, capacity)
     windows, slots = OpenWindows(capacity), np.empty_like(rows)
-    for piece in np.lexsort((starts, turns[rows])):
-        window, offset = windows.place(int(lengths[piece]))
+    for piece, length in enumerate(lengths.tolist()):
+        window, offset = windows.place(length)
         slots[piece] = window * capacity + offset
 
     fills = np.bincount(slots // capacity, lengths)

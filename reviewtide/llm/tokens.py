@@ -1,8 +1,9 @@
 """Token ids of texts, from a tokenizer file in the format of the ``tokenizers`` library."""
 
 import os
+import re
 from array import array
-from itertools import islice, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,14 @@ from reviewtide.llm.arrays import binary_array, flat_bytes
 
 ID_BYTES = 4
 # What one Python worker may spend on remembering the ids of words, and the overhead of each word.
-MEMORY_BYTES = 128 * 1024 * 1024
+MEMORY_BYTES = 96 * 1024 * 1024
 ENTRY_BYTES = 130
-WORDS_AT_ONCE = 10_000
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
-PROBE_WORDS = ("The", "of", "it's", "end.", "12345", "(é)", "́a", "語", "--")
-PROBE_GAPS = (" ", "   ", "\n", "\n\n", " \r\n\t", "\x0b", "\xa0 ", "  ")
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+LATIN_LETTERS = "".join(filter(LATIN_WORD.fullmatch, map(chr, range(256))))
+PROBE_WORDS = ("The", "of", "it's", "end.", "a,b...", "12345", "(é)", "\N{COMBINING TILDE}a", "語")
+PROBE_GAPS = (" ", "   ", "\n", "\n\n", " \r\n\t", "\v", "\N{NBSP} ", " \N{EM SPACE}")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,24 +32,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives each whole text, without adding special tokens.
 
-    Most tokenizers never let a token run from a word into the white space after it. For those,
-    each distinct word is encoded once per worker, which is over ten times faster. A tokenizer that
-    fails a probe of that property is given whole texts. The file is read where the job is started
-    and broadcast, so executors need no copy.
+    Most tokenizers never let a token run from a word into the space, comma or full stop after it,
+    and spell Latin words letter by letter. For those, each distinct word is encoded once per
+    worker, which is over ten times faster. A tokenizer that fails a probe of these properties is
+    given whole texts. The file is broadcast, so executors need no copy of it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._by_word = _keeps_words_apart(tokenizer)
+        self._spelling = _spelling(tokenizer)
         # A worker keeps a broadcast value between tasks, and with it what tasks add to it.
         self._state = spark.sparkContext.broadcast({"tokenizer": tokenizer, "ids": {}, "bytes": 0})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between texts. A null text has none."""
         data, offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, offsets) if self._by_word else np.unique(offsets)
+        cuts = _word_cuts(data, offsets) if self._spelling else np.unique(offsets)
         words = binary_array(data, cuts).dictionary_encode()
         distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, word_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
@@ -55,36 +57,52 @@ class Encoder:
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
         state = self._state.value
-        known = state["ids"]
-        found = list(map(known.get, words))
-        missing = (at for at, ids in enumerate(found) if ids is None)
-        while some := list(islice(missing, WORDS_AT_ONCE)):
-            texts = [words[at].decode(errors="replace") for at in some]
-            encodings = state["tokenizer"].encode_batch_fast(texts, add_special_tokens=False)
-            for at, encoding in zip(some, encodings):
-                found[at] = known[words[at]] = array("I", encoding.ids).tobytes()
-                state["bytes"] += ENTRY_BYTES + len(words[at]) + len(found[at])
-        # Common words are met early, so the latest are the ones to forget.
-        while state["bytes"] > MEMORY_BYTES:
-            word, ids = known.popitem()
-            state["bytes"] -= ENTRY_BYTES + len(word) + len(ids)
-        return found
+        known, tokenizer = state["ids"], state["tokenizer"]
+
+        def learn(word: bytes) -> bytes:
+            ids = array("I", _word_ids(tokenizer, self._spelling, word)).tobytes()
+            # Common words are met early, so nothing has to be forgotten to make room for them.
+            if state["bytes"] < MEMORY_BYTES:
+                known[word] = ids
+                state["bytes"] += ENTRY_BYTES + len(word) + len(ids)
+            return ids
+
+        return [known.get(word) or learn(word) for word in words]
+
+
+def _word_ids(tokenizer: Tokenizer, spelling: list[str] | None, word: bytes) -> list[int]:
+    text = word.decode(errors="replace")
+    if spelling and LATIN_WORD.fullmatch(text):
+        return [token.id for token in tokenizer.model.tokenize(text.translate(spelling))]
+    return tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The borders of texts, and the places where ASCII white space follows a word."""
-    spaces = np.flatnonzero((data == 32) | (data - np.uint8(9) < 5))
-    spaces = spaces[spaces >= 2]
+    """The borders of texts, and where white space, a comma or a full stop follows a word."""
+    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] - np.uint8(ord("\t")) < 5)) + 2
     last = data[spaces - 1]
-    after_word = (last > 32) & ((last < 128) | ~np.isin(data[spaces - 2], WIDE_SPACE_BYTES))
+    after_word = (last > ord(" ")) & ((last < 128) | ~np.isin(data[spaces - 2], WIDE_SPACE_BYTES))
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    after_letter = data[stops - 1] - np.uint8(ord("a")) < 26
     cut = np.zeros(len(data) + 1, bool)
-    cut[spaces[after_word]] = cut[offsets] = True
+    cut[spaces[after_word]] = cut[stops[after_letter]] = cut[offsets] = True
     return np.flatnonzero(cut)
 
 
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    probe = " ".join(map("".join, product(PROBE_WORDS, PROBE_GAPS, PROBE_WORDS)))
+def _spelling(tokenizer: Tokenizer) -> list[str] | None:
+    """What the model is given for each character of a Latin word, or None if the probe fails."""
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if not tokenizer.pre_tokenizer or any(re.search(r"^\w+$|[\s.,]", token) for token in added):
+        return None
+
+    def spelled(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    spelling = [spelled(chr(point)) for point in range(256)]
+    pairs = map("".join, product(PROBE_WORDS, PROBE_GAPS, PROBE_WORDS))
+    probe = " ".join([*pairs, LATIN_LETTERS, LATIN_LETTERS[::-1], "theAnd tHe"])
     data, offsets = flat_bytes(pa.array([probe]))
-    words = binary_array(data, _word_cuts(data, offsets)).cast(pa.string()).to_pylist()
-    whole, *parts = (tokenizer.encode(text, add_special_tokens=False) for text in [probe, *words])
-    return whole.ids == [token for part in parts for token in part.ids]
+    words = binary_array(data, _word_cuts(data, offsets)).to_pylist()
+    by_word = [token for word in words for token in _word_ids(tokenizer, spelling, word)]
+    return spelling if by_word == tokenizer.encode(probe, add_special_tokens=False).ids else None

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
-from reviewtide.llm import queries, tokens
+from reviewtide.llm import arrays, queries, tokens
 from reviewtide.llm.packing import OpenWindows, assemble_sequences, pack_documents
 from reviewtide.llm.token_counts import (
     length_histogram,
@@ -24,7 +24,8 @@ from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose
 COUNTING = tokenizer_file(queries.COUNTING_TOKENIZER)
 PACKING = tokenizer_file(queries.PACKING_TOKENIZER)
 ROWS = [*ODD_ROWS[:-1], *((100 + seed, prose(seed, seed * 7 % 150)) for seed in range(200))]
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0    　́.'sΣéß語7", "the", "  "]
+SPACES = [chr(point) for point in range(0x3001) if chr(point).isspace()]
+FRAGMENTS = [*SPACES, *"    \n\n..,,''sΣéßÿİ語7\N{COMBINING ACUTE ACCENT}", "the", "The", "<|endoftext|>"]
 
 
 def whole_text_ids(path, texts):
@@ -113,9 +114,10 @@ def test_each_placement_minimises_the_sum_of_squares(sizes):
 
 
 @pytest.mark.parametrize("slack", [0.03, 1])
-def test_documents_can_be_read_back_from_padded_sequences(spark, many_partitions, slack):
+def test_documents_can_be_read_back_from_padded_sequences(spark, monkeypatch, slack):
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 2000)
     docs = documents(spark, ROWS).withColumns({"lane": F.lit(0), "turn": F.lit("other")})
-    pieces = pack_documents(docs, PACKING, 1, 100, slack, lane_bytes=20_000)
+    pieces = pack_documents(docs, PACKING, 1, 100, slack, lane_tokens=3000)
     sequences = {}
     for row in assemble_sequences(pieces, pad_id=7, capacity=100).collect():
         ids = sequences[row.sequence_id] = np.frombuffer(row.ids, "<u4").tolist()
@@ -133,7 +135,8 @@ def test_documents_can_be_read_back_from_padded_sequences(spark, many_partitions
         for at, token in enumerate([*ids, 1])
     )
     assert slack < 1 or all(row.start % 100 == 0 for row in placed)
-    again = pack_documents(docs.repartition(5), PACKING, 1, 100, slack, lane_bytes=20_000)
+    reordered = docs.sortWithinPartitions("text").checkpoint()
+    again = pack_documents(reordered, PACKING, 1, 100, slack, lane_tokens=3000)
     assert in_any_order(again.collect()) == in_any_order(placed)
 
 
