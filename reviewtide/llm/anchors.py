@@ -8,12 +8,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reviewtide.llm.arrays import mix, ranges, runs
+from reviewtide.llm.arrays import SPREADER, mix, ranges, runs
 
 # Longer anchors are less often shared by chance; shorter ones last for more windows.
 ANCHOR_SHARE = 0.56
 # So many windows are hashed at once that the working arrays stay in the processor's cache.
-WINDOWS_AT_ONCE = 32_768
+WINDOWS_AT_ONCE = 16_000
 
 
 class AnchorRuns(NamedTuple):
@@ -33,12 +33,14 @@ def whole_windows(offsets: np.ndarray, length: int) -> np.ndarray:
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes at each position that has as many after it."""
-    count = len(data) - length + 1
+    covered = min(length, 8)
     padded = np.concatenate([data, np.zeros(7, np.uint8)])
-    words = np.ndarray(len(data), "<u8", padded, strides=1) & np.uint64(256 ** min(length, 8) - 1)
-    hashes = np.full(count, length, np.uint64)
-    for step in (*range(0, length - 8, 8), max(0, length - 8)):
-        hashes = mix(hashes ^ words[step : step + count])
+    words = np.ndarray(len(data) - covered + 1, "<u8", padded, strides=1)
+    hashes = mix(words & np.uint64(256**covered - 1))
+    while covered < length:
+        step = min(covered, length - covered)
+        hashes = hashes[:-step] * (SPREADER + np.uint64(2 * covered)) + hashes[step:]
+        covered += step
     return hashes
 
 

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reviewtide.cluster import shuffle_partitions
-from reviewtide.llm.arrays import binary_array, flat_bytes, owners, runs
+from reviewtide.llm.arrays import binary_array, flat_bytes, runs
 
 BLOCK_BYTES = 8 * 1024 * 1024
+SMALLEST_BLOCK_BYTES = 256 * 1024
 # What a row weighs besides its text, so that empty documents fill blocks too.
 ROW_BYTES = 64
 REPLY = np.dtype([("key", "<u4"), ("answer", "<i8")])
@@ -29,10 +30,10 @@ Report = Callable[[pa.Table], tuple[np.ndarray, dict[str, np.ndarray]]]
 Decide = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def count_parts(docs: DataFrame, part_bytes: int) -> int:
-    """Into how many parts of about ``part_bytes`` the documents fall; one at least."""
+def corpus_bytes(docs: DataFrame) -> int:
+    """What the documents weigh in a task's memory; 1 if there are none."""
     weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
-    return max(1, math.ceil((docs.agg(F.sum(weight)).first()[0] or 0) / part_bytes))
+    return docs.agg(F.sum(weight)).first()[0] or 1
 
 
 @dataclass(frozen=True)
@@ -43,12 +44,23 @@ class Census:
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Census":
-        return cls(max(count_parts(docs, BLOCK_BYTES), shuffle_partitions(docs.sparkSession)))
+        size = corpus_bytes(docs)
+        per_task = max(size / shuffle_partitions(docs.sparkSession), SMALLEST_BLOCK_BYTES)
+        return cls(max(1, round(size / min(per_task, BLOCK_BYTES))))
+
+    @property
+    def n_ranges(self) -> int:
+        """A power of two, and at least half the number of blocks."""
+        return 1 << self.n_blocks.bit_length() - 1
+
+    def by_block(self, rows: DataFrame) -> GroupedData:
+        """Rows that have a ``block``, with a task for each block."""
+        return rows.repartitionById(self.n_blocks, "block").groupBy("block")
 
     def blocks(self, docs: DataFrame) -> GroupedData:
         """The documents by ``block``. All uses within one action share a single shuffle."""
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.n_blocks))
-        return docs.withColumn("block", block).groupBy("block")
+        return self.by_block(docs.withColumn("block", block.cast("int")))
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         """Shorten hashes to the number of their range and 32 bits more.
@@ -56,8 +68,7 @@ class Census:
         Under one in a thousand then collide, at any corpus size. Callers must stay correct when
         two hashes are taken for one.
         """
-        range_bits = max(1, (self.n_blocks - 1).bit_length() - 1)
-        return hashes.view(np.int64) & ((1 << (32 + range_bits)) - 1)
+        return hashes.view(np.int64) & (self.n_ranges << 32) - 1
 
     def take(
         self, docs: DataFrame, facts: list[tuple[str, str]], report: Report, decide: Decide
@@ -89,9 +100,10 @@ class Census:
             wanted = np.flatnonzero(replies["answer"])
             return _parcels(replies.take(wanted), "block", blocks[wanted], "range", group[0])
 
-        schema = "block long, range long, records binary"
+        schema = "block int, range int, records binary"
         reports = self.blocks(docs).applyInArrow(send, schema)
-        return reports.groupBy("range").applyInArrow(reply, schema).groupBy("block")
+        by_range = reports.repartitionById(self.n_ranges, "range").groupBy("range")
+        return self.by_block(by_range.applyInArrow(reply, schema))
 
 
 def answers(replies: pa.Table, keys: np.ndarray) -> np.ndarray:
@@ -107,9 +119,10 @@ def _parcels(
     starts, _ = runs(addresses)
     packed = binary_array(records, np.append(starts, len(records)))
     senders = pa.repeat(sender, len(starts))
-    return pa.table({to: addresses[starts], origin: senders, "records": packed})
+    return pa.table({to: addresses[starts].astype(np.int32), origin: senders, "records": packed})
 
 
 def _unpack(parcels: pa.Table, record: np.dtype, origin: str) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(parcels["records"])
-    return data.view(record), parcels[origin].to_numpy()[owners(offsets // record.itemsize)]
+    senders = parcels[origin].to_numpy().astype(np.int64)
+    return data.view(record), np.repeat(senders, np.diff(offsets) // record.itemsize)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.cluster import broadcast_if_small, materialize, shuffle_partitions
-from reviewtide.llm.census import count_parts
+from reviewtide.llm.census import corpus_bytes
 from reviewtide.operators.ordering import SLICE, running_totals
 
 BUCKET_BYTES = 4 * 1024 * 1024
@@ -33,7 +33,7 @@ def shuffle_into_shards(
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     docs = docs.drop("shard", "slot")
-    n_buckets = count_parts(docs, bucket_bytes)
+    n_buckets = math.ceil(corpus_bytes(docs) / bucket_bytes)
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     scattered = docs.select(
         F.pmod(draw, F.lit(n_buckets)).alias("bucket"),

@@ -32,16 +32,18 @@ from reviewtide.llm.census import Census, answers
 # LIGHT_BYTES it is the first segment of the corpus with that anchor, so that a copied page stays
 # in one piece. Up to HEAVY_BYTES it is the anchor itself, and beyond that each window's own hash.
 SEGMENT_BYTES = 2048
-LIGHT_BYTES = 4 * 1024
-HEAVY_BYTES = 1024 * 1024
+LIGHT_BYTES = 16 * 1024
+HEAVY_BYTES = 256 * 1024
 BY_ANCHOR, BY_WINDOW = -1, -2
 WEIGHT_UNIT = 32
 ANCHOR_FACTS = [("segment", "<u2"), ("weight", "<u2"), ("shared", "?")]
 # Routes are indexed together up to about this size, at which an index fits the processor's cache.
 INDEX_BYTES = 128 * 1024
 
-PASSAGES = "route long, passage binary, doc_id long, block long, starts array<long>, copies array<long>"
-CUTS = "block long, start long, end long"
+PASSAGES = (
+    "route long, passage binary, doc_id long, block int, starts array<long>, copies array<long>"
+)
+CUTS = "block int, starts array<long>, ends array<long>"
 FINDINGS = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -91,12 +93,12 @@ def _with_findings(docs: DataFrame, length: int, whole_characters: bool) -> Data
         census.blocks(docs)
         .cogroup(routes)
         .applyInArrow(extract, PASSAGES)
-        .repartition("route")
+        .repartition(census.n_blocks, "route")
         .sortWithinPartitions("route", "passage", "doc_id")
         .mapInArrow(partial(_find_cuts, length), CUTS)
     )
     schema = StructType([*docs.drop("text").schema, *StructType.fromDDL(FINDINGS)])
-    return census.blocks(docs).cogroup(cuts.groupBy("block")).applyInArrow(apply, schema)
+    return census.blocks(docs).cogroup(census.by_block(cuts)).applyInArrow(apply, schema)
 
 
 def _laid_out(block: pa.Table) -> pa.Table:
@@ -200,24 +202,29 @@ def _routed_runs(
 
 def _find_cuts(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream passages in order of route, text and document, and index whole routes at a time."""
-    waiting = None
+    unfinished = []
     for batch in batches:
         arrived = pa.Table.from_batches([batch])
-        yield from _whole_cuts(arrived, "copies")
-        waiting = arrived if waiting is None else pa.concat_tables([waiting, arrived])
+        passages = pa.concat_tables([*unfinished, arrived])
         # A passage needs to be indexed only for the first document that has it.
-        copied = _has_earlier_copy(waiting)
-        yield from _whole_cuts(waiting.filter(copied), "starts")
-        waiting = waiting.filter(~copied)
-
-        route_starts, _ = runs(waiting["route"].to_numpy())
-        filled = offsets_of(pc.binary_length(waiting["passage"]).to_numpy())[route_starts]
-        borders = route_starts[runs(filled // INDEX_BYTES)[0]]
-        for start, end in zip(borders, borders[1:]):
-            yield from _indexed_cuts(waiting.slice(start, end - start), length)
-        waiting = waiting.slice(borders[-1])
-    if waiting is not None:
-        yield from _indexed_cuts(waiting, length)
+        copied = _has_earlier_copy(passages)
+        cuts = [_whole_cuts(arrived, "copies"), _whole_cuts(passages.filter(copied), "starts")]
+        passages = passages.filter(~copied)
+        last_route = runs(passages["route"].to_numpy())[0][-1]
+        yield _by_block([*cuts, *_searched(passages.slice(0, last_route), length)])
+        unfinished = [passages.slice(last_route)]
+    for passages in unfinished:
+        yield _by_block(list(_searched(passages, length)))
+
+
+def _searched(passages: pa.Table, length: int) -> Iterator[np.ndarray]:
+    """The cuts that whole routes call for. A route with a single passage has nothing to match."""
+    starts, ends = runs(passages["route"].to_numpy())
+    passages = passages.filter(np.repeat(ends - starts > 1, ends - starts))
+    starts, ends = runs(passages["route"].to_numpy())
+    filled = offsets_of(pc.binary_length(passages["passage"]).to_numpy())[starts]
+    for first, after in zip(*runs(filled // INDEX_BYTES)):
+        yield _indexed_cuts(passages[starts[first] : ends[after - 1]], length)
 
 
 def _has_earlier_copy(passages: pa.Table) -> np.ndarray:
@@ -227,7 +234,7 @@ def _has_earlier_copy(passages: pa.Table) -> np.ndarray:
     return doc_ids > np.repeat(doc_ids[starts], ends - starts)
 
 
-def _indexed_cuts(passages: pa.Table, length: int) -> list[pa.RecordBatch]:
+def _indexed_cuts(passages: pa.Table, length: int) -> np.ndarray:
     data, offsets = flat_bytes(passages["passage"])
     whole = whole_windows(offsets, length)
     holders = np.repeat(passages["doc_id"].to_numpy(), np.diff(offsets))
@@ -240,25 +247,35 @@ def _indexed_cuts(passages: pa.Table, length: int) -> list[pa.RecordBatch]:
     return _cuts(places, "starts", starts - offsets[rows], ends - offsets[rows])
 
 
-def _whole_cuts(passages: pa.Table, places: str) -> list[pa.RecordBatch]:
+def _whole_cuts(passages: pa.Table, places: str) -> np.ndarray:
     sizes = pc.binary_length(passages["passage"]).to_numpy()
     return _cuts(passages, places, np.zeros_like(sizes), sizes)
 
 
-def _cuts(
-    passages: pa.Table, places: str, starts: np.ndarray, ends: np.ndarray
-) -> list[pa.RecordBatch]:
-    """One span of each passage, at each of the passage's ``places`` in its block."""
+def _cuts(passages: pa.Table, places: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The blocks, starts and ends of one span of each passage, at each of its ``places``."""
     lists = passages[places].combine_chunks()
     rows, at = owners(lists.offsets.to_numpy()), lists.flatten().to_numpy()
-    blocks = passages["block"].to_numpy()[rows]
-    return pa.table({"block": blocks, "start": at + starts[rows], "end": at + ends[rows]}).to_batches()
+    return np.stack([passages["block"].to_numpy()[rows], at + starts[rows], at + ends[rows]])
+
+
+def _by_block(cuts: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each block, with its cuts merged wherever they overlap."""
+    blocks, starts, ends = np.hstack([np.empty((3, 0), np.int64), *cuts])
+    starts, ends = starts[np.lexsort((starts, blocks))], ends[np.lexsort((ends, blocks))]
+    blocks = np.sort(blocks).astype(np.int32)
+    first, after = runs(blocks, np.cumsum(starts >= np.roll(ends, 1)))
+    rows, _ = runs(blocks[first])
+    lists = partial(pa.ListArray.from_arrays, np.append(rows, len(first)))
+    return pa.record_batch(
+        {"block": blocks[first[rows]], "starts": lists(starts[first]), "ends": lists(ends[after - 1])}
+    )
 
 
 def _cut_out(block: pa.Table, cuts: pa.Table, whole_characters: bool) -> pa.Table:
     block = _laid_out(block)
     data, offsets = flat_bytes(block["text"])
-    starts, ends = np.sort(cuts["start"].to_numpy()), np.sort(cuts["end"].to_numpy())
+    starts, ends = (np.sort(pc.list_flatten(cuts[side]).to_numpy()) for side in ("starts", "ends"))
     rows = offsets.searchsorted(starts, "right") - 1
     if whole_characters:
         continues = np.append(data >> 6 == 0b10, False)
