@@ -58,7 +58,7 @@ class Rules:
     min_words: int = 50
     max_repeat_percent: int = 50
     characters: DistanceRule = DistanceRule(limit=0.17, noise=15, min_items=200)
-    common_words: DistanceRule = DistanceRule(limit=0.25, noise=3.5, min_items=60)
+    common_words: DistanceRule = DistanceRule(limit=0.2, noise=5, min_items=60)
 
 
 @dataclass(frozen=True)
