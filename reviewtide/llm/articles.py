@@ -8,13 +8,13 @@ import numpy as np
 from reviewtide.llm.arrays import offsets_of
 from reviewtide.llm.markup import Element, Outline, is_hidden
 
-# How pages declare parts that are not their article: by tag, by role, or by a word in a class or id.
+# How pages declare parts that are not their article: by tag, or by a word in a class, id or role.
 ASIDE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 ASIDE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alertdialog banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies share sidebar social
-    sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alertdialog banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies dialog footer header masthead
+    menu modal nav navbar navigation newsletter notice pagination popup promo related replies share
+    sidebar social sponsor sponsored subscribe widget""".split()
 )
 # The elements that can hold the paragraphs of an article.
 CONTAINER_TAGS = frozenset("article body center div form main section td".split())
@@ -112,7 +112,7 @@ class Page:
         return scope, scope
 
     def _menus(self, links: np.ndarray, body: np.ndarray) -> np.ndarray:
-        """Blocks that are mostly links: any around the body, and runs of them in an unmarked one."""
+        """Blocks that are mostly links: any around the body, and runs in an unmarked one."""
         if self._marked and self._marked.tag == "article":
             return links & ~body
         beside_link = np.append(links[1:], False) | np.append(False, links[:-1])

@@ -60,7 +60,7 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
 
 
 def smallest_label(data: np.ndarray, labels: np.ndarray, length: int) -> np.ndarray:
-    """For each position, the smallest label of any position where the same ``length`` bytes start."""
+    """For each position, the smallest label of any at which the same ``length`` bytes start."""
     order = suffix_array(data, length)
     starts = np.flatnonzero(common_prefixes(data[order - 1], length) < length)
     smallest = np.empty_like(labels)

@@ -7,7 +7,6 @@ hash that is in every document costs one record per block, and no task holds mor
 a range.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 

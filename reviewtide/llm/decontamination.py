@@ -66,7 +66,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     return _leaks(docs, benchmark, matching).drop("row")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def contamination(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, its ``n_items`` and its best leak."""
     leak = F.struct("similarity", "score", "item_id", "start_word", "end_word")
     summary = (

@@ -16,7 +16,7 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol
     p pre search section summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MUTE_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 # For elements whose end tag may be left out, the open elements that their start closes.
 CLOSED_BY = {
@@ -75,7 +75,7 @@ def tokens(html: str) -> Iterator[tuple]:
 
 def attributes_of(source: str) -> dict[str, str]:
     found = reversed(_ATTRIBUTE.findall(source))
-    return {name.lower(): _decoded(double or single or bare) for name, double, single, bare in found}
+    return {name.lower(): _decoded("".join(value)) for name, *value in found}
 
 
 def tidy(source: str) -> str:
@@ -84,7 +84,9 @@ def tidy(source: str) -> str:
 
 
 def _decoded(source: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source)) if "&" in source else source
+    if "&" not in source:
+        return source
+    return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
 
 
 class Outline:
@@ -137,7 +139,8 @@ class Outline:
         while self._open[-1].tag == "p" or self._open[-1].tag in CLOSED_BY.get(tag, ()):
             self._close(self._open[-1].tag)
         if tag not in VOID_TAGS:
-            self._open.append(Element(tag, attributes_of(source) if source else {}, len(self.blocks)))
+            attributes = attributes_of(source) if source else {}
+            self._open.append(Element(tag, attributes, len(self.blocks)))
             self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:

@@ -87,7 +87,8 @@ class Similarity:
             inside = (sizes <= limit) & (largest_partner > below)
             allowance = self.allowed_difference(sizes + np.minimum(largest_partner, limit))[inside]
             members = ShingleSets(sets.hashes[np.repeat(inside, sizes)], offsets_of(sizes[inside]))
-            parts.append((np.flatnonzero(inside), allowance, *self._blocks(members, allowance, limit)))
+            blocks = self._blocks(members, allowance, limit)
+            parts.append((np.flatnonzero(inside), allowance, *blocks))
             below, limit = limit, 2 * limit
         members, allowance, signatures, counts = map(np.concatenate, zip(*parts))
         return Sketches(members, allowance, signatures, offsets_of(counts))
@@ -99,7 +100,8 @@ class Similarity:
         wanted = max(64, self.allowed_difference(2 * limit) * BLOCKS_PER_DIFFERENCE)
         block = sets.hashes >> np.uint64(64 - math.ceil(math.log2(wanted)))
         starts, _ = runs(block, owners(sets.offsets))
-        folded, offsets = np.bitwise_xor.reduceat(sets.hashes, starts), starts.searchsorted(sets.offsets)
+        folded = np.bitwise_xor.reduceat(sets.hashes, starts)
+        offsets = starts.searchsorted(sets.offsets)
         # Two sets with this few blocks might agree in an empty block only, so they list one.
         sparse = np.diff(offsets) <= allowance
         folded = np.insert(folded, offsets[1:][sparse], 0)

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +90,8 @@ def learn_references(
             yield from _tallies(batch, rules.min_words)
 
     tallies = texts.mapInArrow(count, "lang string, term string, permille long, n long")
-    tallies = staged(tallies.groupBy("lang", "term", "permille").agg(F.sum("n").alias("n")), "terms")
+    summed = tallies.groupBy("lang", "term", "permille").agg(F.sum("n").alias("n"))
+    tallies = staged(summed, "terms")
     is_word = F.col("permille").isNull()
     medians = [
         F.percentile(F.when(F.col("term") == name, F.col("permille")), 0.5, F.col("n"))
@@ -138,10 +138,13 @@ def assess(docs: DataFrame, references: Sequence[Reference], rules: Rules = Rule
     label says. The distances are those to that ``nearest_lang``. They are null for a text without
     words, and for all texts if there is no reference; then only the base rules apply.
     """
-    return docs.select("doc_id", _assessment(references, rules).alias("is")).select("doc_id", "is.*")
+    assessed = docs.select("doc_id", _assessment(references, rules).alias("assessment"))
+    return assessed.select("doc_id", "assessment.*")
 
 
-def keep_good(docs: DataFrame, references: Sequence[Reference], rules: Rules = Rules()) -> DataFrame:
+def keep_good(
+    docs: DataFrame, references: Sequence[Reference], rules: Rules = Rules()
+) -> DataFrame:
     """The rows of ``docs`` that :func:`assess` keeps, with all their columns and no shuffle."""
     return docs.where(_assessment(references, rules)["kept"])
 

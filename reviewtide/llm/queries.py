@@ -89,7 +89,7 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` in sequences of 2,048 tokens, with their ids and a checksum of them."""
+    """The pieces of ``docs`` in sequences of 2,048 tokens, with their ids and their checksum."""
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(

@@ -47,7 +47,8 @@ def read_content(fields: dict[str, str], body: bytes, max_bytes: int) -> Content
         return None
     if "chunked" in fields.get("transfer-encoding", "").lower():
         body = _unchunked(body)
-    text = _decoded(_unpacked(body, fields.get("content-encoding", "").lower(), max_bytes), declared)
+    encoding = fields.get("content-encoding", "").lower()
+    text = _decoded(_unpacked(body, encoding, max_bytes), declared)
     if media_type == "text/plain":
         return Content(text)
     return _read_html(text) if media_type or text.lstrip().startswith("<") else None

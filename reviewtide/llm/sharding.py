@@ -70,7 +70,7 @@ def shuffle_into_shards(
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int, seed: int = 0) -> DataFrame:
-    """Write shuffled ``docs`` as Parquet, a folder per shard under the new ``path``; read it back."""
+    """Write shuffled ``docs`` under the new ``path``, a Parquet folder per shard; read it back."""
     shuffled = shuffle_into_shards(docs, n_shards, seed)
     in_order = shuffled.sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path, compression="zstd")
@@ -95,6 +95,9 @@ def fisher_yates(size: Column, seed: Column) -> Column:
     size = size.cast("long")
     steps = F.sequence(F.lit(0).cast("long"), size - 1)
 
+    def draw(step: Column) -> Column:
+        return F.pmod(F.xxhash64(seed, step), step + 1)
+
     def visit(place: Column, step: Column, drawn: bool) -> Column:
         return F.struct(place.alias("place"), step.alias("step"), F.lit(drawn).alias("drawn"))
 
@@ -128,7 +131,7 @@ def fisher_yates(size: Column, seed: Column) -> Column:
 
     visits = F.concat(
         F.transform(steps, lambda step: visit(step, step, False)),
-        F.transform(steps, lambda step: visit(F.pmod(F.xxhash64(seed, step), step + 1), step, True)),
+        F.transform(steps, lambda step: visit(draw(step), step, True)),
     )
     return _let(_let(F.sort_array(visits), with_departures), final_places)
 

@@ -21,6 +21,7 @@ from reviewtide.llm.articles import Page
 from reviewtide.operators.skew import look_up
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]+)"
+OUTLINES = "page long, host long, content long, digests array<long>"
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
         F.xxhash64("page_id", "url", "html").alias("page"),
     )
     hosted = keyed.where(F.col("host").isNotNull()).select("page", "host", "html")
-    outlines = hosted.mapInArrow(_outlines, "page long, host long, content long, digests array<long>")
+    outlines = hosted.mapInArrow(_outlines, OUTLINES)
     templates = _templates_by_page(staged(outlines, "outlines"), recurrence)
 
     found = StructType.fromDDL("text string, n_chars long, n_template_blocks long")
@@ -109,8 +110,8 @@ def _articles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in slices(batches, "html"):
         texts, n_deleted = [], []
-        for html, recurring, site_wide in zip(batch["html"], batch["recurring"], batch["site_wide"]):
-            blocks, deleted = Page(html.as_py()).article(digests(recurring), digests(site_wide))
+        for html, *subtrees in zip(batch["html"], batch["recurring"], batch["site_wide"]):
+            blocks, deleted = Page(html.as_py()).article(*map(digests, subtrees))
             texts.append("\n\n".join(blocks))
             n_deleted.append(deleted)
         yield (

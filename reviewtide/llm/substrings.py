@@ -51,7 +51,7 @@ def find_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     """Each row's ``doc_id``, ``n_bytes``, ``removed`` spans and ``kept`` bytes.
 
     Texts are read as UTF-8 bytes, a null one as empty. A byte is removed if it lies in a string of
-    ``min_length`` bytes that also occurs in a document with a smaller ``doc_id``. Spans are maximal,
+    ``min_length`` bytes that occurs in a document with a smaller ``doc_id``. Spans are maximal,
     half open and in order. Rows with equal ids take nothing from each other, and a row without an
     id neither loses nor takes anything. Other columns are ignored.
     """
@@ -140,7 +140,7 @@ def _choose_routes(records: np.ndarray, blocks: np.ndarray, starts: np.ndarray)
 
 
 def _passages(block: pa.Table, replies: pa.Table, census: Census, length: int) -> pa.Table:
-    """A block's distinct passages. ``starts`` lie in the first document with one, ``copies`` not."""
+    """A block's distinct passages: at ``starts`` in their first document, elsewhere ``copies``."""
     doc_ids, data, offsets = _identified_texts(block)
     starts, ends, routes = _routed_runs(data, offsets, replies, census, length)
     source = memoryview(data)
@@ -268,7 +268,8 @@ def _by_block(cuts: list[np.ndarray]) -> pa.RecordBatch:
     rows, _ = runs(blocks[first])
     lists = partial(pa.ListArray.from_arrays, np.append(rows, len(first)))
     return pa.record_batch(
-        {"block": blocks[first[rows]], "starts": lists(starts[first]), "ends": lists(ends[after - 1])}
+        [blocks[first[rows]], lists(starts[first]), lists(ends[after - 1])],
+        names=["block", "starts", "ends"],
     )
 
 

@@ -68,11 +68,13 @@ def digest_holds(declared: str | None, data: bytes) -> bool | None:
     if algorithm not in DIGEST_ALGORITHMS:
         return None
     digest = hashlib.new(algorithm, data).digest()
-    return value == digest.hex() or value.rstrip("=") == b32encode(digest).decode().lower().rstrip("=")
+    if value == digest.hex():
+        return True
+    return value.rstrip("=") == b32encode(digest).decode().lower().rstrip("=")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` of the plain or gzipped archives at ``path``, with its ``file`` and ``number``.
+    """Each ``file``, ``number`` and ``record`` of the plain or gzipped archives at ``path``.
 
     A task holds one file as it is stored and unpacks it record by record. Bytes that belong to no
     record, and a record cut off by the end of its file, become rows too, so damage stays visible.
@@ -84,16 +86,16 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 done = 0
                 for records in _in_batches(_records(content.as_buffer())):
                     numbers = pa.array(range(done, done + len(records)), pa.int64())
-                    columns = [pa.repeat(name, len(records)), numbers, pa.array(records, pa.binary())]
+                    columns = [pa.repeat(name, len(records)), numbers, records]
                     yield pa.record_batch(columns, names=["file", "number", "record"])
                     done += len(records)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(split, "file string, number long, record binary")
+    return files["path", "content"].mapInArrow(split, "file string, number long, record binary")
 
 
 def write_warc(records: DataFrame, path: str, by: Iterable[str] = ()) -> None:
-    """Write each ``record`` into gzipped archives at the new ``path``, a folder per value of ``by``."""
+    """Write each ``record`` into gzipped archives at the new ``path``, in folders ``by`` value."""
     # The text writer passes bytes on unchecked, and ends each row as a record must end.
     unended = F.substr("record", F.lit(1), F.length("record") - len(RECORD_END))
     rows = records.select(unended.cast("string"), *by)

@@ -22,7 +22,8 @@ def plain_score(item, passage):
     for word in item:
         above, row = row, [0]
         for at, other in enumerate(passage):
-            row.append(max(0, above[at] + (2 if word == other else -1), above[at + 1] - 1, row[-1] - 1))
+            paired = above[at] + (2 if word == other else -1)
+            row.append(max(0, paired, above[at + 1] - 1, row[-1] - 1))
         best = max(best, *row)
     return best
 
@@ -52,13 +53,14 @@ def test_edited_copies_are_found_as_by_aligning_all_pairs(spark, monkeypatch, sm
             " ".join(parts[:5]),
             "",
         ]
-    rows = [(at, f"{prose(at, 40)} {copy} {prose(-at, at % 3 * 20)}") for at, copy in enumerate(copies)]
+    rows = [(n, f"{prose(n, 40)} {copy} {prose(-n, n % 3 * 20)}") for n, copy in enumerate(copies)]
     rows += [(at, f"{ITEMS[0][1]} {prose(at, 9)} {ITEMS[1][1]}") for at in range(100, 125)]
     expected = [
         (doc_id, item_id, score)
         for doc_id, text in rows
         for item_id, item in ITEMS
-        if (score := plain_score(words(item), words(text))) >= Matching().needed_score(len(words(item)))
+        if (score := plain_score(words(item), words(text)))
+        >= Matching().needed_score(len(words(item)))
     ]
     found = find_leaks(documents(spark, rows), benchmark(spark)).collect()
     assert len(expected) == 3 * len(ITEMS) + 2 * 25

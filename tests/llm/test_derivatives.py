@@ -58,16 +58,25 @@ def test_records_are_linked_and_keep_their_sources_headers_and_digest(spark):
     envelope = json.loads(block_of(metadata))["Envelope"]
     assert envelope["WARC-Header-Metadata"] == dict(Message.parse(source).headers)
     http = envelope["Payload-Metadata"]["HTTP-Response-Metadata"]
-    assert http["Headers"] == {"Content-Type": "text/html", "Set-Cookie": ["a", "b"], "X-Long": "one two"}
+    assert http["Headers"] == {
+        "Content-Type": "text/html",
+        "Set-Cookie": ["a", "b"],
+        "X-Long": "one two",
+    }
     assert http["HTML-Metadata"] == {
-        "Head": {"Title": "A & B", "Language": "fr", "Metas": [{"name": "robots", "content": "all"}]},
+        "Head": {
+            "Title": "A & B",
+            "Language": "fr",
+            "Metas": [{"name": "robots", "content": "all"}],
+        },
         "Links": [{"path": "A@/href", "url": "/a?b=1&c=2"}, {"path": "IMG@/src", "url": "i.png"}],
     }
 
 
 def test_encodings_are_undone_and_problems_are_named(spark):
     packed, long = gzip.compress(PAGE), prose(1, 200_000)
-    chunked = b"".join(b"%x;x\r\n%b\r\n" % (len(part), part) for part in (packed[:9], packed[9:], b""))
+    chunks = packed[:9], packed[9:], b""
+    chunked = b"".join(b"%x;x\r\n%b\r\n" % (len(chunk), chunk) for chunk in chunks)
     cases = [
         ((chunked, "Transfer-Encoding: chunked", "Content-Encoding: gzip"), TEXT, None),
         ((zlib.compress(PAGE)[2:-4], HTML, "Content-Encoding: deflate"), TEXT, None),
@@ -91,7 +100,8 @@ def test_encodings_are_undone_and_problems_are_named(spark):
 
 def test_odd_records(spark):
     good, forged = response("a", PAGE, HTML), response("b", PAGE, HTML, digest="md5:00")
-    rows = derived(spark, None, b"junk", good, good, good[:-20], forged, response("c", b"", kind="request"))
+    request = response("c", b"", kind="request")
+    rows = derived(spark, None, b"junk", good, good, good[:-20], forged, request)
     assert sorted(row.problem or "" for row in rows) == (
         [""] * 4 + ["digest_mismatch"] * 2 + ["malformed"] * 2 + ["truncated"] * 2
     )

@@ -57,7 +57,8 @@ def borderline_corpus():
     texts = [edited(page, seed, 2 + seed % 5) for seed in range(120)] + [page.upper()] * 20
     texts += [" ".join(words[at : at + 74]) for at in range(0, 400, 10)]
     texts += [" ".join(words[at : at + 74]) for at in range(500, 700, 11)]
-    for at, sizes in [(1000, (120, 160)), (1300, (119, 160)), (1600, (384, 512, 683)), (2500, (3, 4))]:
+    nested = {1000: (120, 160), 1300: (119, 160), 1600: (384, 512, 683), 2500: (3, 4)}
+    for at, sizes in nested.items():
         texts += [" ".join(words[at : at + size + 4]) for size in sizes]
     texts += [f"{prose(2, 60)} {prose(seed, seed % 30)}" for seed in range(200, 260)]
     texts += ["a b", "A\tB ", "a b c", "É", "é", "x " * 9, "x " * 5]
@@ -88,7 +89,9 @@ def test_the_smallest_id_of_each_group_stays(spark):
 
 
 @settings(deadline=None)
-@given(st.integers(1, 600), st.integers(0, 600), st.integers(0, 99), st.sampled_from([0.3, 0.75, 1]))
+@given(
+    st.integers(1, 600), st.integers(0, 600), st.integers(0, 99), st.sampled_from([0.3, 0.75, 1])
+)
 def test_similar_sets_lack_few_of_each_others_blocks(common, extra, other_extra, threshold):
     similarity, words = Similarity(1, threshold), [str(number) for number in range(1300)]
     texts = [words[: common + extra], words[:common] + words[1200 : 1200 + other_extra]]

@@ -15,7 +15,8 @@ def write_corpus(spark, folder, rows):
     columns = {"lang": F.lit("xx"), "source": F.lit(None).cast("string"), "block": F.lit("mine")}
     docs = documents(spark, rows).withColumns(columns | {"n_chars": F.length("text").cast("long")})
     docs.write.parquet(f"{folder}/documents.parquet")
-    documents(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = documents(spark, [(1, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return docs
 
 

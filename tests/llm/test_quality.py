@@ -43,14 +43,16 @@ def distance(shares, reference):
 
 def test_references_ignore_a_minority_of_junk(references):
     assert [reference.lang for reference in references] == ["xx", "und"]
-    assert set(COMMON_WORDS) <= set(references[0].word_shares) and "|" not in references[0].word_shares
+    assert set(COMMON_WORDS) <= set(references[0].word_shares)
+    assert "|" not in references[0].word_shares
     shares = dict(zip(CHARACTER_CLASSES, references[0].class_shares))
     assert shares["upper"] == shares["other"] == 0
 
 
 def test_running_text_stays_and_junk_goes(spark, references):
     docs = documents(spark, enumerate(GOOD + JUNK)).withColumn("kept", F.lit("mine"))
-    assert sorted(keep_good(docs, references).collect()) == [(*row, "mine") for row in enumerate(GOOD)]
+    kept = keep_good(docs, references).collect()
+    assert sorted(kept) == [(*row, "mine") for row in enumerate(GOOD)]
 
 
 def test_distances_are_those_to_the_nearest_language(spark, references):
@@ -66,11 +68,13 @@ def test_distances_are_those_to_the_nearest_language(spark, references):
 
 
 def test_base_counts_match_their_sql(spark, sample_dir):
-    texts = [text for _, text in ODD_ROWS] + JUNK + ["a\n\na\n \n \na \r\na \r\na", "x x x x", "x x x"]
+    repeats = ["a\n\na\n \n \na \r\na \r\na", "x x x x", "x x x"]
+    texts = [text for _, text in ODD_ROWS] + JUNK + repeats
     odd = documents(spark, [(-at, text) for at, text in enumerate(texts, start=1)])
     docs = odd.union(queries.read_table(spark, sample_dir, "documents")["doc_id", "text"])
     with duckdb.connect() as connection:
-        expected = connection.register("documents", docs.toArrow()).sql(BASE_QUALITY_COUNTS).fetchall()
+        connection.register("documents", docs.toArrow())
+        expected = connection.sql(BASE_QUALITY_COUNTS).fetchall()
     found = assess(docs, []).collect()
     assert in_any_order(row[:7] for row in found) == in_any_order(expected)
     assert all(row.kept != row.base_failed and row.word_distance is None for row in found)
@@ -86,6 +90,7 @@ def test_every_odd_row_gets_a_verdict(spark, references, rows):
 
 def test_query_agrees_with_labels_that_it_never_saw(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
-    judged = queries.document_quality(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id")
+    assessed = queries.document_quality(spark, sample_dir)
+    judged = assessed.where("NOT base_failed").join(labels, "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.1

@@ -13,8 +13,9 @@ from reviewtide.llm.site_templates import extract_main_text
 from tests.llm.corpora import documents, in_any_order, prose
 
 PAGES = "page_id long, url string, html string"
-FRAGMENTS = """< > </ <p> </p> <div> </div> <article> <main> <h1> </h1> <li> <nav> <br> <svg> </html>
-<!-- --> <script> </script> <a/href=' " ' = & &#xD800; &#99999999999; <form/class=ad> word""".split()
+FRAGMENTS = """< > </ <p> </p> <div> </div> <article> <main> <h1> </h1> <li> <nav> <br> <svg>
+</html> <!-- --> <script> </script> <a/href=' " ' = & &#xD800; &#99999999999; <form/class=ad>
+word""".split()
 
 
 def article_of(source):
@@ -32,7 +33,10 @@ def site_page(story, page_id, offer=0):
 @pytest.mark.parametrize(
     ("source", "blocks"),
     [
-        ("<P>a &amp;\n <b>b</B>c&nbsp;&#233;&lt;i&gt;<p>d<br>e<br> <br>f", ["a & bc é<i>", "d e", "f"]),
+        (
+            "<P>a &amp;\n <b>b</B>c&nbsp;&#233;&lt;i&gt;<p>d<br>e<br> <br>f",
+            ["a & bc é<i>", "d e", "f"],
+        ),
         ("<title>t</title><script>'</p><p>'</script>1 < 2<!-- <p>x --><style>p{}", ["1 < 2"]),
         ("<p title='a>b'>x<button>y</button><span hidden>y</span><svg/>z<p hidden>y", ["xz"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f", list("abcdef")),
@@ -45,7 +49,8 @@ def site_page(story, page_id, offer=0):
         ),
         (
             """<div id=cookieBar>Cookies</div><div><a href=a>Home</a> <a href=b>News</a></div>
-            <div><h1>Title</h1><p>The story has <a href=c>a link</a> in it.</div><aside>More</aside>""",
+            <div><h1>Title</h1><p>The story has <a href=c>a link</a> in it.</div>
+            <aside>More</aside>""",
             ["Title", "The story has a link in it."],
         ),
         ("<nav>Menu</nav><article></article><footer>End</footer>", []),
@@ -70,7 +75,7 @@ def test_what_a_host_repeats_is_deleted(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(cluster, "BROADCAST_BYTES", broadcast_bytes)
     stories = [[prose(n, 150), prose(-n - 99, 150), *["A quote."] * (n < 5)] for n in range(1, 13)]
     hosts = ["http://news.example", "https://me@WWW.News.example:8080"]
-    rows = [(n, f"{hosts[n % 2]}/{n}", site_page(story, n, n % 3)) for n, story in enumerate(stories)]
+    rows = [(n, f"{hosts[n % 2]}/{n}", site_page(stories[n], n, n % 3)) for n in range(12)]
     rows += [(n, f"http://mirror.example/{n}", site_page(stories[0], n)) for n in range(20, 30)]
     found = sorted(extract_main_text(documents(spark, rows, PAGES)).collect())
     assert [(row.text, row.n_template_blocks) for row in found[:12]] == [
@@ -96,7 +101,8 @@ def test_odd_rows(spark):
     ]
     pages = documents(spark, [case[:3] for case in cases], PAGES)
     found = extract_main_text(pages.withColumns({"text": F.lit(1), "host": F.lit(2)})).collect()
-    assert in_any_order(found) == in_any_order((*key, text, len(text), 0) for *key, _, text in cases)
+    expected = [(*key, text, len(text), 0) for *key, _, text in cases]
+    assert in_any_order(found) == in_any_order(expected)
     assert extract_main_text(documents(spark, [], PAGES)).count() == 0
 
 

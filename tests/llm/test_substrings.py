@@ -65,7 +65,7 @@ def test_copies_edits_and_common_lines(spark, length):
 
 
 @pytest.mark.parametrize(("light", "heavy"), [(0, 0), (0, 10**6), (256, 2048)])
-def test_every_kind_of_route_gives_the_same_result(spark, many_partitions, monkeypatch, light, heavy):
+def test_every_kind_of_route_gives_the_same_result(spark, monkeypatch, light, heavy):
     monkeypatch.setattr(substrings, "LIGHT_BYTES", light)
     monkeypatch.setattr(substrings, "HEAVY_BYTES", heavy)
     monkeypatch.setattr(substrings, "INDEX_BYTES", 4096)

@@ -25,7 +25,8 @@ COUNTING = tokenizer_file(queries.COUNTING_TOKENIZER)
 PACKING = tokenizer_file(queries.PACKING_TOKENIZER)
 ROWS = [*ODD_ROWS[:-1], *((100 + seed, prose(seed, seed * 7 % 150)) for seed in range(200))]
 SPACES = [chr(point) for point in range(0x3001) if chr(point).isspace()]
-FRAGMENTS = [*SPACES, *"    \n\n..,,''sΣéßÿİ語7\N{COMBINING ACUTE ACCENT}", "the", "The", "<|endoftext|>"]
+CHARACTERS = "    \n\n..,,''sΣéßÿİ語7\N{COMBINING ACUTE ACCENT}"
+FRAGMENTS = [*SPACES, *CHARACTERS, "the", "The", "<|endoftext|>"]
 
 
 def whole_text_ids(path, texts):
