@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reviewtide.cluster import broadcast_if_small, materialize
 from reviewtide.functions.numbers import or_zero
 from reviewtide.functions.text import is_scorable
+from reviewtide.operators.fetching import fetch
 
 # The input window that sentiment models are defined on, in code points and in tokens.
 MAX_CHARACTERS = 2_000
@@ -40,11 +41,11 @@ def scorable_texts(reviews: DataFrame) -> DataFrame:
 def unscored_reviews(reviews: DataFrame, scores: DataFrame) -> DataFrame:
     """Id and text of the scorable reviews that have no score row, not even one of nulls.
 
-    The backlog is found on ids alone. As long as it is small, no text is shuffled at all.
+    The backlog is found on ids alone, and only then are its texts fetched.
     """
-    texts = scorable_texts(reviews)
-    backlog = texts.select("recommendation_id").join(scores, "recommendation_id", "left_anti")
-    return texts.join(broadcast_if_small(materialize(backlog)), "recommendation_id", "left_semi")
+    key = ["recommendation_id"]
+    backlog = reviews.select(*key).join(scores, key, "left_anti")
+    return fetch(scorable_texts(reviews), materialize(backlog), key)
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,17 @@
-"""Single reviews worth showing: the newest, the most helpful and the record holders."""
+"""Single reviews worth showing: the newest, the most helpful and the record holders.
+
+Reviews are ranked on ids and numbers. Only the winners' texts are fetched, once, at the end.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.cluster import broadcast_if_small, materialize
+from reviewtide.cluster import materialize
 from reviewtide.functions.playtime import hours
 from reviewtide.functions.text import excerpt, verdict_label
+from reviewtide.operators.fetching import fetch
 from reviewtide.operators.ordering import first_rows, top_per_group
 
 FEED_SIZE = 2_000
@@ -20,12 +26,17 @@ SAMPLE_EXCERPT_LENGTH = 1_500
 RECORD_EXCERPT_LENGTH = 2_000
 
 
-def select_feed(reviews: DataFrame, language: str = "english", size: int = FEED_SIZE) -> DataFrame:
-    """Each game's newest reviews in one language, once by creation and once by last edit."""
+def select_feed(
+    reviews: DataFrame,
+    language: str = "english",
+    size: int = FEED_SIZE,
+    names: Collection[str] = tuple(FEED_TIMES),
+) -> DataFrame:
+    """Each game's newest reviews in one language, by creation, by last edit or by both."""
     feeds = F.array(
         *(
-            F.struct(F.lit(feed).alias("feed"), F.col(time).alias("feed_time"))
-            for feed, time in FEED_TIMES.items()
+            F.struct(F.lit(name).alias("feed"), F.col(FEED_TIMES[name]).alias("feed_time"))
+            for name in names
         )
     )
     candidates = reviews.where(F.col("language") == language).select(
@@ -52,6 +63,15 @@ def most_helpful(reviews: DataFrame, size: int = POOL_SIZE) -> DataFrame:
     return top_per_group(reviews, ["appid"], helpfulness_order(), size)
 
 
+def _pool(reviews: DataFrame, size: int, *carried: Column) -> DataFrame:
+    standings = substantial(reviews).select("appid", "recommendation_id", "votes_up", *carried)
+    return most_helpful(standings, size)
+
+
+def _with_reviews(winners: DataFrame, reviews: DataFrame) -> DataFrame:
+    return fetch(reviews, materialize(winners.drop("appid", "votes_up")), ["recommendation_id"])
+
+
 def helpful_reviews(reviews: DataFrame, scores: DataFrame, size: int = POOL_SIZE) -> DataFrame:
     """Each game's pool of its most helpful substantial reviews, with their tone if scored."""
     shown = [
@@ -62,38 +82,35 @@ def helpful_reviews(reviews: DataFrame, scores: DataFrame, size: int = POOL_SIZE
         "playtime_at_review",
         "timestamp_created",
     ]
-    pool = most_helpful(substantial(reviews).select("appid", *shown), size)
-    return pool.join(scores, "recommendation_id", "left").select(
-        "appid", "position", *shown, "sentiment_label"
-    )
+    labels = scores.select("recommendation_id", "sentiment_label")
+    pool = _pool(reviews, size).join(labels, "recommendation_id", "left")
+    return _with_reviews(pool, reviews).select("appid", "position", *shown, "sentiment_label")
 
 
 def sample_reviews(
     reviews: DataFrame, per_side: int = SAMPLES_PER_SIDE, pool_size: int = POOL_SIZE
 ) -> DataFrame:
     """The best quotes for and against each game. Only its pool counts, so a side may be short."""
-    quotes = substantial(reviews).select(
+    verdict = verdict_label(F.col("voted_up")).alias("verdict")
+    pool = _pool(reviews, pool_size, verdict).withColumnRenamed("position", "pool_position")
+    sides = first_rows(
+        pool.where(F.col("verdict").isNotNull()), ["appid", "verdict"], ["pool_position"], per_side
+    )
+    return _with_reviews(sides, reviews).select(
         "appid",
-        verdict_label(F.col("voted_up")).alias("verdict"),
+        "verdict",
+        "position",
         "recommendation_id",
         "votes_up",
         hours(F.col("playtime_at_review")).alias("hours"),
         excerpt(F.col("review_text"), SAMPLE_EXCERPT_LENGTH).alias("excerpt"),
     )
-    pool = most_helpful(quotes, pool_size).withColumnRenamed("position", "pool_position")
-    sides = first_rows(
-        pool.where(F.col("verdict").isNotNull()), ["appid", "verdict"], ["pool_position"], per_side
-    )
-    return sides.select(
-        "appid", "verdict", "position", "recommendation_id", "votes_up", "hours", "excerpt"
-    )
 
 
 def review_records(reviews: DataFrame, scores: DataFrame) -> DataFrame:
     """Each game's longest, funniest, most dedicated and most conflicted review.
 
     The most conflicted one is the most upvoted that sounds negative yet recommends the game.
-    Winners are found on ids and numbers; only their texts are fetched afterwards.
     """
     negative = scores.where(F.col("sentiment_label") == "negative")
     conflicted = reviews.where("voted_up").join(negative, "recommendation_id", "left_semi")
@@ -103,18 +120,14 @@ def review_records(reviews: DataFrame, scores: DataFrame) -> DataFrame:
         funniest="votes_funny",
         most_dedicated="playtime_at_review",
     ).unionByName(_record_holders(conflicted, most_conflicted="votes_up"))
-    return (
-        reviews.drop("appid")
-        .join(broadcast_if_small(materialize(winners)), "recommendation_id")
-        .select(
-            "appid",
-            "record",
-            "recommendation_id",
-            "record_value",
-            "voted_up",
-            hours(F.col("playtime_at_review")).alias("hours"),
-            excerpt(F.col("review_text"), RECORD_EXCERPT_LENGTH).alias("excerpt"),
-        )
+    return _with_reviews(winners, reviews).select(
+        "appid",
+        "record",
+        "recommendation_id",
+        "record_value",
+        "voted_up",
+        hours(F.col("playtime_at_review")).alias("hours"),
+        excerpt(F.col("review_text"), RECORD_EXCERPT_LENGTH).alias("excerpt"),
     )
 
 
