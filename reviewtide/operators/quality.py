@@ -1,12 +1,13 @@
 """Types and integrity of stored rows."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from reviewtide.functions.times import parse_instant
+from reviewtide.functions.times import as_moment, parse_instant
 from reviewtide.operators.skew import hot_keys, salted_join
 from reviewtide.schemas import FLAG, INSTANT, TEXT
 
@@ -54,3 +55,49 @@ def store_integrity(
         (findings(name, rows, "recommendation_id") for name, rows in faulty_reviews.items()),
         findings("game_without_reviews", games.join(reviewed_games, "appid", "left_anti"), "appid"),
     )
+
+
+def implausible_times(reviews: DataFrame, earliest: datetime, now: datetime | None) -> DataFrame:
+    """One row per review and way in which its times cannot be right, with the ``seconds_off``.
+
+    A single review dated decades away stretches its game's daily series over all those years.
+    """
+    created, updated = F.col("timestamp_created"), F.col("timestamp_updated")
+    first, last = F.lit(as_moment(earliest)), F.lit(as_moment(now))
+    # Each finding with the two instants that should be in this order.
+    orders = {
+        "created_too_early": (first, created),
+        "created_in_future": (created, last),
+        "updated_in_future": (updated, last),
+        "updated_before_created": (created, updated),
+    }
+
+    def excess(finding: str, before: Column, after: Column) -> Column:
+        # Two instants can be further apart than 64 bits of microseconds.
+        micros = F.unix_micros(before).cast("decimal(20)") - F.unix_micros(after)
+        return F.struct(F.lit(finding).alias("finding"), micros.alias("micros"))
+
+    suspects = reviews.where(F.greatest(*(before > after for before, after in orders.values())))
+    checks = F.inline(F.array(*(excess(finding, *pair) for finding, pair in orders.items())))
+    seconds = F.expr("micros div 1000000").alias("seconds_off")
+    return (
+        suspects.select("recommendation_id", "appid", checks)
+        .where(F.col("micros") > 0)
+        .select("recommendation_id", "finding", "appid", seconds)
+    )
+
+
+def row_differences(store: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Where two editions of a table, whose first column is its key, disagree in any value."""
+    key, *columns = store.columns
+    ours, theirs = F.col("ours"), F.col("theirs")
+    paired = store.select(key, F.struct(*columns).alias("ours")).join(
+        warehouse.select(key, F.struct(*columns).alias("theirs")), key, "full"
+    )
+    lone = F.when(theirs.isNull(), "only_in_store").when(ours.isNull(), "only_in_warehouse")
+    changed = (F.when(~ours[name].eqNullSafe(theirs[name]), name) for name in columns)
+    return paired.where(~ours.eqNullSafe(theirs)).select(
+        F.col(key).cast("string").alias("row_key"),
+        F.coalesce(lone, F.lit("changed")).alias("difference"),
+        F.when(lone.isNull(), F.concat_ws(",", *changed)).alias("changed_columns"),
+    )

@@ -1,4 +1,4 @@
-"""Copy the four tables of a store, typed or not, into a typed warehouse."""
+"""Copy the four tables of a store, typed or not, into a typed warehouse, and compare the two."""
 
 import logging
 import time
@@ -8,10 +8,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.operators.quality import normalize_types
+from reviewtide.cluster import run_together
+from reviewtide.operators.quality import normalize_types, row_differences
 from reviewtide.schemas import INSTANT, STORE_TABLES
 from reviewtide.sources import files
 from reviewtide.sources.store import Store
+from reviewtide.sources.tables import publish
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +39,24 @@ def sync_tables(
     return reduce(DataFrame.unionByName, lines)
 
 
+def copy_store(store: Store, target: str, file_format: str) -> Store:
+    """Make the warehouse at ``target`` an exact copy of the four tables, empty ones included."""
+    warehouse = Store(store.spark, target, file_format=file_format)
+    tables = store.read_all().items()
+    run_together(partial(getattr(warehouse, name).replace, rows) for name, rows in tables)
+    return warehouse
+
+
+def reconcile(store: Store, warehouse: Store, output: str) -> DataFrame:
+    """Publish every row in which a store and a warehouse disagree. Neither is changed."""
+    ours, theirs = store.read_all(), warehouse.read_all()
+    differences = (
+        row_differences(ours[name], theirs[name]).select(F.lit(name).alias("table_name"), "*")
+        for name in STORE_TABLES
+    )
+    return publish(reduce(DataFrame.unionByName, differences), output)
+
+
 def register_tables(warehouse: Store, namespace: str) -> None:
     """Point views in a catalog namespace, created if absent, at the tables as last synced.
 
@@ -44,10 +64,12 @@ def register_tables(warehouse: Store, namespace: str) -> None:
     """
     spark = warehouse.spark
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)}")
-    for name in STORE_TABLES:
-        if folder := getattr(warehouse, name).versions.latest():
+    for name, schema in STORE_TABLES.items():
+        if versions := getattr(warehouse, name).versions.current():
+            typed = ", ".join(f"{f.name}::{f.dataType.simpleString()} AS {f.name}" for f in schema)
+            source = f"{versions[-1].file_format}.{_quoted(versions[-1].folder)}"
             view = f"{_quoted(namespace)}.{name}"
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(folder)}")
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {typed} FROM {source}")
 
 
 def _quoted(identifier: str) -> str:

@@ -92,12 +92,40 @@ RUN_AUDIT = record(
     status=TEXT,
 )
 
+# A page that has been loaded; in one language only, if it names one.
+LOADED_PAGES = record(
+    run_id=LONG,
+    page_no=INT,
+    appid=LONG,
+    max_reviews=INT,
+    page_state=TEXT,
+    entries=INT,
+    outcomes=ArrayType(record(position=INT, rejected=FLAG, created=INSTANT)),
+    language=TEXT,
+)
+
 REVIEWER_COUNTERS = record(
-    reviewer_id=TEXT, num_games_owned=LONG, num_reviews=LONG, first_run_id=LONG, last_run_id=LONG
+    reviewer_id=TEXT,
+    num_games_owned=LONG,
+    num_reviews=LONG,
+    first_run_id=LONG,
+    last_run_id=LONG,
+    last_place=record(page_no=INT, position=INT),
 )
 
+# A day's figures, the sums behind them, and the batch of the stream that last added to those.
 DAILY_ACTIVITY = record(
-    appid=LONG, day=DATE, review_count=LONG, recommend_rate=DOUBLE, avg_sentiment=DOUBLE
+    appid=LONG,
+    day=DATE,
+    review_count=LONG,
+    recommend_rate=DOUBLE,
+    avg_sentiment=DOUBLE,
+    verdict_count=LONG,
+    recommend_count=LONG,
+    sentiment_count=LONG,
+    sentiment_sum=DOUBLE,
+    stream_id=TEXT,
+    batch_no=LONG,
 )
 
 HELPFUL_POOLS = record(
@@ -122,28 +150,28 @@ REVIEW_PAGES = record(
     body=TEXT,
 )
 
+# Every value is read as text and converted on its own, so that a bad one spoils no other.
 PAGE_ENTRY = record(
     recommendationid=TEXT,
     author=record(
         reviewer_id=TEXT,
-        num_games_owned=LONG,
-        num_reviews=LONG,
-        playtime_forever=LONG,
-        playtime_at_review=LONG,
+        num_games_owned=TEXT,
+        num_reviews=TEXT,
+        playtime_forever=TEXT,
+        playtime_at_review=TEXT,
     ),
     review=TEXT,
     language=TEXT,
-    voted_up=FLAG,
-    votes_up=LONG,
-    votes_funny=LONG,
-    # The service sends this number sometimes bare and sometimes quoted.
+    voted_up=TEXT,
+    votes_up=TEXT,
+    votes_funny=TEXT,
     weighted_vote_score=TEXT,
-    comment_count=LONG,
-    store_purchase=FLAG,
-    received_for_free=FLAG,
-    written_during_early_access=FLAG,
-    timestamp_created=LONG,
-    timestamp_updated=LONG,
+    comment_count=TEXT,
+    store_purchase=TEXT,
+    received_for_free=TEXT,
+    written_during_early_access=TEXT,
+    timestamp_created=TEXT,
+    timestamp_updated=TEXT,
 )
 
 GAME_DETAILS = record(fetch_id=LONG, appid=LONG, fetched_at=INSTANT, body=TEXT)

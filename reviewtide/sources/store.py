@@ -8,19 +8,29 @@ from pyspark.sql.types import StructType
 from reviewtide import schemas
 from reviewtide.cluster import scratch_path
 from reviewtide.sources import files
+from reviewtide.sources.formats import TABLE_FORMATS
 from reviewtide.sources.tables import Table
+from reviewtide.sources.versions import DEFAULT_FORMAT
 
 
 class Store:
     """The tables under one folder. A folder of plain ``<table>.parquet`` data sets is a store."""
 
-    def __init__(self, spark: SparkSession, root: str, parent: Self | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        parent: Self | None = None,
+        file_format: str = DEFAULT_FORMAT,
+    ) -> None:
+        if file_format not in TABLE_FORMATS:
+            raise ValueError(f"tables can be written as: {', '.join(TABLE_FORMATS)}")
         self.spark = spark
         self.root = root
 
         def table(name: str, schema: StructType, *key: str, sort_by: tuple[str, ...] = ()) -> Table:
             inherited = getattr(parent, name) if parent else None
-            return Table(spark, f"{root}/{name}", schema, key, sort_by, inherited)
+            return Table(spark, f"{root}/{name}", schema, key, sort_by, inherited, file_format)
 
         self.games = table("games", schemas.GAMES, "appid")
         self.reviewers = table("reviewers", schemas.REVIEWERS, "reviewer_id")
@@ -30,6 +40,8 @@ class Store:
         self.review_scores = table("review_scores", schemas.REVIEW_SCORES, "recommendation_id")
         self.quarantine = table("quarantine", schemas.QUARANTINE, "run_id", "page_no", "position")
         self.run_audit = table("run_audit", schemas.RUN_AUDIT, "run_id", "appid")
+        self.loaded_pages = table("loaded_pages", schemas.LOADED_PAGES, "run_id", "page_no")
+        self.counted_pages = table("counted_pages", schemas.LOADED_PAGES, "run_id", "page_no")
         self.reviewer_counters = table(
             "reviewer_counters", schemas.REVIEWER_COUNTERS, "reviewer_id"
         )

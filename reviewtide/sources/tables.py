@@ -1,17 +1,19 @@
-"""Parquet tables that can be replaced, appended to and upserted without partial states."""
+"""Tables of files that can be replaced, appended to and upserted without partial states."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewtide.cluster import materialize, narrowed_to, small_frame
+from reviewtide.cluster import narrowed_to, small_frame
 from reviewtide.operators.ordering import first_per_key
 from reviewtide.sources import files
-from reviewtide.sources.versions import Kind, Versions
+from reviewtide.sources.formats import TABLE_FORMATS, read_rows, write_rows
+from reviewtide.sources.versions import DEFAULT_FORMAT, Kind, Version, Versions
 
 # Every read merges the upserts since the last compaction, so only this many may pile up.
 MAX_PENDING_UPSERTS = 24
@@ -23,6 +25,7 @@ class Table:
 
     Until it is first replaced, it also holds its starting rows, which are read where they lie:
     those of ``parent`` if there is one, else those of the plain data set ``<path>.parquet``.
+    ``file_format`` is that of new writes; each earlier one is read in its own.
     """
 
     spark: SparkSession
@@ -31,6 +34,7 @@ class Table:
     key: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     parent: Self | None = None
+    file_format: str = DEFAULT_FORMAT
 
     @property
     def versions(self) -> Versions:
@@ -40,8 +44,8 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of now, unaffected by later writes. A table never written is empty."""
         current = self.versions.current()
-        added = [folder for kind, folder in current if kind != "upsert"]
-        upserted = [folder for kind, folder in current if kind == "upsert"]
+        added = [version for version in current if version.kind != "upsert"]
+        upserted = [version for version in current if version.kind == "upsert"]
         if current and current[0].kind == "replace":
             rows = self._scan(added)
         else:
@@ -49,28 +53,30 @@ class Table:
             rows = rows.unionByName(self._scan(added)) if added else rows
         if not upserted:
             return rows
-        changes = self._scan(upserted)
+        changes = self._scan(upserted, "_metadata.file_path")
         untouched = rows.join(changes, list(self.key), "left_anti")
         if len(upserted) > 1:
-            changes = first_per_key(changes, self.key, [F.desc("_metadata.file_path")])
-        return untouched.unionByName(changes).select(*self.schema.names)
+            changes = first_per_key(changes, self.key, [F.desc("file_path")])
+        return untouched.unionByName(changes.drop("file_path")).select(*self.schema.names)
 
     def read_for(self, batch: DataFrame) -> DataFrame:
         """At least the rows whose key occurs in ``batch``; few others if the batch is small."""
-        return narrowed_to(self.read(), batch, self.key)
+        rows = self.read()
+        return narrowed_to(rows, batch, self.key) if rows.inputFiles() else rows
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write("replace", rows)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are not stored yet. Without rows, nothing is written."""
-        self._write_if_any("append", rows)
+        """Add rows whose keys are not stored yet. Without rows, no version counts."""
+        self._write("append", rows)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add or replace whole rows by key, writing only them. Without rows, nothing is written."""
-        self._write_if_any("upsert", rows)
-        if sum(kind == "upsert" for kind, _ in self.versions.current()) > MAX_PENDING_UPSERTS:
+        """Add or replace rows by key, writing only them. Without rows, no version counts."""
+        self._write("upsert", rows)
+        kinds = [version.kind for version in self.versions.current()]
+        if kinds.count("upsert") > MAX_PENDING_UPSERTS:
             self.compact()
 
     def compact(self) -> None:
@@ -78,27 +84,30 @@ class Table:
         rows = self.read()
         self.replace(rows.repartitionByRange(*self.sort_by, *self.key))
 
-    def _write_if_any(self, kind: Kind, rows: DataFrame) -> None:
-        rows = materialize(rows.select(*self.schema.names))
-        if not rows.isEmpty():
-            self._write(kind, rows)
-
     def _write(self, kind: Kind, rows: DataFrame) -> None:
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        if rows.schema != self.schema:
+            rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
-        with self.versions.write(kind) as folder:
-            rows.write.parquet(folder)
+        version = Version(kind, self.versions.next_folder(kind, self.file_format), self.file_format)
+        write_rows(rows, version.folder, self.file_format)
+        if kind == "replace" or not self._scan([version]).isEmpty():
+            self.versions.commit(version.folder)
 
     def _starting_rows(self) -> DataFrame:
         if self.parent is not None:
             return self.parent.read()
         if files.exists(self.spark, f"{self.path}.parquet"):
-            return self._scan([f"{self.path}.parquet"])
+            return self._scan([Version("replace", f"{self.path}.parquet", "parquet")])
         return small_frame(self.spark, [], self.schema)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def _scan(self, versions: Sequence[Version], *more_columns: str) -> DataFrame:
+        scans = [
+            read_rows(self.spark, folders, name, self.schema, *more_columns)
+            for name in TABLE_FORMATS
+            if (folders := [version.folder for version in versions if version.file_format == name])
+        ]
+        return reduce(DataFrame.unionByName, scans)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

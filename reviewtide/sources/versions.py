@@ -18,14 +18,16 @@ from reviewtide.sources import files
 Kind = Literal["replace", "append", "upsert"]
 
 MARKER = "_COMMITTED"
-FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>replace|append|upsert)")
+DEFAULT_FORMAT = "parquet"
+FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>replace|append|upsert)(?:-(?P<format>\w+))?")
 
 
 class Version(NamedTuple):
-    """One finished write: how it relates to earlier ones, and where its files are."""
+    """One finished write: how it relates to earlier ones, and where and what its files are."""
 
     kind: Kind
     folder: str
+    file_format: str
 
 
 @dataclass(frozen=True)
@@ -38,9 +40,18 @@ class Versions:
     @contextmanager
     def write(self, kind: Kind = "replace") -> Iterator[str]:
         """Yield a new folder to fill, and publish it unless the block fails."""
-        number = 1 + max((int(name["number"]) for name in self._names()), default=0)
-        folder = f"{self.path}/{number:08d}-{kind}"
+        folder = self.next_folder(kind)
         yield folder
+        self.commit(folder)
+
+    def next_folder(self, kind: Kind, file_format: str = DEFAULT_FORMAT) -> str:
+        """An unused folder for a write. Its name tells readers of any format but the default."""
+        number = 1 + max((int(name["number"]) for name in self._names()), default=0)
+        suffix = "" if file_format == DEFAULT_FORMAT else f"-{file_format}"
+        return f"{self.path}/{number:08d}-{kind}{suffix}"
+
+    def commit(self, folder: str) -> None:
+        """Let a filled folder count."""
         files.touch(self.spark, f"{folder}/{MARKER}")
 
     def current(self) -> list[Version]:
@@ -49,7 +60,7 @@ class Versions:
         for name in reversed(self._names()):
             folder = f"{self.path}/{name.string}"
             if files.exists(self.spark, f"{folder}/{MARKER}"):
-                newest_first.append(Version(name["kind"], folder))
+                newest_first.append(Version(name["kind"], folder, name["format"] or DEFAULT_FORMAT))
                 if name["kind"] == "replace":
                     break
         return newest_first[::-1]

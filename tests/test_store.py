@@ -1,6 +1,7 @@
 """Tables, stores, landed files and the shared folder."""
 
 import json
+from dataclasses import replace
 from types import SimpleNamespace
 from unittest import mock
 
@@ -51,6 +52,13 @@ def test_writes_of_all_kinds_add_up_and_compaction_changes_no_row(table):
     assert contents(table) == expected and len(table.versions.superseded()) == 5
 
 
+def test_a_table_may_change_its_format_between_writes(table):
+    writes = {"orc": {1: "a", 2: "b"}, "json": {2: "c"}, "parquet": {3: ""}}
+    for file_format, rows in writes.items():
+        replace(table, file_format=file_format).upsert(pairs(table, rows))
+    assert contents(table) == [(1, "a"), (2, "c"), (3, "")]
+
+
 def test_upserts_are_folded_before_they_pile_up(table, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
     for key in (1, 2, 1):
@@ -90,10 +98,10 @@ def test_tasks_that_die_halfway_lose_and_double_no_row(spark, table):
     assert values(numbered, "key", "position") == [(key, key + 1) for key in range(1_000)]
 
 
-def test_no_rows_mean_no_write(table, tmp_path):
+def test_no_rows_mean_no_version(table):
     table.append(pairs(table, {}))
     table.upsert(pairs(table, {}))
-    assert files_under(tmp_path) == []
+    assert table.versions.current() == []
 
 
 def test_a_sandbox_leaves_its_store_alone(spark, tmp_path):
