@@ -1,34 +1,41 @@
 """Strict parsing of response bodies."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from reviewtide.schemas import FLAG, TEXT, record
+from reviewtide.schemas import TEXT, record
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+# A key that no body can know, and so cannot imitate.
+SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def parse_whole_object(body: Column | str, schema: StructType | MapType) -> Column:
     """Parse a body that is exactly one JSON object; any other body gives null.
 
     Left to itself, ``from_json`` keeps the start of a cut-off body and ignores whatever follows
-    the first value. Parsing the body inside an envelope exposes both, still in a single pass:
-    the envelope only closes cleanly around one whole value.
+    the first value. So the body is put into a list with a seal after it. Only around one whole
+    value does that list parse cleanly, with the seal as its second and last item.
     """
+    is_struct = isinstance(schema, StructType)
+    item = StructType([*schema, StructField(SEAL, TEXT)]) if is_struct else schema
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), body, F.lit('],"closed":true}')),
-        record(items=ArrayType(schema), closed=FLAG, damage=TEXT),
+        F.concat(F.lit(f'{{"{SEAL}":['), body, F.lit(f',{{"{SEAL}":""}}]}}')),
+        record(**{SEAL: ArrayType(item)}, damage=TEXT),
         STRICT_JSON,
     )
 
     def only_item(parsed: Column) -> Column:
-        whole = parsed["damage"].isNull() & parsed["closed"] & (F.array_size(parsed["items"]) == 1)
-        return F.when(whole, F.get(parsed["items"], 0))
+        first, second = F.get(parsed[SEAL], 0), F.get(parsed[SEAL], 1)
+        whole = parsed["damage"].isNull() & second[SEAL].isNotNull()
+        return F.when(whole, first.dropFields(SEAL) if is_struct else first)
 
     # As a lambda argument the envelope is parsed once, however many of its fields are read.
     return F.get(F.transform(F.array(envelope), only_item), 0)

@@ -1,109 +1,102 @@
-"""The pulled entries of landed pages: typed reviews, rejects and the audit of each run."""
+"""The entries of landed pages: typed reviews, rejects and the audit of each run."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewtide.cluster import broadcast_if_small, staged
 from reviewtide.functions.numbers import or_zero, parse_number
 from reviewtide.functions.times import from_epoch_seconds
-from reviewtide.operators.ordering import first_per_key
-from reviewtide.operators.paging import PAGE, RUN, parse_page
-from reviewtide.schemas import PAGE_ENTRY
+from reviewtide.operators.paging import PAGE, PAGE_STATE, RUN, opened_pages
+from reviewtide.schemas import PAGE_ENTRY, QUARANTINE, REVIEWS
 
 # The order in which entries were pulled.
 ARRIVAL = [*PAGE, "position"]
+PROFILE_COUNTERS = ["num_games_owned", "num_reviews"]
+# The column that each required field of an entry becomes.
+REQUIRED = {
+    "recommendationid": "recommendation_id",
+    "reviewer_id": "reviewer_id",
+    "timestamp_created": "timestamp_created",
+    "timestamp_updated": "timestamp_updated",
+}
 
 
-def pulled_entries(pages: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per entry that the ledger counts as pulled, with the required fields it lacks.
+def parse_entries(pages: DataFrame) -> DataFrame:
+    """One staged row per entry of each ``delivery`` of a page, or one for a page without entries.
 
-    Bodies are shuffled once, by page, so a long run or a busy game spreads over all tasks.
+    Bodies are read here only, and never shuffled. Each entry is parsed alone and each value is
+    converted alone, so one that makes no sense counts as missing and affects nothing else.
     """
-    counted = ledger.where(F.col("entries_pulled") > 0).select(*PAGE, "entries_pulled")
-    bodies = first_per_key(pages.select(*PAGE, "appid", "body"), PAGE, ["appid"])
-    pulled = F.slice(parse_page(PAGE_ENTRY)["reviews"], 1, F.col("entries_pulled").cast("int"))
-    return (
-        bodies.join(counted, PAGE)
-        .select(*PAGE, "appid", F.posexplode(pulled).alias("index", "entry"))
-        .select(
-            *PAGE,
-            (F.col("index") + 1).alias("position"),
-            "appid",
-            "entry",
-            _missing_fields(F.col("entry")).alias("missing_fields"),
-        )
+    entries = (
+        opened_pages(pages)
+        .withColumn("delivery", F.monotonically_increasing_id())
+        .select(*PAGE_STATE, "delivery", F.posexplode_outer("contents").alias("index", "content"))
+        .withColumn("entry", F.from_json("content", PAGE_ENTRY))
+        .withColumns({"position": F.col("index") + 1, **_review_columns(F.col("entry"))})
     )
+    lacking = (F.when(F.isnull(column), field) for field, column in REQUIRED.items())
+    judged = entries.withColumn("missing_fields", F.concat_ws(",", *lacking))
+    content = F.when(F.col("missing_fields") != "", F.col("content"))
+    return staged(judged.withColumn("content", content).drop("index", "entry"), "entries")
 
 
-def _missing_fields(entry: Column) -> Column:
-    required = {
-        "recommendationid": entry["recommendationid"],
-        "reviewer_id": entry["author"]["reviewer_id"],
-        "timestamp_created": from_epoch_seconds(entry["timestamp_created"]),
-        "timestamp_updated": from_epoch_seconds(entry["timestamp_updated"]),
+def _review_columns(entry: Column) -> dict[str, Column]:
+    """An entry as a typed review with its author's counters; gaps get defaults."""
+    author, text = entry["author"], F.coalesce(entry["review"], F.lit(""))
+    numbers = {name: entry[name] for name in ("votes_up", "votes_funny", "comment_count")} | {
+        name: author[name] for name in ("playtime_forever", "playtime_at_review", *PROFILE_COUNTERS)
+    }
+    flags = ("voted_up", "store_purchase", "received_for_free", "written_during_early_access")
+    times = ("timestamp_created", "timestamp_updated")
+    return {
+        "recommendation_id": entry["recommendationid"],
+        "reviewer_id": author["reviewer_id"],
+        "review_text": text,
+        "review_length": F.length(text).cast("long"),
+        "language": entry["language"],
+        "weighted_vote_score": or_zero(parse_number(entry["weighted_vote_score"])),
+        **{name: or_zero(value.try_cast("long")) for name, value in numbers.items()},
+        **{name: F.coalesce(entry[name].try_cast("boolean"), F.lit(False)) for name in flags},
+        **{name: from_epoch_seconds(entry[name].try_cast("long")) for name in times},
     }
-    return F.concat_ws(",", *(F.when(value.isNull(), name) for name, value in required.items()))
-
-
-def flatten_reviews(entries: DataFrame) -> DataFrame:
-    """Every complete entry as a typed review with its author's counters; gaps get defaults."""
-    entry, author = F.col("entry"), F.col("entry.author")
-    text = F.coalesce(entry["review"], F.lit(""))
-
-    def number(source: Column, name: str) -> Column:
-        return or_zero(source[name]).alias(name)
-
-    def flag(name: str) -> Column:
-        return F.coalesce(entry[name], F.lit(False)).alias(name)
-
-    return entries.where(F.col("missing_fields") == "").select(
-        *ARRIVAL,
-        entry["recommendationid"].alias("recommendation_id"),
-        "appid",
-        author["reviewer_id"].alias("reviewer_id"),
-        text.alias("review_text"),
-        F.length(text).cast("long").alias("review_length"),
-        entry["language"].alias("language"),
-        flag("voted_up"),
-        number(entry, "votes_up"),
-        number(entry, "votes_funny"),
-        or_zero(parse_number(entry["weighted_vote_score"])).alias("weighted_vote_score"),
-        number(entry, "comment_count"),
-        number(author, "playtime_forever"),
-        number(author, "playtime_at_review"),
-        flag("store_purchase"),
-        flag("received_for_free"),
-        flag("written_during_early_access"),
-        from_epoch_seconds(entry["timestamp_created"]).alias("timestamp_created"),
-        from_epoch_seconds(entry["timestamp_updated"]).alias("timestamp_updated"),
-        number(author, "num_games_owned"),
-        number(author, "num_reviews"),
-    )
 
 
-def rejected_entries(entries: DataFrame) -> DataFrame:
-    """The entries that lack a required field, with the reason and their content as JSON."""
-    return entries.where(F.col("missing_fields") != "").select(
-        *ARRIVAL,
-        "appid",
-        F.col("entry.recommendationid").alias("recommendation_id"),
-        "missing_fields",
-        F.to_json("entry").alias("content"),
+def page_outcomes(entries: DataFrame) -> DataFrame:
+    """Each distinct page's state, one ``delivery`` of it, and the ``outcomes`` of its entries."""
+    rejected = (F.col("missing_fields") != "").alias("rejected")
+    outcome = F.struct("position", rejected, F.col("timestamp_created").alias("created"))
+    return entries.groupBy(*PAGE_STATE).agg(
+        F.min("delivery").alias("delivery"),
+        F.sort_array(F.collect_set(F.when(F.col("position") > 0, outcome))).alias("outcomes"),
     )
 
 
-def audit_runs(ledger: DataFrame, entries: DataFrame) -> DataFrame:
+def pulled_entries(entries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The entries that a materialized ledger counts as pulled, each once."""
+    counted = ledger.where(F.col("entries_pulled") > 0).select("delivery", "entries_pulled")
+    within = F.col("position") <= F.col("entries_pulled")
+    return entries.join(broadcast_if_small(counted), "delivery").where(within)
+
+
+def flatten_reviews(pulled: DataFrame) -> DataFrame:
+    """Every complete entry as a typed review with its author's counters."""
+    complete = pulled.where(F.col("missing_fields") == "")
+    return complete.select(*ARRIVAL, *REVIEWS.names, *PROFILE_COUNTERS)
+
+
+def rejected_entries(pulled: DataFrame) -> DataFrame:
+    """The entries that lack a required field, with the reason and all their JSON."""
+    return pulled.where(F.col("missing_fields") != "").select(*QUARANTINE.names)
+
+
+def audit_runs(ledger: DataFrame) -> DataFrame:
     """What each run pulled. One that pulled nothing has failed, even if no page said so."""
-    volumes = ledger.groupBy(*RUN).agg(
+    pulled = F.slice("outcomes", 1, F.col("entries_pulled").cast("int"))
+    runs = ledger.groupBy(*RUN).agg(
         F.count_if(F.col("entries_pulled") > 0).alias("pages_used"),
         F.sum("entries_pulled").alias("pulled"),
+        F.sum(F.size(F.filter(pulled, lambda entry: entry["rejected"]))).alias("rejected"),
+        F.min(F.array_min(pulled["created"])).alias("earliest_created"),
+        F.max(F.array_max(pulled["created"])).alias("latest_created"),
     )
-    created = from_epoch_seconds(F.col("entry.timestamp_created"))
-    contents = entries.groupBy(*RUN).agg(
-        F.count_if(F.col("missing_fields") != "").alias("rejected"),
-        F.min(created).alias("earliest_created"),
-        F.max(created).alias("latest_created"),
-    )
-    status = F.when(F.col("pulled") > 0, "ok").otherwise("failed")
-    return volumes.join(contents, RUN, "left").withColumns(
-        {"rejected": or_zero("rejected"), "status": status}
-    )
+    return runs.withColumn("status", F.when(F.col("pulled") > 0, "ok").otherwise("failed"))

@@ -5,16 +5,16 @@ Each function returns only the rows to write, and none when given a batch that i
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewtide.cluster import materialize
 from reviewtide.operators.details import game_names
-from reviewtide.operators.entries import ARRIVAL
+from reviewtide.operators.entries import ARRIVAL, PROFILE_COUNTERS
+from reviewtide.operators.fetching import fetch
 from reviewtide.operators.ordering import first_per_key
 from reviewtide.schemas import REVIEWS
 
-PROFILE_COUNTERS = ["num_games_owned", "num_reviews"]
-
 
 def new_games(stored: DataFrame, pulled: DataFrame, details: DataFrame, now: datetime) -> DataFrame:
     """The pulled games that are not stored yet. A stored game is never renamed."""
@@ -23,34 +23,51 @@ def new_games(stored: DataFrame, pulled: DataFrame, details: DataFrame, now: dat
 
 
 def new_reviews(stored: DataFrame, pulled: DataFrame) -> DataFrame:
-    """The first pulled version of each review that is not stored yet. Later edits are ignored."""
-    first_versions = first_per_key(pulled, ["recommendation_id"], ARRIVAL)
-    return first_versions.join(stored, "recommendation_id", "left_anti").select(*REVIEWS.names)
+    """The first pulled version of each review that is not stored yet. Later edits are ignored.
+
+    Versions are chosen on ids alone, so the texts of the others are never shuffled.
+    """
+    key = ["recommendation_id"]
+    first_versions = first_per_key(pulled.select(*key, *ARRIVAL), key, ARRIVAL)
+    unseen = first_versions.join(stored, key, "left_anti").select(*ARRIVAL)
+    return fetch(pulled, materialize(unseen), ARRIVAL).select(*REVIEWS.names)
 
 
 def latest_counters(pulled: DataFrame) -> DataFrame:
     """Each author's last pulled profile counters, and the first and last run that saw them."""
-    authors = pulled.groupBy("reviewer_id").agg(
-        F.max(F.struct(*ARRIVAL, *PROFILE_COUNTERS)).alias("last"),
-        F.min("run_id").alias("first_run_id"),
-    )
-    return authors.select(
-        "reviewer_id",
-        *(F.col("last")[name].alias(name) for name in PROFILE_COUNTERS),
-        "first_run_id",
-        F.col("last.run_id").alias("last_run_id"),
+    place = F.struct("page_no", "position")
+    runs = {"first_run_id": F.col("run_id"), "last_run_id": F.col("run_id"), "last_place": place}
+    return _latest(pulled.withColumns(runs))
+
+
+def merged_counters(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The latest counters of the authors that have ``arrived``, whichever side holds them."""
+    both = arrived.withColumn("arrived", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    return _latest(both, F.max("arrived").alias("arrived")).where("arrived").drop("arrived")
+
+
+def _latest(counters: DataFrame, *more: Column) -> DataFrame:
+    authors = counters.groupBy("reviewer_id").agg(
+        F.min("first_run_id").alias("first_run_id"),
+        F.max(F.struct("last_run_id", "last_place", *PROFILE_COUNTERS)).alias("last"),
+        *more,
     )
+    return authors.select("*", "last.*").drop("last")
+
+
+def counter_report(counters: DataFrame) -> DataFrame:
+    """Latest counters without the place in their run, which only merging needs."""
+    return counters.select("reviewer_id", *PROFILE_COUNTERS, "first_run_id", "last_run_id")
 
 
-def changed_reviewers(stored: DataFrame, pulled: DataFrame, now: datetime) -> DataFrame:
+def changed_reviewers(stored: DataFrame, counters: DataFrame, now: datetime) -> DataFrame:
     """New authors, and stored ones whose counters changed; those keep their first-seen time."""
     before = stored.select(
         "reviewer_id", F.struct(*PROFILE_COUNTERS).alias("before"), "first_seen_at"
     )
     first_seen = F.when(F.col("before").isNull(), F.lit(now)).otherwise(F.col("first_seen_at"))
     return (
-        latest_counters(pulled)
-        .join(before, "reviewer_id", "left")
+        counters.join(before, "reviewer_id", "left")
         .where(~F.col("before").eqNullSafe(F.struct(*PROFILE_COUNTERS)))
         .select("reviewer_id", *PROFILE_COUNTERS, first_seen.alias("first_seen_at"))
     )

@@ -6,33 +6,39 @@ follow the point at which the pull should have stopped.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from reviewtide.cluster import materialize
 from reviewtide.functions.bodies import parse_whole_object
 from reviewtide.functions.numbers import or_zero
 from reviewtide.functions.times import from_epoch_seconds
 from reviewtide.operators.ordering import SLICE, running_totals
-from reviewtide.schemas import LONG, TEXT, record
+from reviewtide.schemas import TEXT, record
 
 RUN = ["run_id", "appid"]
 PAGE = ["run_id", "page_no"]
+PAGE_STATE = [*PAGE, "appid", "max_reviews", "page_state", "entries"]
 # How many reviews a run asks for unless it says otherwise.
 DEFAULT_MAX_REVIEWS = 2_000
 # No task sorts more pages of one run than this.
 PAGES_PER_SLICE = 50_000
 
 
-def parse_page(entry: StructType) -> Column:
-    """A page's body with the given fields of its entries; null if the body is unreadable."""
-    return parse_whole_object("body", record(success=LONG, cursor=TEXT, reviews=ArrayType(entry)))
+def _parsed_page() -> Column:
+    """A page's body with each entry still as JSON text; null if the body is unreadable."""
+    return parse_whole_object("body", record(success=TEXT, cursor=TEXT, reviews=ArrayType(TEXT)))
+
+
+def _created(content: Column) -> Column:
+    seconds = F.from_json(content, record(timestamp_created=TEXT))["timestamp_created"]
+    return from_epoch_seconds(seconds.try_cast("long"))
 
 
 def page_contents(pages: DataFrame) -> DataFrame:
     """What each distinct page holds and how often it was delivered. No body is shuffled."""
     page = F.col("page")
-    created = F.transform(page["reviews"]["timestamp_created"], from_epoch_seconds)
-    contents = pages.withColumn("page", parse_page(record(timestamp_created=LONG))).select(
+    created = F.transform(page["reviews"], _created)
+    contents = pages.withColumn("page", _parsed_page()).select(
         *PAGE,
         "appid",
         page.isNotNull().alias("readable"),
@@ -45,52 +51,50 @@ def page_contents(pages: DataFrame) -> DataFrame:
     return delivered.select(*PAGE, "appid", "deliveries", *contents.columns[3:])
 
 
-def _page_states(pages: DataFrame) -> DataFrame:
-    """One slim row per distinct page: whether the run goes on after it, and its entry count."""
+def opened_pages(pages: DataFrame) -> DataFrame:
+    """Each delivery's ``PAGE_STATE``, which tells whether its run goes on, and its ``contents``."""
     page = F.col("page")
     entries = or_zero(F.array_size(page["reviews"]))
     advances = (page["cursor"] != "") & (page["cursor"] != F.col("request_cursor"))
     state = (
         F.when(page.isNull(), "unreadable")
-        .when(~page["success"].eqNullSafe(1), "failed")
+        .when(~page["success"].try_cast("int").eqNullSafe(1), "failed")
         .when(entries == 0, "empty")
         .when(advances, "open")
         .otherwise("last")
     )
-    return (
-        pages.withColumn("page", parse_page(record(timestamp_created=LONG)))
-        .select(
-            *PAGE,
-            "appid",
-            F.coalesce("max_reviews", F.lit(DEFAULT_MAX_REVIEWS)).alias("max_reviews"),
-            state.alias("page_state"),
-            entries.alias("entries"),
-        )
-        .distinct()
+    return pages.withColumn("page", _parsed_page()).select(
+        *PAGE,
+        "appid",
+        F.coalesce("max_reviews", F.lit(DEFAULT_MAX_REVIEWS)).alias("max_reviews"),
+        state.alias("page_state"),
+        entries.alias("entries"),
+        page["reviews"].alias("contents"),
     )
 
 
-def page_ledger(pages: DataFrame) -> DataFrame:
-    """One row per distinct page with its state and how many of its entries count as pulled.
+def page_ledger(states: DataFrame) -> DataFrame:
+    """Add to the state of each distinct page how many of its entries count as pulled.
 
     A run ends before its first unreadable, failed or empty page, after the first page whose
     cursor does not advance, or when it has as many entries as it asked for.
     """
     state = F.col("page_state")
-    states = materialize(_page_states(pages)).withColumns(
+    sliced = materialize(states).withColumns(
         {SLICE: F.floor(F.col("page_no") / PAGES_PER_SLICE), "stops": (state != "open").cast("int")}
     )
     usable = state.isin("open", "last") & (F.col("stops_before") == 0)
     room = F.greatest(F.col("max_reviews") - F.col("entries_before"), F.lit(0))
     pulled = F.when(usable, F.least("entries", room)).otherwise(0)
-    return running_totals(states, RUN, ["page_no"], ["stops", "entries"]).select(
-        *PAGE, "appid", SLICE, "page_state", pulled.alias("entries_pulled")
+    return running_totals(sliced, RUN, ["page_no"], ["stops", "entries"]).select(
+        *states.columns, SLICE, pulled.alias("entries_pulled")
     )
 
 
 def accept_pages(pages: DataFrame) -> DataFrame:
     """The page ledger with each run's running total of pulled entries."""
-    totals = running_totals(materialize(page_ledger(pages)), RUN, ["page_no"], ["entries_pulled"])
+    ledger = page_ledger(opened_pages(pages).select(*PAGE_STATE).distinct())
+    totals = running_totals(materialize(ledger), RUN, ["page_no"], ["entries_pulled"])
     run_total = F.col("entries_pulled_before") + F.col("entries_pulled")
     return totals.select(
         *PAGE, "appid", "page_state", "entries_pulled", run_total.alias("run_total")

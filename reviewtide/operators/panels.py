@@ -107,7 +107,7 @@ def pivot_summary_signed(tallies: DataFrame, pivot_date: date) -> DataFrame:
 
 
 def daily_figures(tallies: DataFrame) -> DataFrame:
-    """Volume, signed sentiment and recommend rate per game and active day. Works on streams."""
+    """Volume, signed sentiment and recommend rate per game and active day."""
     return tallies.groupBy("appid", "day").agg(
         review_count().alias("review_count"),
         mean_sentiment().alias("avg_sentiment"),

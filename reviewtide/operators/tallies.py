@@ -12,13 +12,27 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import label_sign
 from reviewtide.functions.times import utc_day
+from reviewtide.operators.skew import look_up
+
+# A choice of games: their ids, a stored table with an ``appid``, or None for all games.
+Games = Collection[int] | DataFrame | None
 
 COUNTERS = ("review_count", "score_count", "score_sum")
 
 
-def for_games(rows: DataFrame, appids: Collection[int] | None) -> DataFrame:
+def for_games(rows: DataFrame, games: Games) -> DataFrame:
     """The rows of the chosen games; all rows if there is no choice."""
-    return rows if appids is None else rows.where(F.col("appid").isin(list(appids)))
+    if isinstance(games, DataFrame):
+        row_id = rows.drop("appid").columns[0]
+        return look_up(rows, games.select("appid"), "appid", row_id, "left_semi")[rows.columns]
+    return rows if games is None else rows.where(F.col("appid").isin(list(games)))
+
+
+def for_other_games(rows: DataFrame, games: Collection[int] | DataFrame) -> DataFrame:
+    """The rows that :func:`for_games` leaves out, of a table with few rows for each game."""
+    if isinstance(games, DataFrame):
+        return rows.join(games, "appid", "left_anti")[rows.columns]
+    return rows.where(~F.col("appid").isin(list(games)))
 
 
 def tally(reviews: DataFrame, scores: DataFrame | None = None) -> DataFrame:
@@ -59,19 +73,20 @@ def review_count(condition: Column | None = None) -> Column:
     return _total("review_count", condition)
 
 
-def _verdicts(condition: Column | None) -> tuple[Column, Column]:
+def verdict_sums(condition: Column | None = None) -> tuple[Column, Column]:
+    """How many verdicts recommend, and how many are known."""
     verdict = F.col("voted_up") if condition is None else F.when(condition, F.col("voted_up"))
     return review_count(verdict), review_count(verdict.isNotNull())
 
 
 def recommend_rate(condition: Column | None = None) -> Column:
     """The share of known verdicts that recommend, 0 to 1; null without any."""
-    return F.try_divide(*_verdicts(condition))
+    return F.try_divide(*verdict_sums(condition))
 
 
 def recommend_pct(condition: Column | None = None) -> Column:
     """The percentage of known verdicts that recommend; null without any."""
-    recommended, known = _verdicts(condition)
+    recommended, known = verdict_sums(condition)
     return F.try_divide(100 * recommended, known)
 
 
@@ -80,7 +95,12 @@ def mean_confidence(condition: Column | None = None) -> Column:
     return F.try_divide(_total("score_sum", condition), _total("score_count", condition))
 
 
+def sentiment_sums() -> tuple[Column, Column]:
+    """The sum of the signed sentiments, and their number."""
+    sign = label_sign(F.col("sentiment_label"))
+    return F.sum(sign * F.col("score_sum")), _total("score_count", sign.isNotNull())
+
+
 def mean_sentiment() -> Column:
     """The mean signed sentiment, -1 to 1; null without any."""
-    sign = label_sign(F.col("sentiment_label"))
-    return F.try_divide(F.sum(sign * F.col("score_sum")), _total("score_count", sign.isNotNull()))
+    return F.try_divide(*sentiment_sums())

@@ -1,64 +1,128 @@
 """Load landed pages into the store.
 
-Every step writes only what the store lacks. After a stop, running the load again finishes it, and
-running it once more changes nothing.
+The store keeps a ledger of the pages that it has loaded. A load parses only the others, and judges
+them together with the earlier pages of their runs, so a run may land in any number of parts. The
+ledger is written last. After a stop, running the load again finishes it, and running it once more
+changes nothing.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.cluster import materialize, run_together
 from reviewtide.functions.times import as_moment
-from reviewtide.operators.entries import (
-    audit_runs,
-    flatten_reviews,
-    pulled_entries,
-    rejected_entries,
+from reviewtide.operators import entries
+from reviewtide.operators.fetching import fetch
+from reviewtide.operators.merging import (
+    changed_reviewers,
+    latest_counters,
+    merged_counters,
+    new_games,
+    new_reviews,
 )
-from reviewtide.operators.merging import changed_reviewers, new_games, new_reviews
-from reviewtide.operators.paging import page_ledger
+from reviewtide.operators.paging import PAGE, RUN, page_ledger
+from reviewtide.operators.tallies import Games, for_games
 from reviewtide.sources.landing import read_game_details, read_review_pages
 from reviewtide.sources.store import Store
+from reviewtide.sources.tables import Table
 
 
 class NothingPulledError(RuntimeError):
     """No run pulled any entry, which points to a broken pull rather than to a quiet day."""
 
 
-def ingest_reviews(store: Store, landing: str, now: datetime | None = None) -> DataFrame:
-    """Load everything in the landing folder and return the audit of its runs.
+@dataclass(frozen=True)
+class Arrival:
+    """New pages: the ``ledger`` of their whole runs, their ``pulled`` entries and their reviews.
 
-    Fails if no entry at all was pulled, so that later steps do not run on stale data. The games
-    and the audit are stored even then.
+    A stored review is never taken back or changed. So if a page lands after later pages of its run
+    and ends the run before them, the ledger is corrected, but their reviews stay.
     """
-    pages = read_review_pages(store.spark, landing)
-    details = read_game_details(store.spark, landing)
-    audit = load_runs(store, page_ledger(pages), pages, details, as_moment(now))
+
+    ledger: DataFrame
+    pulled: DataFrame
+    reviews: DataFrame
+
+    @classmethod
+    def of(cls, pages: DataFrame, done: Table, language: str | None = None) -> Self | None:
+        """Parse the pages that are not ``done`` in this language; None if there are none."""
+        known = done.read()
+        settled = known.where(F.isnull("language") | (F.col("language") == F.lit(language)))
+        waiting = materialize(pages.select(*PAGE).distinct().join(settled, PAGE, "left_anti"))
+        oldest_run = waiting.agg(F.min("run_id")).first()[0]
+        if oldest_run is None:
+            return None
+        # Run ids grow with time, so this lets scans skip the history by file statistics.
+        is_recent = F.col("run_id") >= oldest_run
+        parsed = entries.parse_entries(fetch(pages.where(is_recent), waiting, PAGE))
+        arrived = entries.page_outcomes(parsed).withColumn("language", F.lit(language))
+        earlier = (
+            known.where(is_recent)
+            .join(waiting.select("run_id").distinct(), "run_id", "left_semi")
+            .join(waiting, PAGE, "left_anti")
+        )
+        ledger = materialize(page_ledger(arrived.unionByName(earlier, allowMissingColumns=True)))
+        pulled = entries.pulled_entries(parsed, ledger)
+        reviews = entries.flatten_reviews(pulled)
+        if language is not None:
+            reviews = reviews.where(F.col("language") == language)
+        return cls(ledger, pulled, reviews)
+
+    @property
+    def new_pages(self) -> DataFrame:
+        return self.ledger.where(F.col("delivery").isNotNull())
+
+
+def ingest_reviews(
+    store: Store,
+    landing: str,
+    now: datetime | None = None,
+    games: Games = None,
+    language: str | None = None,
+) -> DataFrame:
+    """Load the landed runs of the chosen games and return their audit.
+
+    With a ``language``, entries in any other count as pulled but are not stored. A later load can
+    still take up whatever is passed over. Fails if no entry at all was pulled, so that later steps
+    do not run on stale data; the games and the audit are stored even then.
+    """
+    pages = for_games(read_review_pages(store.spark, landing), games)
+    load_pages(store, pages, read_game_details(store.spark, landing), as_moment(now), language)
+    audit = store.run_audit.read().join(pages.select(*RUN).distinct(), RUN, "left_semi")
     if audit.where(F.col("pulled") > 0).isEmpty():
         raise NothingPulledError(f"no run in {landing} pulled a review")
     return audit
 
 
-def load_runs(
-    store: Store, ledger: DataFrame, pages: DataFrame, details: DataFrame, now: datetime
-) -> DataFrame:
-    """Merge the runs of a page ledger into the store. Their audit is written last, and returned."""
-    ledger = materialize(ledger)
-    entries = materialize(pulled_entries(pages, ledger))
-    pulled = flatten_reviews(entries)
-    audit, *_ = run_together(
+def load_pages(
+    store: Store, pages: DataFrame, details: DataFrame, now: datetime, language: str | None = None
+) -> None:
+    """Merge the pages that the store has not loaded yet into it."""
+    arrival = Arrival.of(pages, store.loaded_pages, language)
+    if arrival is None:
+        return
+    run_together(
         [
-            lambda: materialize(audit_runs(ledger, entries)),
-            lambda: insert_games(store, ledger, details, now),
-            lambda: upsert_reviewers(store, pulled, now),
-            lambda: insert_reviews(store, pulled),
-            lambda: quarantine_entries(store, entries),
+            lambda: insert_games(store, arrival.ledger, details, now),
+            lambda: upsert_reviewers(store, arrival.reviews, now),
+            lambda: insert_reviews(store, arrival.reviews),
+            lambda: quarantine_entries(store, arrival.pulled),
+            lambda: store.run_audit.upsert(entries.audit_runs(arrival.ledger)),
         ]
     )
-    store.run_audit.upsert(audit.subtract(store.run_audit.read_for(audit)))
-    return audit
+    store.loaded_pages.upsert(arrival.new_pages)
+
+
+def load_counters(store: Store, pages: DataFrame) -> None:
+    """Merge only the authors' counters of the pages that are new to that table."""
+    if arrival := Arrival.of(pages, store.counted_pages):
+        store.reviewer_counters.upsert(_current_counters(store, arrival.reviews))
+        store.counted_pages.upsert(arrival.new_pages)
 
 
 def insert_games(store: Store, pages: DataFrame, details: DataFrame, now: datetime) -> None:
@@ -66,9 +130,19 @@ def insert_games(store: Store, pages: DataFrame, details: DataFrame, now: dateti
     store.games.append(new_games(store.games.read(), pages, details, now))
 
 
+def _current_counters(store: Store, pulled: DataFrame) -> DataFrame:
+    """The latest counters of the pulled reviews' authors, in this pull or any earlier one."""
+    return merged_counters(store.reviewer_counters.read_for(pulled), latest_counters(pulled))
+
+
 def upsert_reviewers(store: Store, pulled: DataFrame, now: datetime) -> None:
-    """Store the latest counters of the pulled reviews' authors."""
-    store.reviewers.upsert(changed_reviewers(store.reviewers.read_for(pulled), pulled, now))
+    """Store the authors' latest counters. A page that lands late does not set them back."""
+    counters = materialize(_current_counters(store, pulled))
+
+    def update_reviewers() -> None:
+        store.reviewers.upsert(changed_reviewers(store.reviewers.read_for(counters), counters, now))
+
+    run_together([update_reviewers, partial(store.reviewer_counters.upsert, counters)])
 
 
 def insert_reviews(store: Store, pulled: DataFrame) -> None:
@@ -76,7 +150,7 @@ def insert_reviews(store: Store, pulled: DataFrame) -> None:
     store.reviews.append(new_reviews(store.reviews.read_for(pulled), pulled))
 
 
-def quarantine_entries(store: Store, entries: DataFrame) -> None:
+def quarantine_entries(store: Store, pulled: DataFrame) -> None:
     """Keep incomplete entries, with their content and what they lack, for inspection."""
     table = store.quarantine
-    table.append(rejected_entries(entries).join(table.read(), list(table.key), "left_anti"))
+    table.append(entries.rejected_entries(pulled).join(table.read(), list(table.key), "left_anti"))

@@ -11,9 +11,13 @@ from reviewtide.queries.inputs import NOW, sandbox
 from reviewtide.sources import landing
 
 
+def _entries_and_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    parsed = entries.parse_entries(landing.read_review_pages(spark, data_dir))
+    return parsed, materialize(paging.page_ledger(entries.page_outcomes(parsed)))
+
+
 def _pulled_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = landing.read_review_pages(spark, data_dir)
-    return entries.pulled_entries(pages, paging.page_ledger(pages))
+    return entries.pulled_entries(*_entries_and_ledger(spark, data_dir))
 
 
 def read_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +37,7 @@ def flatten_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pulled author's latest profile counters, and the first and last run that saw them."""
-    return merging.latest_counters(flatten_reviews(spark, data_dir))
+    return merging.counter_report(merging.latest_counters(flatten_reviews(spark, data_dir)))
 
 
 def rejected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +49,8 @@ def rejected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run pulled, with those that silently pulled nothing marked as failed."""
-    pages = landing.read_review_pages(spark, data_dir)
-    ledger = materialize(paging.page_ledger(pages))
-    return entries.audit_runs(ledger, entries.pulled_entries(pages, ledger))
+    _, ledger = _entries_and_ledger(spark, data_dir)
+    return entries.audit_runs(ledger)
 
 
 def game_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +70,7 @@ def insert_games(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Dat
 def upsert_reviewers(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The reviewers table once the pulled authors' latest counters are merged in."""
     store = sandbox(spark, data_dir)
-    pulled = materialize(flatten_reviews(spark, data_dir).drop("review_text"))
-    ingest.upsert_reviewers(store, pulled, now)
+    ingest.upsert_reviewers(store, flatten_reviews(spark, data_dir), now)
     return store.reviewers.read()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reviewtide.cluster import materialize, scratch_path
 from reviewtide.models.classifiers import load_forest
 from reviewtide.operators.features import with_verdict
+from reviewtide.operators.merging import counter_report
 from reviewtide.plans.features import stored_features
 from reviewtide.plans.training import train_and_save_forest
 from reviewtide.queries.inputs import DEPLOYED_AT, NOW, sandbox, sentiment_model
@@ -34,7 +35,7 @@ def stream_reviewer_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, scratch_path(spark, "store"))
     for inbox in land_in_waves(read_review_pages(spark, data_dir), scattered("run_id")):
         page_jobs.stream_reviewer_counters(inbox, store)
-    return store.reviewer_counters.read()
+    return counter_report(store.reviewer_counters.read())
 
 
 def _review_waves(store: Store, *columns: str) -> Iterator[Inbox]:
@@ -61,7 +62,8 @@ def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     store = sandbox(spark, data_dir)
     for inbox in _review_waves(store, "appid", "voted_up", "timestamp_created"):
         review_jobs.stream_daily_activity(inbox, store)
-    return store.daily_activity.read()
+    days = store.daily_activity.read()
+    return days.select("appid", "day", "review_count", "recommend_rate", "avg_sentiment")
 
 
 def stream_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """A folder into which files land, read as a stream."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +13,13 @@ from reviewtide.sources.landing import FORMATS
 BYTES_PER_BATCH = 256 * 1024**3
 
 
+class BatchId(NamedTuple):
+    """Names a batch across restarts: a replayed batch has the id that it had before."""
+
+    stream_id: str
+    batch_no: int
+
+
 @dataclass(frozen=True)
 class Inbox:
     """Landed files under ``folder``; ``checkpoint`` remembers which of them one job has seen."""
@@ -28,15 +37,14 @@ class Inbox:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         return reader.load(self.folder, self.file_format, schema, **FORMATS[self.file_format])
 
-    def drain(
-        self, stream: DataFrame, store_batch: Callable[[DataFrame], None], mode: str = "append"
-    ) -> None:
+    def drain(self, stream: DataFrame, store_batch: Callable[[DataFrame, BatchId], None]) -> None:
         """Pass every batch of ``stream`` to ``store_batch`` until all landed files are done."""
-        query = (
-            stream.writeStream.foreachBatch(lambda batch, _: store_batch(batch))
-            .outputMode(mode)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+        stream_id: Future[str] = Future()
+
+        def pass_on(batch: DataFrame, number: int) -> None:
+            store_batch(batch, BatchId(stream_id.result(), number))
+
+        writer = stream.writeStream.foreachBatch(pass_on).trigger(availableNow=True)
+        query = writer.option("checkpointLocation", self.checkpoint).start()
+        stream_id.set_result(str(query.id))
         query.awaitTermination()

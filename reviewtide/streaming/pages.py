@@ -1,16 +1,11 @@
-"""Streams of landed pages. A run must land in one file, so that a batch sees all its pages."""
+"""Streams of landed pages. A run may be spread over any number of files and batches."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reviewtide.cluster import materialize
 from reviewtide.functions.times import as_moment
-from reviewtide.operators.entries import flatten_reviews, pulled_entries
-from reviewtide.operators.merging import PROFILE_COUNTERS, latest_counters
-from reviewtide.operators.paging import RUN, page_ledger
-from reviewtide.plans.ingest import load_runs
+from reviewtide.plans.ingest import load_counters, load_pages
 from reviewtide.schemas import REVIEW_PAGES
 from reviewtide.sources.store import Store
 from reviewtide.streaming.inbox import Inbox
@@ -19,36 +14,11 @@ from reviewtide.streaming.inbox import Inbox
 def stream_ingest(
     inbox: Inbox, store: Store, details: DataFrame, now: datetime | None = None
 ) -> None:
-    """Load newly landed runs into the store.
-
-    A run that has been audited is completely stored. It is skipped if it lands again, so that a
-    redelivery cannot set an author's counters back.
-    """
-
-    def store_batch(pages: DataFrame) -> None:
-        unseen = page_ledger(pages).join(store.run_audit.read(), RUN, "left_anti")
-        load_runs(store, unseen, pages, details, as_moment(now))
-
-    inbox.drain(inbox.read(REVIEW_PAGES), store_batch)
+    """Load newly landed pages into the store. A page that lands again is skipped."""
+    pages = inbox.read(REVIEW_PAGES)
+    inbox.drain(pages, lambda batch, _: load_pages(store, batch, details, as_moment(now)))
 
 
 def stream_reviewer_counters(inbox: Inbox, store: Store) -> None:
     """Update each author's latest counters from runs that land in any order."""
-    table = store.reviewer_counters
-
-    def store_batch(pages: DataFrame) -> None:
-        pulled = flatten_reviews(pulled_entries(pages, page_ledger(pages)))
-        arrived = materialize(latest_counters(pulled))
-        stored = table.read_for(arrived).join(arrived, "reviewer_id", "left_semi")
-        merged = (
-            arrived.unionByName(stored)
-            .groupBy("reviewer_id")
-            .agg(
-                *(F.max_by(name, "last_run_id").alias(name) for name in PROFILE_COUNTERS),
-                F.min("first_run_id").alias("first_run_id"),
-                F.max("last_run_id").alias("last_run_id"),
-            )
-        )
-        table.upsert(merged)
-
-    inbox.drain(inbox.read(REVIEW_PAGES), store_batch)
+    inbox.drain(inbox.read(REVIEW_PAGES), lambda batch, _: load_counters(store, batch))

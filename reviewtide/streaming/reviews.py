@@ -12,13 +12,12 @@ from reviewtide.models.sentiment import SentimentModel, unscored_reviews
 from reviewtide.operators.features import feature_matrix
 from reviewtide.operators.highlights import POOL_SIZE, helpfulness_order, most_helpful, substantial
 from reviewtide.operators.ordering import first_rows
-from reviewtide.operators.panels import daily_figures
-from reviewtide.operators.tallies import tally
+from reviewtide.operators.tallies import review_count, sentiment_sums, tally, verdict_sums
 from reviewtide.plans.scoring import stamped_scores
 from reviewtide.plans.training import predict_recommendations
 from reviewtide.schemas import REVIEWS
 from reviewtide.sources.store import Store
-from reviewtide.streaming.inbox import Inbox
+from reviewtide.streaming.inbox import BatchId, Inbox
 
 
 def stream_scoring(
@@ -27,7 +26,7 @@ def stream_scoring(
     """Add a score to the store for each arriving review that has none."""
     scores = store.review_scores
 
-    def store_batch(reviews: DataFrame) -> None:
+    def store_batch(reviews: DataFrame, _: BatchId) -> None:
         backlog = unscored_reviews(reviews, scores.read_for(reviews))
         scores.append(stamped_scores(backlog, model, as_moment(now)))
 
@@ -37,10 +36,37 @@ def stream_scoring(
 def stream_daily_activity(inbox: Inbox, store: Store) -> None:
     """Update each game's daily figures with the arriving reviews.
 
-    The running sums live in Spark's state store, and a batch writes only the days it touched.
+    A batch fetches only its own reviews' scores and adds to the stored sums of the days that it
+    touches. Each day notes the last batch added to it, so a replay adds nothing. A stream with a
+    new checkpoint reads its inbox from the start, and so starts each day's sums anew.
     """
-    figures = daily_figures(tally(inbox.read(REVIEWS), store.review_scores.read()))
-    inbox.drain(figures, store.daily_activity.upsert, "update")
+    table = store.daily_activity
+    names = ("review_count", "recommend_count", "verdict_count", "sentiment_sum", "sentiment_count")
+    totals = review_count(), *verdict_sums(), *sentiment_sums()
+    sums = [total.alias(name) for total, name in zip(totals, names, strict=True)]
+    figures = {
+        "recommend_rate": F.try_divide("recommend_count", "verdict_count"),
+        "avg_sentiment": F.try_divide("sentiment_sum", "sentiment_count"),
+    }
+
+    def store_batch(reviews: DataFrame, batch: BatchId) -> None:
+        tallies = tally(reviews, store.review_scores.read_for(reviews))
+        arrived = materialize(tallies.groupBy(*table.key).agg(*sums))
+        stored = table.read_for(arrived).where(F.col("stream_id") == batch.stream_id)
+        is_arrival, is_replay = F.isnull("batch_no"), F.col("batch_no").eqNullSafe(batch.batch_no)
+        days = (
+            arrived.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*table.key)
+            .agg(
+                *(F.sum(name).alias(name) for name in names),
+                (F.bool_or(is_arrival) & ~F.bool_or(is_replay)).alias("changed"),
+            )
+        )
+        marks = {name: F.lit(value) for name, value in batch._asdict().items()}
+        table.upsert(days.where("changed").withColumns(figures | marks))
+
+    needed = inbox.read(REVIEWS)["recommendation_id", "appid", "voted_up", "timestamp_created"]
+    inbox.drain(needed, store_batch)
 
 
 def stream_helpful_reviews(inbox: Inbox, store: Store, size: int = POOL_SIZE) -> None:
@@ -51,7 +77,7 @@ def stream_helpful_reviews(inbox: Inbox, store: Store, size: int = POOL_SIZE) ->
     table = store.helpful_pools
     member = [name for name in table.schema.names if name != "position"]
 
-    def store_batch(reviews: DataFrame) -> None:
+    def store_batch(reviews: DataFrame, _: BatchId) -> None:
         challengers = materialize(most_helpful(substantial(reviews).select(*member), size))
         pools = narrowed_to(table.read(), challengers, ["appid"])
         contenders = challengers.unionByName(pools).select(*member).distinct()
@@ -66,7 +92,7 @@ def stream_predictions(
     """Predict the verdict of arriving labelled reviews written from ``since`` on."""
     table = store.predictions
 
-    def store_batch(reviews: DataFrame) -> None:
+    def store_batch(reviews: DataFrame, _: BatchId) -> None:
         features = feature_matrix(
             reviews.join(table.read_for(reviews), "recommendation_id", "left_anti"),
             store.reviewers.read_for(reviews),

@@ -96,6 +96,7 @@ def test_texts_are_measured_in_code_points_and_only_spaces_are_blank(check):
 def test_a_body_must_be_exactly_one_object(check):
     # These bodies are corrupted on purpose.
     broken = [None, "", "null", "[]", '[{"a":1}]', '{"a":1', '{"a":1}x', '{"a":1},{}', '{"a":1}]}']
+    broken += ['{"a":1}],"x":[1', '{"a":1},{}],"x":[1', '{"a":[1', '{"a":1,"b":"']
     check(
         lambda body: parse_whole_object(body, record(a=LONG)),
         "STRING",

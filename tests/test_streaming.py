@@ -3,6 +3,7 @@
 import itertools
 import json
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 from unittest import mock
 
@@ -63,12 +64,12 @@ def stopped_after_writing():
     """Stop a job once its batch is stored but before the checkpoint knows, so it is replayed."""
     drain = Inbox.drain
 
-    def drain_and_stop(inbox, stream, store_batch, *options):
-        def store_and_stop(batch):
-            store_batch(batch)
+    def drain_and_stop(inbox, stream, store_batch):
+        def store_and_stop(*batch):
+            store_batch(*batch)
             raise OSError("stopped")
 
-        drain(inbox, stream, store_and_stop, *options)
+        drain(inbox, stream, store_and_stop)
 
     with mock.patch.object(Inbox, "drain", drain_and_stop):
         with pytest.raises(StreamingQueryException, match="stopped"):
@@ -101,13 +102,27 @@ def test_ingest_resumes_and_ignores_a_redelivered_run(spark, inbox, land, store)
     assert store.quarantine.read().count() == 1
 
 
+def test_a_run_split_over_batches_and_restarts_is_stored_as_in_one(spark, inbox, land, store):
+    details, whole = frame(spark, [], schemas.GAME_DETAILS), Store(spark, f"{store.root}-whole")
+    by_file = replace(inbox, checkpoint=f"{inbox.checkpoint}-by-file", bytes_per_batch=1)
+    for page_no in (1, 2, 3):
+        landed = [entry(2 * page_no + place, owned=page_no) for place in (0, 1)]
+        land(page(1, page_no, landed, max_reviews=5))
+        if page_no > 1:
+            pages.stream_ingest(by_file, store, details, inputs.NOW)
+    pages.stream_ingest(inbox, whole, details, inputs.NOW)
+    assert len(store.reviews.versions.current()) == 3 and store.reviews.read().count() == 5
+    for name in ("reviews", "reviewers", "run_audit"):
+        assert_same_table(*(getattr(side, name).read().toArrow() for side in (store, whole)))
+
+
 def test_an_older_run_that_lands_late_does_not_overwrite_counters(inbox, land, store):
     job = partial(pages.stream_reviewer_counters, inbox, store)
     land(page(5, 1, [entry(1, owned=40), entry(2, owned=30)]))
     job()
     land(page(3, 1, [entry(1, owned=99)]))
     run_with_replay(job)
-    assert store.reviewer_counters.read().collect() == [("ann", 30, 0, 3, 5)]
+    assert store.reviewer_counters.read().collect() == [("ann", 30, 0, 3, 5, (1, 2))]
 
 
 def test_a_review_that_is_months_late_counts_once_for_its_day(inbox, land, store):
@@ -118,6 +133,8 @@ def test_a_review_that_is_months_late_counts_once_for_its_day(inbox, land, store
     run_with_replay(job)
     figures = values(store.daily_activity.read(), "review_count", "recommend_rate", "avg_sentiment")
     assert figures == [(1, 1, None), (2, 0.5, -0.5)]
+    reviews.stream_daily_activity(replace(inbox, checkpoint=f"{inbox.checkpoint}-new"), store)
+    assert values(store.daily_activity.read(), "review_count") == [1, 2]
 
 
 def test_a_newcomer_pushes_the_least_helpful_review_out_of_its_pool(inbox, land, store):
@@ -176,5 +193,5 @@ def test_an_inbox_reads_each_json_file_once_in_batches_of_bounded_size(spark, tm
         for run_id in run_ids:
             (tmp_path / "in" / f"{run_id}.json").write_text(json.dumps({"run_id": run_id}))
         stream = inbox.read(schemas.REVIEW_PAGES)
-        inbox.drain(stream, lambda batch: batches.append(values(batch, "run_id")))
+        inbox.drain(stream, lambda batch, _: batches.append(values(batch, "run_id")))
     assert sorted(batches) == [[1], [2], [3]]
