@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reviewtide.cluster import spread
+from reviewtide.cluster import materialize, spread
 from reviewtide.functions.numbers import TRUSTED_DIGITS
 from reviewtide.models.arma_kernel import (
     Batch,
@@ -24,6 +24,8 @@ from reviewtide.schemas import DOUBLE, FLAG, record
 
 MIN_DAYS = 21
 HORIZON = 7
+# A guard against a search that never settles; slow ones take a few hundred steps.
+MAX_STEPS = 10_000
 # The half-width of a 95% interval, in standard deviations.
 Z_95 = 1.959964
 # Values this close are equal but for the noise of averaging.
@@ -46,12 +48,17 @@ FIT = record(
 )
 
 
-def fit_arima(histories: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """One row per series with its ``status`` and, if that is 'ok', all results of its fit."""
+def fit_arima(
+    histories: DataFrame, horizon: int = HORIZON, max_steps: int = MAX_STEPS
+) -> DataFrame:
+    """One row per series with its ``status`` and, if that is 'ok', all results of its fit.
+
+    A search goes on while it gains. One that ``max_steps`` cuts short is not ``converged``.
+    """
 
     @F.pandas_udf(FIT)
     def fit(values: pd.Series) -> pd.DataFrame:
-        fits = [_fit_batch(batch, horizon) for batch in _batches(values.dropna())]
+        fits = [_fit_batch(batch, horizon, max_steps) for batch in _batches(values.dropna())]
         fitted = pd.concat(fits) if fits else pd.DataFrame(columns=FIT.names)
         return fitted.reindex(values.index).replace({np.nan: None})
 
@@ -77,10 +84,10 @@ def _batches(many_levels: pd.Series) -> Iterator[pd.Series]:
         waiting = waiting.iloc[size:]
 
 
-def _fit_batch(levels: pd.Series, horizon: int) -> pd.DataFrame:
+def _fit_batch(levels: pd.Series, horizon: int, max_steps: int) -> pd.DataFrame:
     # Along a flat ridge of the likelihood, even summation noise could steer the search elsewhere.
     batch = Batch.of([series.round(TRUSTED_DIGITS) for series in levels])
-    coefficients = maximize(batch)
+    coefficients, settled = maximize(batch, max_steps)
     errors, variances, states = filtered(batch, coefficients[:, None])
     shocks = (errors / np.sqrt(variances))[:, 0]
     sigma2 = np.nanmean(shocks**2, axis=1)
@@ -91,7 +98,7 @@ def _fit_batch(levels: pd.Series, horizon: int) -> pd.DataFrame:
         sigma2,
         *standard_errors(batch, coefficients, sigma2).T,
         *log_likelihood(batch, np.stack([coefficients, np.zeros_like(coefficients)], axis=1)).T,
-        has_converged(batch, coefficients),
+        settled & has_converged(batch, coefficients),
         [row[:length] for row, length in zip(residuals, batch.lengths, strict=True)],
         list(changes),
         list(np.sqrt(unit_variances * sigma2[:, None])),
@@ -172,6 +179,56 @@ def forecasts(fits: DataFrame) -> DataFrame:
     )
 
 
+def backtest(histories: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Forecast each series' last days from its earlier ones, and compare with what happened.
+
+    ``mae`` is the forecasts' mean absolute error, and ``naive_mae`` that of repeating the days
+    before. ``covered_days`` lie within their intervals. Series whose earlier days cannot be fitted
+    have no row.
+    """
+    series = ["appid", "metric"]
+    long_enough = histories.where(F.col("day_count") >= max(MIN_DAYS, horizon) + horizon)
+    earlier = long_enough.withColumns(
+        {
+            "values": F.slice("values", 1, F.size("values") - horizon),
+            "day_count": F.col("day_count") - horizon,
+            "last_day": F.date_sub("last_day", horizon),
+        }
+    )
+    fits = materialize(_fitted(fit_arima(earlier, horizon)).drop("residuals"))
+
+    def observed(days_back: int) -> Column:
+        value = F.element_at("values", F.col("step") - days_back - 1)
+        return F.when(F.col("metric") == "volume", F.round(F.expm1(value))).otherwise(value)
+
+    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
+    outcomes = long_enough.withColumn("step", steps).select(
+        *series, "step", observed(horizon).alias("actual"), observed(2 * horizon).alias("naive")
+    )
+    actual = F.col("actual")
+    errors = (
+        forecasts(fits)
+        .join(outcomes, [*series, "step"])
+        .groupBy(*series)
+        .agg(
+            F.min("day").alias("first_test_day"),
+            F.avg(F.abs(F.col("forecast") - actual)).alias("mae"),
+            F.avg(F.abs(F.col("naive") - actual)).alias("naive_mae"),
+            F.count_if(actual.between(F.col("lower_bound"), F.col("upper_bound"))).alias("covered"),
+        )
+    )
+    return errors.join(fits, series).select(
+        *series,
+        "first_test_day",
+        F.col("day_count").alias("train_days"),
+        "mae",
+        "naive_mae",
+        F.col("covered").cast("int").alias("covered_days"),
+        *PARAMETERS,
+        "converged",
+    )
+
+
 def residual_diagnostics(fits: DataFrame) -> DataFrame:
     """How far each fit's residuals are from normal, uncorrelated and evenly spread."""
     residuals, count = F.col("residuals"), F.col("residual_count")

@@ -10,7 +10,6 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-MAX_ITERATIONS = 50
 # A Newton step that gains less log-likelihood than this ends the search.
 MIN_GAIN = 1e-4
 DIFFERENCE_STEP = 2e-5
@@ -92,8 +91,8 @@ def log_likelihood(batch: Batch, parameters: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(value), value, -np.inf)
 
 
-def maximize(batch: Batch) -> np.ndarray:
-    """Each series' parameters at a local maximum, found by damped Newton steps.
+def maximize(batch: Batch, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each series' best parameters by damped Newton steps, and whether its search has settled.
 
     The search moves partial autocorrelations through tanh (Monahan, 1984), so every point is
     stationary. Moving-average terms roam freely and are mirrored back, which costs no likelihood.
@@ -101,7 +100,7 @@ def maximize(batch: Batch) -> np.ndarray:
     starts = np.broadcast_to(STARTS, (len(batch.lengths), *STARTS.shape))
     points, values = _best(batch, starts)
     searching = np.arange(len(points))
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_steps):
         part = batch.only(searching)
         candidates = points[searching, None] + _newton_steps(part, points[searching])
         candidates[..., :2] = candidates[..., :2].clip(-MAX_SEARCH_AR, MAX_SEARCH_AR)
@@ -112,7 +111,7 @@ def maximize(batch: Batch) -> np.ndarray:
         searching = searching[gains > MIN_GAIN]
         if not len(searching):
             break
-    return _parameters_at(points)
+    return _parameters_at(points), ~np.isin(np.arange(len(points)), searching)
 
 
 def _parameters_at(points: np.ndarray) -> np.ndarray:

@@ -70,6 +70,11 @@ def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return arima.forecasts(arima.fit_arima(_histories(spark, data_dir)))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which forecasts can be trusted: how each series' last week would have been foreseen."""
+    return arima.backtest(_histories(spark, data_dir))
+
+
 def time_series_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all of these analyses and sum them up in one row per series."""
     return analyse_time_series(Store.open(spark, data_dir), scratch_path(spark, "time-series"))

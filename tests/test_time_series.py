@@ -168,6 +168,17 @@ def test_a_fit_does_not_depend_on_the_series_beside_it(spark, sample_dir):
     assert alone == among_others[:8]
 
 
+def test_a_slow_search_runs_to_its_end_and_one_cut_short_has_not_converged(spark):
+    walks = np.random.default_rng(0).normal(size=(120, 45))
+    full, cut = (
+        by_series(arima.fit_arima(histories_of(spark, *walks), max_steps=steps))
+        for steps in (arima.MAX_STEPS, 50)
+    )
+    slow = [key for key in full if full[key].log_likelihood > cut[key].log_likelihood]
+    assert any(full[key].converged for key in slow)
+    assert not any(cut[key].converged for key in slow)
+
+
 def test_short_flat_and_perfectly_regular_series_never_fail(spark):
     many = [range(20), [3] * 40, range(21), [0, 1] * 20, [0] * 30 + [1], [1] + [0] * 30, [5]]
     fits = arima.fit_arima(histories_of(spark, *many))
@@ -177,6 +188,43 @@ def test_short_flat_and_perfectly_regular_series_never_fail(spark):
     assert dict(values(arima.residual_diagnostics(fits), "appid", "heteroskedasticity"))[4] is None
 
 
+def dense_forecast(levels, fit):
+    """Seven days' forecasts with their lower and upper bounds."""
+    known = len(levels) - 1
+    joint = covariance_matrix(coefficients(fit), known + 7) * fit.sigma2
+    weights = np.linalg.solve(joint[:known, :known], joint[:known, known:]).T
+    spread = joint[known:, known:] - weights @ joint[:known, known:]
+    middle = levels[-1] + np.cumsum(weights @ np.diff(levels))
+    margin = 1.959964 * np.sqrt(np.diag(spread.cumsum(axis=0).cumsum(axis=1)))
+    expected = np.column_stack([middle, middle - margin, middle + margin])
+    if fit.metric == "volume":
+        expected = np.maximum(np.expm1(expected), [-np.inf, 0, 0])
+    return expected
+
+
+def test_a_backtest_compares_forecasts_from_earlier_days_with_the_last_week(spark, data_dir):
+    observed = observed_series(data_dir)
+    tested = by_series(series.forecast_backtest(spark, data_dir))
+    assert tested.keys() == fittable({key: levels[:-7] for key, levels in observed.items()})
+    last_days = dict(values(series.daily_series(spark, data_dir), "appid", "day"))
+    for key, row in tested.items():
+        levels = observed[key]
+        actual = np.expm1(levels).round() if row.metric == "volume" else levels
+        middle, lower, upper = dense_forecast(levels[:-7], row).T
+        assert row.first_test_day == last_days[row.appid] - timedelta(6)
+        assert row.train_days == len(levels) - 7
+        assert row.mae == pytest.approx(abs(middle - actual[-7:]).mean(), rel=1e-4, abs=1e-4)
+        assert row.naive_mae == pytest.approx(abs(actual[-14:-7] - actual[-7:]).mean())
+        assert row.covered_days == ((lower <= actual[-7:]) & (actual[-7:] <= upper)).sum()
+
+
+def test_held_out_days_never_affect_the_fit(spark):
+    earlier = np.random.default_rng(1).normal(size=40)
+    both = histories_of(spark, *(np.append(earlier, [last] * 7) for last in (0, 9)))
+    first, second = values(arima.backtest(both), *arima.PARAMETERS, "mae")
+    assert first[:-1] == second[:-1] and first[-1] != second[-1]
+
+
 def test_forecasts_are_the_conditional_normal_of_the_fitted_process(spark, data_dir):
     observed, outlooks = observed_series(data_dir), defaultdict(list)
     for row in series.arima_forecast(spark, data_dir).collect():
@@ -184,16 +232,7 @@ def test_forecasts_are_the_conditional_normal_of_the_fitted_process(spark, data_
     assert outlooks.keys() == fittable(observed)
     last_days = dict(values(series.daily_series(spark, data_dir), "appid", "day"))
     for (appid, metric), rows in outlooks.items():
-        levels = observed[appid, metric]
-        known = len(levels) - 1
-        joint = covariance_matrix(coefficients(rows[0]), known + 7) * rows[0].sigma2
-        weights = np.linalg.solve(joint[:known, :known], joint[:known, known:]).T
-        spread = joint[known:, known:] - weights @ joint[:known, known:]
-        middle = levels[-1] + np.cumsum(weights @ np.diff(levels))
-        margin = 1.959964 * np.sqrt(np.diag(spread.cumsum(axis=0).cumsum(axis=1)))
-        expected = np.column_stack([middle, middle - margin, middle + margin])
-        if metric == "volume":
-            expected = np.maximum(np.expm1(expected), [-np.inf, 0, 0])
+        expected = dense_forecast(observed[appid, metric], rows[0])
         rows.sort(key=lambda row: row.step)
         assert [row.day for row in rows] == [last_days[appid] + timedelta(n) for n in range(1, 8)]
         actual = np.array([(row.forecast, row.lower_bound, row.upper_bound) for row in rows])
