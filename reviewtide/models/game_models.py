@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from reviewtide.cluster import broadcast_if_small, materialize
+from reviewtide.cluster import materialize
 from reviewtide.operators.features import MODEL_INPUTS, input_vector, scaling_statistics
 from reviewtide.operators.metrics import roc_auc
 from reviewtide.operators.ordering import number_within
+from reviewtide.operators.skew import look_up
 from reviewtide.operators.splits import TEST_SHARE, balanced_weight
 from reviewtide.schemas import DOUBLE, FLAG, LONG, record
 
@@ -53,10 +54,8 @@ def logistic_by_game(
     # The log-odds but for a constant of the game, which cannot change the ranking within it.
     products = F.zip_with("values", "slopes", lambda value, slope: value * slope)
     score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    cases = (
-        in_order.where(~trains)
-        .join(broadcast_if_small(fits), "appid")
-        .select("appid", F.col("voted_up").alias("label"), score.alias("score"))
+    cases = _with_game(in_order.where(~trains), fits).select(
+        "appid", F.col("voted_up").alias("label"), score.alias("score")
     )
     sizes = in_order.groupBy("appid").agg(
         F.count_if(trains).alias("train_rows"),
@@ -70,6 +69,11 @@ def logistic_by_game(
     )
 
 
+def _with_game(rows: DataFrame, games: DataFrame) -> DataFrame:
+    """Give numbered rows their game's figures, without gathering a large game in one task."""
+    return look_up(rows, games, "appid", "position")
+
+
 def _fit_games(train: DataFrame, rows_per_task: int) -> DataFrame:
     """The objective and the unscaled inputs' ``slopes`` of each game that has both verdicts."""
     profiles = train.groupBy("appid").agg(
@@ -78,8 +82,9 @@ def _fit_games(train: DataFrame, rows_per_task: int) -> DataFrame:
         *scaling_statistics(F.col("values")),
     )
     games = materialize(profiles.where(F.col("positives").between(1, F.col("train_rows") - 1)))
-    examples = train.join(broadcast_if_small(games), "appid").select(
+    examples = _with_game(train, games).select(
         "appid",
+        "position",
         "train_rows",
         F.col("voted_up").cast("double").alias("label"),
         balanced_weight(F.col("positives"), F.col("train_rows")).alias("weight"),
@@ -119,7 +124,7 @@ def _fit_large_games(games: DataFrame, examples: DataFrame) -> DataFrame:
     finished = searching.where("done")
     for _ in range(MAX_ITERATIONS):
         sums = (
-            examples.join(broadcast_if_small(searching.select("appid", "trial")), "appid")
+            _with_game(examples, searching.select("appid", "trial"))
             .mapInArrow(_partial_sums, record(appid=LONG, sums=ArrayType(DOUBLE)))
             .groupBy("appid")
             .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))

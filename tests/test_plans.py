@@ -3,10 +3,24 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from reviewtide import cluster
 from reviewtide.operators import reports as report_operators
+from reviewtide.operators.fetching import fetch
+from reviewtide.operators.skew import look_up
 from reviewtide.operators.tallies import for_games, tally
-from reviewtide.queries import dashboard, evaluation, ingest, learning, reports, series, upkeep
+from reviewtide.queries import (
+    dashboard,
+    evaluation,
+    ingest,
+    learning,
+    reports,
+    series,
+    streams,
+    upkeep,
+)
 from reviewtide.queries.inputs import tables
 
 
@@ -20,6 +34,34 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def whole_plan_of(spark, sample_dir, monkeypatch):
+    """All plans that a query checkpoints, writes or returns, with no table taken to be small."""
+    plans, frame_class = [], type(spark.range(0))
+    explain = spark._jvm.PythonSQLUtils.explainString
+
+    def record(rows):
+        plans.append(explain(rows._jdf.queryExecution(), "formatted"))
+
+    def recording(action):
+        def run(source, *arguments, **options):
+            record(source if isinstance(source, frame_class) else source._df)
+            return action(source, *arguments, **options)
+
+        return run
+
+    def whole_plan(query):
+        record(query(spark, sample_dir))
+        return "\n".join(plans)
+
+    monkeypatch.setattr(frame_class, "checkpoint", recording(frame_class.checkpoint))
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield whole_plan
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def by_name(query):
     return query.__name__
 
@@ -66,21 +108,55 @@ def test_gap_filling_and_decomposition_share_one_shuffle_of_days(spark, sample_d
 
 
 @pytest.mark.parametrize("query", [dashboard.helpful_reviews, dashboard.select_feed], ids=by_name)
-def test_top_lists_are_cut_before_each_shuffle(spark, sample_dir, plan_of, query):
-    assert len(re.findall(r"row_number\(\), \d+, Partial", plan_of(query(spark, sample_dir)))) == 2
-
-
-def test_a_small_backlog_is_fetched_without_a_shuffle(spark, sample_dir, plan_of):
-    assert shuffled_columns(plan_of(upkeep.unscored_reviews(spark, sample_dir))) == []
+def test_top_lists_are_cut_before_each_shuffle(whole_plan_of, query):
+    assert len(re.findall(r"row_number\(\), \d+, Partial", whole_plan_of(query))) == 2
 
 
+@pytest.mark.parametrize("many", [False, True], ids=["few_chosen", "many_chosen"])
 @pytest.mark.parametrize(
-    ("query", "shuffles"), [(ingest.read_review_pages, 0), (ingest.flatten_reviews, 1)]
+    ("query", "scans"),
+    [(upkeep.unscored_reviews, 1), (dashboard.helpful_reviews, 2), (dashboard.sample_reviews, 2)],
 )
-def test_bodies_are_parsed_once_per_scan(spark, sample_dir, plan_of, query, shuffles):
-    plan = plan_of(query(spark, sample_dir))
-    assert plan.count("from_json(") == 1
-    assert sum("body" in columns for columns in shuffled_columns(plan)) == shuffles
+def test_texts_are_shuffled_once_at_most(whole_plan_of, monkeypatch, query, scans, many):
+    if many:
+        monkeypatch.setattr(cluster, "BROADCAST_BYTES", -1)
+    plan = whole_plan_of(query)
+    assert sum("review_text" in columns for columns in shuffled_columns(plan)) == many
+    assert len(re.findall("ReadSchema: .*review_text", plan)) == scans
+
+
+@pytest.mark.parametrize("query", [ingest.read_review_pages, ingest.ingest_reviews], ids=by_name)
+def test_pages_are_parsed_once_and_never_shuffled(whole_plan_of, query):
+    plan = whole_plan_of(query)
+    assert len(re.findall("ReadSchema: .*page_no.*body", plan)) == 1
+    assert plan.count("StructField(success,") == 1
+    assert not re.search("page_no.*body|review_text", "\n".join(shuffled_columns(plan)))
+
+
+def test_a_small_batch_filters_the_scores_before_they_are_shuffled(whole_plan_of):
+    plan = whole_plan_of(streams.stream_daily_activity)
+    batches = [part for part in plan.split("== Physical Plan ==") if "review_scores" in part]
+    assert len(batches) == 3
+    for batch in batches:
+        assert re.search(r"Exchange.*\n.*BroadcastHashJoin LeftSemi", batch)
+
+
+def test_many_keys_fetch_the_same_rows_as_few(spark, monkeypatch):
+    monkeypatch.setattr(cluster, "BROADCAST_BYTES", -1)
+    fetched = fetch(spark.range(-500, 500), spark.range(-700, 700, 7), ["id"])
+    assert sorted(row.id for row in fetched.collect()) == list(range(-497, 500, 7))
+
+
+def test_no_task_gets_all_of_a_hot_game_when_games_are_too_many_to_broadcast(
+    spark, whole_plan_of, many_partitions, monkeypatch
+):
+    monkeypatch.setattr(cluster, "BROADCAST_BYTES", -1)
+    rows = spark.range(1_500_000).withColumn("appid", F.expr("if(id % 3 = 0, 1, id % 1000)"))
+    joined = look_up(rows, spark.range(1000).toDF("appid"), "appid", "id")
+    hot_rows = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("appid") == 1))
+    assert max(count for _, count in hot_rows.collect()) < 250_000
+    for columns in shuffled_columns(whole_plan_of(learning.train_logistic_by_game)):
+        assert "values" not in columns or re.search("_part|_slice|timestamp_created", columns)
 
 
 def test_each_series_is_fitted_once(spark, sample_dir, plan_of):
