@@ -26,8 +26,8 @@ log = logging.getLogger(__name__)
 
 LineUp = Mapping[str, Callable[[TrainingSet, Sequence[str]], Classifier]]
 
-FOREST = "random_forest"
-CORE_MODELS = {"logistic_regression": classifiers.fit_logistic, FOREST: classifiers.fit_forest}
+LOGISTIC, FOREST = "logistic_regression", "random_forest"
+CORE_MODELS = {LOGISTIC: classifiers.fit_logistic, FOREST: classifiers.fit_forest}
 ALL_MODELS = {**CORE_MODELS, "boosted_trees": classifiers.fit_boosted}
 
 # Votes arrive after a review is written and may follow from its verdict.
@@ -40,6 +40,14 @@ ABLATION = (
 )
 
 
+def line_up(boosted: bool, max_train_rows: int | None = classifiers.MAX_TRAIN_ROWS) -> LineUp:
+    """The models to compare, with a bound on the rows that those made of trees learn from."""
+    return {
+        name: fit if name == LOGISTIC else partial(fit, max_train_rows=max_train_rows)
+        for name, fit in (ALL_MODELS if boosted else CORE_MODELS).items()
+    }
+
+
 class HoldOut(NamedTuple):
     """The two sides of a split; ``train`` is None if it lacks a verdict."""
 

@@ -3,17 +3,26 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewtide.cluster import scratch_path
+from reviewtide.cluster import scratch_path, small_frame
 from reviewtide.models import classifiers
 from reviewtide.models.classifiers import Classifier, TrainingSet
 from reviewtide.models.game_models import logistic_by_game
 from reviewtide.operators import features, splits
 from reviewtide.plans import training
+from reviewtide.plans.dashboard import read_panel
 from reviewtide.plans.features import rebuild_features
+from reviewtide.plans.model_panels import publish_model_panels
 from reviewtide.queries import inputs
 from reviewtide.sources.store import Store
 
+MODEL_SUMMARY = (
+    "evaluation STRING, model STRING, n_test BIGINT, base_rate DOUBLE, random_auc DOUBLE, "
+    "temporal_auc DOUBLE, auc_drop DOUBLE, tn BIGINT, fp BIGINT, fn BIGINT, tp BIGINT, "
+    "fpr ARRAY<DOUBLE>, tpr ARRAY<DOUBLE>, top_inputs ARRAY<STRING>, top_importances ARRAY<DOUBLE>"
+)
+
 
 def _model_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     rows = features.with_verdict(inputs.labelled(spark, data_dir))
@@ -120,3 +129,26 @@ def train_recommendation_models(spark: SparkSession, data_dir: str) -> DataFrame
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much predictive power depends on the possibly circular helpfulness score."""
     return training.run_ablation(inputs.features(spark, data_dir), scratch_path(spark, "models"))
+
+
+def model_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the ablation's two evaluations, publish their panels, and sum those up by model."""
+    models, output = scratch_path(spark, "models"), scratch_path(spark, "model-panels")
+    training.run_ablation(inputs.features(spark, data_dir), models)
+    names = publish_model_panels(spark, models, output)
+    if not names:
+        return small_frame(spark, [], MODEL_SUMMARY)
+    panels, key = {name: read_panel(spark, output, name) for name in names}, ["evaluation", "model"]
+
+    def listed(panel: str, **columns: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("position", *columns.values())))
+        lists = (in_order[column].alias(name) for name, column in columns.items())
+        return panels[panel].groupBy(*key).agg(*lists)
+
+    return (
+        panels["roc_areas"]
+        .join(panels["ablation"].select(*key, "auc_drop"), key)
+        .join(panels["confusion_matrix"], key, "left")
+        .join(listed("roc_curve", fpr="fpr", tpr="tpr"), key, "left")
+        .join(listed("top_inputs", top_inputs="input", top_importances="importance"), key, "left")
+    )

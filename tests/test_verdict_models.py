@@ -2,6 +2,7 @@
 
 import math
 from functools import partial
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -15,6 +16,8 @@ from reviewtide.models.game_models import logistic_by_game
 from reviewtide.operators import splits
 from reviewtide.operators.features import MODEL_INPUTS, choose_inputs, with_verdict
 from reviewtide.plans import training
+from reviewtide.plans.dashboard import read_panel
+from reviewtide.plans.model_panels import publish_model_panels
 from reviewtide.queries import evaluation, inputs, learning
 from reviewtide.queries.learning_sql import SPLIT_FEATURES
 from reviewtide.sources.tables import read_published
@@ -180,6 +183,77 @@ def test_the_first_boosted_trees_hold_their_own_against_tone(features, sample_di
     assert_rivals_tone(predictions, sample_dir, slack=0.05)
 
 
+@pytest.mark.parametrize(
+    ("fit", "settings"),
+    [
+        (classifiers.fit_forest, {"numTrees": 200, "maxDepth": 8, "seed": 42}),
+        (classifiers.fit_boosted, {"maxIter": 300, "maxDepth": 6, "stepSize": 0.1, "seed": 42}),
+    ],
+)
+def test_trees_get_their_settings_and_both_verdicts_weigh_the_same(features, fit, settings):
+    with mock.patch.object(classifiers.Pipeline, "fit", autospec=True) as fitting:
+        fit(TrainingSet.of(features))
+    pipeline, examples = fitting.call_args.args
+    estimator = pipeline.getStages()[-1]
+    assert {name: estimator.getOrDefault(name) for name in settings} == settings
+    weights = examples.groupBy("label").agg(F.sum(estimator.getWeightCol()).alias("total"))
+    against, in_favour = values(weights, "total")
+    assert against == pytest.approx(in_favour) and examples.count() == features.count()
+
+
+@pytest.mark.parametrize("model", ["random_forest", "boosted_trees"])
+def test_trees_find_the_rare_verdict_and_never_see_test_verdicts(features, model):
+    def predicted(rows):
+        train, test = training.HoldOut.of(splits.temporal_split(rows))
+        return materialize(SMALL_MODELS[model](train).predict(test))
+
+    honest = predicted(features)
+    assert honest.where("NOT voted_up").agg(F.avg(F.col("prediction").cast("int"))).first()[0] < 0.4
+    is_late = F.col("timestamp_created") > honest.agg(F.min("timestamp_created")).scalar()
+    flipped = predicted(materialize(features.withColumn("voted_up", F.col("voted_up") != is_late)))
+    assert values(honest, "probability") == values(flipped, "probability")
+
+
+def test_a_bounded_training_draw_is_repeatable_and_cuts_no_prediction(features):
+    reshuffled = features.repartition(3)
+    drawn, again = (TrainingSet.of(rows).at_most(400) for rows in (features, reshuffled))
+    assert values(drawn.rows, "recommendation_id") == values(again.rows, "recommendation_id")
+    assert [drawn.counts.positives, drawn.counts.negatives] == pytest.approx([200, 200], rel=0.25)
+    forest = SMALL_MODELS["random_forest"](TrainingSet.of(features), max_train_rows=400)
+    assert forest.pipeline.stages[-1].summary.predictions.count() == drawn.counts.total
+    assert forest.predict(features).count() == features.count()
+
+
+def test_model_panels_show_what_is_saved_and_nothing_else(spark, features, tmp_path):
+    models, output = str(tmp_path / "models"), str(tmp_path / "panels")
+    assert publish_model_panels(spark, models, output) == []
+    undated = features.drop("timestamp_created")
+    compared = training.train_models(undated, models, models=SMALL_MODELS)
+    assert "ablation" not in publish_model_panels(spark, models, output)
+    shown = ("model", "n_test", "base_rate", "random_auc", "temporal_auc")
+    assert values(read_panel(spark, output, "roc_areas"), *shown) == values(compared, *shown)
+    forest = training.saved_forest(spark, training.model_path(models))
+    ranked = classifiers.ranked_importances(forest)
+    top = values(read_panel(spark, output, "top_inputs"), "position", "input", "importance")
+    assert [row[1:] for row in top] == list(ranked.items())[:10]
+    saved = read_evaluation(spark, training.evaluation_path(models)).first()
+    points = values(read_panel(spark, output, "roc_curve"), "position", "fpr", "tpr")
+    assert [point[1:] for point in points] == list(zip(*saved.roc_curve))
+
+
+def test_model_panels_compare_the_full_and_the_reduced_evaluation(spark, awkward_dir):
+    panels = learning.model_panels(spark, awkward_dir)
+    assert panels.dtypes == spark.createDataFrame([], learning.MODEL_SUMMARY).dtypes
+    rows = {(row.evaluation, row.model): row for row in panels.collect()}
+    assert len(rows) == 4
+    for (_, model), row in rows.items():
+        assert row.auc_drop == rows["full", model].random_auc - row.random_auc
+    reduced = rows["minus_weighted_vote_score", "random_forest"]
+    assert reduced.tn + reduced.fp + reduced.fn + reduced.tp == reduced.n_test
+    assert len(reduced.top_inputs) == 10 and "weighted_vote_score" not in reduced.top_inputs
+    assert rows["full", "logistic_regression"][7:] == (None,) * 8
+
+
 def assert_rivals_tone(predictions, sample_dir, slack):
     predicted = predictions.toPandas()
     test = model_rows(sample_dir).query("split == 'test'")
@@ -280,6 +354,7 @@ def test_nothing_is_learned_without_both_verdicts(spark, tmp_path, size):
         learning.train_boosted,
         learning.feature_importances,
         learning.predict_recommendations,
+        learning.model_panels,
     ):
         assert query(spark, data_dir).collect() == []
     compared = learning.train_recommendation_models(spark, data_dir)
