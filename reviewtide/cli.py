@@ -3,20 +3,25 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtide.models.network import NetworkModel
+from reviewtide.models.classifiers import MAX_TRAIN_ROWS
+from reviewtide.models.network import MAX_MODEL_BYTES, NetworkModel
 from reviewtide.models.sentiment import SentimentModel, TokenWeightModel
-from reviewtide.operators.quality import store_integrity
+from reviewtide.operators.highlights import FEED_TIMES
+from reviewtide.operators.quality import implausible_times, store_integrity
 from reviewtide.plans import dashboard, features, ingest, refresh, reports, scoring, training
+from reviewtide.plans.model_panels import publish_model_panels
 from reviewtide.plans.time_series import analyse_time_series
-from reviewtide.plans.warehouse import register_tables, sync_tables
+from reviewtide.plans.warehouse import copy_store, reconcile, register_tables, sync_tables
+from reviewtide.queries.series import forecast_backtest
 from reviewtide.session import build_session
 from reviewtide.sources import landing
 from reviewtide.sources.feature_file import read_features
+from reviewtide.sources.formats import TABLE_FORMATS
 from reviewtide.sources.store import Store
 from reviewtide.sources.tables import publish
 from reviewtide.streaming import pages as page_streams
@@ -34,6 +39,8 @@ ARGUMENTS = {
     "output": {"help": "folder to publish the results in"},
     "features": {"help": "folder of an exported feature file"},
     "model": {"help": "folder of a saved forest"},
+    "models": {"help": "folder in which training saved its models and evaluations"},
+    "earliest": {"type": datetime.fromisoformat, "help": "first plausible time of a review"},
     "target": {"help": "folder of the warehouse"},
     "inbox": {"help": "folder in which the stream's files land"},
     "checkpoint": {"help": "folder in which this job remembers the files it has seen"},
@@ -51,17 +58,27 @@ ARGUMENTS = {
     "--warehouse": {"metavar": "FOLDER", "help": "also replace the warehouse copy there"},
     "--weights": {"metavar": "FOLDER", "help": "holds sentiment_weights; default: the store"},
     "--network": {"metavar": "FOLDER", "help": "score with this ONNX classifier instead"},
+    "--network-bytes": {"type": int, "default": MAX_MODEL_BYTES, "help": "largest network to load"},
+    "--max-train-rows": {"type": int, "default": MAX_TRAIN_ROWS, "help": "that trees learn from"},
+    "--output": {"metavar": "FOLDER", "help": "publish the whole result there"},
+    "--table-format": {"choices": TABLE_FORMATS, "default": "parquet", "help": "of the warehouse"},
+    "--language": {"default": "english", "help": "of the reviews to take"},
+    "--feed": {"choices": FEED_TIMES, "default": "recent", "help": "the feed to publish"},
 }
 
 
 def _sentiment_model(spark: SparkSession, options: argparse.Namespace) -> SentimentModel:
     if options.network:
-        return NetworkModel(options.network)
+        return NetworkModel(options.network, max_model_bytes=options.network_bytes)
     return TokenWeightModel(landing.read_sentiment_weights(spark, options.weights or options.store))
 
 
 def _line_up(options: argparse.Namespace) -> training.LineUp:
-    return training.ALL_MODELS if options.boosted else training.CORE_MODELS
+    return training.line_up(options.boosted, options.max_train_rows)
+
+
+def _published_on_request(rows: DataFrame, options: argparse.Namespace) -> DataFrame:
+    return publish(rows, options.output) if options.output else rows
 
 
 def _inbox_and_store(spark: SparkSession, options: argparse.Namespace) -> tuple[Inbox, Store]:
@@ -75,15 +92,30 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         Store(spark, options.store),
         options.landing,
         _sentiment_model(spark, options),
+        games=options.games,
         train=not options.skip_training,
         models=_line_up(options),
         warehouse=Store(spark, options.warehouse) if options.warehouse else None,
     )
 
 
+def _top_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Refresh chosen games in one language, and publish their feed and panels."""
+    return refresh.top_up_games(
+        Store(spark, options.store),
+        options.landing,
+        options.output,
+        _sentiment_model(spark, options),
+        options.games,
+        options.language,
+        options.feed,
+        options.pivot_date,
+    )
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load landed pages into the store."""
-    return ingest.ingest_reviews(Store(spark, options.store), options.landing)
+    return ingest.ingest_reviews(Store(spark, options.store), options.landing, games=options.games)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -115,6 +147,11 @@ def _time_series(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return analyse_time_series(Store.open(spark, options.store), options.output, options.games)
 
 
+def _backtest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Compare forecasts of every series' last week with what happened."""
+    return publish(forecast_backtest(spark, options.store), options.output)
+
+
 def _reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish the eight standard reports."""
     store = Store.open(spark, options.store)
@@ -129,7 +166,22 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish the dashboard's panels."""
     store = Store.open(spark, options.store)
-    return dashboard.publish_dashboard(store, options.landing, options.output, options.pivot_date)
+    return dashboard.publish_dashboard(
+        store, options.landing, options.output, options.pivot_date, options.games
+    )
+
+
+def _feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish each game's newest reviews in one language."""
+    store = Store.open(spark, options.store)
+    return dashboard.publish_feed(
+        store, options.output, options.games, options.language, options.feed
+    )
+
+
+def _model_panels(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the dashboard's model panels from saved evaluations, and list them."""
+    print(*publish_model_panels(spark, options.models, options.output), sep="\n")
 
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -138,21 +190,40 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         source = landing.read_untyped_store(spark, options.store)
     else:
         source = Store.open(spark, options.store).read_all()
-    warehouse = Store(spark, options.target)
+    warehouse = Store(spark, options.target, file_format=options.table_format)
     loads = sync_tables(source, warehouse)
     if options.namespace:
         register_tables(warehouse, options.namespace)
     return loads
 
 
+def _copy(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Make a warehouse an exact copy of the four tables, even of empty ones."""
+    copy_store(Store.open(spark, options.store), options.target, options.table_format)
+
+
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish the rows in which the store and a warehouse disagree, and count them."""
+    store, warehouse = Store.open(spark, options.store), Store.open(spark, options.target)
+    return reconcile(store, warehouse, options.output).groupBy("table_name", "difference").count()
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count orphaned and inconsistent rows."""
-    return store_integrity(**Store.open(spark, options.store).read_all()).groupBy("finding").count()
+    findings = store_integrity(**Store.open(spark, options.store).read_all())
+    return _published_on_request(findings, options).groupBy("finding").count()
+
+
+def _check_times(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count reviews whose times cannot be right."""
+    reviews = Store.open(spark, options.store).reviews.read()
+    findings = implausible_times(reviews, options.earliest, now=None)
+    return _published_on_request(findings, options).groupBy("finding").count()
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a SQL statement over the store."""
-    return Store.open(spark, options.store).sql(options.statement)
+    return _published_on_request(Store.open(spark, options.store).sql(options.statement), options)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -197,27 +268,37 @@ def _stream_predict(spark: SparkSession, options: argparse.Namespace) -> None:
     review_streams.stream_predictions(*_inbox_and_store(spark, options), forest)
 
 
+SENTIMENT = "--weights --network --network-bytes"
+TRAINING = "--boosted --max-train-rows"
+
 # Every command with the arguments that it takes.
 COMMANDS: dict[str, tuple[Command, str]] = {
     "refresh": (
         _refresh,
-        "store landing --weights --network --skip-training --boosted --warehouse",
+        f"store landing --games {SENTIMENT} --skip-training {TRAINING} --warehouse",
     ),
-    "ingest": (_ingest, "store landing"),
-    "score": (_score, "store --weights --network --all"),
+    "top-up": (_top_up, f"store landing output --games --language --feed --pivot-date {SENTIMENT}"),
+    "ingest": (_ingest, "store landing --games"),
+    "score": (_score, f"store {SENTIMENT} --all"),
     "features": (_features, "store output"),
-    "train": (_train, "features output --exclude --boosted"),
+    "train": (_train, f"features output --exclude {TRAINING}"),
     "predict": (_predict, "store model output"),
     "time-series": (_time_series, "store output --games"),
+    "backtest": (_backtest, "store output"),
     "reports": (_reports, "store output --games --pivot-date --only"),
-    "dashboard": (_dashboard, "store landing output --pivot-date"),
-    "sync": (_sync, "store target --untyped --namespace"),
-    "check": (_check, "store"),
-    "sql": (_sql, "store statement"),
+    "dashboard": (_dashboard, "store landing output --games --pivot-date"),
+    "feed": (_feed, "store output --games --language --feed"),
+    "model-panels": (_model_panels, "models output"),
+    "sync": (_sync, "store target --table-format --untyped --namespace"),
+    "copy": (_copy, "store target --table-format"),
+    "reconcile": (_reconcile, "store target output"),
+    "check": (_check, "store --output"),
+    "check-times": (_check_times, "store earliest --output"),
+    "sql": (_sql, "store statement --output"),
     "compact": (_compact, "store"),
     "stream-ingest": (_stream_ingest, "store inbox checkpoint landing --format"),
     "stream-counters": (_stream_counters, "store inbox checkpoint --format"),
-    "stream-scores": (_stream_scores, "store inbox checkpoint --format --weights --network"),
+    "stream-scores": (_stream_scores, f"store inbox checkpoint --format {SENTIMENT}"),
     "stream-daily": (_stream_daily, "store inbox checkpoint --format"),
     "stream-helpful": (_stream_helpful, "store inbox checkpoint --format"),
     "stream-predict": (_stream_predict, "store inbox checkpoint model --format"),

@@ -31,13 +31,15 @@ class NetworkModel:
     """A text classifier in a shared folder, loaded once by each Python worker.
 
     The folder holds ``model.onnx`` (from ``input_ids`` and ``attention_mask`` to logits),
-    ``tokenizer.json``, and ``config.json`` with ``id2label`` and ``pad_token_id``.
+    ``tokenizer.json``, and ``config.json`` with ``id2label`` and ``pad_token_id``. Each core has a
+    copy, so files of over ``max_model_bytes`` are refused; raise it if your executors have room.
     """
 
     folder: str
     batch_size: int = BATCH_SIZE
     max_characters: int = MAX_CHARACTERS
     max_tokens: int = MAX_TOKENS
+    max_model_bytes: int = MAX_MODEL_BYTES
 
     def score(self, texts: DataFrame) -> DataFrame:
         """Give each text the network's top label, in lower case, and that label's probability."""
@@ -55,7 +57,7 @@ class NetworkModel:
     def _broadcast(self, spark: SparkSession) -> Broadcast:
         """The contents of the model's files by name."""
         stored = spark.read.load([f"{self.folder}/{name}" for name in FILES], "binaryFile")
-        if stored.agg(F.sum("length")).first()[0] > MAX_MODEL_BYTES:
+        if stored.agg(F.sum("length")).first()[0] > self.max_model_bytes:
             raise ValueError(f"the model in {self.folder} is too large to load once per core")
         named = stored.select(F.substring_index("path", "/", -1), "content").collect()
         return spark.sparkContext.broadcast({name: bytes(content) for name, content in named})

@@ -1,4 +1,4 @@
-"""Precompute the dashboard's panels for all games, so that a page view is only a lookup."""
+"""Precompute the dashboard's panels, so that a page view is only a lookup."""
 
 from collections.abc import Callable, Collection
 from datetime import date
@@ -11,24 +11,33 @@ from reviewtide.cluster import materialize, run_together, small_frame
 from reviewtide.functions.times import as_date
 from reviewtide.operators import highlights, panels
 from reviewtide.operators.details import game_media
-from reviewtide.operators.tallies import for_games, roll_up, tally
+from reviewtide.operators.ordering import number_rows
+from reviewtide.operators.tallies import Games, for_games, for_other_games, roll_up, tally
 from reviewtide.sources import files
 from reviewtide.sources.landing import read_game_details
 from reviewtide.sources.store import Store
+from reviewtide.sources.tables import publish, read_published
 from reviewtide.sources.versions import Versions
 
 PANEL_SIZES = "panel STRING, row_count BIGINT, game_count BIGINT"
+PIVOT_PANEL = "pivot_summary_signed"
 
 
 def publish_dashboard(
-    store: Store, landing: str, output: str, pivot_date: date | str | None = None
+    store: Store,
+    landing: str,
+    output: str,
+    pivot_date: date | str | None = None,
+    chosen: Games = None,
 ) -> DataFrame:
-    """Replace all panels at ``output`` in one step and return the size of each.
+    """Replace the chosen games' rows of all panels in one step and return the size of each panel.
 
-    Without a pivot date there is no pivot panel, and an earlier one is gone.
+    Other games keep what was published for them. Without a pivot date the chosen games have no rows
+    in the pivot panel; if all games are chosen, there is then no such panel.
     """
     pivot = None if pivot_date is None else as_date(pivot_date)
-    games, reviews, scores = store.games.read(), store.reviews.read(), store.review_scores.read()
+    games, reviews = for_games(store.games.read(), chosen), for_games(store.reviews.read(), chosen)
+    scores = store.review_scores.read() if chosen is None else store.review_scores.read_for(reviews)
     details = read_game_details(store.spark, landing)
     tallies = materialize(roll_up(tally(reviews, scores)))
     builders = {
@@ -43,12 +52,41 @@ def publish_dashboard(
         "sentiment_crosstab": partial(panels.sentiment_crosstab, tallies),
     }
     if pivot:
-        builders["pivot_summary_signed"] = partial(panels.pivot_summary_signed, tallies, pivot)
+        builders[PIVOT_PANEL] = partial(panels.pivot_summary_signed, tallies, pivot)
+    if chosen is not None:
+        for name in dict.fromkeys([*builders, PIVOT_PANEL]):
+            if (earlier := read_panel(store.spark, output, name)) is not None:
+                kept = for_other_games(earlier, chosen)
+                builders[name] = partial(_merged_panel, name, kept, builders.get(name))
     with Versions(store.spark, output).write() as edition:
         sizes = run_together(partial(_write_panel, edition, *panel) for panel in builders.items())
     return small_frame(store.spark, sizes, PANEL_SIZES)
 
 
+def _merged_panel(name: str, kept: DataFrame, build: Callable[[], DataFrame] | None) -> DataFrame:
+    merged = kept.unionByName(build()) if build else kept
+    if name == "game_catalog":
+        merged, _ = number_rows(merged.drop("position"), ["name", "appid"])
+    return merged
+
+
+def publish_feed(store: Store, output: str, chosen: Games, language: str, feed: str) -> DataFrame:
+    """Replace the chosen games' rows of one feed beside the panels at ``output``; return it all."""
+    path, reviews = f"{output}/feed_{feed}", for_games(store.reviews.read(), chosen)
+    rows = highlights.select_feed(reviews, language, names=[feed])
+    if chosen is not None and (earlier := read_published(store.spark, path)) is not None:
+        rows = rows.unionByName(for_other_games(earlier, chosen))
+    return publish(rows.orderBy("appid", "position"), path)
+
+
+def read_feed(
+    spark: SparkSession, output: str, feed: str, appids: Collection[int] | None = None
+) -> DataFrame | None:
+    """The chosen games' rows of a published feed; None if there is no such feed."""
+    rows = read_published(spark, f"{output}/feed_{feed}")
+    return None if rows is None else for_games(rows, appids)
+
+
 def _write_panel(edition: str, name: str, build: Callable[[], DataFrame]) -> tuple[str, int, int]:
     """Write a panel in game order, so that a lookup skips the other games by file statistics."""
     panel, path = build(), f"{edition}/{name}"

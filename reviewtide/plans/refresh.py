@@ -1,13 +1,16 @@
 """The one-command update: ingest, score, rebuild features, retrain and sync."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.cluster import run_together, small_frame
-from reviewtide.functions.times import as_moment
+from reviewtide.functions.times import as_date, as_moment
 from reviewtide.models.sentiment import SentimentModel
+from reviewtide.operators.highlights import FEED_TIMES
+from reviewtide.operators.tallies import Games
+from reviewtide.plans.dashboard import publish_dashboard, publish_feed
 from reviewtide.plans.features import rebuild_features
 from reviewtide.plans.ingest import ingest_reviews
 from reviewtide.plans.scoring import score_new_reviews
@@ -23,6 +26,8 @@ def refresh_tables(
     landing: str,
     sentiment_model: SentimentModel,
     *,
+    games: Games = None,
+    language: str | None = None,
     train: bool = True,
     models: LineUp = CORE_MODELS,
     warehouse: Store | None = None,
@@ -32,10 +37,11 @@ def refresh_tables(
 
     Features and models are kept in the store's ``features`` and ``models`` folders. The first
     step that fails ends the refresh; the next refresh takes up what is left and repeats no row.
+    ``games`` and ``language`` choose what is loaded; the later steps cover the whole store.
     """
     now = as_moment(now)
     before = _row_counts(store.read_all())
-    ingest_reviews(store, landing, now)
+    ingest_reviews(store, landing, now, games, language)
     score_new_reviews(store, sentiment_model, now)
     features = rebuild_features(store, f"{store.root}/features")
     if train:
@@ -48,5 +54,32 @@ def refresh_tables(
     return small_frame(store.spark, sizes, TABLE_SIZES).withColumn("rows_added", added)
 
 
+def top_up_games(
+    store: Store,
+    landing: str,
+    output: str,
+    sentiment_model: SentimentModel,
+    games: Games,
+    language: str = "english",
+    feed: str = "recent",
+    pivot_date: date | str | None = None,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Refresh some games in one language, without training, and publish their feed and panels.
+
+    The pulls of other games and entries in other languages wait for a later load, and what was
+    published for other games stays. Tells how each table grew.
+    """
+    if feed not in FEED_TIMES:
+        raise ValueError(f"the feeds are: {', '.join(FEED_TIMES)}")
+    pivot = None if pivot_date is None else as_date(pivot_date)
+    growth = refresh_tables(
+        store, landing, sentiment_model, games=games, language=language, train=False, now=now
+    )
+    publish_feed(store, output, games, language, feed)
+    publish_dashboard(store, landing, output, pivot, games)
+    return growth
+
+
 def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     return dict(zip(tables, run_together(rows.count for rows in tables.values()), strict=True))

@@ -16,6 +16,8 @@ from reviewtide.sources.store import Store
 PIVOT_DATE = date(2024, 3, 15)
 NOW = datetime(2024, 9, 15, tzinfo=UTC)
 DEPLOYED_AT = datetime(2024, 6, 1, tzinfo=UTC)
+# No review can have been written before this.
+EARLIEST = datetime(2023, 9, 1, tzinfo=UTC)
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -3,15 +3,17 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewtide.cluster import scratch_path
 from reviewtide.models import sentiment
 from reviewtide.operators import quality
-from reviewtide.plans import refresh, scoring, warehouse
-from reviewtide.queries.inputs import NOW, sandbox, sentiment_model, tables
+from reviewtide.plans import dashboard, ingest, refresh, scoring, warehouse
+from reviewtide.queries.inputs import EARLIEST, NOW, sandbox, sentiment_model, tables
 from reviewtide.schemas import REVIEWS
-from reviewtide.sources.landing import read_untyped_store, read_untyped_table
+from reviewtide.sources.landing import read_review_pages, read_untyped_store, read_untyped_table
 from reviewtide.sources.store import Store
+from reviewtide.sources.tables import publish
 
 
 def unscored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +46,14 @@ def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.store_integrity(**Store.open(spark, data_dir).read_all())
 
 
+def implausible_times(
+    spark: SparkSession, data_dir: str, earliest: datetime = EARLIEST, now: datetime = NOW
+) -> DataFrame:
+    """Reviews written too early, dated in the future or edited before they were written."""
+    findings = quality.implausible_times(*tables(spark, data_dir, "reviews"), earliest, now)
+    return publish(findings, scratch_path(spark, "implausible-times"))
+
+
 def normalize_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untyped store's reviews with proper flags and instants."""
     return quality.normalize_types(read_untyped_table(spark, data_dir, "reviews"), REVIEWS)
@@ -59,3 +69,44 @@ def refresh_tables(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
     """Ingest, score, rebuild the features and retrain, and tell how each table grew."""
     model = sentiment_model(spark, data_dir)
     return refresh.refresh_tables(sandbox(spark, data_dir), data_dir, model, now=now)
+
+
+def reconcile_warehouse(
+    spark: SparkSession, data_dir: str, file_format: str = "orc", now: datetime = NOW
+) -> DataFrame:
+    """The rows in which a warehouse copy falls behind when the store loads the landed pages."""
+    store = sandbox(spark, data_dir)
+    copy = warehouse.copy_store(store, scratch_path(spark, "warehouse"), file_format)
+    ingest.ingest_reviews(store, data_dir, now)
+    return warehouse.reconcile(store, copy, scratch_path(spark, "differences"))
+
+
+def top_up_games(
+    spark: SparkSession,
+    data_dir: str,
+    language: str = "english",
+    feed: str = "recent",
+    now: datetime = NOW,
+) -> DataFrame:
+    """Top up the stored games, leave new games' pulls waiting, and tell how each game stands."""
+    store, output = sandbox(spark, data_dir), scratch_path(spark, "dashboard")
+    chosen, before = store.games.read().select("appid"), store.reviews.read()
+    model = sentiment_model(spark, data_dir)
+    refresh.top_up_games(store, data_dir, output, model, chosen, language, feed, now=now)
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("appid").agg(F.count("*").alias(name))
+
+    audits = store.run_audit.read().join(chosen, "appid", "left_semi")
+    overview = dashboard.read_panel(spark, output, "game_overview")
+    counts = ("pulled", "reviews_before", "reviews_after", "feed_size")
+    return (
+        chosen.withColumn("chosen", F.lit(True))
+        .join(read_review_pages(spark, data_dir).select("appid").distinct(), "appid", "full")
+        .join(audits.groupBy("appid").agg(F.sum("pulled").alias("pulled")), "appid", "left")
+        .join(counted(before, "reviews_before"), "appid", "full")
+        .join(counted(store.reviews.read(), "reviews_after"), "appid", "left")
+        .join(counted(dashboard.read_feed(spark, output, feed), "feed_size"), "appid", "left")
+        .join(overview.select("appid", "recommend_rate", "avg_sentiment"), "appid", "left")
+        .fillna({"chosen": False} | dict.fromkeys(counts, 0))
+    )

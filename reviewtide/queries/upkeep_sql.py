@@ -1,6 +1,13 @@
 """Scoring, integrity, typing and the refresh in DuckDB SQL."""
 
-from reviewtide.queries.ingest_sql import GAMES_AFTER_LOAD, REVIEWERS_AFTER_LOAD, REVIEWS_AFTER_LOAD
+from reviewtide.queries.ingest_sql import (
+    GAMES_AFTER_LOAD,
+    PULLED_REVIEWS,
+    REVIEWERS_AFTER_LOAD,
+    REVIEWS_AFTER_LOAD,
+    RUN_AUDIT,
+)
+from reviewtide.queries.inputs import EARLIEST
 from reviewtide.queries.inputs_sql import STAMP, utc
 
 _SCORABLE = "replace(review_text, ' ', '') <> ''"
@@ -13,8 +20,8 @@ FROM reviews ANTI JOIN review_scores USING (recommendation_id)
 WHERE {_SCORABLE}
 """
 
-FRESH_SCORES = rf"""
-WITH texts AS (SELECT * FROM reviews WHERE {_SCORABLE}), tokens AS (
+_SCORES_OF = rf"""
+WITH texts AS (SELECT * FROM {{reviews}} WHERE {_SCORABLE}), tokens AS (
     SELECT recommendation_id,
            lower(unnest(regexp_extract_all(review_text[:2000], '\pL+')[:512])) AS token
     FROM texts
@@ -34,6 +41,8 @@ SELECT recommendation_id,
 FROM evidence
 """
 
+FRESH_SCORES = _SCORES_OF.format(reviews="reviews")
+
 MODEL_SCORES = f"SELECT * EXCLUDE (scored_at) FROM ({FRESH_SCORES})"
 
 BACKLOG_SCORES = f"SELECT * FROM ({FRESH_SCORES}) ANTI JOIN review_scores USING (recommendation_id)"
@@ -115,3 +124,71 @@ WITH loaded AS ({REVIEWS_AFTER_LOAD}), scored AS (
 )
 SELECT *, rows_after - rows_before AS rows_added FROM sizes
 """
+
+TIME_FINDINGS = f"""
+WITH times AS (
+    SELECT recommendation_id, appid, epoch_us(timestamp_created)::HUGEINT AS created,
+           epoch_us(timestamp_updated)::HUGEINT AS updated, epoch_us({STAMP}) AS present,
+           epoch_us(TIMESTAMP '{EARLIEST:%Y-%m-%d %H:%M:%S}') AS earliest
+    FROM reviews
+), excesses AS (
+    SELECT *, 'created_too_early' AS finding, earliest - created AS micros FROM times
+    UNION ALL SELECT *, 'created_in_future', created - present FROM times
+    UNION ALL SELECT *, 'updated_in_future', updated - present FROM times
+    UNION ALL SELECT *, 'updated_before_created', created - updated FROM times
+)
+SELECT recommendation_id, finding, appid, (micros // 1000000)::BIGINT AS seconds_off
+FROM excesses
+WHERE micros > 0
+"""
+
+WAREHOUSE_DIFFERENCES = f"""
+WITH authors AS ({REVIEWERS_AFTER_LOAD})
+SELECT 'games' AS table_name, appid::VARCHAR AS row_key, 'only_in_store' AS difference,
+       NULL::VARCHAR AS changed_columns
+FROM ({GAMES_AFTER_LOAD}) ANTI JOIN games USING (appid)
+UNION ALL SELECT 'reviews', recommendation_id, 'only_in_store', NULL
+FROM ({REVIEWS_AFTER_LOAD}) ANTI JOIN reviews USING (recommendation_id)
+UNION ALL SELECT 'reviewers', reviewer_id, 'only_in_store', NULL
+FROM authors ANTI JOIN reviewers USING (reviewer_id)
+UNION ALL SELECT 'reviewers', reviewer_id, 'changed', concat_ws(',',
+    if(authors.num_games_owned IS DISTINCT FROM reviewers.num_games_owned, 'num_games_owned', NULL),
+    if(authors.num_reviews IS DISTINCT FROM reviewers.num_reviews, 'num_reviews', NULL)
+) AS changes
+FROM authors JOIN reviewers USING (reviewer_id)
+WHERE changes <> ''
+"""
+
+GAMES_AFTER_TOP_UP = f"""
+WITH added AS (
+    SELECT * FROM ({PULLED_REVIEWS}) SEMI JOIN games USING (appid)
+    WHERE language = 'english'
+    QUALIFY row_number() OVER (
+        PARTITION BY recommendation_id ORDER BY run_id, page_no, position
+    ) = 1
+), loaded AS (
+    SELECT recommendation_id, appid, language, voted_up, review_text, true AS was_stored
+    FROM reviews
+    UNION ALL SELECT recommendation_id, appid, language, voted_up, review_text, false
+    FROM added ANTI JOIN reviews USING (recommendation_id)
+), backlog AS (
+    FROM loaded ANTI JOIN review_scores USING (recommendation_id)
+), scores AS (
+    FROM {_STORED_SCORES} UNION ALL FROM ({_SCORES_OF.format(reviews="backlog")})
+), pulls AS (
+    SELECT appid, sum(pulled)::BIGINT AS entries FROM ({RUN_AUDIT}) GROUP BY appid
+), known AS (
+    SELECT appid, appid IN (SELECT appid FROM games) AS chosen
+    FROM (SELECT appid FROM games UNION SELECT appid FROM reviews UNION SELECT appid FROM pulls)
+)
+SELECT appid, chosen, if(chosen, coalesce(entries, 0), 0) AS pulled,
+       count(*) FILTER (was_stored) AS reviews_before, count(was_stored) AS reviews_after,
+       least(count(*) FILTER (chosen AND language = 'english'), 2000) AS feed_size,
+       avg(voted_up::INT) FILTER (chosen) AS recommend_rate,
+       avg(sentiment_score * CASE sentiment_label
+           WHEN 'positive' THEN 1 WHEN 'neutral' THEN 0 WHEN 'negative' THEN -1
+       END) FILTER (chosen) AS avg_sentiment
+FROM known LEFT JOIN pulls USING (appid) LEFT JOIN loaded USING (appid)
+     LEFT JOIN scores USING (recommendation_id)
+GROUP BY appid, chosen, entries
+"""

@@ -28,8 +28,15 @@ def test_every_command_runs(spark, tmp_path, capsys):
         f"time-series {store} {out}/series --games 1",
         f"reports {store} {out}/reports --pivot-date 2023-11-01 --only pivot_comparison",
         f"dashboard {store} {landing} {out}/dashboard",
+        f"feed {store} {out}/dashboard --feed updated",
+        f"top-up {store} {landing} {out}/dashboard --games 1 --weights {landing}",
+        f"model-panels {out}/models {out}/model-panels",
+        f"backtest {store} {out}/backtest",
         f"sync {store} {out}/warehouse",
-        f"check {store}",
+        f"copy {store} {out}/warehouse --table-format orc",
+        f"reconcile {store} {out}/warehouse {out}/differences",
+        f"check {store} --output {out}/findings",
+        f"check-times {store} 2024-01-01 --output {out}/times",
         f"compact {store}",
         f"stream-ingest {live} {tmp_path}/pages {out}/seen/1 {landing}",
         f"stream-counters {live} {tmp_path}/pages {out}/seen/2",
@@ -38,7 +45,8 @@ def test_every_command_runs(spark, tmp_path, capsys):
         f"stream-helpful {live} {arrived} {out}/seen/5",
         f"stream-predict {live} {arrived} {out}/seen/6 {out}/models/forest_minus_votes_up",
     ]
-    commands = [*map(str.split, lines), ["sql", str(store), "SELECT name FROM games"]]
+    statement = "SELECT name, explode(sequence(1, 99)) AS copy FROM games"
+    commands = [*map(str.split, lines), ["sql", str(store), statement, "--output", f"{out}/sql"]]
     assert {command[0] for command in commands} == set(COMMANDS)
     for command in commands:
         main(command, spark)
@@ -49,6 +57,8 @@ def test_every_command_runs(spark, tmp_path, capsys):
     assert sorted(Store(spark, str(live)).predictions.read().collect()) == sorted(
         predictions.collect()
     )
+    published = {"sql": 99, "times": 12, "findings": 0, "differences": 0}
+    assert {name: read_published(spark, f"{out}/{name}").count() for name in published} == published
     shown = capsys.readouterr().out
     assert "App 1" in shown and f"{store}/review_scores/00000001-append" in shown
 

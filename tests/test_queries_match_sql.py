@@ -69,6 +69,9 @@ STATEMENTS = {
     upkeep.normalize_types: upkeep_sql.TYPED_REVIEWS,
     upkeep.sync_tables: upkeep_sql.WAREHOUSE_LOADS,
     upkeep.refresh_tables: upkeep_sql.TABLE_GROWTH,
+    upkeep.top_up_games: upkeep_sql.GAMES_AFTER_TOP_UP,
+    upkeep.reconcile_warehouse: upkeep_sql.WAREHOUSE_DIFFERENCES,
+    upkeep.implausible_times: upkeep_sql.TIME_FINDINGS,
     series.daily_series: series_sql.DAILY_SERIES,
     series.model_series: series_sql.MODEL_SERIES,
     series.spike_days: series_sql.SPIKE_DAYS,
@@ -93,7 +96,12 @@ STATEMENTS = {
     streams.stream_helpful_reviews: streams_sql.HELPFUL_POOLS,
 }
 
-REFUSE_AN_EMPTY_PULL = {ingest.ingest_reviews, upkeep.refresh_tables}
+REFUSE_AN_EMPTY_PULL = {
+    ingest.ingest_reviews,
+    upkeep.refresh_tables,
+    upkeep.top_up_games,
+    upkeep.reconcile_warehouse,
+}
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
