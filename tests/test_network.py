@@ -1,24 +1,27 @@
-"""Network inference gives what the linear model that the stand-in network encodes must give."""
+"""Network inference gives what the linear model that the network encodes must give."""
 
 import pytest
 
-from _checks.models.stand_in_network import score_with_network, write_network
-from reviewtide.models import network
 from reviewtide.models.network import NetworkModel
+from reviewtide.models.sentiment import scorable_texts
+from reviewtide.queries.inputs import tables
 from reviewtide.queries.upkeep_sql import MODEL_SCORES
-from reviewtide.schemas import SENTIMENT_WEIGHTS
+from reviewtide.sources.landing import read_sentiment_weights
 from tests.support import assert_matches_sql, frame, review, values, weight
+from tests.tiny_network import write_network
 
 
 @pytest.fixture(scope="module")
-def folder(spark):
+def folder(tmp_path_factory):
     weights = [weight("good", positive=900), weight("bad", negative=2_000)]
-    return write_network(frame(spark, weights, SENTIMENT_WEIGHTS))
+    return write_network(weights, tmp_path_factory.mktemp("network"))
 
 
-def test_all_texts_get_the_scores_of_the_linear_model(spark, data_root):
-    sf_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(score_with_network(spark, sf_dir), MODEL_SCORES, sf_dir)
+def test_all_texts_get_the_scores_of_the_linear_model(spark, sample_dir, tmp_path):
+    weights = read_sentiment_weights(spark, sample_dir).collect()
+    model = NetworkModel(write_network(weights, tmp_path))
+    texts = scorable_texts(*tables(spark, sample_dir, "reviews"))
+    assert_matches_sql(model.score(texts), MODEL_SCORES, sample_dir)
 
 
 def test_padding_changes_nothing_and_the_input_window_is_kept(spark, folder):
@@ -41,7 +44,6 @@ def test_a_batch_may_be_empty_or_without_any_token(spark, folder, count):
     assert values(NetworkModel(folder).score(reviews), "sentiment_score") == [1 / 3] * count
 
 
-def test_an_oversized_network_is_refused(spark, folder, monkeypatch):
-    monkeypatch.setattr(network, "MAX_MODEL_BYTES", 10)
+def test_an_oversized_network_is_refused(spark, folder):
     with pytest.raises(ValueError, match="too large"):
-        NetworkModel(folder).score(frame(spark, []))
+        NetworkModel(folder, max_model_bytes=10).score(frame(spark, []))

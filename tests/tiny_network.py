@@ -1,53 +1,32 @@
-"""Gives the library's network inference a network to run.
+"""A one-layer ONNX network, made up for the tests, in the folder layout of an exported transformer.
 
-No pretrained transformer is among the given tables and there is no download. This module writes
-``sentiment_weights`` as a one-layer ONNX network with a tokenizer, in the folder layout of an
-exported transformer. The inference path is the real one; the labels are those of the linear model.
+It encodes token weights, so its scores must be those of the linear model.
 """
 
 import json
+from pathlib import Path
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
 
-from reviewtide.cluster import fits_broadcast, scratch_path
-from reviewtide.models.network import NetworkModel
-from reviewtide.models.sentiment import TIE_ORDER, TOKEN_PATTERN, WEIGHT_UNIT, scorable_texts
-from reviewtide.queries.inputs import tables
-from reviewtide.sources.landing import read_sentiment_weights
+from reviewtide.models.sentiment import TIE_ORDER, TOKEN_PATTERN, WEIGHT_UNIT
 
 SPECIAL_TOKENS = ["[PAD]", "[UNK]"]
 # Element types of ONNX tensors.
 INT64, DOUBLE = 7, 11
 
 
-def score_with_network(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The top label and its probability for every review text, by batched network inference."""
-    folder = write_network(read_sentiment_weights(spark, sf_dir))
-    return NetworkModel(folder).score(scorable_texts(*tables(spark, sf_dir, "reviews")))
-
-
-def write_network(weights: DataFrame) -> str:
-    """Export the weights to a new folder in the shared folder and return its path."""
-    if not fits_broadcast(weights):
-        raise ValueError("the vocabulary is too large for one network file")
-    rows = weights.collect()
+def write_network(rows: list, folder: Path) -> str:
     evidence = [[0, 0, 0]] * len(SPECIAL_TOKENS)
     evidence += [[row[f"{label}_weight"] for label in TIE_ORDER] for row in rows]
     labels = {index: label.title() for index, label in enumerate(TIE_ORDER)}
     contents = {
         "model.onnx": _network(np.array(evidence, dtype="<f8")),
-        "tokenizer.json": _tokenizer(SPECIAL_TOKENS + [row.token for row in rows]).encode(),
+        "tokenizer.json": _tokenizer(SPECIAL_TOKENS + [row["token"] for row in rows]).encode(),
         "config.json": json.dumps({"id2label": labels, "pad_token_id": 0}).encode(),
     }
-    spark = weights.sparkSession
-    folder = scratch_path(spark, "network")
     for name, content in contents.items():
-        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
-        stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False)
-        stream.write(content)
-        stream.close()
-    return folder
+        (folder / name).write_bytes(content)
+    return str(folder)
 
 
 def _tokenizer(vocabulary: list[str]) -> str:
