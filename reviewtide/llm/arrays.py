@@ -12,11 +12,13 @@ SLICE_BYTES = 4 * 1024 * 1024
 SPREADER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of ``column``; no row is ever cut."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``column``; no row is ever cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in zip(*runs(np.cumsum(sizes) // SLICE_BYTES)):
+        for start, end in zip(*runs(np.cumsum(sizes) // (size or SLICE_BYTES))):
             yield batch.slice(start, end - start)
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reviewtide.cluster import shuffle_partitions
@@ -29,10 +29,14 @@ Report = Callable[[pa.Table], tuple[np.ndarray, dict[str, np.ndarray]]]
 Decide = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def corpus_bytes(docs: DataFrame) -> int:
-    """What the documents weigh in a task's memory; 1 if there are none."""
-    weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
-    return docs.agg(F.sum(weight)).first()[0] or 1
+def row_bytes() -> Column:
+    """What a document weighs in a task's memory."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
+
+
+def corpus_bytes(docs: DataFrame, weight: Column | None = None) -> int:
+    """What all documents weigh, by their texts or by a stored ``weight``; 1 if there are none."""
+    return docs.agg(F.sum(row_bytes() if weight is None else weight)).first()[0] or 1
 
 
 @dataclass(frozen=True)
@@ -42,8 +46,8 @@ class Census:
     n_blocks: int
 
     @classmethod
-    def of(cls, docs: DataFrame) -> "Census":
-        size = corpus_bytes(docs)
+    def of(cls, docs: DataFrame, weight: Column | None = None) -> "Census":
+        size = corpus_bytes(docs, weight)
         per_task = max(size / shuffle_partitions(docs.sparkSession), SMALLEST_BLOCK_BYTES)
         return cls(max(1, round(size / min(per_task, BLOCK_BYTES))))
 

@@ -15,18 +15,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewtide.cluster import broadcast_if_small, staged
+from reviewtide.cluster import broadcast_if_small, shuffle_partitions, staged
 from reviewtide.llm.arrays import offsets_of, owners, ranges, runs
-from reviewtide.llm.census import Census, answers
+from reviewtide.llm.census import Census, answers, row_bytes
 from reviewtide.llm.components import connected_components, follow, merged
 from reviewtide.llm.parity import Similarity
 from reviewtide.operators.skew import hot_keys, look_up, salted_join
 
 TILE_SHINGLES = 256 * 1024
-TILE_DOCS = 64
+TILE_DOCS = 128
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -39,9 +39,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
     texts = docs.select(F.col("doc_id").cast("long"), "text", digest.alias("digest"))
-    rows = staged(texts.drop("text"), "digests")
+    rows = staged(texts.select("doc_id", "digest", row_bytes().alias("bytes")), "digests")
+    census = Census.of(rows, F.col("bytes"))
     originals = texts.join(broadcast_if_small(_copies(rows)), ["doc_id", "digest"], "left_anti")
-    sketched = staged(_rarest_blocks(originals, Census.of(texts), similarity), "sketches")
+    sketched = staged(_rarest_blocks(originals, census, similarity), "sketches")
     posting = sketched.where((F.size("signatures") > 0) & F.col("doc_id").isNotNull())
     components = _join(posting.drop("digest"), texts.drop("digest"), similarity)
 
@@ -79,7 +80,7 @@ def _rarest_blocks(docs: DataFrame, census: Census, similarity: Similarity) -> D
     """Each document with the ``signatures`` that it must post and that another one has too."""
 
     def report(block: pa.Table) -> tuple[np.ndarray, dict]:
-        sketches = similarity.sketches(similarity.shingle_sets(block["text"]))
+        _, sketches = similarity.sketch_texts(block)
         keys = np.sort(census.keys(sketches.signatures))
         starts, ends = runs(keys)
         return keys[starts], {"count": np.minimum(ends - starts, np.iinfo(np.uint8).max)}
@@ -88,8 +89,7 @@ def _rarest_blocks(docs: DataFrame, census: Census, similarity: Similarity) -> D
         return np.add.reduceat(records["count"].astype(np.int64), starts) - 1
 
     def choose(block: pa.Table, replies: pa.Table) -> pa.Table:
-        sets = similarity.shingle_sets(block["text"])
-        sketches = similarity.sketches(sets)
+        sizes, sketches = similarity.sketch_texts(block)
         elsewhere = answers(replies, census.keys(sketches.signatures))
         shared = np.flatnonzero(elsewhere)
         sketch, edges = owners(sketches.offsets)[shared], shared.searchsorted(sketches.offsets)
@@ -103,7 +103,7 @@ def _rarest_blocks(docs: DataFrame, census: Census, similarity: Similarity) -> D
             sketches.signatures[shared[posted[np.argsort(rows)]]].view(np.int64),
         )
         return pa.table(
-            [block["doc_id"], block["digest"], np.diff(sets.offsets), signatures],
+            [block["doc_id"], block["digest"], sizes, signatures],
             names=["doc_id", "digest", "n_shingles", "signatures"],
         )
 
@@ -127,18 +127,22 @@ def _join(posting: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     # Those left out of their family's main group get tiles of their own, so few tiles must meet.
     family = F.xxhash64("family", F.col("label") <= F.col("family"))
     regrouped = _with_tile_count(labelled.drop("n_tiles").withColumn("family", family))
-    tiled = regrouped.select("doc_id", "label", "first_tile", _tile(0).alias("tile"))
+    load = F.sum(_load()).over(Window.partitionBy("tile")).alias("load")
+    tiled = regrouped.withColumn("tile", _tile(0))["doc_id", "label", "first_tile", "tile", load]
     unsettled = _unsettled(staged(tiled.join(posting.drop("n_shingles"), "doc_id"), "tiles"))
-    return found if unsettled.isEmpty() else merged(found, verify(_tile_pairs(unsettled)))
+    return found if unsettled.isEmpty() else merged(found, verify(_meetings(unsettled)))
 
 
 def _postings(docs: DataFrame) -> DataFrame:
     return docs.withColumn("signature", F.explode("signatures")).drop("signatures")
 
 
+def _load() -> Column:
+    return F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_DOCS))
+
+
 def _with_tile_count(docs: DataFrame) -> DataFrame:
-    load = F.sum(F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_DOCS)))
-    counts = docs.groupBy("family").agg(F.ceil(load / TILE_SHINGLES).alias("n_tiles"))
+    counts = docs.groupBy("family").agg(F.ceil(F.sum(_load()) / TILE_SHINGLES).alias("n_tiles"))
     large = staged(counts.where(F.col("n_tiles") > 1), "large-families")
     return look_up(docs, large, "family", "doc_id", "left").fillna({"n_tiles": 1})
 
@@ -157,24 +161,28 @@ def _unsettled(docs: DataFrame) -> DataFrame:
 
 
 def _tile_pairs(postings: DataFrame) -> DataFrame:
-    """A ``cell`` of documents for every two tiles in which different groups post one signature."""
-    present = staged(postings.select("signature", "tile", "label").distinct(), "open-tiles")
+    """Tiles in which different groups post one signature: a ``host`` and a smaller ``guest``."""
     # Of any two groups one is not the signature's largest, so that one need not be paired up.
-    sizes = present.groupBy("signature", "label").count()
+    sizes = postings.groupBy("signature", "label").count()
     main = sizes.groupBy("signature").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    hot = hot_keys(present, "signature")
-    strays = (
-        salted_join(present, main, "signature", "inner", hot, "tile")
-        .where(F.col("label") != F.col("main"))
-        .select("signature", F.col("tile").alias("stray_tile"), F.col("label").alias("stray"))
-    )
-    pairs = (
-        salted_join(present, strays, "signature", "inner", hot, "tile")
-        .where(F.col("label") != F.col("stray"))
-        .select(F.sort_array(F.array_distinct(F.array("tile", "stray_tile"))).alias("tiles"))
+    has_strays = F.bool_or(F.col("label") != F.col("main")).alias("has_strays")
+    by_tile = _salted(postings, main, "signature").groupBy("signature", "tile", "load")
+    present = staged(by_tile.agg(has_strays), "open-tiles")
+    sized = F.struct("load", "tile")
+    strays = present.where("has_strays").select("signature", sized.alias("stray"))
+    return (
+        salted_join(present, strays, "signature", "inner", hot_keys(present, "signature"), "tile")
+        .select(F.greatest(sized, "stray").alias("host"), F.least(sized, "stray").alias("guest"))
         .distinct()
     )
-    cells = pairs.select(F.xxhash64("tiles").alias("cell"), F.explode("tiles").alias("tile"))
+
+
+def _meetings(postings: DataFrame) -> DataFrame:
+    """The documents of each ``cell``, in which a host meets about a tile's load of its guests."""
+    n_cells = F.ceil(F.sum("guest.load").over(Window.partitionBy("host")) / TILE_SHINGLES)
+    cell = F.xxhash64("host.tile", F.pmod("guest.tile", n_cells))
+    tiles = F.explode(F.array("host.tile", "guest.tile")).alias("tile")
+    cells = _tile_pairs(postings).withColumn("cell", cell).select("cell", tiles).distinct()
     members = postings.select("doc_id", "label", "tile").distinct()
     return staged(members.join(cells, "tile").drop("tile"), "cells")
 
@@ -184,10 +192,12 @@ def _verify(texts: DataFrame, similarity: Similarity, members: DataFrame) -> Dat
 
     def link(cell: pa.Table) -> pa.Table:
         before = cell["label"].to_numpy()
-        after = similarity.connect(similarity.shingle_sets(cell["text"]), before)
+        after = similarity.connect(similarity.shingle_sets(cell["text"].combine_chunks()), before)
         _, once = np.unique(before, return_index=True)
         moved = once[before[once] != after[once]]
         return pa.table({"node": before[moved], "root": after[moved]})
 
-    cells = texts.join(broadcast_if_small(members), "doc_id").drop("doc_id").groupBy("cell")
+    placed = texts.join(broadcast_if_small(members), "doc_id").drop("doc_id")
+    # Copies compress so well that Spark, which sizes tasks by bytes, would give them too few.
+    cells = placed.repartition(shuffle_partitions(texts.sparkSession), "cell").groupBy("cell")
     return connected_components(cells.applyInArrow(link, "node long, root long"))

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reviewtide.llm.arrays import mix, offsets_of, owners, runs
+from reviewtide.llm.arrays import mix, offsets_of, owners, runs, slices
 from reviewtide.llm.words import split_words, window_hashes
 
 # Band ``j`` holds the sets of up to ``FIRST_BAND * 2**j`` shingles that no lower band holds.
@@ -26,6 +26,8 @@ FIRST_BAND = 128
 # Spare blocks let a set leave out those that it shares with many others.
 BLOCKS_PER_DIFFERENCE = 1.75
 BITS_PER_SHINGLE = 8
+# So much text is sketched at once that the working arrays stay in the processor's cache.
+BYTES_AT_ONCE = 1024 * 1024
 
 
 class ShingleSets(NamedTuple):
@@ -59,9 +61,9 @@ class Similarity:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
         object.__setattr__(self, "threshold", Fraction(self.threshold).limit_denominator(10**6))
 
-    def shingle_sets(self, texts: pa.ChunkedArray) -> ShingleSets:
+    def shingle_sets(self, texts: pa.Array) -> ShingleSets:
         """Each text's distinct shingles as 64-bit hashes; a short text is a single shingle."""
-        words = split_words(pc.ascii_lower(texts).combine_chunks())
+        words = split_words(pc.ascii_lower(texts))
         n_words = np.diff(words.offsets)
         padding = np.where(n_words > 0, np.maximum(self.width - n_words, 0), 0)
         padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], padding), 0)
@@ -77,6 +79,18 @@ class Similarity:
         top, bottom = self.threshold.as_integer_ratio()
         return size_sum * (bottom - top) // (bottom + top)
 
+    def sketch_texts(self, docs: pa.Table) -> tuple[np.ndarray, Sketches]:
+        """The size of each document's set, and the sketches of all sets."""
+        parts, done = [], 0
+        for batch in slices(docs.to_batches(), size=BYTES_AT_ONCE):
+            sets = self.shingle_sets(batch["text"])
+            members, allowance, signatures, offsets = self.sketches(sets)
+            sizes, counts = np.diff(sets.offsets), np.diff(offsets)
+            parts.append((sizes, members + done, allowance, signatures, counts))
+            done += len(batch)
+        sizes, members, allowance, signatures, counts = map(np.concatenate, zip(*parts))
+        return sizes, Sketches(members, allowance, signatures, offsets_of(counts))
+
     def sketches(self, sets: ShingleSets) -> Sketches:
         """A pair meets in the band of its larger set, so a set is sketched for each such band."""
         top, bottom = self.threshold.as_integer_ratio()

@@ -95,7 +95,7 @@ def test_the_smallest_id_of_each_group_stays(spark):
 def test_similar_sets_lack_few_of_each_others_blocks(common, extra, other_extra, threshold):
     similarity, words = Similarity(1, threshold), [str(number) for number in range(1300)]
     texts = [words[: common + extra], words[:common] + words[1200 : 1200 + other_extra]]
-    sets = similarity.shingle_sets(pa.chunked_array([[" ".join(text) for text in texts]]))
+    sets = similarity.shingle_sets(pa.array([" ".join(text) for text in texts]))
     similar = Fraction(common, common + extra + other_extra) >= similarity.threshold
     assert similarity.connect(sets, np.array([1, 2])).tolist() == [1, 2 - similar]
     sketches = similarity.sketches(sets)
