@@ -18,27 +18,16 @@ from pyspark.sql import functions as F
 
 from reviewtide.cluster import shuffle_partitions
 from reviewtide.llm.arrays import binary_array, flat_bytes, runs
+from reviewtide.llm.sizes import corpus_bytes
 
 BLOCK_BYTES = 8 * 1024 * 1024
 SMALLEST_BLOCK_BYTES = 256 * 1024
-# What a row weighs besides its text, so that empty documents fill blocks too.
-ROW_BYTES = 64
 REPLY = np.dtype([("key", "<u4"), ("answer", "<i8")])
 
 Report = Callable[[pa.Table], tuple[np.ndarray, dict[str, np.ndarray]]]
 Decide = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def row_bytes() -> Column:
-    """What a document weighs in a task's memory."""
-    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
-
-
-def corpus_bytes(docs: DataFrame, weight: Column | None = None) -> int:
-    """What all documents weigh, by their texts or by a stored ``weight``; 1 if there are none."""
-    return docs.agg(F.sum(row_bytes() if weight is None else weight)).first()[0] or 1
-
-
 @dataclass(frozen=True)
 class Census:
     """The layout of one census: how many blocks there are, and with that how many ranges."""

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from reviewtide.cluster import broadcast_if_small, shuffle_partitions, staged
 from reviewtide.llm.arrays import offsets_of, owners, ranges, runs
-from reviewtide.llm.census import Census, answers, row_bytes
+from reviewtide.llm.census import Census, answers
 from reviewtide.llm.components import connected_components, follow, merged
 from reviewtide.llm.parity import Similarity
+from reviewtide.llm.sizes import row_bytes
 from reviewtide.operators.skew import hot_keys, look_up, salted_join
 
 TILE_SHINGLES = 256 * 1024

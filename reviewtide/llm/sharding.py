@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.cluster import broadcast_if_small, materialize, shuffle_partitions
-from reviewtide.llm.census import corpus_bytes
+from reviewtide.llm.sizes import corpus_bytes
 from reviewtide.operators.ordering import SLICE, running_totals
 
 BUCKET_BYTES = 4 * 1024 * 1024
