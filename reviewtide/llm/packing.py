@@ -11,7 +11,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,8 +86,9 @@ def pack_documents(
         lane, filled = [], 0
         for batch in slices(batches):
             ids, edges = encoder.encode(batch["text"])
-            doc_ids = pa.concat_arrays([batch["doc_id"]])
-            lane.append((doc_ids, np.insert(ids, edges[1:], end_id), np.diff(edges) + 1))
+            # A copy, since a view would keep the whole batch of texts in memory.
+            keys = batch.drop_columns("text").take(np.arange(len(batch)))
+            lane.append((keys, np.insert(ids, edges[1:], end_id), np.diff(edges) + 1))
             filled += len(ids) + len(batch)
             if filled >= lane_tokens:
                 yield lane
@@ -97,25 +97,27 @@ def pack_documents(
             yield lane
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_sequence = TaskContext.get().partitionId() << 32
+        used = 0
         for lane in lanes(batches):
-            doc_ids, ids, doc_tokens = zip(*lane)
+            keys, ids, doc_tokens = zip(*lane)
             doc_tokens = np.concatenate(doc_tokens)
             rows, starts, lengths, slots = _arrange(doc_tokens, capacity, slack)
+            sources = pa.concat_batches(keys).take(rows)
             yield pa.record_batch(
                 {
-                    "doc_id": pa.concat_arrays(doc_ids).take(rows),
+                    "doc_id": sources["doc_id"],
                     "start": starts,
                     "length": lengths,
                     "doc_tokens": doc_tokens[rows],
-                    "sequence_id": first_sequence + slots // capacity,
+                    "sequence_id": sources["first_sequence"].to_numpy() + used + slots // capacity,
                     "offset": slots % capacity,
                     "ids": binary_array(np.concatenate(ids, dtype="<u4"), offsets_of(lengths)),
                 }
             )
-            first_sequence += slots.max() // capacity + 1
+            used += slots.max() // capacity + 1
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    first_sequence = F.shiftleft(F.spark_partition_id().cast("long"), 32).alias("first_sequence")
+    texts = docs.select(F.col("doc_id").cast("long"), first_sequence, "text")
     return texts.sortWithinPartitions(F.xxhash64("doc_id", "text")).mapInArrow(pack, PIECES)
 
 

@@ -138,7 +138,7 @@ def test_documents_can_be_read_back_from_padded_sequences(spark, monkeypatch, sl
     assert slack < 1 or all(row.start % 100 == 0 for row in placed)
     reordered = docs.sortWithinPartitions("text").checkpoint()
     again = pack_documents(reordered, PACKING, 1, 100, slack, lane_tokens=3000)
-    assert in_any_order(again.collect()) == in_any_order(placed)
+    assert in_any_order(again.coalesce(1).collect()) == in_any_order(placed)
 
 
 def test_queries_on_sample_documents(spark, sample_dir):
