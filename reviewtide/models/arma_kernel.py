@@ -14,6 +14,9 @@ import numpy as np
 MIN_GAIN = 1e-4
 DIFFERENCE_STEP = 2e-5
 DAMPINGS = np.array([1e-6, 1e-3, 1e-2, 1e-1, 1.0, 1e1, 1e2, 1e3, 1e5])
+# Beside a unit root, numerical derivatives overstate the curvature and steps come out far too
+# short. So the least damped step is also tried at these lengths.
+STRETCHES = np.array([4.0, 16.0, 64.0])
 # Bounds that keep the autoregressive and moving-average roots just off the unit circle.
 MAX_SEARCH_AR, MAX_MA_ROOT = 5.0, 1 - 1e-6
 # A fit has converged if moving any one coefficient by the first number gains less than the second.
@@ -125,7 +128,7 @@ def _best(batch: Batch, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _newton_steps(batch: Batch, points: np.ndarray) -> np.ndarray:
-    """One uphill step of at most unit length per damping, from numerical derivatives."""
+    """Uphill steps of at most unit length, one per damping and stretch, from numerical derivatives."""
     axes = np.eye(4)
     rows, columns = np.array(list(combinations(range(4), 2))).T
     offsets = np.vstack([axes, axes[rows] + axes[columns]])
@@ -141,6 +144,7 @@ def _newton_steps(batch: Batch, points: np.ndarray) -> np.ndarray:
     slopes = np.einsum("sij,si->sj", directions, gradient)
     strides = slopes[:, None] / (np.abs(bends)[:, None] + DAMPINGS[:, None])
     steps = np.einsum("sij,sdj->sdi", directions, strides)
+    steps = np.hstack([steps, steps[:, :1] * STRETCHES[:, None]])
     return steps / np.maximum(1, np.linalg.norm(steps, axis=-1, keepdims=True))
 
 

@@ -169,9 +169,9 @@ def test_a_fit_does_not_depend_on_the_series_beside_it(spark, sample_dir):
 
 
 def test_a_slow_search_runs_to_its_end_and_one_cut_short_has_not_converged(spark):
-    walks = np.random.default_rng(0).normal(size=(120, 45))
+    noise = np.random.default_rng(0).normal(size=(60, 300))
     full, cut = (
-        by_series(arima.fit_arima(histories_of(spark, *walks), max_steps=steps))
+        by_series(arima.fit_arima(histories_of(spark, *noise), max_steps=steps))
         for steps in (arima.MAX_STEPS, 50)
     )
     slow = [key for key in full if full[key].log_likelihood > cut[key].log_likelihood]
