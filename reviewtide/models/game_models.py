@@ -6,11 +6,11 @@ iterations, in which tasks sum the loss and its derivatives over whichever rows
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from reviewtide.cluster import materialize
+from reviewtide.models.newton import MAX_ITERATIONS, advance, as_numbers, loss_sums, minimize
 from reviewtide.operators.features import MODEL_INPUTS, input_vector, scaling_statistics
 from reviewtide.operators.metrics import roc_auc
 from reviewtide.operators.ordering import number_within
@@ -28,9 +29,6 @@ from reviewtide.schemas import DOUBLE, FLAG, LONG, record
 
 # The most training rows that one task fits on its own: about 16 MB of inputs.
 ROWS_PER_TASK = 100_000
-MAX_ITERATIONS = 1_000
-# The search ends when a full step promises less than this share of the objective.
-TOLERANCE = 1e-12
 
 # The best coefficients so far with their objective, and the coefficients to try next.
 SEARCH = record(
@@ -105,13 +103,9 @@ def _terms() -> Column:
 
 
 def _fit_small_game(examples: pa.Table) -> pa.Table:
-    terms, labels, weights = (_array(examples, name) for name in ("terms", "label", "weight"))
-    origin = np.zeros(terms.shape[1])
-    search = {"appid": examples["appid"][0], "best": origin, "objective": np.inf, "trial": origin}
-    for _ in range(MAX_ITERATIONS):
-        search = _advance(search, _loss_sums(terms, labels, weights, search["trial"]))
-        if search["done"]:
-            break
+    terms, labels, weights = (as_numbers(examples, name) for name in ("terms", "label", "weight"))
+    fitted = minimize(partial(loss_sums, terms, labels, weights), terms.shape[1])
+    search = fitted | {"appid": examples["appid"][0]}
     return pa.Table.from_pylist([search], to_arrow_schema(SEARCH))
 
 
@@ -140,10 +134,10 @@ def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The sums of each stretch of one game's rows; they lie together, having been sorted."""
     for batch in batches:
         names = ("appid", "terms", "label", "weight", "trial")
-        appids, terms, labels, weights, trials = (_array(batch, name) for name in names)
+        appids, terms, labels, weights, trials = (as_numbers(batch, name) for name in names)
         starts = np.flatnonzero(np.append(True, appids[1:] != appids[:-1]))
         sums = [
-            _loss_sums(terms[start:end], labels[start:end], weights[start:end], trials[start])
+            loss_sums(terms[start:end], labels[start:end], weights[start:end], trials[start])
             for start, end in pairwise([*starts, len(appids)])
         ]
         yield pa.record_batch({"appid": appids[starts], "sums": sums})
@@ -151,39 +145,5 @@ def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _advance_games(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for games in batches:
-        advanced = [_advance(game, np.array(game["sums"])) for game in games.to_pylist()]
+        advanced = [advance(game, np.array(game["sums"])) for game in games.to_pylist()]
         yield pa.RecordBatch.from_pylist(advanced, to_arrow_schema(SEARCH))
-
-
-def _array(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
-    """A column of numbers as a vector, or a column of arrays as a matrix."""
-    if pa.types.is_list(rows[name].type):
-        return pc.list_flatten(rows[name]).to_numpy().reshape(len(rows), -1)
-    return rows[name].to_numpy()
-
-
-def _loss_sums(
-    terms: np.ndarray, labels: np.ndarray, weights: np.ndarray, coefficients: np.ndarray
-) -> np.ndarray:
-    """The weighted log loss, its gradient and its Hessian, as one vector that adds up over rows."""
-    log_odds = terms @ coefficients
-    softplus = np.logaddexp(0, log_odds)
-    chance = np.exp(log_odds - softplus)
-    loss = weights @ (softplus - labels * log_odds)
-    gradient = terms.T @ (weights * (chance - labels))
-    hessian = (terms.T * (weights * chance * (1 - chance))) @ terms
-    return np.concatenate([[loss], gradient, hessian.ravel()])
-
-
-def _advance(search: dict, sums: np.ndarray) -> dict:
-    """Take a Newton step from a trial that improved, or retreat halfway from one that did not."""
-    trial = np.array(search["trial"])
-    width = len(trial)
-    penalty = np.append(np.ones(width - 1), 0)
-    reached = sums[0] + penalty @ trial**2 / 2
-    if reached > search["objective"] * (1 + TOLERANCE):
-        return search | {"trial": (trial + search["best"]) / 2, "done": False}
-    gradient = sums[1 : width + 1] + penalty * trial
-    step = np.linalg.solve(sums[width + 1 :].reshape(width, width) + np.diag(penalty), gradient)
-    done = bool(gradient @ step <= TOLERANCE * reached)
-    return search | {"best": trial, "objective": reached, "trial": trial - step, "done": done}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.cluster import materialize, run_together, small_frame
 from reviewtide.models import classifiers
-from reviewtide.models.classifiers import Classifier, TrainingSet
+from reviewtide.models.classifiers import Classifier, Model, TrainingSet
 from reviewtide.models.evaluation import evaluation_document, export_evaluation
 from reviewtide.operators import metrics
 from reviewtide.operators.features import choose_inputs, with_verdict
@@ -24,7 +24,7 @@ from reviewtide.sources.tables import publish
 
 log = logging.getLogger(__name__)
 
-LineUp = Mapping[str, Callable[[TrainingSet, Sequence[str]], Classifier]]
+LineUp = Mapping[str, Callable[[TrainingSet, Sequence[str]], Model]]
 
 LOGISTIC, FOREST = "logistic_regression", "random_forest"
 CORE_MODELS = {LOGISTIC: classifiers.fit_logistic, FOREST: classifiers.fit_forest}
@@ -115,7 +115,7 @@ class Experiment:
 
     def _trial(
         self, models: LineUp, model: str, split: str, inputs: Sequence[str]
-    ) -> tuple[Classifier | None, DataFrame]:
+    ) -> tuple[Model | None, DataFrame]:
         train, test = self.hold_outs[split]
         fitted = models[model](train, inputs) if train else None
         cases = classifiers.predict(fitted, test).select(
