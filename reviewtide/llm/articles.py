@@ -22,6 +22,8 @@ CONTAINER_TAGS = frozenset("article body center div form main section td".split(
 BODY_SHARE = 0.7
 RECURRING_WEIGHT = 0.1
 MAX_LINK_SHARE = 0.5
+# Recurring containers that hold more of an article than this are part of it.
+MAX_BOX_SHARE = 0.4
 # An article that is site-wide to this extent has been published many times; it is not a template.
 REPUBLISHED_SHARE = 0.8
 
@@ -37,6 +39,7 @@ class Page:
         self._sizes = np.array([len(block.text) for block in self.blocks], np.int64)
         self._chars_before = offsets_of(self._sizes)
         self._headlines_before = offsets_of(self._within(e for e in self.elements if e.tag == "h1"))
+        self._containers = [e for e in self.elements if e.tag in CONTAINER_TAGS]
         self._marked = self._marked_article()
         self.aside = self._within(filter(self._is_aside, self.elements))
 
@@ -44,7 +47,7 @@ class Page:
         """The article's blocks, and how many others went with a template subtree.
 
         Subtrees are given by their digests. Around the article, every recurring one is deleted.
-        Within it only site-wide ones are, since articles do quote each other.
+        Within it a recurring box is, but a paragraph only if site-wide: articles quote each other.
         """
         repeated = self._within(e for e in self.elements if e.digest in recurring)
         everywhere = self._within(e for e in self.elements if e.digest in site_wide)
@@ -54,7 +57,11 @@ class Page:
         inner = self._sizes * (body & ~self.aside)
         if inner[everywhere].sum() >= REPUBLISHED_SHARE * inner.sum():
             everywhere &= ~body
-        template = everywhere | (repeated & ~body)
+        boxes = self._within(e for e in self._containers if e.digest in recurring)
+        boxed = inner[boxes].sum()
+        if boxed and (boxed > MAX_BOX_SHARE * inner.sum() or self._paragraphs_are_boxes(inner)):
+            boxes &= ~body
+        template = everywhere | boxes | (repeated & ~body)
         kept = scope & ~template & ~self.aside & ~self._menus(links, body)
         return [self.blocks[at].text for at in np.flatnonzero(kept)], int(template.sum())
 
@@ -70,6 +77,9 @@ class Page:
     def _has_headline(self, element: Element) -> bool:
         return self._headlines_before[element.after] > self._headlines_before[element.first]
 
+    def _paragraphs_are_boxes(self, inner: np.ndarray) -> bool:
+        return inner[self._within(e for e in self.elements if e.tag == "p")].sum() < inner.sum() / 2
+
     def _marked_article(self) -> Element | None:
         headed = [e for e in self.elements if e.tag == "article" and self._has_headline(e)]
         mains = [e for e in self.elements if "main" in (e.tag, e.attributes.get("role"))]
@@ -100,16 +110,41 @@ class Page:
         scope = self._within([self._marked]) if self._marked else np.ones(len(own), bool)
         if self._marked and self._marked.tag == "article":
             return scope, scope
-        own_before = offsets_of((own * scope).astype(np.int64))
+        own = own * scope
         articles = scope & self._within(e for e in self.elements if e.tag == "article")
-        if own[articles].sum() > own_before[-1] / 2:
+        if own[articles].sum() > own.sum() / 2:
             return articles | scope & (np.diff(self._headlines_before) > 0), articles
-        # Elements are listed as they end, so the first that holds enough is the innermost.
-        for element in self.elements:
-            held = own_before[element.after] - own_before[element.first]
-            if element.tag in CONTAINER_TAGS and held > BODY_SHARE * own_before[-1]:
-                return scope, self._within([element])
-        return scope, scope
+        body = self._unmarked_body(own)
+        return (scope & ~self._beside(body), self._within([body])) if body else (scope, scope)
+
+    def _unmarked_body(self, own: np.ndarray) -> Element | None:
+        """The parent of most text if it has a headline, else the innermost that holds enough."""
+        # Elements are listed as they end, so inner ones come first.
+        nearest = np.full(len(own), len(self._containers))
+        for number, container in reversed(list(enumerate(self._containers))):
+            nearest[container.first : container.after] = number
+        richest = np.bincount(nearest, own, minlength=1).argmax()
+        if richest < len(self._containers) and self._has_headline(self._containers[richest]):
+            return self._containers[richest]
+        before = offsets_of(own.astype(np.int64))
+        for container in self._containers:
+            if before[container.after] - before[container.first] > BODY_SHARE * before[-1]:
+                return container
+        return None
+
+    def _beside(self, body: Element) -> np.ndarray:
+        """The blocks of containers named unlike the body's, but for its headline and lead."""
+
+        def name(element: Element) -> str:
+            return element.attributes.get("class") or element.attributes.get("id", "")
+
+        touching = (e for e in self._containers if e.first < body.after and body.first < e.after)
+        familiar = {"", *map(name, touching)}
+        beside = self._within(e for e in self._containers if name(e) not in familiar)
+        headlines = np.flatnonzero((np.diff(self._headlines_before) * ~self.aside)[: body.first])
+        if len(headlines) and not self._has_headline(body):
+            beside[headlines[-1] : body.first] = False
+        return beside
 
     def _menus(self, links: np.ndarray, body: np.ndarray) -> np.ndarray:
         """Blocks that are mostly links: any around the body, and runs in an unmarked one."""

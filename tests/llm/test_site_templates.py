@@ -53,11 +53,22 @@ def site_page(story, page_id, offer=0):
             <aside>More</aside>""",
             ["Title", "The story has a link in it."],
         ),
+        (
+            """<div class=a><h1>Title</h1><p>A short story</div>
+            <div class=b><div><p>First reader</div><div><p>Second reader</div></div>""",
+            ["Title", "A short story"],
+        ),
+        (
+            f"""<div class=a>Hi</div><h1>Title</h1><div class=b>Lead</div>
+            <div class=c><p>{prose(1, 30)}</div><div class=c><p>End</div><div class=d>Bye</div>""",
+            ["Title", "Lead", prose(1, 30), "End"],
+        ),
+        ("", []),
         ("<nav>Menu</nav><article></article><footer>End</footer>", []),
         ("<div>" * 20_000 + "deep" + "</p>" * 20_000, ["deep"]),
         ("&#" + "9" * 5000 + ";", ["\N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_markup_alone(source, blocks):
     assert article_of(source) == blocks
@@ -90,6 +101,12 @@ def test_an_article_that_fills_its_host_is_not_a_template():
     assert page.article(everywhere, everywhere) == (["Title", prose(1, 50), "Edit"], 1)
 
 
+def test_inside_an_article_a_recurring_box_goes_but_a_recurring_paragraph_stays():
+    page = Page(f"<article><div><p>Offer</div><p>Quote<h1>Title</h1><p>{prose(1, 50)}</article>")
+    recurring = {element.digest for element in page.elements[:3]}
+    assert page.article(recurring, set()) == (["Quote", "Title", prose(1, 50)], 1)
+
+
 def test_odd_rows(spark):
     long = [prose(seed, 20) for seed in range(5000)]
     cases = [
