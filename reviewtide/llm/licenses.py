@@ -6,28 +6,33 @@ between ``t / (2 - t)`` and ``(2 - t) / t`` times a template's bigrams. It also
 share of the template's own bigrams, so it cannot lack all of the template's longest words.
 """
 
+import json
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtide.cluster import broadcast_if_small, small_frame
+from reviewtide.cluster import broadcast_if_small
 from reviewtide.llm.license_texts import standard_templates
 
 # Patterns in lower-cased text that do not tell licences apart, with what they become.
 REWRITES = (
-    (r"(?:copyright|©)[ ©(c)]*\d{4}[^\n]*?(?:\. |(?=\n|all rights|$))", ""),
+    (r"(?:\bcopyright|©)[ ©(c)]*\d{4}[^\n]*?(?:\. |(?=\n| all rights|$))", " "),
     (r"licence", "license"),
 )
 # Where sentences, lines and paragraphs end. A line without a word separates paragraphs.
 PASSAGE_ENDS = (r"[.!?]\s", r"[.!?]\s|\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
+# English words that nearly every text has, and that therefore make poor keywords.
+COMMON_WORDS = frozenset("a and by for in is it of or that the this to with".split())
 TOLERANCE = 1e-9
 
 
 def find_notices(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.8
 ) -> DataFrame:
-    """Each ``doc_id`` and normalised ``notice`` in it, with the nearest ``license`` and its ``dice``.
+    """Each ``doc_id`` and normalised ``notice`` in it, with its nearest ``license`` and ``dice``.
 
     ``templates`` are pairs of a licence and its wording; by default, the standard ones. Case,
     punctuation and statements of copyright are ignored. Of equally near licences the first by name
@@ -37,20 +42,18 @@ def find_notices(
         raise ValueError("threshold must be above 0 and at most 1")
     least_share = threshold / (2 - threshold) - TOLERANCE
     given = standard_templates() if templates is None else templates
-    worded = small_frame(docs.sparkSession, given, "license string, text string").select(
-        "license", _words(_normalised("text")).alias("words")
-    )
-    keywords = sorted({key for row in worded.collect() for key in _keywords(row.words, least_share)})
-
-    def has_keyword(words: Column) -> Column:
-        return F.exists(words, lambda word: word.isin(keywords))
+    worded = _template_words(docs.sparkSession, given)
+    wordings = [row.words for row in worded.collect()]
+    keywords = sorted({word for words in wordings for word in _keywords(words, least_share)})
+    keyword = _pattern_of(keywords)
 
     parts = F.concat(F.array("text"), *(F.split("text", end) for end in PASSAGE_ENDS))
+    candidates = F.filter(F.array_distinct(parts), lambda part: part.rlike(keyword))
     passages = (
-        docs.select("doc_id", _normalised("text").alias("text"))
-        .where(has_keyword(_words("text")))
-        .select("doc_id", F.explode(F.transform(F.array_distinct(parts), _words)).alias("words"))
-        .where((F.size("words") > 1) & has_keyword(F.col("words")))
+        docs.where(F.lower("text").rlike(keyword))
+        .select("doc_id", _normalised("text").alias("text"))
+        .select("doc_id", F.explode(F.transform(candidates, _words)).alias("words"))
+        .where(F.size("words") > 1)
         .withColumn("bigrams", _bigrams(F.col("words")))
         .withColumn("band", _band(F.size("bigrams")))
     )
@@ -87,7 +90,13 @@ def scan_licenses(
     )
 
 
-def _normalised(column: str) -> Column:
+def _template_words(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    pairs = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
+    rows, pair = spark.range(1, numPartitions=1).select(F.explode(pairs)), F.col("col")
+    return rows.select(pair[0].alias("license"), _words(_normalised(pair[1])).alias("words"))
+
+
+def _normalised(column: Column | str) -> Column:
     text = F.lower(column)
     for pattern, replacement in REWRITES:
         text = F.regexp_replace(text, pattern, replacement)
@@ -101,7 +110,8 @@ def _words(text: Column | str) -> Column:
 def _bigrams(words: Column) -> Column:
     count = F.greatest(F.size(words) - 1, F.lit(0))
     firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
-    return F.array_distinct(F.zip_with(firsts, seconds, lambda one, two: F.concat_ws(" ", one, two)))
+    pairs = F.zip_with(firsts, seconds, lambda first, second: F.concat_ws(" ", first, second))
+    return F.array_distinct(pairs)
 
 
 def _band(size: Column) -> Column:
@@ -111,11 +121,12 @@ def _band(size: Column) -> Column:
 def _by_size_band(templates: DataFrame, least_share: float) -> DataFrame:
     """Each template's bigrams, once for every band of sizes in which a passage could match it."""
     size = F.size("template")
+    smallest, largest = F.ceil(size * least_share), F.floor(size / least_share)
     return (
         templates.where(F.size("words") > 1)
         .select("license", _bigrams(F.col("words")).alias("template"))
-        .withColumns({"min_size": F.ceil(size * least_share), "max_size": F.floor(size / least_share)})
-        .withColumn("band", F.explode(F.sequence(_band(F.col("min_size")), _band(F.col("max_size")))))
+        .withColumns({"min_size": smallest, "max_size": largest})
+        .withColumn("band", F.explode(F.sequence(_band(smallest), _band(largest))))
     )
 
 
@@ -123,13 +134,22 @@ def _keywords(words: list[str], least_share: float) -> Iterator[str]:
     """A template's longest words, until too few of its bigrams are left without them."""
     left = set(zip(words, words[1:]))
     needed = max(1, least_share * len(left))
-    for word in sorted(set(words), key=lambda word: (-len(word), word)):
+    for word in sorted(set(words), key=lambda word: (word in COMMON_WORDS, -len(word), word)):
         if len(left) < needed:
             return
         left = {bigram for bigram in left if word not in bigram}
         yield word
 
 
+def _pattern_of(keywords: list[str]) -> str:
+    """A pattern for sorted keywords in either spelling, which tries each first letter only once."""
+    branches = (
+        f"{first}(?:{'|'.join(word[1:] for word in words)})"
+        for first, words in groupby(keywords, itemgetter(0))
+    )
+    return f"(?<![a-z])(?:{'|'.join(branches)})(?![a-z])".replace("icense", "icen[cs]e")
+
+
 def _nearest() -> list[Column]:
     best = F.min_by("license", F.struct(-F.col("dice"), "license"))
     return [best.alias("license"), F.max("dice").alias("dice")]
