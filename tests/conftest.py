@@ -6,7 +6,11 @@ from reviewtide.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import write_tables
 
-JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+# Tests run many tiny jobs, for which the JVM's optimizing compiler costs more than it saves.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+)
 
 
 @pytest.fixture(scope="session")
