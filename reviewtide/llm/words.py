@@ -26,7 +26,7 @@ class Words(NamedTuple):
         return self.vocabulary_hashes()[self.codes]
 
     def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word, the same in every batch."""
+        """A 64-bit hash of each word of the vocabulary, the same in every batch."""
         spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
@@ -42,7 +42,7 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters, marks and digits, in lower case."""
+    """The runs of letters, marks and digits, in lower case. The vocabulary may repeat a word."""
     data, offsets = flat_bytes(texts)
     folded = np.frombuffer(data.tobytes().translate(_PLAIN_ASCII), np.uint8)
     spelled = split_words(binary_array(folded, offsets).view(pa.string()))
@@ -50,10 +50,14 @@ def plain_words(texts: pa.Array) -> Words:
     lowered = pc.utf8_lower(spelled.vocabulary)
     mixed = pc.invert(pc.utf8_is_alnum(lowered))
     spaced = pc.replace_substring_regex(lowered.filter(mixed), r"[^\pL\pM\pN]+", " ")
-    parts = split_words(pc.replace_with_mask(lowered, mixed, spaced))
-    starts, ends = parts.offsets[spelled.codes], parts.offsets[spelled.codes + 1]
-    codes = parts.codes[ranges(starts, ends)]
-    return Words(parts.vocabulary, codes, offsets_of(ends - starts)[spelled.offsets])
+    parts = pc.ascii_split_whitespace(pc.replace_with_mask(lowered, mixed, spaced))
+    is_word = pc.binary_length(parts.values).to_numpy() > 0
+    if len(is_word) == len(parts) and is_word.all():
+        return spelled._replace(vocabulary=parts.values)
+    edges = offsets_of(is_word)[parts.offsets.to_numpy()]
+    starts, ends = edges[spelled.codes], edges[spelled.codes + 1]
+    vocabulary = parts.values.filter(is_word)
+    return Words(vocabulary, ranges(starts, ends), offsets_of(ends - starts)[spelled.offsets])
 
 
 def _from_lists(lists: pa.ListArray) -> Words:
