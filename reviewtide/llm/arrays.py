@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays are many times the size of their text, so tasks take text in slices of this size.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 # 2**64 divided by the golden ratio: an odd number that spreads bits well when multiplied by.
 SPREADER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -17,11 +17,16 @@ def slices(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``column``; no row is ever cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in zip(*runs(np.cumsum(sizes) // (size or SLICE_BYTES))):
+        for start, end in zip(*runs(np.cumsum(_sizes(batch[column])) // (size or SLICE_BYTES))):
             yield batch.slice(start, end - start)
 
 
+def _sizes(values: pa.Array) -> np.ndarray:
+    if pa.types.is_list(values.type):
+        return np.diff(values.offsets) * values.type.value_type.byte_width
+    return pc.binary_length(values).fill_null(0).to_numpy()
+
+
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the offsets between them. A null has no bytes."""
     values = values.cast(pa.large_binary()).fill_null(b"")

@@ -19,12 +19,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewtide.llm.anchors import anchor_runs, string_hashes, whole_windows
-from reviewtide.llm.arrays import binary_array, flat_bytes, offsets_of, owners, ranges, runs
+from reviewtide.llm.arrays import binary_array, flat_bytes, offsets_of, owners, ranges, runs, slices
 from reviewtide.llm.bwt import smallest_label
 from reviewtide.llm.census import Census, answers
 
@@ -40,10 +40,8 @@ ANCHOR_FACTS = [("segment", "<u2"), ("weight", "<u2"), ("shared", "?")]
 # Routes are indexed together up to about this size, at which an index fits the processor's cache.
 INDEX_BYTES = 128 * 1024
 
-PASSAGES = (
-    "route long, passage binary, doc_id long, block int, starts array<long>, copies array<long>"
-)
 CUTS = "block int, starts array<long>, ends array<long>"
+PASSAGES = f"route long, passage binary, doc_id long, {CUTS}"
 FINDINGS = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -73,7 +71,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     )
 
 
-def _id_and_text() -> list:
+def _id_and_text() -> list[Column]:
     return [F.col("doc_id").cast("long"), F.col("text").cast("binary")]
 
 
@@ -140,78 +138,90 @@ def _choose_routes(records: np.ndarray, blocks: np.ndarray, starts: np.ndarray)
 
 
 def _passages(block: pa.Table, replies: pa.Table, census: Census, length: int) -> pa.Table:
-    """A block's distinct passages: at ``starts`` in their first document, elsewhere ``copies``."""
+    """A block's distinct passages, each with its ``starts`` in the first document that has it.
+
+    Later documents of the block lose it in any case. Their cuts follow in a row without a passage.
+    """
     doc_ids, data, offsets = _identified_texts(block)
-    starts, ends, routes = _routed_runs(data, offsets, replies, census, length)
-    source = memoryview(data)
+    compare = partial(_compare_spans, doc_ids, memoryview(data), offsets)
+    light, heavy = _routed_spans(data, offsets, replies, census, length)
+    # Copies go first, so that a text in a third of all documents is split into windows only once.
+    *_, is_heavy_copy = compare(heavy)
+    spans = np.hstack([light, _single_windows(data, heavy[:, ~is_heavy_copy], length)])
+    texts, holders, codes, is_copy = compare(spans)
+
+    starts, _, routes = spans[:, ~is_copy][:, np.argsort(codes[~is_copy])]
+    edges = offsets_of(np.bincount(codes[~is_copy]))
+    number = block["block"][0]
+    passages = {
+        "route": routes[edges[:-1]],
+        "passage": pa.array(texts, pa.binary()),
+        "doc_id": holders,
+        "block": pa.repeat(number, len(texts)),
+        "starts": pa.ListArray.from_arrays(edges, starts),
+    }
+    starts, ends, _ = np.hstack([heavy[:, is_heavy_copy], spans[:, is_copy]])
+    cuts = pa.table(_by_block([np.stack([np.full_like(starts, number.as_py()), starts, ends])]))
+    cuts = cuts.append_column("route", cuts["block"].cast(pa.int64()))
+    return pa.concat_tables([pa.table(passages), cuts], promote_options="default")
+
+
+def _compare_spans(
+    doc_ids: np.ndarray, data: memoryview, offsets: np.ndarray, spans: np.ndarray
+) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct texts and their first documents; each span's text and whether it comes later."""
     numbers: dict[bytes, int] = {}
-    spans = zip(starts.tolist(), (ends + length - 1).tolist())
-    codes = np.fromiter(
-        (numbers.setdefault(bytes(source[start:end]), len(numbers)) for start, end in spans),
-        np.int64,
-    )
-    order = np.lexsort((starts, codes))
-    starts, codes = starts[order], codes[order]
-    holders = doc_ids[offsets.searchsorted(starts, "right") - 1]
-    firsts, _ = runs(codes)
-    in_first = holders == holders[firsts][codes]
-
-    def listed(chosen: np.ndarray) -> pa.Array:
-        sizes = np.bincount(codes[chosen], minlength=len(numbers))
-        return pa.ListArray.from_arrays(offsets_of(sizes), starts[chosen])
-
-    return pa.table(
-        {
-            "route": routes[order[firsts]],
-            "passage": pa.array(list(numbers), pa.binary()),
-            "doc_id": holders[firsts],
-            "block": pa.repeat(block["block"][0], len(numbers)),
-            "starts": listed(in_first),
-            "copies": listed(~in_first),
-        }
-    )
+    starts, ends = map(memoryview, np.ascontiguousarray(spans[:2]))
+    texts = (bytes(data[start:end]) for start, end in zip(starts, ends))
+    codes = np.fromiter((numbers.setdefault(text, len(numbers)) for text in texts), np.int64)
+    holders = doc_ids[offsets.searchsorted(spans[0], "right") - 1]
+    first_holders = np.full(len(numbers), np.iinfo(np.int64).max)
+    np.minimum.at(first_holders, codes, holders)
+    return list(numbers), first_holders, codes, holders > first_holders[codes]
 
 
-def _routed_runs(
+def _routed_spans(
     data: np.ndarray, offsets: np.ndarray, replies: pa.Table, census: Census, length: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, end and route of each run of windows that travel together."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts, ends and routes of the spans that travel whole, and of those that must not."""
     starts, ends, anchors = anchor_runs(data, offsets, length)
     keys = census.keys(anchors)
     replied = answers(replies, keys)
-
-    heavy = replied == BY_WINDOW
-    singles = ranges(starts[heavy], ends[heavy])
-    single_routes = np.empty(0, np.int64)
-    if len(singles):
-        covered = ranges(starts[heavy], ends[heavy] + length - 1)
-        whole = whole_windows(offsets_of(ends[heavy] - starts[heavy] + length - 1), length)
-        single_routes = string_hashes(data[covered], length)[np.flatnonzero(whole)].view(np.int64)
-
-    light = (replied != 0) & ~heavy
-    starts, ends = starts[light], ends[light]
-    routes = np.where(replied == BY_ANCHOR, ~keys, replied)[light]
-    skipped = starts - offsets_of(ends - starts)[:-1]
-    first, after = runs(routes, skipped)
-    return (
-        np.append(starts[first], singles),
-        np.append(ends[after - 1], singles + 1),
-        np.append(routes[first], single_routes),
-    )
+    starts, ends, keys, replied = (column[replied != 0] for column in (starts, ends, keys, replied))
+    routes = np.where(replied > 0, replied, ~keys)
+    # Neighbouring runs have the same number of unshared windows before them.
+    first, after = runs(routes, starts - offsets_of(ends - starts)[:-1])
+    spans = np.stack([starts[first], ends[after - 1] + length - 1, routes[first]])
+    is_heavy = replied[first] == BY_WINDOW
+    return spans[:, ~is_heavy], spans[:, is_heavy]
+
+
+def _single_windows(data: np.ndarray, spans: np.ndarray, length: int) -> np.ndarray:
+    """Each window of the spans as a span of its own, with its hash for a route."""
+    starts, ends, _ = spans
+    if not len(starts):
+        return spans
+    hashes = string_hashes(data[ranges(starts, ends)], length).view(np.int64)
+    whole = np.flatnonzero(whole_windows(offsets_of(ends - starts), length))
+    windows = ranges(starts, ends - length + 1)
+    return np.stack([windows, windows + length, hashes[whole]])
 
 
 def _find_cuts(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream passages in order of route, text and document, and index whole routes at a time."""
     unfinished = []
-    for batch in batches:
-        arrived = pa.Table.from_batches([batch])
+    for batch in slices(batches, "starts"):
+        yield batch.filter(batch["passage"].is_null()).select(["block", "starts", "ends"])
+        arrived = pa.table(batch.filter(batch["passage"].is_valid()))
         passages = pa.concat_tables([*unfinished, arrived])
+        if not len(passages):
+            continue
         # A passage needs to be indexed only for the first document that has it.
         copied = _has_earlier_copy(passages)
-        cuts = [_whole_cuts(arrived, "copies"), _whole_cuts(passages.filter(copied), "starts")]
+        copies = _whole_cuts(passages.filter(copied))
         passages = passages.filter(~copied)
         last_route = runs(passages["route"].to_numpy())[0][-1]
-        yield _by_block([*cuts, *_searched(passages.slice(0, last_route), length)])
+        yield _by_block([copies, *_searched(passages.slice(0, last_route), length)])
         unfinished = [passages.slice(last_route)]
     for passages in unfinished:
         yield _by_block(list(_searched(passages, length)))
@@ -244,17 +254,17 @@ def _indexed_cuts(passages: pa.Table, length: int) -> np.ndarray:
     starts, ends = starts[repeated[starts]], ends[repeated[starts]] + length - 1
     rows = offsets.searchsorted(starts, "right") - 1
     places = passages.select(["block", "starts"]).take(rows)
-    return _cuts(places, "starts", starts - offsets[rows], ends - offsets[rows])
+    return _cuts(places, starts - offsets[rows], ends - offsets[rows])
 
 
-def _whole_cuts(passages: pa.Table, places: str) -> np.ndarray:
+def _whole_cuts(passages: pa.Table) -> np.ndarray:
     sizes = pc.binary_length(passages["passage"]).to_numpy()
-    return _cuts(passages, places, np.zeros_like(sizes), sizes)
+    return _cuts(passages, np.zeros_like(sizes), sizes)
 
 
-def _cuts(passages: pa.Table, places: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The blocks, starts and ends of one span of each passage, at each of its ``places``."""
-    lists = passages[places].combine_chunks()
+def _cuts(passages: pa.Table, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The blocks, starts and ends of one span of each passage, wherever it lies in its block."""
+    lists = passages["starts"].combine_chunks()
     rows, at = owners(lists.offsets.to_numpy()), lists.flatten().to_numpy()
     return np.stack([passages["block"].to_numpy()[rows], at + starts[rows], at + ends[rows]])
 
