@@ -2,7 +2,7 @@
 
 import os
 import re
-from array import array
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -11,11 +11,9 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from reviewtide.llm.arrays import binary_array, flat_bytes
+from reviewtide.llm.word_table import WordTable
 
 ID_BYTES = 4
-# What one Python worker may spend on remembering the ids of words, and the overhead of each word.
-MEMORY_BYTES = 96 * 1024 * 1024
-ENTRY_BYTES = 130
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -44,30 +42,17 @@ class Encoder:
         tokenizer.no_padding()
         self._spelling = _spelling(tokenizer)
         # A worker keeps a broadcast value between tasks, and with it what tasks add to it.
-        self._state = spark.sparkContext.broadcast({"tokenizer": tokenizer, "ids": {}, "bytes": 0})
+        self._state = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between texts. A null text has none."""
         data, offsets = flat_bytes(texts)
         cuts = _word_cuts(data, offsets) if self._spelling else np.unique(offsets)
-        words = binary_array(data, cuts).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
-        return ids.view(np.uint32), word_offsets[cuts.searchsorted(offsets)] // ID_BYTES
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
         state = self._state.value
-        known, tokenizer = state["ids"], state["tokenizer"]
-
-        def learn(word: bytes) -> bytes:
-            ids = array("I", _word_ids(tokenizer, self._spelling, word)).tobytes()
-            # Common words are met early, so nothing has to be forgotten to make room for them.
-            if state["bytes"] < MEMORY_BYTES:
-                known[word] = ids
-                state["bytes"] += ENTRY_BYTES + len(word) + len(ids)
-            return ids
-
-        return [known.get(word) or learn(word) for word in words]
+        if "table" not in state:
+            state["table"] = WordTable(partial(_word_ids, state["tokenizer"], self._spelling))
+        ids, word_offsets = state["table"].look_up(data, cuts)
+        return ids, word_offsets[cuts.searchsorted(offsets)]
 
 
 def _word_ids(tokenizer: Tokenizer, spelling: list[str] | None, word: bytes) -> list[int]:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
-from reviewtide.llm import arrays, queries, tokens
+from reviewtide.llm import arrays, queries, word_table
 from reviewtide.llm.packing import OpenWindows, assemble_sequences, pack_documents
 from reviewtide.llm.token_counts import (
     length_histogram,
@@ -52,10 +52,12 @@ def test_encoding_by_word_equals_encoding_whole_texts(spark, path):
     check()
 
 
-def test_forgetting_words_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(tokens, "MEMORY_BYTES", 2000)
+def test_a_full_table_of_words_changes_nothing(spark, monkeypatch):
+    for name, value in {"SLOTS": 256, "MAX_WORDS": 200, "MAX_IDS": 500}.items():
+        monkeypatch.setattr(word_table, name, value)
     encoder, texts = Encoder(spark, COUNTING), [text for _, text in ROWS]
-    assert encoded(encoder, texts) == encoded(encoder, texts) == whole_text_ids(COUNTING, texts)
+    one_by_one = [encoded(encoder, [text])[0] for text in texts]
+    assert one_by_one == encoded(encoder, texts) == whole_text_ids(COUNTING, texts)
 
 
 def test_a_tokenizer_that_looks_beyond_words_gets_whole_texts(spark, tmp_path):
