@@ -4,15 +4,13 @@
 2. A census counts the blocks of all parity sketches. Each sketch posts just so many of its rarest
    blocks that a similar sketch must post one of them too. Most documents have enough blocks of
    their own and post nothing.
-3. Documents that post the same block gather around the first of them, in tiles of bounded size,
-   and each tile verifies its own pairs. This connects even a huge group in linear work.
+3. Documents that post the same block gather around the most typical of them, in tiles of bounded
+   size that each verify their own pairs. This connects even a huge group in linear work.
 4. Blocks that still span several tiles and several groups name the pairs of tiles left to verify.
 
 Pairs of documents never become rows: a task returns one link for each document that it connects.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -67,18 +65,22 @@ def _salted(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     return salted_join(rows, facts, key, "inner", hot_keys(rows, key), "doc_id")
 
 
-def _first_of_several(rows: DataFrame, key: str) -> DataFrame:
-    firsts = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
-    return firsts.where(F.col("rows") > 1).drop("rows")
+def _with_shared(rows: DataFrame, key: str, fact: Column) -> DataFrame:
+    """The rows whose ``key`` occurs more than once, with an aggregate over that key's rows."""
+    facts = rows.groupBy(key).agg(fact, F.count("*").alias("rows"))
+    return _salted(rows, facts.where(F.col("rows") > 1).drop("rows"), key)
 
 
 def _copies(rows: DataFrame) -> DataFrame:
-    copied = _salted(rows, _first_of_several(rows, "digest"), "digest")
-    return staged(copied.where(F.col("doc_id") > F.col("first")).drop("first"), "copies")
+    copied = _with_shared(rows, "digest", F.min("doc_id").alias("first"))
+    return staged(copied.where(F.col("doc_id") > F.col("first"))["doc_id", "digest"], "copies")
 
 
 def _rarest_blocks(docs: DataFrame, census: Census, similarity: Similarity) -> DataFrame:
-    """Each document with the ``signatures`` that it must post and that another one has too."""
+    """Each document with the ``signatures`` that it must post and that another one has too.
+
+    Its ``reach`` is how often those occur elsewhere. It is greatest for the source of many copies.
+    """
 
     def report(block: pa.Table) -> tuple[np.ndarray, dict]:
         _, sketches = similarity.sketch_texts(block)
@@ -103,35 +105,52 @@ def _rarest_blocks(docs: DataFrame, census: Census, similarity: Similarity) -> D
             offsets_of(np.bincount(rows, minlength=len(block))),
             sketches.signatures[shared[posted[np.argsort(rows)]]].view(np.int64),
         )
+        reach = np.bincount(rows, elsewhere[shared[posted]], len(block)).astype(np.int64)
         return pa.table(
-            [block["doc_id"], block["digest"], sizes, signatures],
-            names=["doc_id", "digest", "n_shingles", "signatures"],
+            [block["doc_id"], block["digest"], sizes, reach, signatures],
+            names=["doc_id", "digest", "n_shingles", "reach", "signatures"],
         )
 
     counts = census.take(docs, [("count", "u1")], report, decide)
-    schema = "doc_id long, digest binary, n_shingles long, signatures array<long>"
+    schema = "doc_id long, digest binary, n_shingles long, reach long, signatures array<long>"
     return census.blocks(docs).cogroup(counts).applyInArrow(choose, schema)
 
 
 def _join(posting: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of all links between documents that post a common signature."""
-    verify = partial(_verify, texts, similarity)
-    postings = _postings(posting)
-    led = _salted(postings, _first_of_several(postings, "signature"), "signature")
-    homes = led.groupBy("doc_id", "n_shingles").agg(F.min("first").alias("family"))
-    # Each document lies in two tiles of its family, which ties the tiles of a large one together.
-    gathered = _with_tile_count(staged(homes, "families")).withColumn("first_tile", _tile(0))
-    cells = F.explode(F.array_distinct(F.array(_tile(0), _tile(1))))
-    found = verify(gathered.select("doc_id", F.col("doc_id").alias("label"), cells.alias("cell")))
-
-    labelled = follow(gathered.withColumn("label", F.col("doc_id")), "label", found, "doc_id")
-    # Those left out of their family's main group get tiles of their own, so few tiles must meet.
-    family = F.xxhash64("family", F.col("label") <= F.col("family"))
-    regrouped = _with_tile_count(labelled.drop("n_tiles").withColumn("family", family))
+    families = _families(posting)
+    found = _verify(texts, similarity, _family_cells(families))
+    tiled = _retiled(families, found).join(posting["doc_id", "signatures"], "doc_id")
+    unsettled = _unsettled(staged(tiled, "tiles"))
+    if unsettled.isEmpty():
+        return found
+    return merged(found, _verify(texts, similarity, _meetings(unsettled)))
+
+
+def _families(posting: DataFrame) -> DataFrame:
+    """Each document's ``family``: the one of greatest reach among those that post what it does."""
+    leader = F.max(F.struct("reach", "doc_id")).alias("leader")
+    led = _with_shared(_postings(posting), "signature", leader)
+    families = led.groupBy("doc_id", "n_shingles").agg(F.max("leader")["doc_id"].alias("family"))
+    return _with_tile_count(staged(families, "families")).withColumn("first_tile", _tile(0))
+
+
+def _family_cells(families: DataFrame) -> DataFrame:
+    """A family's tiles hang together: each document lies in two of them, and its leader in all."""
+    placed = families.withColumn("cell", F.explode(F.array(_tile(0), _tile(1))))
+    members = placed.select("cell", F.explode(F.array("doc_id", "family")).alias("doc_id"))
+    return staged(members.distinct(), "cells").withColumn("label", F.col("doc_id"))
+
+
+def _retiled(families: DataFrame, found: DataFrame) -> DataFrame:
+    """Each document's group so far as its ``label``, its new ``tile``, and that tile's ``load``."""
+    labelled = follow(families.withColumn("label", F.col("doc_id")), "label", found, "doc_id")
+    rooted = follow(labelled.drop("n_tiles"), "family", found, "doc_id")
+    # Those left out of their leader's group get tiles of their own, so few tiles must meet.
+    family = F.xxhash64("family", F.col("label") == F.col("family"))
+    tiled = _with_tile_count(rooted.withColumn("family", family)).withColumn("tile", _tile(0))
     load = F.sum(_load()).over(Window.partitionBy("tile")).alias("load")
-    tiled = regrouped.withColumn("tile", _tile(0))["doc_id", "label", "first_tile", "tile", load]
-    unsettled = _unsettled(staged(tiled.join(posting.drop("n_shingles"), "doc_id"), "tiles"))
-    return found if unsettled.isEmpty() else merged(found, verify(_meetings(unsettled)))
+    return tiled.select("doc_id", "label", "first_tile", "tile", load)
 
 
 def _postings(docs: DataFrame) -> DataFrame:

@@ -75,6 +75,14 @@ def test_hot_groups_chains_and_pairs_at_the_threshold(spark, monkeypatch, broadc
     assert in_any_order(found) == in_any_order(brute_force(rows))
 
 
+def test_copies_that_resemble_only_their_source_need_no_second_pass(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_DOCS", 8)
+    monkeypatch.setattr(near_duplicates, "_meetings", lambda _: pytest.fail("tiles had to meet"))
+    rows = [(seed, edited(prose(1, 300), seed, 0 if seed == 77 else 6)) for seed in range(200)]
+    found = near_duplicate_groups(documents(spark, rows)).collect()
+    assert [row.component_id for row in found] == [0] * 200
+
+
 @pytest.mark.parametrize("rows", [[*ODD_ROWS, (9, edited(ODD_ROWS[-1][1], 0, 300))], []])
 def test_odd_rows(spark, rows):
     docs = documents(spark, rows).withColumns({"digest": F.lit(1), "block": F.lit("other")})
