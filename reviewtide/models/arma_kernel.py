@@ -128,7 +128,7 @@ def _best(batch: Batch, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _newton_steps(batch: Batch, points: np.ndarray) -> np.ndarray:
-    """Uphill steps of at most unit length, one per damping and stretch, from numerical derivatives."""
+    """Uphill steps of at most unit length, by damping and stretch, from numerical derivatives."""
     axes = np.eye(4)
     rows, columns = np.array(list(combinations(range(4), 2))).T
     offsets = np.vstack([axes, axes[rows] + axes[columns]])
