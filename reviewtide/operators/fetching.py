@@ -1,8 +1,8 @@
-"""Fetching wide rows, such as those with texts, once their keys have been chosen."""
+"""Fetching or dropping wide rows, such as those with texts, once their keys have been chosen."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.cluster import fits_broadcast
@@ -19,9 +19,35 @@ def fetch(rows: DataFrame, chosen: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     if fits_broadcast(chosen):
         return rows.join(F.broadcast(chosen), list(key))
+    bitmap, is_set = _bitmap(chosen.select(*key), [rows[name] for name in key])
+    return rows.join(bitmap, is_set, "left_semi").join(chosen, list(key))
+
+
+def without(rows: DataFrame, unwanted: DataFrame, key: Sequence[Column]) -> DataFrame:
+    """The ``rows`` whose ``key`` is no row of the stored or materialized ``unwanted`` keys.
+
+    Keys are compared column by column, and null equals null. As in :func:`fetch`, a row is shuffled
+    only if the keys are too many to broadcast and their bitmap does not clear it.
+    """
+    key = [part.cast(field.dataType) for part, field in zip(key, unwanted.schema, strict=True)]
+    same = [part.eqNullSafe(unwanted[name]) for part, name in zip(key, unwanted.columns)]
+    if fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), same, "left_anti")
+    bitmap, is_set = _bitmap(unwanted, key)
+    cleared, doubtful = (rows.join(bitmap, is_set, how) for how in ("left_anti", "left_semi"))
+    return cleared.union(doubtful.join(unwanted, same, "left_anti"))
+
+
+def _bitmap(keys: DataFrame, probe: Sequence[Column]) -> tuple[DataFrame, Column]:
+    """A broadcast bitmap of ``keys``, and the join condition that it has the bit of ``probe``."""
+    word, bit = _address(keys.columns)
+    bitmap = F.broadcast(keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    word, bit = _address(probe)
+    return bitmap, (word == bitmap["word"]) & (bitmap["bits"].bitwiseAND(bit) != 0)
+
+
+def _address(key: Sequence[Column | str]) -> tuple[Column, Column]:
     hashed = F.xxhash64(*key)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
-    bitmap = chosen.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi").join(chosen, list(key))
+    return word, bit
