@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewtide.cluster import broadcast_if_small, staged
+from reviewtide.cluster import staged
 from reviewtide.llm.alignment import MATCH, Alignment, smith_waterman
 from reviewtide.llm.arrays import offsets_of, slices
 from reviewtide.llm.hash_filter import HashFilter
 from reviewtide.llm.words import plain_words, window_hashes
+from reviewtide.operators.fetching import fetch, without
 from reviewtide.operators.skew import look_up
 
 Batches = Iterable[pa.RecordBatch]
@@ -89,9 +90,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows of ``docs`` in which no item is found, with all their columns."""
-    leaks = broadcast_if_small(_leaks(docs, benchmark, matching).select("doc_id", "row"))
-    same = docs["doc_id"].eqNullSafe(leaks["doc_id"]) & (_row_key(docs) == leaks["row"])
-    return docs.join(leaks, same, "left_anti")
+    leaks = _leaks(docs, benchmark, matching).select("doc_id", "row")
+    return without(docs, leaks, [docs["doc_id"], _row_key(docs)])
 
 
 def _row_key(docs: DataFrame) -> Column:
@@ -115,11 +115,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         .groupBy("row")
         .agg(F.collect_list(F.struct("item", "words", "origins")).alias("candidates"))
     )
-    suspects = texts.join(broadcast_if_small(staged(candidates, "candidates")), "row")
-    aligned = _aligned(suspects, matching).distinct()
+    suspects = fetch(texts, staged(candidates, "candidates"), ["row"])
+    aligned = staged(_aligned(suspects, matching).distinct(), "alignments")
     leaks = look_up(aligned, items.select("item", "item_id"), "item", "row")
-    scores = aligned.drop("doc_id", "item").columns
-    return staged(leaks.select("doc_id", "item_id", *scores), "leaks")
+    return leaks.select("doc_id", "item_id", *aligned.drop("doc_id", "item").columns)
 
 
 def _hashed_items(items: DataFrame, width: int) -> DataFrame:

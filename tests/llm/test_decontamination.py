@@ -68,7 +68,9 @@ def test_edited_copies_are_found_as_by_aligning_all_pairs(spark, monkeypatch, sm
     assert min(found) == (0, 0, 40, 1.0, 40, 60)
 
 
-def test_odd_rows_and_items(spark):
+@pytest.mark.parametrize("broadcast_bytes", [cluster.BROADCAST_BYTES, -1])
+def test_odd_rows_and_items(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(cluster, "BROADCAST_BYTES", broadcast_bytes)
     items = [(1, prose(5, 30)), (1, prose(5, 30)), (None, prose(77, 30)), (2, None), (3, "word")]
     rows = [*ODD_ROWS, (5, "clean"), (9, f"{ODD_ROWS[-1][1]} {prose(77, 30)}")]
     docs = documents(spark, rows).withColumns({"row": F.lit(1), "item_id": F.lit(2)})
