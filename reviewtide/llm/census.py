@@ -30,9 +30,13 @@ Decide = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Census:
-    """The layout of one census: how many blocks there are, and with that how many ranges."""
+    """The layout of one census: how many blocks there are, and with that how many ranges.
+
+    Rows that are equal in the columns ``dealt_by`` lie in one block.
+    """
 
     n_blocks: int
+    dealt_by: tuple[str, ...] = ("doc_id", "text")
 
     @classmethod
     def of(cls, docs: DataFrame, weight: Column | None = None) -> "Census":
@@ -51,7 +55,7 @@ class Census:
 
     def blocks(self, docs: DataFrame) -> GroupedData:
         """The documents by ``block``. All uses within one action share a single shuffle."""
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.n_blocks))
+        block = F.pmod(F.xxhash64(*self.dealt_by), F.lit(self.n_blocks))
         return self.by_block(docs.withColumn("block", block.cast("int")))
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:

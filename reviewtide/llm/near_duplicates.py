@@ -9,10 +9,14 @@
 4. Blocks that still span several tiles and several groups name the pairs of tiles left to verify.
 
 Pairs of documents never become rows: a task returns one link for each document that it connects.
+The corpus is shuffled once, for the census. Later steps see only the texts of documents that post.
 """
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +26,14 @@ from reviewtide.llm.census import Census, answers
 from reviewtide.llm.components import connected_components, follow, merged
 from reviewtide.llm.parity import Similarity
 from reviewtide.llm.sizes import row_bytes
+from reviewtide.operators.fetching import without
 from reviewtide.operators.skew import hot_keys, look_up, salted_join
 
 TILE_SHINGLES = 256 * 1024
 TILE_DOCS = 128
+SKETCHED = (
+    "doc_id long, digest binary, n_shingles long, reach long, signatures array<long>, text string"
+)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -39,11 +47,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
     texts = docs.select(F.col("doc_id").cast("long"), "text", digest.alias("digest"))
     rows = staged(texts.select("doc_id", "digest", row_bytes().alias("bytes")), "digests")
-    census = Census.of(rows, F.col("bytes"))
-    originals = texts.join(broadcast_if_small(_copies(rows)), ["doc_id", "digest"], "left_anti")
-    sketched = staged(_rarest_blocks(originals, census, similarity), "sketches")
-    posting = sketched.where((F.size("signatures") > 0) & F.col("doc_id").isNotNull())
-    components = _join(posting.drop("digest"), texts.drop("digest"), similarity)
+    census = replace(Census.of(rows, F.col("bytes")), dealt_by=("doc_id", "digest"))
+    dealt = texts.unionByName(_copy_notices(rows), allowMissingColumns=True)
+    sketched = staged(_rarest_blocks(dealt, census, similarity), "sketches")
+    posting = sketched.where(F.col("text").isNotNull() & F.col("doc_id").isNotNull())
+    components = _join(posting.drop("digest", "text"), posting["doc_id", "text"], similarity)
 
     by_text = sketched.groupBy("digest").agg(
         F.max("n_shingles").alias("n_shingles"), F.min("doc_id").alias("component_id")
@@ -57,8 +65,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``docs`` without those in whose group there is a smaller id. Rows without an id stay."""
     later = near_duplicate_groups(docs, similarity).where(F.col("doc_id") > F.col("component_id"))
-    dropped = broadcast_if_small(staged(later.select("doc_id"), "duplicates"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return without(docs, staged(later.select("doc_id"), "duplicates"), [docs["doc_id"]])
 
 
 def _salted(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
@@ -71,19 +78,31 @@ def _with_shared(rows: DataFrame, key: str, fact: Column) -> DataFrame:
     return _salted(rows, facts.where(F.col("rows") > 1).drop("rows"), key)
 
 
-def _copies(rows: DataFrame) -> DataFrame:
-    copied = _with_shared(rows, "digest", F.min("doc_id").alias("first"))
-    return staged(copied.where(F.col("doc_id") > F.col("first"))["doc_id", "digest"], "copies")
+def _copy_notices(rows: DataFrame) -> DataFrame:
+    """Each exact copy's ``doc_id`` and ``digest``, with the ``first`` document of its text.
+
+    A notice is dealt into the block of its copy, which spares the texts a join.
+    """
+    copied = _with_shared(rows["doc_id", "digest"], "digest", F.min("doc_id").alias("first"))
+    return staged(copied.where(F.col("doc_id") > F.col("first")), "copies")
+
+
+def _originals(block: pa.Table) -> pa.Table:
+    """A block without its notices and the copies that they name."""
+    notices = block.filter(block["first"].is_valid())
+    first = notices["first"].take(pc.index_in(block["digest"], notices["digest"]))
+    return block.filter(pc.less_equal(block["doc_id"], first).fill_null(True))
 
 
 def _rarest_blocks(docs: DataFrame, census: Census, similarity: Similarity) -> DataFrame:
-    """Each document with the ``signatures`` that it must post and that another one has too.
+    """Each original with the ``signatures`` that it must post and that another one has too.
 
     Its ``reach`` is how often those occur elsewhere. It is greatest for the source of many copies.
+    Its ``text`` is null if it posts nothing, for then it is similar to no other.
     """
 
     def report(block: pa.Table) -> tuple[np.ndarray, dict]:
-        _, sketches = similarity.sketch_texts(block)
+        _, sketches = similarity.sketch_texts(_originals(block))
         keys = np.sort(census.keys(sketches.signatures))
         starts, ends = runs(keys)
         return keys[starts], {"count": np.minimum(ends - starts, np.iinfo(np.uint8).max)}
@@ -92,6 +111,7 @@ def _rarest_blocks(docs: DataFrame, census: Census, similarity: Similarity) -> D
         return np.add.reduceat(records["count"].astype(np.int64), starts) - 1
 
     def choose(block: pa.Table, replies: pa.Table) -> pa.Table:
+        block = _originals(block)
         sizes, sketches = similarity.sketch_texts(block)
         elsewhere = answers(replies, census.keys(sketches.signatures))
         shared = np.flatnonzero(elsewhere)
@@ -101,19 +121,20 @@ def _rarest_blocks(docs: DataFrame, census: Census, similarity: Similarity) -> D
         by_rarity = np.lexsort((sketches.signatures[shared], elsewhere[shared], sketch))
         posted = by_rarity[ranges(edges[:-1], edges[:-1] + n_posted)]
         rows = sketches.sets[sketch[posted]]
+        n_signatures = np.bincount(rows, minlength=len(block))
         signatures = pa.ListArray.from_arrays(
-            offsets_of(np.bincount(rows, minlength=len(block))),
+            offsets_of(n_signatures),
             sketches.signatures[shared[posted[np.argsort(rows)]]].view(np.int64),
         )
         reach = np.bincount(rows, elsewhere[shared[posted]], len(block)).astype(np.int64)
+        text = block["text"].take(pa.array(np.arange(len(block)), mask=n_signatures == 0))
         return pa.table(
-            [block["doc_id"], block["digest"], sizes, reach, signatures],
-            names=["doc_id", "digest", "n_shingles", "reach", "signatures"],
+            [block["doc_id"], block["digest"], sizes, reach, signatures, text],
+            names=["doc_id", "digest", "n_shingles", "reach", "signatures", "text"],
         )
 
     counts = census.take(docs, [("count", "u1")], report, decide)
-    schema = "doc_id long, digest binary, n_shingles long, reach long, signatures array<long>"
-    return census.blocks(docs).cogroup(counts).applyInArrow(choose, schema)
+    return census.blocks(docs).cogroup(counts).applyInArrow(choose, SKETCHED)
 
 
 def _join(posting: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

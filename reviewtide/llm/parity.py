@@ -81,7 +81,8 @@ class Similarity:
 
     def sketch_texts(self, docs: pa.Table) -> tuple[np.ndarray, Sketches]:
         """The size of each document's set, and the sketches of all sets."""
-        parts, done = [], 0
+        none = np.empty(0, np.int64)
+        parts, done = [(none, none, none, none.view(np.uint64), none)], 0
         for batch in slices(docs.to_batches(), size=BYTES_AT_ONCE):
             sets = self.shingle_sets(batch["text"])
             members, allowance, signatures, offsets = self.sketches(sets)

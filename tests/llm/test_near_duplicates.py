@@ -89,7 +89,28 @@ def test_odd_rows(spark, rows):
     assert in_any_order(near_duplicate_groups(docs).collect()) == in_any_order(brute_force(rows))
 
 
-def test_the_smallest_id_of_each_group_stays(spark):
+def test_blocks_that_hold_nothing_but_copies(spark):
+    rows = [(doc_id, prose(1, 500)) for doc_id in range(60)] + [(60, edited(prose(1, 500), 0, 2))]
+    found = near_duplicate_groups(documents(spark, rows)).collect()
+    assert in_any_order(found) == in_any_order(brute_force(rows))
+
+
+def test_only_the_texts_of_likely_duplicates_reach_verification(spark, monkeypatch):
+    verify, offered = near_duplicates._verify, set()
+
+    def recording(texts, *arguments):
+        offered.update(row.doc_id for row in texts.collect())
+        return verify(texts, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verify", recording)
+    texts = [*(prose(seed, 200) for seed in range(50)), edited(prose(7, 200), 0, 2), prose(8, 200)]
+    near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert offered == {7, 50}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [cluster.BROADCAST_BYTES, -1])
+def test_the_smallest_id_of_each_group_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(cluster, "BROADCAST_BYTES", broadcast_bytes)
     rows = [(3, prose(1, 99)), (2, edited(prose(1, 99), 0, 1)), (4, ""), (5, ""), (None, "x")]
     docs = documents(spark, rows).withColumn("component_id", F.lit("mine"))
     kept = drop_near_duplicates(docs).collect()
