@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,16 +75,14 @@ def learn_references(
     rules: Rules = Rules(),
     n_common_words: int = 20,
     min_docs: int = 10,
-    max_languages: int = 256,
 ) -> list[Reference]:
     """References from all documents that are long enough to be kept, by their ``lang``.
 
-    A language needs ``min_docs`` of them; null counts as one language, ``und``. Only the largest
-    ``max_languages`` get a reference, which bounds what tasks are sent. A character class takes its
+    A language needs ``min_docs`` of them; null counts as one language, ``und``. Every such
+    language gets a reference, whose size does not grow with the corpus. A character class takes its
     median share, so a minority of junk among the documents does not pull the reference its way.
     """
-    language = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))
-    texts = docs.select(language.alias("lang"), _valid_text().alias("text"))
+    texts = docs.select(_language().alias("lang"), _valid_text().alias("text"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -105,14 +104,10 @@ def learn_references(
             F.array(*medians).alias("medians"),
         )
         .where(F.col("n_docs") >= min_docs)
-        .orderBy(F.desc("n_docs"), "lang")
-        .take(max_languages)
-    )
-    words = tallies.where(
-        is_word
-        & F.col("term").rlike(r"^[\p{L}\p{M}]+$")
-        & F.col("lang").isin([row.lang for row in languages])
     )
+    words = tallies.where(is_word & F.col("term").rlike(r"^[\p{L}\p{M}]+$"))
+    languages = staged(languages, "languages")
+    words = words.join(languages, "lang", "left_semi")
     common = defaultdict(dict)
     for row in top_per_group(words, ["lang"], [F.desc("n"), "term"], n_common_words).collect():
         common[row.lang][row.term] = row.n
@@ -122,12 +117,12 @@ def learn_references(
             tuple(median / max(sum(row.medians), 1) for median in row.medians),
             {word: n / row.n_words for word, n in sorted(common[row.lang].items())},
         )
-        for row in languages
+        for row in sorted(languages.collect(), key=lambda row: (-row.n_docs, row.lang))
     ]
 
 
 def assess(docs: DataFrame, references: Sequence[Reference], rules: Rules = Rules()) -> DataFrame:
-    """Each row's ``doc_id`` with its counts, distances and verdict. Other columns are ignored.
+    """Each row's ``doc_id`` with its counts, distances and verdict, by ``text`` and ``lang``.
 
     Words are separated by ASCII white space; a null text has none. ``word_chars`` counts their
     characters, ``n_symbols`` those of ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that
@@ -136,9 +131,11 @@ def assess(docs: DataFrame, references: Sequence[Reference], rules: Rules = Rule
 
     Any other text is ``kept`` if it is within both distance rules of some language, whatever its
     label says. The distances are those to that ``nearest_lang``. They are null for a text without
-    words, and for all texts if there is no reference; then only the base rules apply.
+    words and for one whose ``lang`` has no reference; then only the base rules apply, because other
+    languages say nothing about it. Without a ``lang`` column, all texts are taken to be in the
+    languages of the references, if there are any. Other columns are ignored.
     """
-    assessed = docs.select("doc_id", _assessment(references, rules).alias("assessment"))
+    assessed = docs.select("doc_id", _assessment(docs, references, rules).alias("assessment"))
     return assessed.select("doc_id", "assessment.*")
 
 
@@ -146,7 +143,11 @@ def keep_good(
     docs: DataFrame, references: Sequence[Reference], rules: Rules = Rules()
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`assess` keeps, with all their columns and no shuffle."""
-    return docs.where(_assessment(references, rules)["kept"])
+    return docs.where(_assessment(docs, references, rules)["kept"])
+
+
+def _language() -> Column:
+    return F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)))
 
 
 def _valid_text() -> Column:
@@ -177,29 +178,30 @@ def _tallies(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
         yield rows(keys // 1001, pa.array([name] * len(keys), terms.type), keys % 1001, counts)
 
 
-def _assessment(references: Sequence[Reference], rules: Rules) -> Column:
+def _assessment(docs: DataFrame, references: Sequence[Reference], rules: Rules) -> Column:
     @F.arrow_udf(ASSESSMENT)
-    def assessment(texts: pa.Array) -> pa.Array:
-        batches = slices([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([_assess(batch["text"], references, rules) for batch in batches])
+    def assessment(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        batches = slices([pa.record_batch({"text": texts, "lang": langs})])
+        return pa.concat_arrays([_assess(*batch.columns, references, rules) for batch in batches])
 
-    return assessment(_valid_text())
+    labelled = "lang" in map(str.lower, docs.columns)
+    return assessment(_valid_text(), _language() if labelled else F.lit(None).cast("string"))
 
 
-def _assess(texts: pa.Array, references: Sequence[Reference], rules: Rules) -> pa.StructArray:
+def _assess(
+    texts: pa.Array, langs: pa.Array, references: Sequence[Reference], rules: Rules
+) -> pa.StructArray:
     words = split_words(texts)
     counts = base_counts(texts, words)
     n_words = counts["n_words"]
     repetitive = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repetitive
 
-    vocabulary = sorted({word for reference in references for word in reference.word_shares})
-    column_of = {word: column for column, word in enumerate(vocabulary)}
-    classes, uses = class_counts(texts), word_counts(bare_words(words), vocabulary)
+    classes = class_counts(texts)
+    uses = word_counts(bare_words(words), [list(reference.word_shares) for reference in references])
     nearest, strain = np.zeros(len(texts), np.int64), np.full(len(texts), np.inf)
     char_distance, word_distance = np.zeros((2, len(texts)))
-    for number, reference in enumerate(references):
-        common = uses[:, [column_of[word] for word in reference.word_shares]]
+    for number, (reference, common) in enumerate(zip(references, uses)):
         shares = list(reference.word_shares.values())
         by_words = jensen_shannon(
             np.column_stack([common, n_words - common.sum(axis=1)]),
@@ -216,8 +218,9 @@ def _assess(texts: pa.Array, references: Sequence[Reference], rules: Rules) -> p
         nearest[nearer], strain[nearer] = number, rank[nearer]
         char_distance[nearer], word_distance[nearer] = by_chars[nearer], by_words[nearer]
 
-    unjudged = (n_words == 0) | (not references)
     names = pa.array([reference.lang for reference in references], pa.string())
+    known = pc.or_(langs.is_null(), pc.is_in(langs, names)).to_numpy(zero_copy_only=False)
+    unjudged = (n_words == 0) | ~known | (not references)
     verdict = {
         "base_failed": base_failed,
         "kept": ~base_failed & (unjudged | (strain <= 1)),

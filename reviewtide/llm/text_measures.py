@@ -1,12 +1,14 @@
 """Counts that describe each text of a batch, computed inside a task."""
 
 import unicodedata
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reviewtide.llm.arrays import flat_bytes, offsets_of, owners, runs
+from reviewtide.llm.arrays import flat_bytes, offsets_of, owners, ranges, runs
 from reviewtide.llm.words import Words
 
 CHARACTER_CLASSES = ("lower", "upper", "caseless", "digit", "space", "punctuation", "other")
@@ -79,13 +81,22 @@ def bare_words(words: Words) -> Words:
     return Words(bare.dictionary, bare.indices.to_numpy()[words.codes], words.offsets)
 
 
-def word_counts(words: Words, wanted: list[str]) -> np.ndarray:
-    """For each text, a row with how often it has each of the ``wanted`` words."""
-    known = pc.index_in(words.vocabulary, pa.array(wanted, words.vocabulary.type))
-    column = known.fill_null(len(wanted)).to_numpy()[words.codes]
-    shape = len(words.offsets) - 1, len(wanted) + 1
-    cells = np.bincount(owners(words.offsets) * shape[1] + column, minlength=shape[0] * shape[1])
-    return cells.reshape(shape)[:, :-1]
+def word_counts(words: Words, lists: list[list[str]]) -> Iterator[np.ndarray]:
+    """For each list in turn, a row per text with how often it has each word of the list.
+
+    Only one list's table exists at a time. The vocabulary of ``words`` must not repeat a word.
+    """
+    wanted = pa.array([word for listed in lists for word in listed], words.vocabulary.type)
+    codes = pc.index_in(wanted, words.vocabulary).fill_null(-1).to_numpy().astype(np.int64)
+    chosen = pc.is_in(words.vocabulary, wanted).to_numpy(zero_copy_only=False)[words.codes]
+    n_texts = len(words.offsets) - 1
+    keys = words.codes[chosen].astype(np.int64) * n_texts + owners(words.offsets)[chosen]
+    keys, counts = np.unique(keys, return_counts=True)
+    for first, after in pairwise(offsets_of([len(listed) for listed in lists])):
+        starts, ends = (keys.searchsorted((codes[first:after] + step) * n_texts) for step in (0, 1))
+        table, at = np.zeros((n_texts, after - first), np.int64), ranges(starts, ends)
+        table[keys[at] % n_texts, owners(offsets_of(ends - starts))] = counts[at]
+        yield table
 
 
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from reviewtide.llm.text_measures import CHARACTER_CLASSES, character_class
 from tests.llm.corpora import COMMON_WORDS, ODD_ROWS, documents, in_any_order, prose
 
 TO_GREEK = str.maketrans("abdefghiklmnorstuz", "αβδεφγηικλμνορστυζ")
+LABELLED = "doc_id long, text string, lang string"
 WORDS = prose(99, 300).split()
 # Junk, made up for the test.
 JUNK = [
@@ -67,6 +68,28 @@ def test_distances_are_those_to_the_nearest_language(spark, references):
     assert first.word_distance == pytest.approx(expected)
 
 
+def test_a_language_too_small_for_a_reference_meets_only_the_base_rules(spark):
+    rows = [(seed, prose(seed, 200), "xx") for seed in range(12)]
+    rows += [(20, GOOD[2], "el"), (21, GOOD[2], None), (22, JUNK[0], "xx"), (23, JUNK[-1], "el")]
+    docs = documents(spark, rows, LABELLED)
+    references = learn_references(docs)
+    assert {row.doc_id for row in keep_good(docs, references).collect()} == {*range(12), 20, 21}
+    unjudged = assess(docs, references).where("nearest_lang IS NULL").collect()
+    assert {row.doc_id for row in unjudged} == {20, 21, 23}
+
+
+def test_each_of_hundreds_of_languages_gets_its_reference(spark):
+    rows = [(seed, prose(seed, 100), f"l{seed % 300}") for seed in range(3300)]
+    greek = [prose(seed, 200).translate(TO_GREEK) for seed in range(10)]
+    rows += [(-at, text, "zz") for at, text in enumerate(greek, start=1)]
+    rows += [(-11, GOOD[2], "l0"), (-12, GOOD[2].upper(), "zz")]
+    docs = documents(spark, rows, LABELLED)
+    references = learn_references(docs)
+    kept = assess(docs.where("doc_id < 0"), references).where("kept").collect()
+    assert {row.doc_id: row.nearest_lang for row in kept} == dict.fromkeys(range(-11, 0), "zz")
+    assert len(references) == 301
+
+
 def test_base_counts_match_their_sql(spark, sample_dir):
     repeats = ["a\n\na\n \n \na \r\na \r\na", "x x x x", "x x x"]
     texts = [text for _, text in ODD_ROWS] + JUNK + repeats
