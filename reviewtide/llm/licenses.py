@@ -4,14 +4,18 @@ Every sentence, line and paragraph of a document, and the whole of it, is compar
 Two bounds spare most comparisons and lose no match. To reach a threshold ``t``, a passage needs
 between ``t / (2 - t)`` and ``(2 - t) / t`` times a template's bigrams. It also needs that least
 share of the template's own bigrams, so it cannot lack all of the template's longest words.
+
+A notice may also fill part of a passage or span several. So a template is compared as well with
+each window of its own length that begins with one of its bigrams, whatever passages that crosses.
 """
 
 import json
+import math
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewtide.cluster import broadcast_if_small
@@ -27,6 +31,8 @@ PASSAGE_ENDS = (r"[.!?]\s", r"[.!?]\s|\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
 # English words that nearly every text has, and that therefore make poor keywords.
 COMMON_WORDS = frozenset("a and by for in is it of or that the this to with".split())
 TOLERANCE = 1e-9
+# Windows are cut from overlapping blocks that begin this many words apart, to keep rows small.
+BLOCK_WORDS = 256
 
 
 def find_notices(
@@ -34,24 +40,20 @@ def find_notices(
 ) -> DataFrame:
     """Each ``doc_id`` and normalised ``notice`` in it, with its nearest ``license`` and ``dice``.
 
+    A notice is a whole passage here; :func:`find_embedded_notices` finds those that are not.
+
     ``templates`` are pairs of a licence and its wording; by default, the standard ones. Case,
     punctuation and statements of copyright are ignored. Of equally near licences the first by name
     is given. A null text or one of a single word has no notice.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    least_share = threshold / (2 - threshold) - TOLERANCE
-    given = standard_templates() if templates is None else templates
-    worded = _template_words(docs.sparkSession, given)
-    wordings = [row.words for row in worded.collect()]
-    keywords = sorted({word for words in wordings for word in _keywords(words, least_share)})
-    keyword = _pattern_of(keywords)
+    least_share = _least_share(threshold)
+    worded = _template_words(docs.sparkSession, templates)
+    keyword = _keyword_pattern([row.words for row in worded.collect()], least_share)
 
     parts = F.concat(F.array("text"), *(F.split("text", end) for end in PASSAGE_ENDS))
     candidates = F.filter(F.array_distinct(parts), lambda part: part.rlike(keyword))
     passages = (
-        docs.where(F.lower("text").rlike(keyword))
-        .select("doc_id", _normalised("text").alias("text"))
+        _texts_with(docs, keyword)
         .select("doc_id", F.explode(F.transform(candidates, _words)).alias("words"))
         .where(F.size("words") > 1)
         .withColumn("bigrams", _bigrams(F.col("words")))
@@ -69,6 +71,35 @@ def find_notices(
     )
 
 
+def find_embedded_notices(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.8
+) -> DataFrame:
+    """Each ``doc_id`` with the ``license`` and ``dice`` of every window in it that is a notice.
+
+    Related licences share most of their wording, so a window does not count if at least half of it
+    lies in a better notice. The arguments are those of :func:`find_notices`.
+    """
+    least_share = _least_share(threshold)
+    worded = _template_words(docs.sparkSession, templates).where(F.size("words") > 1)
+    wordings = [row.words for row in worded.collect()]
+    by_length = worded.select(
+        "license", (F.size("words") - 1).alias("length"), _bigrams(F.col("words")).alias("template")
+    )
+    texts = _texts_with(docs, _keyword_pattern(wordings, least_share))
+    shared = F.size(F.array_intersect("bigrams", "template"))
+    opens = F.array_contains("template", F.col("bigrams")[0])
+    dice = F.when(opens, 2 * shared / (F.col("size") + F.size("template")))
+    matches = (
+        _windows(texts, wordings, least_share)
+        .join(broadcast_if_small(by_length), "length")
+        .withColumn("dice", dice)
+        .where(F.col("dice") >= threshold - TOLERANCE)
+        .groupBy("doc_id", "row", "start", "length")
+        .agg(*_nearest())
+    )
+    return _best_of_overlapping(matches).select("doc_id", "license", "dice")
+
+
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.8
 ) -> DataFrame:
@@ -79,6 +110,8 @@ def scan_licenses(
     """
     found = (
         find_notices(docs, templates, threshold)
+        .drop("notice")
+        .unionByName(find_embedded_notices(docs, templates, threshold))
         .groupBy(F.col("doc_id").alias("holder"))
         .agg(*_nearest(), F.sort_array(F.collect_set("license")).alias("licenses"))
     )
@@ -90,8 +123,93 @@ def scan_licenses(
     )
 
 
-def _template_words(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    pairs = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
+def _least_share(threshold: float) -> float:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    return threshold / (2 - threshold) - TOLERANCE
+
+
+def _texts_with(docs: DataFrame, keyword: str) -> DataFrame:
+    wanted = docs.where(F.lower("text").rlike(keyword))
+    return wanted.select("doc_id", _normalised("text").alias("text"))
+
+
+def _blocks(texts: DataFrame, overlap: int) -> DataFrame:
+    """Each text's word ``pairs`` in order, in blocks that begin at an ``offset`` in its ``row``."""
+    words = F.col("words")
+    last = F.size(words) - 2
+
+    def block(offset: Column) -> Column:
+        places = F.sequence(offset, F.least(offset + BLOCK_WORDS + overlap, last))
+        pairs = F.transform(places, lambda at: F.concat_ws(" ", words[at], words[at + 1]))
+        return F.struct(offset.alias("offset"), pairs.alias("pairs"))
+
+    offsets = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(BLOCK_WORDS)))
+    rows = texts.select("doc_id", F.xxhash64("text").alias("row"), _words("text").alias("words"))
+    return rows.select("doc_id", "row", F.inline(F.transform(offsets, block)))
+
+
+def _windows(texts: DataFrame, wordings: list[list[str]], least_share: float) -> DataFrame:
+    """The windows, of any template's ``length``, with enough of the templates' bigrams to match.
+
+    ``size`` counts a window's ``bigrams`` and the places by which it overhangs the end of its text.
+    """
+    known, needs = set(), {}
+    for words in wordings:
+        own, length = {" ".join(pair) for pair in zip(words, words[1:])}, len(words) - 1
+        needs[length] = min(needs.get(length, length), max(1, math.ceil(least_share * len(own))))
+        known |= own
+    shapes = F.from_json(F.lit(json.dumps(list(needs.items()))), "array<array<int>>")
+    places = F.transform("pairs", lambda pair, at: F.when(pair.isin(sorted(known)), at))
+
+    def starts(shape: Column) -> Column:
+        length, needed = shape[0], shape[1]
+
+        def is_dense(at: Column, number: Column) -> Column:
+            return (at < BLOCK_WORDS) & (F.get("hits", number + needed - 1) < at + length)
+
+        dense = F.filter("hits", is_dense)
+        return F.transform(dense, lambda at: F.struct(at.alias("at"), length.alias("length")))
+
+    at, length = F.col("at"), F.col("length")
+    overhang = F.greatest(at + length - F.size("pairs"), F.lit(0))
+    return (
+        _blocks(texts, max(needs, default=0))
+        .withColumn("hits", F.array_compact(places))
+        .select("*", F.inline(F.flatten(F.transform(shapes, starts))))
+        .withColumn("bigrams", F.array_distinct(F.slice("pairs", at + 1, length)))
+        .withColumns({"start": F.col("offset") + at, "size": F.size("bigrams") + overhang})
+        .select("doc_id", "row", "start", "length", "bigrams", "size")
+    )
+
+
+def _best_of_overlapping(matches: DataFrame) -> DataFrame:
+    """Take matches by falling Dice and length, but none that lies half in one already taken."""
+    earlier = Window.partitionBy("doc_id", "row").orderBy("start", "length")
+    reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    rank = F.struct(-F.col("dice"), -F.col("length")).alias("rank")
+    ranked = F.sort_array(F.collect_set(F.struct(rank, "license", "start", "end", "dice")))
+
+    def take(taken: Column, match: Column) -> Column:
+        def covers(other: Column) -> Column:
+            shared = F.least(match.end, other.end) - F.greatest(match.start, other.start)
+            return 2 * shared >= match.end - match.start
+
+        return F.when(F.exists(taken, covers), taken).otherwise(F.concat(taken, F.array(match)))
+
+    return (
+        matches.withColumn("end", F.col("start") + F.col("length"))
+        .withColumn("is_apart", F.col("start") >= reached)
+        .withColumn("chain", F.count_if("is_apart").over(earlier))
+        .groupBy("doc_id", "row", "chain")
+        .agg(ranked.alias("ranked"))
+        .select("doc_id", F.inline(F.aggregate("ranked", F.slice("ranked", 1, 1), take)))
+    )
+
+
+def _template_words(spark: SparkSession, templates: Sequence[tuple[str, str]] | None) -> DataFrame:
+    given = standard_templates() if templates is None else templates
+    pairs = F.from_json(F.lit(json.dumps(list(given))), "array<array<string>>")
     rows, pair = spark.range(1, numPartitions=1).select(F.explode(pairs)), F.col("col")
     return rows.select(pair[0].alias("license"), _words(_normalised(pair[1])).alias("words"))
 
@@ -141,8 +259,9 @@ def _keywords(words: list[str], least_share: float) -> Iterator[str]:
         yield word
 
 
-def _pattern_of(keywords: list[str]) -> str:
-    """A pattern for sorted keywords in either spelling, which tries each first letter only once."""
+def _keyword_pattern(wordings: list[list[str]], least_share: float) -> str:
+    """A pattern for all keywords in either spelling, which tries each first letter only once."""
+    keywords = sorted({word for words in wordings for word in _keywords(words, least_share)})
     branches = (
         f"{first}(?:{'|'.join(word[1:] for word in words)})"
         for first, words in groupby(keywords, itemgetter(0))

@@ -59,6 +59,37 @@ def test_notices_are_found_in_sentences_lines_comments_and_whole_files(spark):
     assert [row.licenses for row in found] == list(cases.values())
 
 
+def test_every_template_is_found_inside_a_long_text(spark):
+    templates = texts.standard_templates()
+    rows = []
+    for number, (_, wording) in enumerate(templates):
+        paragraphs = "\n\n".join(textwrap.wrap(wording, 100))
+        rows.append((number, f"{prose(number, 200 + number)} {paragraphs} {prose(-number, 300)}"))
+    found = sorted(scan_licenses(documents(spark, rows)).collect())
+    assert [row[1:] for row in found] == [(name, 1.0, [name]) for name, _ in templates]
+
+
+def test_embedded_notices_hide_their_relatives_but_not_their_neighbours(spark):
+    bsd = f"{texts.BSD_TWO_CLAUSES}\n\n{texts.BSD_DISCLAIMER}"
+    # The damaged licence text is made up for the test.
+    damaged = edited(bsd, 1, 8)
+    cases = {
+        f"{bsd}\n\n{prose(1, 300)}": ["BSD-2-Clause"],
+        "This project is licensed under the MIT License - see the LICENSE file for details": [
+            "MIT"
+        ],
+        f"{prose(1, 250)} {damaged} released under the MIT License": ["BSD-2-Clause", "MIT"],
+        f"{prose(1, 50)} licensed under CC BY 4.0 licensed under CC BY-SA 4.0 {prose(2, 50)}": [
+            "CC-BY-4.0",
+            "CC-BY-SA-4.0",
+        ],
+        f"{prose(1, 50)} this project is licensed under the Imaginary License {prose(2, 50)}": [],
+        f"{prose(1, 50)} and as far as we know this project is licensed under the": [],
+    }
+    found = sorted(scan_licenses(documents(spark, enumerate(cases))).collect())
+    assert [row.licenses for row in found] == list(cases.values())
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
 def test_odd_rows_need_no_python(spark, capsys, rows):
     licensed = [(77, f"{prose(1, 30_000)}\nLicensed under the ISC License")] * len(rows[:2])
