@@ -21,11 +21,9 @@ from pyspark.sql import functions as F
 from reviewtide.cluster import broadcast_if_small
 from reviewtide.llm.license_texts import standard_templates
 
-# Patterns in lower-cased text that do not tell licences apart, with what they become.
-REWRITES = (
-    (r"(?:\bcopyright|©)[ ©(c)]*\d{4}[^\n]*?(?:\. |(?=\n| all rights|$))", " "),
-    (r"licence", "license"),
-)
+# A statement of copyright in lower-cased text. Nothing tells where its holder's name ends, so this
+# may take in a licence too. Texts are therefore read both with and without what it matches.
+COPYRIGHT = r"(?:\bcopyright|©)[ ©(c)]*\d{4}[^\n]*?(?:\. |(?=\n| all rights|$))"
 # Where sentences, lines and paragraphs end. A line without a word separates paragraphs.
 PASSAGE_ENDS = (r"[.!?]\s", r"[.!?]\s|\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
 # English words that nearly every text has, and that therefore make poor keywords.
@@ -42,9 +40,10 @@ def find_notices(
 
     A notice is a whole passage here; :func:`find_embedded_notices` finds those that are not.
 
-    ``templates`` are pairs of a licence and its wording; by default, the standard ones. Case,
-    punctuation and statements of copyright are ignored. Of equally near licences the first by name
-    is given. A null text or one of a single word has no notice.
+    ``templates`` are pairs of a licence and its wording; by default, the standard ones. Case and
+    punctuation are ignored, and statements of copyright never lower a text's best ``dice``. Of
+    equally near licences the first by name is given. A null text or one of a single word has no
+    notice.
     """
     least_share = _least_share(threshold)
     worded = _template_words(docs.sparkSession, templates)
@@ -131,7 +130,7 @@ def _least_share(threshold: float) -> float:
 
 def _texts_with(docs: DataFrame, keyword: str) -> DataFrame:
     wanted = docs.where(F.lower("text").rlike(keyword))
-    return wanted.select("doc_id", _normalised("text").alias("text"))
+    return wanted.select("doc_id", F.explode(_readings("text")).alias("text"))
 
 
 def _blocks(texts: DataFrame, overlap: int) -> DataFrame:
@@ -211,14 +210,14 @@ def _template_words(spark: SparkSession, templates: Sequence[tuple[str, str]] |
     given = standard_templates() if templates is None else templates
     pairs = F.from_json(F.lit(json.dumps(list(given))), "array<array<string>>")
     rows, pair = spark.range(1, numPartitions=1).select(F.explode(pairs)), F.col("col")
-    return rows.select(pair[0].alias("license"), _words(_normalised(pair[1])).alias("words"))
+    read = rows.select(pair[0].alias("license"), F.explode(_readings(pair[1])).alias("text"))
+    return read.select("license", _words("text").alias("words"))
 
 
-def _normalised(column: Column | str) -> Column:
-    text = F.lower(column)
-    for pattern, replacement in REWRITES:
-        text = F.regexp_replace(text, pattern, replacement)
-    return text
+def _readings(column: Column | str) -> Column:
+    """A text in lower case and one spelling, and if it states a copyright, also without that."""
+    text = F.regexp_replace(F.lower(column), "licence", "license")
+    return F.array_distinct(F.array(text, F.regexp_replace(text, COPYRIGHT, " ")))
 
 
 def _words(text: Column | str) -> Column:

@@ -90,6 +90,22 @@ def test_embedded_notices_hide_their_relatives_but_not_their_neighbours(spark):
     assert [row.licenses for row in found] == list(cases.values())
 
 
+def test_wording_on_the_line_of_a_copyright_is_scanned(spark):
+    # The holders of these copyrights and the Acme licence are made up for the test.
+    mit = " ".join(f"{texts.MIT_GRANT} {texts.MIT_REST}".split())
+    cases = [
+        f"Copyright (c) 2020 Acme {mit}",
+        "Copyright 2020 Acme | Released under the MIT License",
+        f"© 2020 {prose(1, 40).replace('.', '')}, released under the MIT licence. {prose(2, 40)}",
+        "Released under\nCopyright 2020 Acme\nthe MIT License",
+    ]
+    found = scan_licenses(documents(spark, enumerate(cases))).collect()
+    assert [row[1:] for row in found] == [("MIT", 1.0, ["MIT"])] * len(cases)
+    own = "Copyright 2020 Acme, whose anvils anyone may borrow"
+    found = scan_licenses(documents(spark, [(1, own)]), [("Acme", own)]).collect()
+    assert found == [(1, "Acme", 1.0, ["Acme"])]
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
 def test_odd_rows_need_no_python(spark, capsys, rows):
     licensed = [(77, f"{prose(1, 30_000)}\nLicensed under the ISC License")] * len(rows[:2])
