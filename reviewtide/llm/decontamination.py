@@ -11,6 +11,7 @@ Case and punctuation are ignored throughout. The benchmark has an ``item_id`` an
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,14 @@ from pyspark.sql.types import StructType
 
 from reviewtide.cluster import staged
 from reviewtide.llm.alignment import MATCH, Alignment, smith_waterman
-from reviewtide.llm.arrays import offsets_of, slices
+from reviewtide.llm.arrays import mix, offsets_of, owners, slices
 from reviewtide.llm.hash_filter import HashFilter
-from reviewtide.llm.words import plain_words, window_hashes
+from reviewtide.llm.words import plain_words
 from reviewtide.operators.fetching import fetch, without
 from reviewtide.operators.skew import look_up
 
 Batches = Iterable[pa.RecordBatch]
+Shape = tuple[int, ...]
 
 SCORES = "item long, score long, similarity double, start_word long, end_word long"
 
@@ -39,6 +41,10 @@ class Matching:
     most ``rare_items`` items. Every item also uses its rarest ``sure_share`` of n-grams, so none
     is without seeds.
 
+    Up to ``skipped_words`` others may stand between a seed's words, in the item and in the text.
+    Every alignment that scores over 4 has three matching words with at most three between them, so
+    by default a copy is missed only if none of its triples of that kind is rare enough for a seed.
+
     An aligned word scores 2, and a changed, added or missing one costs 1. A copy reaches
     ``min_similarity`` of the item's perfect score, but at least that of ``min_words`` words (or of
     all, if it has fewer), and never needs more than that of ``sure_words``.
@@ -51,6 +57,12 @@ class Matching:
     min_similarity: float = 0.5
     min_words: int = 8
     sure_words: int = 13
+    skipped_words: int = 3
+
+    def shapes(self) -> list[Shape]:
+        """The places that a seed's words can have, counted from its first."""
+        later = combinations(range(1, self.seed_words + self.skipped_words), self.seed_words - 1)
+        return [(0, *places) for places in later]
 
     def needed_score(self, item_words: int) -> int:
         words = max(self.min_similarity * item_words, min(self.min_words, item_words))
@@ -103,10 +115,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     text = F.make_valid_utf8("text").alias("text")
     texts = docs.select("doc_id", _row_key(docs).alias("row"), text)
     named = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", text)
-    items = staged(_hashed_items(named.distinct(), matching.seed_words), "items")
+    items = staged(_hashed_items(named.distinct()), "items")
     seeds = staged(_rare_seeds(items, _word_surprise(texts, items), matching), "seeds")
 
-    hits = look_up(_possible_hits(texts, seeds, matching.seed_words), seeds, "seed", "row")
+    hits = look_up(_possible_hits(texts, seeds, matching.shapes()), seeds, "seed", "row")
     pairs = hits.groupBy("row", "item").agg(
         F.collect_set(F.col("position") - F.col("item_position")).alias("origins")
     )
@@ -121,25 +133,51 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     return leaks.select("doc_id", "item_id", *aligned.drop("doc_id", "item").columns)
 
 
-def _hashed_items(items: DataFrame, width: int) -> DataFrame:
-    """Each item with the hashes of its ``words`` and of its n-``grams``."""
+def _hashed_items(items: DataFrame) -> DataFrame:
+    """Each item with the hashes of its ``words``."""
 
     def hashed(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = plain_words(batch["text"])
-            hashes = words.hashes()
-            grams = window_hashes(hashes, width)[words.window_starts(width)]
-            gram_offsets = offsets_of(np.maximum(np.diff(words.offsets) - width + 1, 0))
-            yield (
-                batch.drop_columns("text")
-                .append_column("words", pa.ListArray.from_arrays(words.offsets, hashes.view("i8")))
-                .append_column("grams", pa.ListArray.from_arrays(gram_offsets, grams.view("i8")))
-            )
-
-    lists = StructType.fromDDL("words array<long>, grams array<long>")
+            hashes = pa.ListArray.from_arrays(words.offsets, words.hashes().view("i8"))
+            yield batch.drop_columns("text").append_column("words", hashes)
+
+    lists = StructType.fromDDL("words array<long>")
     return items.mapInArrow(hashed, StructType([*items.drop("text").schema, *lists]))
 
 
+def _gram_hashes(hashes: np.ndarray, shape: Shape) -> np.ndarray:
+    """A hash of the n-gram at each position. Equal words give equal hashes in every shape."""
+    count = max(0, len(hashes) - shape[-1])
+    combined = hashes[:count]
+    for place in shape[1:]:
+        combined = mix(combined) + hashes[place : place + count]
+    return combined.view(np.int64)
+
+
+def _item_grams(items: DataFrame, shapes: list[Shape]) -> DataFrame:
+    """Each n-gram of the items, in every ``shape``, once for each ``word`` of it."""
+
+    def grams(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "words"):
+            words = batch["words"].flatten().to_numpy()
+            offsets = offsets_of(np.diff(batch["words"].offsets))
+            owner = owners(offsets)
+            for number, shape in enumerate(shapes):
+                at = np.flatnonzero(np.arange(len(words)) + shape[-1] < offsets[owner + 1])
+                gram = {
+                    "item": batch["item"].take(owner[at]),
+                    "item_position": at - offsets[owner[at]],
+                    "shape": np.full(len(at), number),
+                    "seed": _gram_hashes(words.view(np.uint64), shape)[at],
+                }
+                for place in shape:
+                    yield pa.record_batch(gram | {"word": words[at + place]})
+
+    schema = "item long, item_position long, shape long, seed long, word long"
+    return items.select("item", "words").mapInArrow(grams, schema)
+
+
 def _word_surprise(texts: DataFrame, items: DataFrame) -> DataFrame:
     """The ``bits`` of surprise of each ``word`` of the items that occurs in the corpus."""
     wanted = HashFilter(items.select(F.explode("words").alias("word")), "word")
@@ -160,42 +198,45 @@ def _word_surprise(texts: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _rare_seeds(items: DataFrame, surprise: DataFrame, matching: Matching) -> DataFrame:
-    grams = items.select("item", "words", F.posexplode("grams").alias("item_position", "seed"))
-    word = F.explode(F.slice("words", F.col("item_position") + 1, matching.seed_words))
+    """The n-grams that are rare among those of their shape."""
     # An n-gram with a word that the corpus lacks can never be hit, so it does not take a place.
     scored = staged(
-        look_up(grams.withColumn("word", word).drop("words"), surprise, "word", "seed")
-        .groupBy("item", "item_position", "seed")
+        look_up(_item_grams(items, matching.shapes()), surprise, "word", "seed")
+        .groupBy("item", "item_position", "shape", "seed")
         .agg(F.round(F.sum("bits"), 6).alias("bits"), F.count("bits").alias("n_seen"))
-        .where(F.col("n_seen") == matching.seed_words),
+        .where(F.col("n_seen") == matching.seed_words)
+        .withColumn("phrase", F.xxhash64("shape", "seed")),
         "n-grams",
     )
-    sharing = scored.groupBy("seed").agg(F.count_distinct("item").alias("n_items"))
+    sharing = scored.groupBy("phrase").agg(F.count_distinct("item").alias("n_items"))
     stock = staged(sharing.where(F.col("n_items") > matching.rare_items), "stock-phrases")
-    rarest_first = Window.partitionBy("item").orderBy(F.asc_nulls_first("n_items"), F.desc("bits"))
+    alike = Window.partitionBy("item", "shape")
+    rarest_first = alike.orderBy(F.asc_nulls_first("n_items"), F.desc("bits"))
     rare = F.col("n_items").isNull() & (F.col("bits") >= matching.rare_bits)
     return (
-        look_up(scored, stock, "seed", "item", "left")
+        look_up(scored, stock, "phrase", "item", "left")
         .withColumn("rank", F.percent_rank().over(rarest_first))
         .where(rare | (F.col("rank") <= matching.sure_share))
         .select("seed", "item", "item_position")
     )
 
 
-def _possible_hits(texts: DataFrame, seeds: DataFrame, width: int) -> DataFrame:
+def _possible_hits(texts: DataFrame, seeds: DataFrame, shapes: list[Shape]) -> DataFrame:
     """The ``position`` of each n-gram of the corpus that may be a ``seed``."""
     wanted = HashFilter(seeds, "seed")
 
     def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = plain_words(batch["text"])
-            grams = window_hashes(words.hashes(), width).view(np.int64)
-            at = wanted.admitted(grams)
-            rows = words.offsets.searchsorted(at, "right") - 1
-            hits = {"row": batch["row"].take(rows), "position": at - words.offsets[rows]}
-            yield pa.record_batch(hits | {"seed": grams[at]}).filter(
-                at + width <= words.offsets[rows + 1]
-            )
+            hashes = words.hashes()
+            for shape in shapes:
+                grams = _gram_hashes(hashes, shape)
+                at = wanted.admitted(grams)
+                rows = words.offsets.searchsorted(at, "right") - 1
+                hits = {"row": batch["row"].take(rows), "position": at - words.offsets[rows]}
+                yield pa.record_batch(hits | {"seed": grams[at]}).filter(
+                    at + shape[-1] < words.offsets[rows + 1]
+                )
 
     return texts.select("row", "text").mapInArrow(scan, "row long, position long, seed long")
 

@@ -1,3 +1,5 @@
+from itertools import cycle
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -68,6 +70,20 @@ def test_edited_copies_are_found_as_by_aligning_all_pairs(spark, monkeypatch, sm
     assert min(found) == (0, 0, 40, 1.0, 40, 60)
 
 
+def test_copies_without_three_adjacent_words_are_found(spark):
+    # The edits are made up for the test. In turn, words are kept, changed, dropped or followed.
+    edits = {"k": "{}", "c": "changed", "d": "", "f": "{} added"}
+    item = prose(2000, 150)
+    copies = [
+        " ".join(edits[edit].format(word) for word, edit in zip(item.split(), cycle(pattern)))
+        for pattern in ("kkc", "kkd", "kf", "kc", "kd", "f", "kkcc", "kkccc", "kckcc", "kfkd")
+    ]
+    scores = [plain_score(words(item), words(copy)) for copy in copies]
+    assert min(scores) >= Matching().needed_score(150)
+    found = find_leaks(documents(spark, enumerate(copies)), benchmark(spark, [(1, item)])).collect()
+    assert {row.doc_id: row.score for row in found} == dict(enumerate(scores))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [cluster.BROADCAST_BYTES, -1])
 def test_odd_rows_and_items(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(cluster, "BROADCAST_BYTES", broadcast_bytes)
