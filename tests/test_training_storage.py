@@ -2,6 +2,9 @@
 
 from unittest import mock
 
+import pytest
+
+from reviewtide.operators import splits
 from reviewtide.plans import training
 from tests.training_rows import model_rows, with_bytes_kept
 
@@ -15,3 +18,10 @@ def test_an_experiment_keeps_only_what_models_need_and_compressed(spark):
         experiment, kept = with_bytes_kept(spark, lambda: training.Experiment.on(features))
     assert experiment.features.count() == ROWS
     assert kept < 30 * ROWS
+
+
+@pytest.mark.parametrize("split", [splits.stratified_split, splits.temporal_split])
+def test_a_split_keeps_its_rows_compressed(spark, split):
+    rows, kept = with_bytes_kept(spark, lambda: split(model_rows(spark, ROWS)))
+    assert rows.count() == ROWS
+    assert kept < 30 * ROWS
