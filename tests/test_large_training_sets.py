@@ -58,3 +58,10 @@ def test_a_setting_that_only_mllib_has_is_still_followed(rows):
     with mock.patch.object(classifiers, "MAX_MLLIB_ROWS", 0):
         forest = classifiers.fit_forest(TrainingSet.of(rows), INPUTS, numTrees=2, minInfoGain=1.0)
     assert forest.pipeline.stages[-1].totalNumNodes == 2
+
+
+def test_boosted_trees_are_those_of_mllib(rows):
+    expected = classifiers.fit_boosted(TrainingSet.of(rows), INPUTS, maxIter=4)
+    with as_large():
+        found = classifiers.fit_boosted(TrainingSet.of(rows), INPUTS, maxIter=4)
+    assert probabilities(found, rows) == pytest.approx(probabilities(expected, rows), abs=1e-7)
