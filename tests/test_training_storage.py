@@ -6,6 +6,7 @@ import pytest
 
 from reviewtide.operators import splits
 from reviewtide.plans import training
+from reviewtide.queries import streams
 from tests.training_rows import model_rows, with_bytes_kept
 
 ROWS = 20_000
@@ -25,3 +26,12 @@ def test_a_split_keeps_its_rows_compressed(spark, split):
     rows, kept = with_bytes_kept(spark, lambda: split(model_rows(spark, ROWS)))
     assert rows.count() == ROWS
     assert kept < 30 * ROWS
+
+
+def test_the_past_that_a_stream_learns_from_is_kept_compressed(spark, sample_dir):
+    with (
+        mock.patch.object(streams, "train_and_save_forest") as fitting,
+        mock.patch.object(streams, "land_in_waves", return_value=[]),
+    ):
+        _, kept = with_bytes_kept(spark, lambda: streams.stream_predictions(spark, sample_dir))
+    assert kept < 100 * fitting.call_args.args[0].count()
