@@ -65,3 +65,12 @@ def test_boosted_trees_are_those_of_mllib(rows):
     with as_large():
         found = classifiers.fit_boosted(TrainingSet.of(rows), INPUTS, maxIter=4)
     assert probabilities(found, rows) == pytest.approx(probabilities(expected, rows), abs=1e-7)
+
+
+def test_a_large_forest_predicts_the_same_after_reloading(spark, rows, tmp_path):
+    with as_large():
+        forest = classifiers.fit_forest(TrainingSet.of(rows), INPUTS, numTrees=3)
+    classifiers.save_forest(spark, forest, str(tmp_path))
+    reloaded = classifiers.load_forest(spark, str(tmp_path))
+    assert reloaded.inputs == INPUTS
+    assert probabilities(reloaded, rows) == probabilities(forest, rows)
