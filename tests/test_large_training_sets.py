@@ -74,3 +74,12 @@ def test_a_large_forest_predicts_the_same_after_reloading(spark, rows, tmp_path)
     reloaded = classifiers.load_forest(spark, str(tmp_path))
     assert reloaded.inputs == INPUTS
     assert probabilities(reloaded, rows) == probabilities(forest, rows)
+
+
+def test_a_large_forest_does_not_depend_on_partitions(rows):
+    with as_large():
+        forest, again = (
+            classifiers.fit_forest(TrainingSet.of(dealt), INPUTS, numTrees=3)
+            for dealt in (rows, rows.repartition(5))
+        )
+    assert probabilities(forest, rows) == probabilities(again, rows)

@@ -3,6 +3,7 @@
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewtide.operators import splits
 from reviewtide.plans import training
@@ -35,3 +36,10 @@ def test_the_past_that_a_stream_learns_from_is_kept_compressed(spark, sample_dir
     ):
         _, kept = with_bytes_kept(spark, lambda: streams.stream_predictions(spark, sample_dir))
     assert kept < 100 * fitting.call_args.args[0].count()
+
+
+def test_the_latest_rows_are_predicted_on_all_cores(spark):
+    test = training.HoldOut.of(splits.temporal_split(model_rows(spark, ROWS))).test
+    sizes = [size for _, size in test.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == ROWS / 4
+    assert max(sizes) < 2.5 * sum(sizes) / spark.sparkContext.defaultParallelism
