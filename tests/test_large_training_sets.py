@@ -83,3 +83,11 @@ def test_a_large_forest_does_not_depend_on_partitions(rows):
             for dealt in (rows, rows.repartition(5))
         )
     assert probabilities(forest, rows) == probabilities(again, rows)
+
+
+def test_importances_of_a_large_forest_are_shares_and_a_constant_input_has_none(rows):
+    with as_large():
+        forest = classifiers.fit_forest(TrainingSet.of(rows), INPUTS, numTrees=5)
+    ranked = classifiers.ranked_importances(forest)
+    assert sum(ranked.values()) == pytest.approx(1)
+    assert next(iter(ranked)) == "sentiment_signed" and ranked["received_for_free"] == 0
