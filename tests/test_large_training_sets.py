@@ -91,3 +91,13 @@ def test_importances_of_a_large_forest_are_shares_and_a_constant_input_has_none(
     ranked = classifiers.ranked_importances(forest)
     assert sum(ranked.values()) == pytest.approx(1)
     assert next(iter(ranked)) == "sentiment_signed" and ranked["received_for_free"] == 0
+
+
+def test_boosting_depends_neither_on_partitions_nor_on_summing_margins_anew(spark, rows):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with as_large():
+        boosted = classifiers.fit_boosted(TrainingSet.of(rows), INPUTS, maxIter=4)
+        with mock.patch("reviewtide.models.boosting.MAX_LINEAGE", 2):
+            again = classifiers.fit_boosted(TrainingSet.of(rows.repartition(5)), INPUTS, maxIter=4)
+    assert probabilities(boosted, rows) == probabilities(again, rows)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
